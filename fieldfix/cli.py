@@ -15,16 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldfix.errors import IngestError
 from fieldfix.operators.staging import staged_trials
+from fieldfix.operators.summaries import RUN_SUMMARIES
 from fieldfix.operators.upsert import GUARDS
 from fieldfix.plans import maintenance
 from fieldfix.plans.ingest import IngestOptions, parse_batch_id, run_ingest
 from fieldfix.queries import QUERIES
-from fieldfix.schemas import ATTRIBUTES, QUARANTINE, TRIALS, UNIFIED
+from fieldfix.schemas import ATTRIBUTES, HISTORY, QUARANTINE, STAGING, TRIALS, UNIFIED
 from fieldfix.session import get_session
 from fieldfix.sinks.database import DatabaseSinks
+from fieldfix.sinks.geojson import export_features
 from fieldfix.sinks.parquet import ParquetSinks
 from fieldfix.sinks.table import ParquetTable
-from fieldfix.sources.tables import TrialSource
+from fieldfix.sources.tables import TrialSource, read_table
 from fieldfix.streaming import jobs
 from fieldfix.streaming.runner import read_stream
 
@@ -38,6 +40,23 @@ _STREAMS = {
     "map_locations": (jobs.map_locations, UNIFIED, False),
 }
 
+# The tables that the jobs write, by name.
+_OUTPUTS = {
+    table.name: table
+    for table in (
+        HISTORY,
+        UNIFIED,
+        STAGING,
+        QUARANTINE,
+        *(table for table, _ in RUN_SUMMARIES),
+        jobs.LATEST_TRIALS,
+        jobs.CALENDAR,
+        jobs.COUNTERS,
+        jobs.PAIRS,
+        jobs.LOCATIONS,
+    )
+}
+
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> TrialSource:
     if args.catalog:
@@ -51,6 +70,13 @@ def _show_counts(rows: DataFrame, column: str) -> None:
     rows.groupBy(column).count().show()
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=False)
+
+
 def ingest(args: argparse.Namespace) -> None:
     """Run the daily job once and print what it did."""
     spark = get_session()
@@ -59,7 +85,8 @@ def ingest(args: argparse.Namespace) -> None:
         guard=GUARDS[args.guard],
         report=args.report,
         strict=args.strict,
-        quarantine=args.quarantine and ParquetTable(spark, args.quarantine, QUARANTINE),
+        quarantine=args.quarantine,
+        summaries=args.summaries,
     )
     sinks = DatabaseSinks(spark) if args.database else ParquetSinks(spark, args.sinks)
     result = run_ingest(_source(spark, args), sinks, args.batch_id, options)
@@ -111,13 +138,22 @@ def stream(args: argparse.Namespace) -> None:
         job.catch_up()
 
 
+def read(args: argparse.Namespace) -> None:
+    """Show the first rows of a table that a job keeps, or write all of them to a new folder."""
+    table = ParquetTable(get_session(), args.folder, _OUTPUTS[args.table])
+    if not table.versions.current().number:
+        raise SystemExit(f"no job has written {args.table} to {args.folder}")
+    _deliver(table.read(), args.output)
+
+
+def geojson(args: argparse.Namespace) -> None:
+    """Export the history as GeoJSON and print the folder that holds the countries."""
+    print(export_features(read_table(get_session(), args.tables, HISTORY), args.output))
+
+
 def query(args: argparse.Namespace) -> None:
     """Run a query, and show its first rows or write all of them to a new folder."""
-    rows = QUERIES[args.name](get_session(), args.tables)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(truncate=False)
+    _deliver(QUERIES[args.name](get_session(), args.tables), args.output)
 
 
 def queries(args: argparse.Namespace) -> None:
@@ -150,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--report", action="store_true", help="count the rows dropped, by reason")
     daily.add_argument("--strict", action="store_true", help="fail on a dirty batch")
     daily.add_argument("--quarantine", help="folder for the table of rejected rows")
+    daily.add_argument("--summaries", help="folder for the batch's profile, counts and markers")
 
     adopting = command(adopt)
     adopting.add_argument("--tables", required=True, help="folder with the existing tables")
@@ -162,15 +199,24 @@ def _parser() -> argparse.ArgumentParser:
     streaming = command(stream, reads_source=True)
     streaming.add_argument("job", choices=_STREAMS)
     streaming.add_argument("--inbox", required=True, help="folder in which files arrive")
-    streaming.add_argument("--output", required=True, help="folder for the job's table and progress")
+    streaming.add_argument("--output", required=True, help="folder for its table and progress")
     streaming.add_argument("--files-per-batch", type=int, default=1000)
     streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
     querying = command(query)
     querying.add_argument("name", choices=QUERIES, metavar="NAME")
     querying.add_argument("--tables", required=True, help="folder with the source tables and sinks")
-    querying.add_argument("--output", help="new folder for the result as Parquet")
     command(queries)
+
+    reading = command(read)
+    reading.add_argument("table", choices=_OUTPUTS)
+    reading.add_argument("--folder", required=True, help="the folder that the job was given")
+    for with_result in (querying, reading):
+        with_result.add_argument("--output", help="new folder for the result as Parquet")
+
+    exporting = command(geojson)
+    exporting.add_argument("--tables", required=True, help="folder that holds the history")
+    exporting.add_argument("--output", required=True, help="folder that holds the exports")
     return parser
 
 

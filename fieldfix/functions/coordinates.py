@@ -15,7 +15,8 @@ def is_given(degrees: str) -> Column:
 
 def on_globe(lon: str, lat: str, max_latitude: int = 90) -> Column:
     """Whether a pair is within range, bounds included. NaN is not."""
-    return F.expr(f"{lon} BETWEEN -180 AND 180 AND {lat} BETWEEN -{max_latitude} AND {max_latitude}")
+    limit = max_latitude
+    return F.expr(f"{lon} BETWEEN -180 AND 180 AND {lat} BETWEEN -{limit} AND {limit}")
 
 
 def is_usable(lon: str, lat: str) -> Column:
@@ -52,9 +53,9 @@ def repaired_pair(
     """
 
     def signed(value: str, axis: int) -> Column:
-        rules = " ".join(f"WHEN '{name}' THEN {signs[axis]}" for name, signs in COUNTRY_SIGNS.items())
+        rules = (f"WHEN '{name}' THEN {signs[axis]}" for name, signs in COUNTRY_SIGNS.items())
         default = elsewhere[axis] if elsewhere else f"signum({value})"
-        return F.expr(f"abs({value}) * CASE {country} {rules} ELSE {default} END")
+        return F.expr(f"abs({value}) * CASE {country} {' '.join(rules)} ELSE {default} END")
 
     x, y = unswapped(lon, lat)
     return signed(x, 0), signed(y, 1)

@@ -1,7 +1,7 @@
 """Points as hex EWKB, the text form in which spatial databases exchange geometry.
 
-Spark has no function for the bits of a double, so they are worked out by scaling with powers of
-two, which is exact. That keeps geometry in generated code and Python out of the ingest.
+Spark has no function for the bits of a double, so ``java_method`` asks the JVM for them. That
+keeps Python workers out of the ingest.
 """
 
 from __future__ import annotations
@@ -16,45 +16,37 @@ _PLAIN_POINT = "0101000000"
 _SRID_POINT = "0101000020"
 _READABLE = rf"\A(?:{_PLAIN_POINT}|{_SRID_POINT}\p{{XDigit}}{{8}})\p{{XDigit}}{{32}}\z"
 
-_HIDDEN_BIT = 2**52
 
-
-def _reverse_bytes(digits: str, size: int) -> str:
-    backwards = "".join(f"${byte}" for byte in range(size, 0, -1))
-    return f"regexp_replace({digits}, '{'(..)' * size}', '{backwards}')"
+def _reverse_bytes(bits: str) -> str:
+    return f"bigint(java_method('java.lang.Long', 'reverseBytes', {bits}))"
 
 
 def _double_to_hex(value: str) -> str:
-    size = f"abs({value})"
-    nearest = f"rint(log2({size}))"
-    exponent = f"greatest({nearest} - int(power(2, {nearest}) > {size}), -1022)"
-    significand = f"bigint({size} / power(2, {exponent}) * {_HIDDEN_BIT})"
-    sign = f"shiftleft(bigint({value} < 0), 63)"
-    bits = f"(shiftleft(bigint({exponent}) + 1022, 52) + {significand}) | {sign}"
-    return _reverse_bytes(f"lpad(hex({bits}), 16, '0')", 8)
+    bits = f"bigint(java_method('java.lang.Double', 'doubleToLongBits', {value}))"
+    return f"lpad(hex({_reverse_bytes(bits)}), 16, '0')"
+
+
+def _hex_to_long(digits: str) -> str:
+    # A negative base makes the result signed.
+    return _reverse_bytes(f"bigint(conv({digits}, 16, -10))")
 
 
 def _hex_to_double(digits: str) -> str:
-    ordered = _reverse_bytes(digits, 8)
-    head = f"int(conv(left({ordered}, 3), 16, 10))"
-    fraction = f"bigint(conv(substring({ordered}, 4), 16, 10))"
-    return f"""if({head} >= 2048, -1, 1) * CASE {head} % 2048
-        WHEN 2047 THEN double(if({fraction} = 0, 'Infinity', 'NaN'))
-        WHEN 0 THEN {fraction} * power(2, -1074)
-        ELSE ({fraction} + {_HIDDEN_BIT}) * power(2, {head} % 2048 - 1075) END"""
+    return f"double(java_method('java.lang.Double', 'longBitsToDouble', {_hex_to_long(digits)}))"
 
 
 def encode_point(lon: str, lat: str) -> Column:
-    """Upper-case hex EWKB of a WGS-84 point with finite coordinates; null if either is null."""
+    """Upper-case hex EWKB of a WGS-84 point; null if either coordinate is null."""
     header = _SRID_POINT + SRID.to_bytes(4, "little").hex().upper()
-    return F.expr(f"concat('{header}', {_double_to_hex(lon)}, {_double_to_hex(lat)})")
+    point = f"concat('{header}', {_double_to_hex(lon)}, {_double_to_hex(lat)})"
+    return F.expr(f"if({lon} IS NULL OR {lat} IS NULL, NULL, {point})")
 
 
 def decode_point(geometry: str) -> Column:
     """A struct of ``srid``, ``x`` and ``y``; null unless the text is a little-endian point."""
-    srid = f"bigint(conv({_reverse_bytes(f'substring({geometry}, 11, 8)', 4)}, 16, 10))"
-    point = f"""struct(
-        if(startswith({geometry}, '{_SRID_POINT}'), {srid}, NULL) AS srid,
-        {_hex_to_double(f"substring({geometry}, -32, 16)")} AS x,
-        {_hex_to_double(f"substring({geometry}, -16)")} AS y)"""
+    srid = _hex_to_long(f"rpad(substring({geometry}, 11, 8), 16, '0')")
+    x = _hex_to_double(f"substring({geometry}, -32, 16)")
+    y = _hex_to_double(f"substring({geometry}, -16)")
+    has_srid = f"startswith({geometry}, '{_SRID_POINT}')"
+    point = f"struct(if({has_srid}, {srid}, NULL) AS srid, {x} AS x, {y} AS y)"
     return F.when(F.rlike(geometry, F.lit(_READABLE)), F.expr(point))

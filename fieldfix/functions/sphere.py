@@ -1,4 +1,9 @@
-"""Distances on the earth, taken as a sphere."""
+"""Distances on the earth, taken as a sphere.
+
+Searches work on Cartesian coordinates, in km from the earth's centre. A grid of cubes over those
+has no special case at the poles or the date line, and the straight line between two points grows
+with their distance over the surface.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371
+AXES = ("x", "y", "z")
+# Covers floating-point error in straight-line bounds; the haversine formula decides close cases.
+SLACK_KM = 1e-8
 
 
 def great_circle_km(lon: str, lat: str, other_lon: str, other_lat: str) -> Column:
@@ -22,10 +30,7 @@ def great_circle_km(lon: str, lat: str, other_lon: str, other_lat: str) -> Colum
 
 
 def cartesian(lon: str, lat: str) -> dict[str, Column]:
-    """A point as ``x``, ``y`` and ``z`` in km from the earth's centre.
-
-    A grid of cubes over these has no special case at the poles or the date line.
-    """
+    """A point as ``x``, ``y`` and ``z``."""
     from_axis = f"{EARTH_RADIUS_KM} * cos(radians({lat}))"
     return {
         "x": F.expr(f"{from_axis} * cos(radians({lon}))"),
@@ -37,3 +42,16 @@ def cartesian(lon: str, lat: str) -> dict[str, Column]:
 def chord_km(arc_km: float) -> float:
     """The straight line through the earth between two points that are ``arc_km`` apart on it."""
     return 2 * EARTH_RADIUS_KM * math.sin(min(arc_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
+
+
+def vector_length(component: str) -> str:
+    """SQL for the length of a vector, given its component with ``{axis}`` in place of the axis."""
+    components = (component.format(axis=axis) for axis in AXES)
+    return f"sqrt({' + '.join(f'({value}) * ({value})' for value in components)})"
+
+
+def bounding_box(prefix: str = "") -> list[Column]:
+    """Aggregates ``min_x`` to ``max_z`` over the Cartesian columns that start with ``prefix``."""
+    return [
+        F.expr(f"{end}({prefix}{axis}) AS {end}_{axis}") for axis in AXES for end in ("min", "max")
+    ]

@@ -97,13 +97,18 @@ def assess(preprocessed: DataFrame) -> DataFrame:
     )
 
 
-def clean(preprocessed: DataFrame, batch_id: int) -> DataFrame:
-    """The rows that can be published, with their point, defaults and batch columns."""
+def kept_rows(assessed: DataFrame, batch_id: int) -> DataFrame:
+    """The assessed rows that can be published, with defaults and batch columns added."""
     additions = {
         "fecha_de_siembra": sowing_or_placeholder("fecha_de_siembra"),
         "fuente": F.lit(FEED),
         "id_download_batch": F.lit(batch_id).cast("bigint"),
         "feat_date": change_time(),
     }
-    kept = assess(preprocessed).where(f"outcome = '{KEPT}'")
+    kept = assessed.where(f"outcome = '{KEPT}'")
     return kept.withColumns(additions).selectExpr(*CLEANED.columns)
+
+
+def clean(preprocessed: DataFrame, batch_id: int) -> DataFrame:
+    """The preprocessed rows that can be published, each with its repaired point."""
+    return kept_rows(assess(preprocessed), batch_id)

@@ -8,11 +8,11 @@ that geometry limits, whatever the number of rows. The median of those cells is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldfix.operators.joins import join_back
@@ -57,35 +57,35 @@ def geometric_medians(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _weighted_median():
+def _weighted_median() -> Callable[[str], Column]:
     """Weiszfeld's iteration for a whole Arrow batch of groups at once.
 
-    Points are complex numbers here. A group is done when a lower bound on its least sum, which
-    the pulls of its points give, proves the current sum close enough.
+    Points are complex numbers here, in units of their group's mean distance from its origin. A
+    group is done when a lower bound on its least sum proves the current sum close enough. The
+    helpers are nested so that they travel with the function.
     """
-    allowed_gap, smoothing = _SOLVER_GAP, _SOLVER_GAP / 10
+    smoothing = _SOLVER_GAP / 10
+
+    def per_group(values, sizes):
+        return np.add.reduceat(values, np.cumsum(sizes) - sizes)
+
+    def step(offsets, weights, sizes):
+        """Each group's next move, and whether it still needs one."""
+        distances = np.abs(offsets)
+        closeness = weights / np.hypot(distances, smoothing)
+        pull = per_group(closeness * offsets, sizes)
+        # The points' pulls, once balanced and scaled to unit length, solve the dual problem.
+        imbalance = (pull.conj() * per_group(weights * offsets, sizes)).real
+        lower_bound = (per_group(closeness * distances**2, sizes) - imbalance) / (1 + np.abs(pull))
+        unproven = per_group(weights * distances, sizes) > lower_bound * (1 + _SOLVER_GAP)
+        return pull / per_group(closeness, sizes), unproven
 
     def solve(points, weights, sizes):
         medians = np.zeros(len(sizes), complex)
         active = np.arange(len(sizes))
         while len(active):
-            starts = np.cumsum(sizes) - sizes
-            offsets = points - np.repeat(medians[active], sizes)
-            distances = np.abs(offsets)
-            closeness = weights / np.hypot(distances, smoothing)
-            cost, pull, work, to_mean, step_size = (
-                np.add.reduceat(values, starts)
-                for values in (
-                    weights * distances,
-                    closeness * offsets,
-                    closeness * distances**2,
-                    weights * offsets,
-                    closeness,
-                )
-            )
-            lower_bound = (work - (pull.conj() * to_mean).real) / (1 + np.abs(pull))
-            unproven = cost > lower_bound * (1 + allowed_gap)
-            medians[active[unproven]] += (pull / step_size)[unproven]
+            moves, unproven = step(points - np.repeat(medians[active], sizes), weights, sizes)
+            medians[active[unproven]] += moves[unproven]
             rows = np.repeat(unproven, sizes)
             points, weights = points[rows], weights[rows]
             active, sizes = active[unproven], sizes[unproven]
@@ -94,12 +94,12 @@ def _weighted_median():
     @F.arrow_udf("dx double, dy double")
     def weighted_median(groups: pa.Array) -> pa.Array:
         sizes = groups.value_lengths().to_numpy()
-        starts = np.cumsum(sizes) - sizes
         dx, dy, weights = (field.to_numpy() for field in groups.flatten().flatten())
-        weights = weights / np.repeat(np.add.reduceat(weights, starts), sizes)
-        scales = np.add.reduceat(weights * np.hypot(dx, dy), starts)
+        weights = weights / np.repeat(per_group(weights, sizes), sizes)
+        scales = per_group(weights * np.hypot(dx, dy), sizes)
         units = np.repeat(np.where(scales > 0, scales, 1), sizes)
         medians = solve(dx / units + 1j * (dy / units), weights, sizes)
-        return pa.StructArray.from_arrays([medians.real * scales, medians.imag * scales], ["dx", "dy"])
+        shifts = [medians.real * scales, medians.imag * scales]
+        return pa.StructArray.from_arrays(shifts, ["dx", "dy"])
 
     return weighted_median

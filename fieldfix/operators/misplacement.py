@@ -8,8 +8,10 @@ logarithm of each sign. Fitting that mixture learns how much each sign should we
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldfix.functions.coordinates import on_globe
@@ -23,6 +25,7 @@ from fieldfix.workspace import checkpoint
 # these, and keeps them as a few imagined trials so that it holds up on data without any errors.
 SIGNS = {"level_km": (2, 500), "neighbour_km": (20, 1000), "sowing_gap_days": (5, 10)}
 _PRIOR_TRIALS = 5
+_PRIOR_SHARES = (0.95, 0.05)
 _BINS_PER_LOG_UNIT = 2
 _FITTING_STEPS = 50
 
@@ -30,6 +33,31 @@ _SUB_REGION = ["pais", "macro_region", "micro_region"]
 _FEWEST_NEIGHBOURS = 3
 
 
+@dataclass(frozen=True)
+class _Mixture:
+    """Two Gaussian classes over the signs' logarithms: the well-placed one, then the misplaced.
+
+    Both share their variances, so the log odds are linear and never fall as a sign grows.
+    """
+
+    shares: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+
+    def coefficients(self) -> tuple[float, np.ndarray, np.ndarray]:
+        """The log odds without any sign, and each sign's slope and the value at which it is 0."""
+        slopes = np.maximum(self.means[1] - self.means[0], 0) / self.variances
+        return np.log(self.shares[1] / self.shares[0]), slopes, self.means.mean(axis=0)
+
+    def log_odds(self) -> Column:
+        base, slopes, middles = self.coefficients()
+        terms = (
+            f"coalesce({slope}D * (log1p({sign}) - {middle}D), 0)"
+            for sign, slope, middle in zip(SIGNS, slopes, middles, strict=True)
+        )
+        return F.expr(" + ".join([f"{base}D", *terms]))
+
+
 def score_misplacement(history: DataFrame) -> DataFrame:
     """Per trial, its :data:`SIGNS` and the ``log_odds`` and ``probability`` of a wrong point.
 
@@ -39,15 +67,15 @@ def score_misplacement(history: DataFrame) -> DataFrame:
     signs = checkpoint(_signs(history.where(is_placed)))
     off_globe = history.where(~is_placed).selectExpr("id_ensayo", "double('Infinity') AS log_odds")
     return (
-        signs.selectExpr("*", f"{_fit_log_odds(signs)} AS log_odds")
+        signs.withColumn("log_odds", _fit(*_histogram(signs)).log_odds())
         .unionByName(off_globe, allowMissingColumns=True)
         .selectExpr("*", "1 / (1 + exp(-log_odds)) AS probability")
     )
 
 
 def _signs(history: DataFrame) -> DataFrame:
-    trials = history.select(
-        "id_ensayo", *_SUB_REGION, "tipo_semilla", "longitud", "latitud", sowing_day().alias("sowing_day")
+    trials = history.withColumn("sowing_day", sowing_day()).select(
+        "id_ensayo", *_SUB_REGION, "tipo_semilla", "longitud", "latitud", "sowing_day"
     )
     centres = trials.groupBy(*_SUB_REGION).agg(
         F.expr("count(*) AS neighbours"),
@@ -71,34 +99,31 @@ def _signs(history: DataFrame) -> DataFrame:
     )
 
 
-def _fit_log_odds(signs: DataFrame) -> str:
-    """Fit the mixture by expectation-maximisation and return its log odds as SQL.
+def _histogram(signs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The signs' rounded logarithms that occur together, NaN for null, and the trials of each.
 
-    The fit sees a histogram of the signs, whose few thousand possible cells are fixed by the size
-    of the earth and the length of a season. Both classes share a variance, so the odds never fall
-    as a sign grows.
+    The size of the earth and the length of a season allow only a few thousand such combinations.
     """
     bins = [F.expr(f"rint(log1p({sign}) * {_BINS_PER_LOG_UNIT})") for sign in SIGNS]
-    histogram = np.array(signs.groupBy(*bins).count().collect(), dtype=float)
-    histogram = histogram.reshape(-1, len(SIGNS) + 1)
-    histogram = histogram[np.lexsort(histogram.T)]
-    known, trials = ~np.isnan(histogram[:, :-1]), histogram[:, -1]
-    values = np.nan_to_num(histogram[:, :-1]) / _BINS_PER_LOG_UNIT
-
-    prior = np.log1p(np.array(list(SIGNS.values()), dtype=float).T)
-    means, variances, shares = prior, np.ones(len(SIGNS)), np.array([0.95, 0.05])
+    cells = np.array(signs.groupBy(*bins).count().collect(), dtype=float)
+    cells = cells.reshape(-1, len(SIGNS) + 1)
+    cells = cells[np.lexsort(cells.T)]
+    return cells[:, :-1] / _BINS_PER_LOG_UNIT, cells[:, -1]
+
+
+def _fit(logs: np.ndarray, trials: np.ndarray) -> _Mixture:
+    """Expectation-maximisation on a :func:`_histogram`."""
+    known, logs = ~np.isnan(logs), np.nan_to_num(logs)
+    prior_means = np.log1p(np.array(list(SIGNS.values()), dtype=float).T)
+    model = _Mixture(np.array(_PRIOR_SHARES), prior_means, np.ones(len(SIGNS)))
     for _ in range(_FITTING_STEPS):
-        slopes, middles = np.maximum(means[1] - means[0], 0) / variances, means.mean(axis=0)
-        base = np.log(shares[1] / shares[0])
-        misplaced = (1 + np.tanh((base + (known * (values - middles)) @ slopes) / 2)) / 2
+        base, slopes, middles = model.coefficients()
+        log_odds = base + (known * (logs - middles)) @ slopes
+        misplaced = (1 + np.tanh(log_odds / 2)) / 2
         members = np.array([1 - misplaced, misplaced]) * trials
-        shares = members.sum(axis=1) + 1
-        means = (members @ values + _PRIOR_TRIALS * prior) / (members @ known + _PRIOR_TRIALS)
-        squares = sum(m @ (known * (values - mean) ** 2) for m, mean in zip(members, means, strict=True))
-        variances = (squares + _PRIOR_TRIALS) / (trials @ known + _PRIOR_TRIALS)
 
-    terms = (
-        f"coalesce({slope}D * (log1p({sign}) - {middle}D), 0)"
-        for sign, slope, middle in zip(SIGNS, slopes, middles, strict=True)
-    )
-    return " + ".join([f"{base}D", *terms])
+        means = (members @ logs + _PRIOR_TRIALS * prior_means) / (members @ known + _PRIOR_TRIALS)
+        squares = sum(members[kind] @ (known * (logs - means[kind]) ** 2) for kind in (0, 1))
+        variances = (squares + _PRIOR_TRIALS) / (trials @ known + _PRIOR_TRIALS)
+        model = _Mixture(members.sum(axis=1) + 1, means, variances)
+    return model

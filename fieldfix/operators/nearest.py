@@ -1,4 +1,4 @@
-"""Exact nearest-neighbour searches on the sphere that never compare all pairs.
+"""Find each query's nearest target on the sphere, however far away it is.
 
 Queries and targets carry their point as ``lon`` and ``lat``, and targets an ``id``. Of equally
 near targets the one with the smallest id wins.
@@ -7,205 +7,73 @@ near targets the one with the smallest id wins.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldfix.functions.sphere import EARTH_RADIUS_KM, cartesian, chord_km, great_circle_km
+from fieldfix.functions.sphere import EARTH_RADIUS_KM
 from fieldfix.operators.joins import measure
-from fieldfix.workspace import checkpoint
-
-AXES = "xyz"
-# Covers floating-point error in distance bounds; the haversine formula decides the close cases.
-SLACK_KM = 1e-8
+from fieldfix.operators.radius_search import with_nearest_within
 
 MAX_BROADCAST_TARGETS = 50_000
-POINTS_PER_CELL = 128
-
-_CELL_SIDE_IN_RADII = 6
-_SPLITS_PER_AXIS = 4
-
-
-def length(component: str) -> str:
-    """SQL for the length of a vector, given its component with ``{0}`` for the axis."""
-    squares = (f"({component}) * ({component})".format(axis) for axis in AXES)
-    return f"sqrt({' + '.join(squares)})"
-
 
-def bounding_box(prefix: str = "") -> list[Column]:
-    """Aggregates ``min_x`` to ``max_z`` over the Cartesian columns that start with ``prefix``."""
-    return [F.expr(f"{end}({prefix}{a}) AS {end}_{a}") for a in AXES for end in ("min", "max")]
+# Queries are searched in chunks of neighbours: the same grid cell, and at most this many.
+_CHUNK_ROWS = 256
+_CELLS_PER_EARTH_RADIUS = 8
 
 
-def nearest_within(
-    queries: DataFrame,
-    targets: DataFrame,
-    keys: Sequence[str],
-    radius_km: float = math.inf,
-    by: Sequence[str] = (),
-    points_per_cell: int = POINTS_PER_CELL,
+def with_nearest(
+    queries: DataFrame, targets: DataFrame, max_broadcast: int = MAX_BROADCAST_TARGETS
 ) -> DataFrame:
-    """For each query with targets in reach: ``candidates``, ``nearest_id`` and ``distance_km``.
+    """Add each query's ``nearest_id`` and ``distance_km``; no rows if there are no targets.
 
-    Targets must equal the query in the ``by`` columns. Query rows with the same ``keys`` and
-    different ``by`` values pool their candidates.
-
-    Targets are merged per point and put on a grid, and a query meets the points of the cells it
-    touches. A crowded cell is split into boxes instead, as often as it takes. The query skips the
-    boxes out of its reach, counts those wholly within it at once, and enters only those that
-    cross its circle or may hold its nearest target.
-    """
-    reach = chord_km(radius_km)
-    points = (
-        targets.groupBy(*by, "lon", "lat")
-        .agg(F.expr("min(id) AS _id"), F.expr("count(*) AS _weight"))
-        .withColumns(cartesian("lon", "lat"))
-    )
-    points = _on_grid(points, by, reach, margin=0).selectExpr(
-        "_cell", "_id", "_weight", *(f"{name} AS _{name}" for name in ("lon", "lat", *AXES))
-    )
-    searches = _on_grid(queries.withColumns(cartesian("lon", "lat")), by, reach, reach + SLACK_KM)
-    searches = searches.selectExpr("_cell", *keys, "lon", "lat", *AXES)
-
-    found = []
-    while (crowded := measure(_crowded_cells(points, points_per_cell))).count:
-        sparse = points.join(crowded.join_side, "_cell", "left_anti")
-        found.append(_compare(searches, sparse, keys, radius_km))
-        points = checkpoint(_split(points, crowded.join_side))
-        boxes = checkpoint(_boxes_in_reach(searches, points, keys, reach))
-        found.append(boxes.where("NOT _enter").selectExpr(*keys, "_weight", "NULL"))
-        searches = boxes.where("_enter").selectExpr(*searches.columns)
-    found.append(_compare(searches, points, keys, radius_km))
-
-    return (
-        reduce(DataFrame.union, found)
-        .groupBy(*keys)
-        .agg(F.expr("sum(_weight) AS candidates"), F.expr("min(_match) AS _match"))
-        .selectExpr(*keys, "candidates", "_match.nearest_id", "_match.distance_km")
-    )
-
-
-def _on_grid(rows: DataFrame, by: Sequence[str], reach: float, margin: float) -> DataFrame:
-    """Each row once per ``_cell`` that lies within ``margin`` of it."""
-    side = _CELL_SIDE_IN_RADII * max(reach, SLACK_KM)
-    indexes = []
-    if side < EARTH_RADIUS_KM:
-        for axis in AXES:
-            first, last = (f"floor(({axis} {sign} {margin}D) / {side}D)" for sign in "-+")
-            index = f"explode(sequence({first}, {last}))" if margin else first
-            rows = rows.selectExpr("*", f"{index} AS _index_{axis}")
-            indexes.append(f"_index_{axis}")
-    return rows.selectExpr("*", f"xxhash64({', '.join(['0', *by, *indexes])}) AS _cell")
-
-
-def _crowded_cells(points: DataFrame, points_per_cell: int) -> DataFrame:
-    extent = f"greatest({', '.join(f'max_{axis} - min_{axis}' for axis in AXES)})"
-    return (
-        points.groupBy("_cell")
-        .agg(F.expr("count(*) AS _points"), *bounding_box("_"))
-        .where(f"_points > {points_per_cell} AND {extent} > {SLACK_KM}")
-        .selectExpr("_cell", *(f"min_{axis}" for axis in AXES), f"{extent} AS _extent")
-    )
-
-
-def _split(points: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Move the points of crowded cells to smaller cells, cut from the box that they fill."""
-    indexes = ", ".join(
-        f"least(floor((_{axis} - min_{axis}) / _extent * {_SPLITS_PER_AXIS}), {_SPLITS_PER_AXIS - 1})"
-        for axis in AXES
-    )
-    return points.join(crowded, "_cell").selectExpr(
-        "_cell AS _parent",
-        f"xxhash64(_cell, {indexes}) AS _cell",
-        *(name for name in points.columns if name not in ("_parent", "_cell")),
-    )
-
-
-def _boxes_in_reach(
-    searches: DataFrame, points: DataFrame, keys: Sequence[str], reach: float
-) -> DataFrame:
-    """Take each search from its cell to that cell's boxes, and say which it must ``_enter``."""
-    boxes = points.groupBy("_parent", "_cell").agg(
-        F.expr("sum(_weight) AS _weight"),
-        *bounding_box("_"),
-        *(F.expr(f"min_by(_{axis}, _id) AS one_{axis}") for axis in AXES),
-    )
-    to_nearest_side = length("greatest(min_{0} - {0}, {0} - max_{0}, 0)")
-    to_farthest_corner = length("greatest({0} - min_{0}, max_{0} - {0})")
-    to_some_target = f"min({length('{0} - one_{0}')}) OVER (PARTITION BY {', '.join(keys)})"
-    return (
-        searches.withColumnRenamed("_cell", "_parent")
-        .join(measure(boxes).join_side, "_parent")
-        .where(f"{to_nearest_side} <= {reach + SLACK_KM}D")
-        .selectExpr(
-            *searches.columns,
-            "_weight",
-            f"""{to_farthest_corner} >= {reach - SLACK_KM}D
-                OR {to_nearest_side} <= {to_some_target} + {SLACK_KM} AS _enter""",
-        )
-    )
-
-
-def _compare(
-    searches: DataFrame, points: DataFrame, keys: Sequence[str], radius_km: float
-) -> DataFrame:
-    """The points in reach of each search, within the cells that it is in."""
-    reach, chord = chord_km(radius_km), length("{0} - _{0}")
-    distance = great_circle_km("lon", "lat", "_lon", "_lat")
-    in_reach = F.expr(f"{chord} <= {reach + SLACK_KM}D") & (
-        F.expr(f"{chord} <= {reach - SLACK_KM}D") | (distance <= radius_km)
-    )
-    return (
-        searches.join(points, "_cell")
-        .where(in_reach)
-        .withColumn("distance_km", distance)
-        .selectExpr(*keys, "_weight", "struct(distance_km, _id AS nearest_id) AS _match")
-    )
-
-
-def nearest(
-    queries: DataFrame, targets: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_TARGETS
-) -> DataFrame:
-    """Add each query's ``nearest_id`` and ``distance_km``, however far; no rows without targets.
-
-    Up to ``max_broadcast`` targets are sent to every task, which spares the queries any shuffle.
-    More are searched by :func:`nearest_within`.
+    Up to ``max_broadcast`` distinct target points are sent to every task, which spares the queries
+    any shuffle. More of them are searched by joins.
     """
     points = measure(targets.groupBy("lon", "lat").agg(F.expr("min(id) AS id")))
-    if 0 < points.count <= max_broadcast:
-        search = _local_search(points.rows)
-        return queries.withColumn("_match", search("lon", "lat")).selectExpr(
-            *queries.columns, "_match.*"
-        )
-    return queries.join(nearest_within(queries, points.rows, [key]).drop("candidates"), key)
+    if not 0 < points.count <= max_broadcast:
+        found = with_nearest_within(queries, points.rows, math.inf)
+        return found.where("candidates > 0").drop("candidates")
+    search = _broadcast_search(points.rows)
+    matched = queries.withColumn("_match", search("lon", "lat"))
+    return matched.selectExpr(*queries.columns, "_match.*")
 
 
-def _local_search(points: DataFrame):
+def _broadcast_search(points: DataFrame) -> Callable[[str, str], Column]:
     """A vectorised function that finds the nearest of a small set of points.
 
-    It calls nothing else in this package, so executors need only NumPy and Arrow.
+    Its helpers are nested so that they travel with it; executors need only NumPy and Arrow.
     """
     table = points.toArrow()
     shared = points.sparkSession.sparkContext.broadcast(
         [table[name].to_numpy() for name in ("id", "lon", "lat")]
     )
-    diameter_km, cells_per_radius, chunk_rows = 2 * EARTH_RADIUS_KM, 8, 256
 
     def unit_vectors(lon, lat):
         lon, lat = np.radians(lon), np.radians(lat)
         return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
 
-    def shortlist(here, there):
-        """Index pairs of each point ``here`` with those ``there`` that are about the nearest."""
-        cell = np.floor(here * cells_per_radius) @ [1, 1e3, 1e6]
+    def haversine_km(lon, lat, other_lon, other_lat):
+        north = np.sin(np.radians(other_lat - lat) / 2)
+        east = np.sin(np.radians(other_lon - lon) / 2)
+        share = north**2 + np.cos(np.radians(lat)) * np.cos(np.radians(other_lat)) * east**2
+        return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(share, 1)))
+
+    def chunks(here):
+        """The indexes of the vectors ``here``, in small groups that lie close together."""
+        cell = np.floor(here * _CELLS_PER_EARTH_RADIUS) @ [1, 1e3, 1e6]
         order = np.lexsort((here[:, 2], cell))
-        cuts = np.union1d(np.flatnonzero(np.diff(cell[order])) + 1, range(0, len(here), chunk_rows))
+        new_cell = np.flatnonzero(np.diff(cell[order])) + 1
+        return np.split(order, np.union1d(new_cell, np.arange(0, len(here), _CHUNK_ROWS))[1:])
+
+    def shortlist(here, there):
+        """Index pairs of each vector ``here`` with those ``there`` that are about the nearest."""
         pairs = []
-        for chunk in np.split(order, cuts[1:].astype(int)):
+        for chunk in chunks(here):
+            # By the triangle inequality, only targets this near the chunk's centre can win.
             centre = here[chunk].mean(axis=0)
             spread = np.linalg.norm(here[chunk] - centre, axis=1).max()
             gaps = np.sqrt(np.maximum(1 + centre @ centre - 2 * there @ centre, 0))
@@ -220,13 +88,11 @@ def _local_search(points: DataFrame):
         ids, target_lon, target_lat = shared.value
         lon, lat = lons.to_numpy(), lats.to_numpy()
         query, target = shortlist(unit_vectors(lon, lat), unit_vectors(target_lon, target_lat))
-        north = np.sin(np.radians(target_lat[target] - lat[query]) / 2)
-        east = np.sin(np.radians(target_lon[target] - lon[query]) / 2)
-        narrowing = np.cos(np.radians(lat[query])) * np.cos(np.radians(target_lat[target]))
-        km = diameter_km * np.arcsin(np.sqrt(np.minimum(north**2 + narrowing * east**2, 1)))
+        km = haversine_km(lon[query], lat[query], target_lon[target], target_lat[target])
         order = np.lexsort((ids[target], km, query))
         best = order[np.unique(query[order], return_index=True)[1]]
-        return pa.StructArray.from_arrays([ids[target[best]], km[best]], ["nearest_id", "distance_km"])
+        fields = [ids[target[best]], km[best]]
+        return pa.StructArray.from_arrays(fields, ["nearest_id", "distance_km"])
 
     # Otherwise a join on the result would copy the call into its null filter and run it twice.
     return search.asNondeterministic()

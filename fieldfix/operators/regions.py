@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldfix.operators.joins import measure
-from fieldfix.operators.nearest import nearest
+from fieldfix.operators.nearest import with_nearest
 
 _CELLS_PER_DEGREE = 2
 # The share of a region's rows that its area must cover. The rest are taken for strays.
@@ -20,14 +20,11 @@ def _landmarks(train: DataFrame) -> DataFrame:
     vouch for it. A cell that several regions claim goes to the one with most rows in it.
     """
     east, north = (f"floor(({axis} + 180) * {_CELLS_PER_DEGREE})" for axis in ("lon", "lat"))
-    fuller = "PARTITION BY region ORDER BY votes DESC, id"
+    in_fuller_cells = "sum(votes) OVER (PARTITION BY region ORDER BY votes DESC, id) - votes"
     return (
         train.groupBy(F.expr(f"{east} * {361 * _CELLS_PER_DEGREE} + {north} AS id"), "region")
         .agg(F.expr("count(*) AS votes"), F.expr("avg(lon) AS lon"), F.expr("avg(lat) AS lat"))
-        .selectExpr(
-            "*",
-            f"(sum(votes) OVER ({fuller}) - votes) / sum(votes) OVER (PARTITION BY region) AS covered",
-        )
+        .selectExpr("*", f"({in_fuller_cells}) / sum(votes) OVER (PARTITION BY region) AS covered")
         .where(f"covered < {_COVERAGE}")
         .selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY votes DESC, region) AS place")
         .where("place = 1")
@@ -35,7 +32,7 @@ def _landmarks(train: DataFrame) -> DataFrame:
     )
 
 
-def predict_regions(rows: DataFrame, train: DataFrame, key: str) -> DataFrame:
+def predict_regions(rows: DataFrame, train: DataFrame) -> DataFrame:
     """Add a ``predicted_region`` from ``lon`` and ``lat`` alone; null without training rows.
 
     ``train`` has ``lon``, ``lat`` and ``region``. A point gets the region of the nearest landmark.
@@ -45,7 +42,7 @@ def predict_regions(rows: DataFrame, train: DataFrame, key: str) -> DataFrame:
         return rows.selectExpr("*", "CAST(NULL AS string) AS predicted_region")
     labels = landmarks.join_side.selectExpr("id AS nearest_id", "region AS predicted_region")
     return (
-        nearest(rows, landmarks.rows, key)
+        with_nearest(rows, landmarks.rows)
         .join(labels, "nearest_id")
         .selectExpr(*rows.columns, "predicted_region")
     )

@@ -12,14 +12,23 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldfix.functions.sphere import cartesian, chord_km, great_circle_km
+from fieldfix.functions.sphere import (
+    AXES,
+    SLACK_KM,
+    bounding_box,
+    cartesian,
+    chord_km,
+    great_circle_km,
+    vector_length,
+)
 from fieldfix.operators.components import connected_components
-from fieldfix.operators.joins import join_back
-from fieldfix.operators.nearest import AXES, SLACK_KM, bounding_box, length, nearest_within
+from fieldfix.operators.joins import join_back, measure
+from fieldfix.operators.radius_search import POINTS_PER_CELL, nearest_within
 from fieldfix.workspace import checkpoint, checkpoint_with_totals
 
 _CUBE = [f"cube_{axis}" for axis in AXES]
 _OTHER_CUBE = [f"other_{index}" for index in _CUBE]
+_LINK = ["a", "b", "tile"]
 
 # A link spans at most this many cubes along an axis.
 _SPAN = 2
@@ -46,8 +55,7 @@ def cluster_points(points: DataFrame, link_km: float) -> DataFrame:
             *bounding_box(),
         )
     )
-    components = connected_components(_links(clumps, placed, link_km))
-    labelled = clumps.join(components, "node", "left").selectExpr(
+    labelled = clumps.join(_components(clumps, placed, link_km), "node", "left").selectExpr(
         *_CUBE, "points", "coalesce(component, node) AS site_id"
     )
     sites = labelled.groupBy("site_id").agg(F.expr("sum(points) AS site_points"))
@@ -56,8 +64,41 @@ def cluster_points(points: DataFrame, link_km: float) -> DataFrame:
     return sized.select("id", "site_id", "site_points")
 
 
+def _components(clumps: DataFrame, placed: DataFrame, link_km: float) -> DataFrame:
+    """The connected components of the clumps.
+
+    Most neighbours are linked by their first points, and the others need a search through all
+    their points. For crowded clumps that search is costly, but they are mostly connected by other
+    links anyway, so it waits until those have shown that it could join two components.
+    """
+    pairs, totals = checkpoint_with_totals(
+        _neighbours(clumps, link_km),
+        sparse=F.expr("count_if(status = 'sparse')"),
+        crowded=F.expr("count_if(status = 'crowded')"),
+    )
+    links = pairs.where("status = 'linked'").select(*_LINK)
+    if totals["sparse"]:
+        links = links.union(_searched_links(pairs.where("status = 'sparse'"), placed, link_km))
+    components = connected_components(links)
+    if not totals["crowded"]:
+        return components
+
+    apart = measure(
+        pairs.where("status = 'crowded'")
+        .join(components.toDF("a", "site_a"), "a", "left")
+        .join(components.toDF("b", "site_b"), "b", "left")
+        .where("coalesce(site_a, a) <> coalesce(site_b, b)")
+    )
+    if not apart.count:
+        return components
+    return connected_components(links.union(_searched_links(apart.rows, placed, link_km)))
+
+
 def _neighbours(clumps: DataFrame, link_km: float) -> DataFrame:
-    """Pairs of clumps whose boxes are near enough for a link; ``linked`` if their first points are."""
+    """The pairs of clumps whose boxes are near enough for a link.
+
+    ``status`` is ``linked`` if their first points are, and else ``crowded`` or ``sparse``.
+    """
     blocks = [f"block_{axis}" for axis in AXES]
     others = clumps.selectExpr(
         *(f"{name} AS other_{name}" for name in clumps.columns),
@@ -66,35 +107,31 @@ def _neighbours(clumps: DataFrame, link_km: float) -> DataFrame:
     for axis in AXES:
         first, last = (f"floor((cube_{axis} {sign} {_SPAN}) / {_BLOCK})" for sign in "-+")
         clumps = clumps.selectExpr("*", f"explode(sequence({first}, {last})) AS block_{axis}")
-    gap = length("greatest(other_min_{0} - max_{0}, min_{0} - other_max_{0}, 0)")
-    tile = ", ".join(f"floor({index} / {_TILE})" for index in _CUBE)
+    gap = vector_length("greatest(other_min_{axis} - max_{axis}, min_{axis} - other_max_{axis}, 0)")
+    tile = f"xxhash64({', '.join(f'floor({index} / {_TILE})' for index in _CUBE)})"
+    status = (
+        F.when(great_circle_km("lon", "lat", "other_lon", "other_lat") <= link_km, "linked")
+        .when(F.greatest("points", "other_points") > POINTS_PER_CELL, "crowded")
+        .otherwise("sparse")
+    )
     return (
         clumps.join(others, blocks)
         .where(f"node > other_node AND {gap} <= {chord_km(link_km) + SLACK_KM}D")
-        .withColumn("linked", great_circle_km("lon", "lat", "other_lon", "other_lat") <= link_km)
+        .withColumn("status", status)
         .selectExpr(
-            "node AS a", "other_node AS b", f"xxhash64({tile}) AS tile", "linked", *_CUBE, *_OTHER_CUBE
+            "node AS a", "other_node AS b", f"{tile} AS tile", "status", *_CUBE, *_OTHER_CUBE
         )
     )
 
 
-def _links(clumps: DataFrame, placed: DataFrame, link_km: float) -> DataFrame:
+def _searched_links(pairs: DataFrame, placed: DataFrame, link_km: float) -> DataFrame:
     """The pairs of clumps with a link between any of their points."""
-    link = ["a", "b", "tile"]
-    pairs, totals = checkpoint_with_totals(
-        _neighbours(clumps, link_km), undecided=F.expr("count_if(NOT linked)")
-    )
-    links = pairs.where("linked").select(*link)
-    if not totals["undecided"]:
-        return links
-
-    undecided = pairs.where("NOT linked")
     targets = placed.withColumnsRenamed(dict(zip(_CUBE, _OTHER_CUBE, strict=True)))
     found = nearest_within(
-        placed.join(undecided, _CUBE),
-        targets.join(undecided, _OTHER_CUBE, "left_semi"),
-        keys=[*link, "id"],
+        placed.join(pairs, _CUBE),
+        targets.join(pairs, _OTHER_CUBE, "left_semi"),
+        keys=[*_LINK, "id"],
         radius_km=link_km,
         by=_OTHER_CUBE,
     )
-    return links.union(found.select(*link).distinct())
+    return found.select(*_LINK).distinct()

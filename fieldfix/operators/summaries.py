@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldfix import schemas
 from fieldfix.functions.geometry import encode_point
 from fieldfix.functions.rows import stack
 from fieldfix.functions.text import plain_decimal
@@ -63,3 +64,13 @@ def markers(trials: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"geometry_hex": encode_point("longitud", "latitud"), "popup": popup})
     )
+
+
+# Each summary with the table that a run writes it to.
+RUN_SUMMARIES = (
+    (schemas.COLUMN_PROFILE, column_profile),
+    (schemas.DAY_COUNTS, change_calendar),
+    (schemas.COUNTRY_COUNTS, country_counts),
+    (schemas.LEVEL_COUNTS, level_counts),
+    (schemas.MARKERS, markers),
+)

@@ -9,11 +9,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fieldfix.functions.rows import unpack
-
 Centre = tuple[float, float]
 
 _SUMMARY_CELLS = 4096
@@ -27,13 +25,19 @@ _SETTLED_RADII = 0.05
 
 
 def assign_zones(points: DataFrame, centres: list[Centre]) -> DataFrame:
-    """Add the ``zone_id`` of the nearest centre, from 1, with that centre and its distance squared."""
-    choices = ", ".join(
-        f"""struct((x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D) AS squared_distance,
-                   {zone} AS zone_id, {x!r}D AS centre_x, {y!r}D AS centre_y)"""
-        for zone, (x, y) in enumerate(centres or [(0.0, 0.0)], start=1)
+    """Add the nearest centre: ``zone_id`` from 1, ``centre_x``, ``centre_y`` and ``distance``."""
+    centres = centres or [(0.0, 0.0)]
+    distances = ", ".join(
+        f"sqrt((x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D))" for x, y in centres
+    )
+    xs, ys = (", ".join(f"{value!r}D" for value in axis) for axis in zip(*centres, strict=True))
+    return points.selectExpr("*", f"array({distances}) AS _distances").selectExpr(
+        *points.columns,
+        "array_min(_distances) AS distance",
+        "int(array_position(_distances, array_min(_distances))) AS zone_id",
+        f"element_at(array({xs}), zone_id) AS centre_x",
+        f"element_at(array({ys}), zone_id) AS centre_y",
     )
-    return points.select("*", unpack(F.expr(f"array_min(array({choices}))")))
 
 
 def fit_zones(points: DataFrame, zones: int, seed: int = 0) -> list[Centre]:
@@ -47,29 +51,36 @@ def fit_zones(points: DataFrame, zones: int, seed: int = 0) -> list[Centre]:
     zones = min(zones, int(summary[:, 2].sum()))
     centres = _best_start(summary, min(zones, len(summary)), np.random.default_rng(seed))
     while True:
-        found = (
-            assign_zones(points, centres)
-            .groupBy("centre_x", "centre_y")
-            .agg(
-                F.expr("struct(avg(x), avg(y)) AS mean"),
-                F.expr("sqrt(avg(squared_distance)) AS radius"),
-                F.expr("max(struct(squared_distance, x, y)) AS outlier"),
-            )
-            .collect()
-        )
-        is_settled = all(
-            math.dist(zone[:2], zone.mean) <= min(_SETTLED_DEGREES, _SETTLED_RADII * zone.radius)
-            for zone in found
-        )
+        found = _describe_zones(points, centres)
         # A zone that lost all its points starts again at the worst-served point.
-        outliers = sorted((zone.outlier for zone in found if zone.outlier[0] > 0), reverse=True)
-        restarts = [outlier[1:] for outlier in outliers[: zones - len(found)]]
-        moved = sorted([*(tuple(zone.mean) for zone in found), *restarts])
-        if (is_settled and not restarts) or moved == centres:
+        stretched = sorted((zone for zone in found if zone.reach > 0), key=lambda zone: -zone.reach)
+        restarts = [(zone.far_x, zone.far_y) for zone in stretched[: zones - len(found)]]
+        moved = sorted([*((zone.mean_x, zone.mean_y) for zone in found), *restarts])
+        if (all(map(_is_settled, found)) and not restarts) or moved == centres:
             return centres
         centres = moved
 
 
+def _describe_zones(points: DataFrame, centres: list[Centre]) -> list[Row]:
+    """One row per non-empty zone, with its mean, its typical radius and its farthest point."""
+    return (
+        assign_zones(points, centres)
+        .groupBy("centre_x", "centre_y")
+        .agg(
+            *(F.expr(f"avg({axis}) AS mean_{axis}") for axis in "xy"),
+            *(F.expr(f"max_by({axis}, distance) AS far_{axis}") for axis in "xy"),
+            F.expr("sqrt(avg(distance * distance)) AS radius"),
+            F.expr("max(distance) AS reach"),
+        )
+        .collect()
+    )
+
+
+def _is_settled(zone: Row) -> bool:
+    shift = math.dist((zone.centre_x, zone.centre_y), (zone.mean_x, zone.mean_y))
+    return shift <= min(_SETTLED_DEGREES, _SETTLED_RADII * zone.radius)
+
+
 def _grid_summary(points: DataFrame) -> np.ndarray:
     """Mean x, mean y and count per occupied grid cell.
 
@@ -90,7 +101,7 @@ def _grid_summary(points: DataFrame) -> np.ndarray:
 
 
 def _best_start(summary: np.ndarray, zones: int, random: np.random.Generator) -> list[Centre]:
-    """The best of several weighted k-means++ runs on the summary, with cells as complex numbers."""
+    """The best of several weighted k-means++ runs on the summary. Points are complex numbers."""
     cells, weights = summary[:, 0] + 1j * summary[:, 1], summary[:, 2]
 
     def trial() -> tuple[float, list[Centre]]:

@@ -27,7 +27,7 @@ __all__ = [
 
 
 def coordinate_repair_trace(spark: SparkSession, tables: str) -> DataFrame:
-    """How each row got its point: the level chosen, the pair as typed, the repairs and the outcome."""
+    """How each row got its point: its level, the pair as typed, the repairs and the outcome."""
     return (
         assessed_trials(spark, tables)
         .where(HAS_PAIR)
@@ -53,7 +53,8 @@ def coordinate_repair_counts(spark: SparkSession, tables: str) -> DataFrame:
         "sign_fixed": IS_RESIGNED,
         "out_of_range": "outcome = 'out_of_range'",
     }
-    counts = {"trial_rows": "true", **repairs, "untouched": f"NOT ({' OR '.join(repairs.values())})"}
+    untouched = f"NOT ({' OR '.join(repairs.values())})"
+    counts = {"trial_rows": "true", **repairs, "untouched": untouched}
     return (
         assessed_trials(spark, tables)
         .where(HAS_PAIR)
@@ -89,7 +90,7 @@ def coordinate_repair_by_bounds(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def history_outside_country(spark: SparkSession, tables: str) -> DataFrame:
-    """Published points outside their country's box, with the reading that would be inside, if any."""
+    """Published points outside their country's box, with the reading that is inside, if any."""
     return (
         read_table(spark, tables, HISTORY)
         .where(f"pais IN {tuple(COUNTRY_BOXES)}")

@@ -88,5 +88,6 @@ WITH repaired AS MATERIALIZED (
       AND {on_globe("lon", "lat")} AND {on_globe()}
 )
 SELECT id_ensayo, coordinate_level, pais,
-       {distance_km("longitud", "latitud", "lon", "lat")} AS distance_km, distance_km > 50 AS suspect
+       {distance_km("longitud", "latitud", "lon", "lat")} AS distance_km,
+       distance_km > 50 AS suspect
 FROM repaired"""

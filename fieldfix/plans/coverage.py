@@ -13,7 +13,7 @@ __all__ = ["region_rollup", "sowing_windows", "location_turnover"]
 
 
 def region_rollup(spark: SparkSession, tables: str) -> DataFrame:
-    """Trials, distinct locations and completeness per sub-region, macro-region, country and in all."""
+    """Trials, locations and completeness per sub-region, macro-region and country, and in all."""
     regions = ["pais", "macro_region", "micro_region"]
     sums = ["trials", "own_point_trials", "undated_trials"]
     per_location = (
@@ -71,13 +71,13 @@ def sowing_windows(spark: SparkSession, tables: str) -> DataFrame:
 
 def location_turnover(spark: SparkSession, tables: str) -> DataFrame:
     """Per country and season, the locations that are new, kept on, or back after a pause."""
-    pause = "id_anio - bigint(lag(id_anio) OVER (PARTITION BY pais, longitud, latitud ORDER BY id_anio))"
+    last_used = "lag(id_anio) OVER (PARTITION BY pais, longitud, latitud ORDER BY id_anio)"
     return (
         read_table(spark, tables, HISTORY)
         .where("id_anio IS NOT NULL")
         .select("pais", "longitud", "latitud", "id_anio")
         .distinct()
-        .selectExpr("pais", "id_anio", f"{pause} AS seasons_since")
+        .selectExpr("pais", "id_anio", f"bigint(id_anio) - {last_used} AS seasons_since")
         .groupBy("pais", "id_anio")
         .agg(
             F.expr("count(*) AS locations"),

@@ -48,9 +48,8 @@ def approx_offset_quantiles(spark: SparkSession, tables: str) -> DataFrame:
         level_disagreement(spark, tables)
         .groupBy("pais", "coordinate_level")
         .agg(F.expr("count(*) AS trials"), F.expr(f"{quantiles} AS km"))
-        .selectExpr(
-            "pais", "coordinate_level", "trials", "km[0] AS p50_km", "km[1] AS p90_km", "km[2] AS p99_km"
-        )
+        .selectExpr("*", "km[0] AS p50_km", "km[1] AS p90_km", "km[2] AS p99_km")
+        .drop("km")
     )
 
 

@@ -115,32 +115,32 @@ def history_stale_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def history_column_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Per column, how many stored values a fresh load would keep, fill, clear or change."""
-    columns = [c for c in HISTORY.columns if c not in ("id_ensayo", "id_download_batch")]
-    states = (
-        f"""CASE WHEN stored.{c} <=> fresh.{c} THEN 's' WHEN stored.{c} IS NULL THEN 'f'
-                 WHEN fresh.{c} IS NULL THEN 'x' ELSE 'c' END"""
-        for c in columns
+    columns = [name for name in HISTORY.columns if name not in ("id_ensayo", "id_download_batch")]
+    states = {"same_rows": "s", "filled_rows": "f", "cleared_rows": "x", "changed_rows": "c"}
+    letters = (
+        f"""CASE WHEN stored.{name} <=> fresh.{name} THEN 's' WHEN stored.{name} IS NULL THEN 'f'
+                 WHEN fresh.{name} IS NULL THEN 'x' ELSE 'c' END"""
+        for name in columns
     )
     # Few patterns of states occur, so they are counted first and taken apart by column after.
     patterns = (
         read_table(spark, tables, HISTORY)
         .alias("stored")
         .join(full_load(spark, tables).alias("fresh"), "id_ensayo")
-        .groupBy(F.expr(f"concat({', '.join(states)}) AS pattern"))
+        .groupBy(F.expr(f"concat({', '.join(letters)}) AS pattern"))
         .agg(F.expr("count(*) AS trials"))
     )
     no_trials = spark.sql("SELECT '' AS pattern, 0L AS trials")
     by_column = stack(
-        f"'{column}' AS column_name, substring(pattern, {position}, 1) AS state"
-        for position, column in enumerate(columns, start=1)
+        f"'{name}' AS column_name, substring(pattern, {position}, 1) AS state"
+        for position, name in enumerate(columns, start=1)
     )
-    counts = {"same_rows": "s", "filled_rows": "f", "cleared_rows": "x", "changed_rows": "c"}
-    return (
-        patterns.union(no_trials)
-        .selectExpr("trials", by_column)
-        .groupBy("column_name")
-        .agg(*(F.expr(f"sum(if(state = '{s}', trials, 0)) AS {name}") for name, s in counts.items()))
+    counts = (
+        F.expr(f"sum(if(state = '{letter}', trials, 0)) AS {name}")
+        for name, letter in states.items()
     )
+    per_column = patterns.union(no_trials).selectExpr("trials", by_column)
+    return per_column.groupBy("column_name").agg(*counts)
 
 
 def sink_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
@@ -163,7 +163,7 @@ def sink_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def batch_lineage(spark: SparkSession, tables: str) -> DataFrame:
-    """Per load batch: the history rows it owns, the mark it met, and what the unified table lacks."""
+    """Per load batch: the history rows it owns, the mark it met, what the unified table lacks."""
     batch = "id_download_batch"
     history = read_table(spark, tables, HISTORY)
     edits = history.groupBy(batch).agg(

@@ -11,13 +11,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldfix.errors import BatchIdError
-from fieldfix.operators.cleaning import KEPT, assess
+from fieldfix.operators.cleaning import assess, kept_rows
 from fieldfix.operators.counters import enforce, run_counters
 from fieldfix.operators.extract import changed_since, preprocessed_trials
 from fieldfix.operators.staging import rejected_rows, staged_trials
-from fieldfix.operators.summaries import country_counts
+from fieldfix.operators.summaries import RUN_SUMMARIES, country_counts
 from fieldfix.operators.upsert import CHANGED, Guard, UpsertCounts
-from fieldfix.schemas import HISTORY
+from fieldfix.schemas import HISTORY, QUARANTINE
 from fieldfix.sinks.database import DatabaseSettings, DatabaseSinks
 from fieldfix.sinks.table import ParquetTable
 from fieldfix.sources.tables import TrialSource
@@ -58,16 +58,19 @@ class IngestOptions:
     ``strict``
         Raise on a dirty batch, before any sink is written, instead of dropping its bad rows.
     ``quarantine``
-        A table that receives the rows that this run fetches but doesn't stage.
+        A folder for the table of the rows that this run fetches but doesn't stage.
+    ``summaries``
+        A folder for the batch's column profile, counts, calendar and map markers.
 
-    The last three need every extracted row rather than each trial's winner, and cost a pass.
+    The last four need every extracted row rather than each trial's winner. They share one pass.
     """
 
     lookback: timedelta = timedelta(0)
     guard: Guard = CHANGED
     report: bool = False
     strict: bool = False
-    quarantine: ParquetTable | None = None
+    quarantine: str | None = None
+    summaries: str | None = None
 
     def __post_init__(self) -> None:
         if self.lookback < timedelta(0):
@@ -118,7 +121,7 @@ def run_ingest(
     logger.info("batch %s: %s", batch, f"changes after {mark}" if mark else "full load")
 
     fetched = changed_since(source, mark and mark - options.lookback)
-    counters = _inspect(fetched, options)
+    counters = _inspect(fetched, batch, options)
     staged = sinks.stage(staged_trials(fetched, batch))
     if not staged:
         logger.info("batch %s: nothing to ingest", batch)
@@ -141,17 +144,21 @@ def ingest_database_publish(
     return sinks.read(sinks.settings.history, HISTORY)
 
 
-def _inspect(fetched: TrialSource, options: IngestOptions) -> dict[str, object]:
-    """Count, check and quarantine the fetched rows, as far as the options ask for it."""
-    if not (options.report or options.strict or options.quarantine):
+def _inspect(fetched: TrialSource, batch: int, options: IngestOptions) -> dict[str, object]:
+    """Count, check, quarantine and summarise the fetched rows, as far as the options ask."""
+    if not (options.report or options.strict or options.quarantine or options.summaries):
         return {}
-    with spooled(fetched.trials.sparkSession, assess(preprocessed_trials(fetched))) as assessed:
+    spark = fetched.trials.sparkSession
+    with spooled(spark, assess(preprocessed_trials(fetched))) as assessed:
         counters = run_counters(fetched, assessed).first()
         if options.strict:
             enforce(counters)
         if options.quarantine:
-            options.quarantine.replace(rejected_rows(assessed))
-        countries = country_counts(assessed.where(f"outcome = '{KEPT}'"))
-        for absent in countries.where("no_trials_warning").collect():
+            ParquetTable(spark, options.quarantine, QUARANTINE).replace(rejected_rows(assessed))
+        cleaned = kept_rows(assessed, batch)
+        if options.summaries:
+            for table, summarise in RUN_SUMMARIES:
+                ParquetTable(spark, options.summaries, table).replace(summarise(cleaned))
+        for absent in country_counts(cleaned).where("no_trials_warning").collect():
             logger.warning("%s has no trials in this run", absent.pais)
     return counters.asDict()

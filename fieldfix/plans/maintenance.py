@@ -17,9 +17,10 @@ def resync_history(history: ParquetTable, fresh: DataFrame) -> DataFrame:
 
     Rows that are right already keep their batch id.
     """
-    stored = history.read()
+    version = history.versions.current()
+    stored = history.read(version)
     actions = resync(fresh, stored, "id_ensayo", "id_download_batch")
-    history.replace(actions.where("merge_action <> 'delete'"))
+    history.replace(actions.where("merge_action <> 'delete'"), since=version)
 
     kept = history.last_update("merge_action string").select(
         "id_ensayo", "merge_action", "id_download_batch"
@@ -29,7 +30,7 @@ def resync_history(history: ParquetTable, fresh: DataFrame) -> DataFrame:
 
 
 def retired_trials(trials: DataFrame, history: DataFrame, unified: DataFrame) -> DataFrame:
-    """The published trials that the source has deleted or deactivated, and which sinks hold them."""
+    """The published trials that the source has deleted or deactivated, and where they are."""
     sightings = (
         trials.selectExpr("id AS id_ensayo", "if(activo = 1, 'active', 'inactive') AS seen")
         .union(history.selectExpr("id_ensayo", "'history'"))
@@ -51,12 +52,13 @@ def retired_trials(trials: DataFrame, history: DataFrame, unified: DataFrame) ->
 
 def purge_retired(sinks: ParquetSinks, trials: DataFrame) -> DataFrame:
     """Rewrite both sinks without the :func:`retired_trials`, and return those."""
-    history, unified = sinks.history.read(), sinks.unified.read()
+    history_at, unified_at = sinks.history.versions.current(), sinks.unified.versions.current()
+    history, unified = sinks.history.read(history_at), sinks.unified.read(unified_at)
     retired = measure(retired_trials(trials, history, unified))
     if retired.count:
         is_retired = F.expr(f"id_ensay = id_ensayo AND fuente = '{FEED}'")
-        sinks.unified.replace(unified.join(retired.join_side, is_retired, "left_anti"))
-        sinks.history.replace(history.join(retired.join_side, "id_ensayo", "left_anti"))
+        sinks.unified.replace(unified.join(retired.join_side, is_retired, "left_anti"), unified_at)
+        sinks.history.replace(history.join(retired.join_side, "id_ensayo", "left_anti"), history_at)
     return retired.rows
 
 

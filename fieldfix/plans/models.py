@@ -47,7 +47,7 @@ def learned_region_from_point(spark: SparkSession, tables: str) -> DataFrame:
         "longitud AS lon",
         "latitud AS lat",
     )
-    return predict_regions(trials, trials.where("row_role = 'train'"), "id_ensayo").selectExpr(
+    return predict_regions(trials, trials.where("row_role = 'train'")).selectExpr(
         "id_ensayo",
         "row_role",
         "region AS macro_region",
@@ -74,6 +74,6 @@ def learned_trial_zones(spark: SparkSession, tables: str, zones: int = 12) -> Da
 
 
 def learned_misplaced_points(spark: SparkSession, tables: str) -> DataFrame:
-    """How likely each published point is wrong, with the signs and its place in the review queue."""
+    """How likely each published point is wrong, with the signs and its turn to be checked."""
     scores = score_misplacement(read_table(spark, tables, HISTORY))
     return with_rank(scores, "priority", [F.desc("log_odds"), "id_ensayo"]).drop("log_odds")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fieldfix.functions.coordinates import is_usable
 from fieldfix.functions.times import known_sowing_date
 from fieldfix.operators.medians import geometric_medians
-from fieldfix.operators.nearest import nearest, nearest_within
+from fieldfix.operators.nearest import with_nearest
+from fieldfix.operators.radius_search import with_nearest_within
 from fieldfix.operators.sites import cluster_points
 from fieldfix.plans.maps import mappable_trials
 from fieldfix.rules import FEED
@@ -34,7 +35,7 @@ def nearest_locality(spark: SparkSession, tables: str) -> DataFrame:
     trials = _usable_points(spark, tables, HISTORY).select("id_ensayo", "localidad", "lon", "lat")
     localities = _usable_points(spark, tables, LOCALITIES).where("activo = 1")
     return (
-        nearest(trials, localities, "id_ensayo")
+        with_nearest(trials, localities)
         .join(localities.selectExpr("id AS nearest_id", "nombre"), "nearest_id")
         .selectExpr(
             "id_ensayo",
@@ -47,13 +48,13 @@ def nearest_locality(spark: SparkSession, tables: str) -> DataFrame:
 
 def nearest_lot(spark: SparkSession, tables: str, radius_km: float = 0.5) -> DataFrame:
     """A suggested lot for each trial that has its own coordinates but no lot, if one is near."""
-    trials = _usable_points(spark, tables, HISTORY).where(
-        "lote IS NULL AND fuente_de_coordenadas = 'ensayo'"
-    )
-    found = nearest_within(trials, _usable_points(spark, tables, LOTS), ["id_ensayo"], radius_km)
-    return trials.join(found, "id_ensayo", "left").selectExpr(
-        "id_ensayo", "coalesce(candidates, 0) AS candidates", "nearest_id AS id_lote", "distance_km"
+    trials = (
+        _usable_points(spark, tables, HISTORY)
+        .where("lote IS NULL AND fuente_de_coordenadas = 'ensayo'")
+        .select("id_ensayo", "lon", "lat")
     )
+    found = with_nearest_within(trials, _usable_points(spark, tables, LOTS), radius_km)
+    return found.selectExpr("id_ensayo", "candidates", "nearest_id AS id_lote", "distance_km")
 
 
 def cross_source_matches(
@@ -66,12 +67,13 @@ def cross_source_matches(
         .withColumn("sown", F.unix_date(known_sowing_date("fch_d_smb")))
         .where("sown IS NOT NULL")
     )
-    own = rows.where(f"fuente = '{FEED}'").selectExpr("id_ensay AS id", "lon", "lat", "sown AS day")
-    foreign = rows.where(f"fuente <> '{FEED}'").selectExpr(
-        *UNIFIED.key, "lon", "lat", f"explode(sequence(sown - {days}, sown + {days})) AS day"
+    own = rows.where(f"fuente = '{FEED}'").selectExpr("id_ensay AS id", "lon", "lat", "sown")
+    foreign = rows.where(f"fuente <> '{FEED}'").select(*UNIFIED.key, "lon", "lat", "sown")
+    return (
+        with_nearest_within(foreign, own, radius_km, window=("sown", days))
+        .where("candidates > 0")
+        .selectExpr(*UNIFIED.key, "candidates", "nearest_id AS matched_id", "distance_km")
     )
-    matches = nearest_within(foreign, own, UNIFIED.key, radius_km, by=["day"])
-    return matches.withColumnRenamed("nearest_id", "matched_id")
 
 
 def lot_site_clusters(spark: SparkSession, tables: str, link_km: float = 0.1) -> DataFrame:

@@ -38,8 +38,9 @@ FROM near GROUP BY id_ensay, fuente"""
 
 LOT_SITES = f"""
 WITH RECURSIVE lots AS MATERIALIZED (FROM lote WHERE {usable()}),
-links AS MATERIALIZED (SELECT a.id AS one, b.id AS other FROM lots a, lots b WHERE {_BETWEEN} <= 0.1),
-reachable AS (
+links AS MATERIALIZED (
+    SELECT a.id AS one, b.id AS other FROM lots a, lots b WHERE {_BETWEEN} <= 0.1
+), reachable AS (
     SELECT id AS start, id FROM lots
     UNION SELECT start, other FROM reachable JOIN links ON one = id
 )

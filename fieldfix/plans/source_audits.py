@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfix import rules, schemas
 from fieldfix.functions import text
 from fieldfix.functions.coordinates import is_given
-from fieldfix.functions.rows import stack
 from fieldfix.operators import extract
 from fieldfix.operators.running import with_rank
 from fieldfix.schemas import ATTRIBUTES, FARMS, LOCALITIES, LOTS, MILESTONES, TRIALS
@@ -39,17 +38,6 @@ _ID_LINKS = (*_REQUIRED_LINKS, (MILESTONES, "id_ensayo", TRIALS), (ATTRIBUTES, "
 _SITE_TABLES = {rules.FARM_CODE: FARMS, rules.LOT_CODE: LOTS}
 
 
-def _site_mentions(attributes: DataFrame) -> DataFrame:
-    """The attribute rows that name a farm or lot, with its ``site_table`` and ``site_id``."""
-    names = " ".join(f"WHEN {code} THEN '{table.name}'" for code, table in _SITE_TABLES.items())
-    return attributes.where(f"id_dato_complementario IN {tuple(_SITE_TABLES)}").withColumns(
-        {
-            "site_table": F.expr(f"CASE id_dato_complementario {names} END"),
-            "site_id": text.parse_id("valor"),
-        }
-    )
-
-
 def extract_exclusion_reasons(spark: SparkSession, tables: str) -> DataFrame:
     """Each trial row that never reaches the extract, with the first link that fails it."""
     rows = read_table(spark, tables, TRIALS).alias(TRIALS.name)
@@ -77,54 +65,71 @@ def extract_exclusion_reasons(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def source_orphan_references(spark: SparkSession, tables: str) -> DataFrame:
-    """For every link that the extract follows, how many of its rows are null or lead nowhere."""
+    """For every link that the extract follows, how many of its rows are null or lead nowhere.
+
+    References and parent ids meet in an aggregate rather than a join, so the rows of a much-used
+    parent are merged before they are shuffled.
+    """
     source = {table.name: read_table(spark, tables, table) for table in SOURCE_TABLES.values()}
     links = [(child.name, parent.name) for child, _, parent in _ID_LINKS]
     links += [(ATTRIBUTES.name, site.name) for site in _SITE_TABLES.values()]
-    link = ["child_table", "parent_table"]
+    names = ", ".join(f"struct('{c}' AS child_table, '{p}' AS parent_table)" for c, p in links)
 
-    by_id = (
-        source[child.name].selectExpr(f"'{child.name}'", f"'{parent.name}'", column, "NULL")
-        for child, column, parent in _ID_LINKS
-    )
-    by_text = _site_mentions(source[ATTRIBUTES.name]).selectExpr(
-        f"'{ATTRIBUTES.name}' AS child_table", "site_table AS parent_table", "site_id AS id", "valor"
-    )
-    # Counting each value first leaves one row of a much-used parent for the join.
-    values = reduce(DataFrame.union, by_id, by_text).groupBy(*link, "id", "valor").count()
+    references = [
+        source[child.name].selectExpr(
+            f"{link} AS link", f"{column} AS id", f"{column} IS NULL AS is_null", "1L AS rows"
+        )
+        for link, (child, column, _) in enumerate(_ID_LINKS)
+    ]
+    references.append(_site_spellings(source[ATTRIBUTES.name], first_link=len(_ID_LINKS)))
+    parents = [
+        source[parent].selectExpr(f"{link} AS link", "id", "false AS is_null", "true AS is_known")
+        for link, (_, parent) in enumerate(links)
+    ]
+    # One null reference that counts for nothing keeps a link without rows in the result.
+    every_link = spark.range(len(links)).selectExpr("int(id) AS link", "true AS is_null")
 
-    parents = reduce(
-        DataFrame.union,
-        (
-            source[name].selectExpr(f"'{name}' AS known_table", "id AS known_id")
-            for name in sorted({parent for _, parent in links})
-        ),
-    )
-    # Text that is no id gets a scattered key that matches nothing; null keys would share a task.
-    names_parent = F.expr(
-        "known_table = if(id IS NULL, '', parent_table) AND known_id = coalesce(id, xxhash64(valor))"
-    )
-    checked = values.join(parents.distinct(), names_parent, "left").selectExpr(
-        *link,
-        "count",
-        "id IS NULL AND valor IS NULL AS is_null",
-        "known_id IS NULL AND NOT is_null AS is_orphan",
-    )
-    empty_links = spark.sql(
-        "VALUES " + ", ".join(f"('{child}', '{parent}', 0L, false, false)" for child, parent in links)
-    )
+    def total(value: str, name: str) -> Column:
+        return F.expr(f"coalesce(sum({value}), 0) AS {name}")
+
+    is_orphan = "NOT is_null AND is_known IS NULL"
     return (
-        checked.union(empty_links)
-        .groupBy(*link)
+        reduce(_union_by_name, [*references, *parents, every_link])
+        .groupBy("link", "id", "is_null")
         .agg(
-            F.expr("sum(count) AS child_rows"),
-            F.expr("sum(if(is_null, count, 0)) AS null_rows"),
-            F.expr("sum(if(is_orphan, count, 0)) AS orphan_rows"),
-            F.expr("count_if(is_orphan) AS orphan_values"),
+            F.expr("sum(rows) AS rows"),
+            F.expr("coalesce(sum(spellings), 1) AS spellings"),
+            F.expr("any(is_known) AS is_known"),
         )
+        .groupBy("link")
+        .agg(
+            total("rows", "child_rows"),
+            total("if(is_null, rows, 0)", "null_rows"),
+            total(f"if({is_orphan}, rows, 0)", "orphan_rows"),
+            total(f"if({is_orphan}, spellings, 0)", "orphan_values"),
+        )
+        .selectExpr(f"inline(array(array({names})[link]))", "*")
+        .drop("link")
     )
 
 
+def _site_spellings(attributes: DataFrame, first_link: int) -> DataFrame:
+    """Each distinct text that should name a site: its link's number, its ``id`` and its rows."""
+    numbers = enumerate(_SITE_TABLES, start=first_link)
+    link = " ".join(f"WHEN {code} THEN {number}" for number, code in numbers)
+    return (
+        attributes.where(f"id_dato_complementario IN {tuple(_SITE_TABLES)}")
+        .groupBy(F.expr(f"CASE id_dato_complementario {link} END AS link"), "valor")
+        .agg(F.expr("count(*) AS rows"))
+        .withColumn("id", text.parse_id("valor"))
+        .selectExpr("link", "id", "valor IS NULL AS is_null", "rows", "1 AS spellings")
+    )
+
+
+def _union_by_name(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.unionByName(others, allowMissingColumns=True)
+
+
 def attribute_wide_table(spark: SparkSession, tables: str) -> DataFrame:
     """One row per trial with its farm, lot and typed coordinates; conflicting values give null."""
     parts = extract.ATTRIBUTE_PARTS.values()
@@ -157,7 +162,7 @@ def attribute_fanout_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def attribute_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Per attribute, how many trials use it and how much of its text is empty, numeric, distinct."""
+    """Per attribute, the trials that use it and how much of its text is empty or numeric."""
     code = "id_dato_complementario"
     active = read_table(spark, tables, ATTRIBUTES).where("activo = 1")
     per_trial = (
@@ -178,7 +183,7 @@ def attribute_profile(spark: SparkSession, tables: str) -> DataFrame:
         .drop("value")
     )
     return (
-        per_value.unionByName(per_trial, allowMissingColumns=True)
+        _union_by_name(per_value, per_trial)
         .groupBy(code)
         .agg(
             F.expr("sum(value_rows) AS active_rows"),
@@ -193,7 +198,7 @@ def attribute_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def coordinate_text_recovery(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed coordinates that aren't numbers, with their value where the misspelling is a known one."""
+    """Typed coordinates that aren't numbers, with their value if the misspelling is known."""
     readings = {
         "as_decimal": text.parse_local_decimal("valor"),
         "as_degrees": text.parse_sexagesimal("valor"),
@@ -219,8 +224,20 @@ def coordinate_text_recovery(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def _site_mentions(attributes: DataFrame) -> DataFrame:
+    """The active attribute rows that name a site: ``site_table``, ``site_id``, ``id_ensayo``."""
+    names = " ".join(f"WHEN {code} THEN '{table.name}'" for code, table in _SITE_TABLES.items())
+    return attributes.where(
+        f"activo = 1 AND id_dato_complementario IN {tuple(_SITE_TABLES)}"
+    ).select(
+        F.expr(f"CASE id_dato_complementario {names} END AS site_table"),
+        text.parse_id("valor").alias("site_id"),
+        "id_ensayo",
+    )
+
+
 def site_fix_worklist(spark: SparkSession, tables: str) -> DataFrame:
-    """Lots, farms and localities with faulty coordinates, ranked by the active trials using them."""
+    """Lots, farms and localities with faulty coordinates, ranked by their active trials."""
     has_lon, has_lat = is_given("longitud"), is_given("latitud")
     sizes = "abs(longitud), abs(latitud)"
     fault = (
@@ -242,8 +259,7 @@ def site_fix_worklist(spark: SparkSession, tables: str) -> DataFrame:
 
     trials = read_table(spark, tables, TRIALS).where("activo = 1")
     uses = (
-        _site_mentions(read_table(spark, tables, ATTRIBUTES).where("activo = 1"))
-        .select(*site, "id_ensayo")
+        _site_mentions(read_table(spark, tables, ATTRIBUTES))
         .union(trials.selectExpr(f"'{LOCALITIES.name}'", "id_localidad", "id"))
         .join(faulty, site, "left_semi")
         .distinct()

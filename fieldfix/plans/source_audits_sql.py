@@ -106,11 +106,15 @@ WITH misspelt AS (
       AND valor <> '' AND {number("valor")} IS NULL
 ), readings AS (
     SELECT *, {number("replace(replace(valor, ',', '.'), chr(8722), '-')")} AS as_decimal,
-           regexp_extract({trimmed("valor")}, '^([0-9]+)°([0-9]+)''([0-9]+(?:[.][0-9]+)?)"([NSEW])$',
+           regexp_extract({trimmed("valor")},
+                          '^([0-9]+)°([0-9]+)''([0-9]+(?:[.][0-9]+)?)"([NSEW])$',
                           ['d', 'm', 's', 'side']) AS parts,
-           try_cast(parts['m'] AS DOUBLE) AS arc_minutes, try_cast(parts['s'] AS DOUBLE) AS arc_seconds,
-           CASE WHEN arc_minutes < 60 AND arc_seconds < 60 THEN if(parts['side'] IN ('S', 'W'), -1, 1)
-                * (try_cast(parts['d'] AS DOUBLE) + arc_minutes / 60 + arc_seconds / 3600) END AS as_arc
+           try_cast(parts['d'] AS DOUBLE) AS arc_degrees,
+           try_cast(parts['m'] AS DOUBLE) AS arc_minutes,
+           try_cast(parts['s'] AS DOUBLE) AS arc_seconds,
+           CASE WHEN arc_minutes < 60 AND arc_seconds < 60
+                THEN if(parts['side'] IN ('S', 'W'), -1, 1)
+                     * (arc_degrees + arc_minutes / 60 + arc_seconds / 3600) END AS as_arc
     FROM misspelt
 )
 SELECT id_ensayo, id_dato_complementario, valor,
@@ -129,7 +133,8 @@ WITH sites AS (
            nullif(nullif(longitud, 0), 'NaN') AS x, nullif(nullif(latitud, 0), 'NaN') AS y,
            CASE WHEN x IS NULL AND y IS NULL THEN 'missing'
                 WHEN x IS NULL OR y IS NULL THEN 'half_pair'
-                WHEN greatest(abs(x), abs(y)) > 180 OR least(abs(x), abs(y)) > 90 THEN 'out_of_range'
+                WHEN greatest(abs(x), abs(y)) > 180 OR least(abs(x), abs(y)) > 90
+                     THEN 'out_of_range'
                 WHEN x > 0 AND y > 0 THEN 'unsigned'
                 WHEN x > y THEN 'swapped' END AS fault
     FROM sites

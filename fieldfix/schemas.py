@@ -132,3 +132,29 @@ UNIFIED = Table(
     },
     ("id_ensay", "fuente"),
 )
+
+# The summaries that a run can write about its own batch.
+COLUMN_PROFILE = Table(
+    "column_profile",
+    {
+        "column_name": "string",
+        "data_type": "string",
+        "non_null_rows": "bigint",
+        "null_rows": "bigint",
+    },
+)
+DAY_COUNTS = Table("day_counts", {"change_day": "date", "trial_rows": "bigint"})
+COUNTRY_COUNTS = Table(
+    "country_counts",
+    {
+        "pais": "string",
+        "trial_rows": "bigint",
+        "run_rows": "bigint",
+        "no_trials_warning": "boolean",
+    },
+)
+LEVEL_COUNTS = Table("level_counts", {"fuente_de_coordenadas": "string", "trial_rows": "bigint"})
+MARKERS = Table(
+    "markers",
+    {"longitud": "double", "latitud": "double", "geometry_hex": "string", "popup": "string"},
+)

@@ -75,7 +75,7 @@ def merge_statement(
     target: str, staging: str, values: Mapping[str, str], key: Sequence[str], guard: Guard
 ) -> str:
     """The same upsert as a standard ``MERGE``."""
-    assignments = ", ".join(f"{name} = {value}" for name, value in values.items() if name not in key)
+    assignments = ", ".join(f"{name} = {values[name]}" for name in values if name not in key)
     return (
         f"MERGE INTO {target} t USING {staging} s ON {_same_key(values, key)}"
         f" WHEN MATCHED AND ({guard.sql(f't.{guard.version}', f's.{guard.version}')})"
@@ -155,11 +155,11 @@ class DatabaseSinks:
 
     def read(self, name: str, table: Table) -> DataFrame:
         """A whole table, fetched in parallel by ranges of its id."""
-        id_column = table.key[0]
-        low, high = self._first(f"SELECT MIN({id_column}) AS lo, MAX({id_column}) AS hi FROM {name}")
+        column = table.key[0]
+        low, high = self._first(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {name}")
         rows = self._load(
             dbtable=name,
-            partitionColumn=id_column,
+            partitionColumn=column,
             lowerBound=low or 0,
             upperBound=high or 0,
             numPartitions=self.settings.connections,

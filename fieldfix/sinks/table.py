@@ -56,10 +56,18 @@ class ParquetTable:
         return self.spark.read.schema(", ".join([self.table.ddl, *extra_columns])).parquet(path)
 
     def replace(
-        self, rows: DataFrame, unless_empty: bool = False, stream_batch: int | None = None
+        self,
+        rows: DataFrame,
+        since: Version | None = None,
+        stream_batch: int | None = None,
+        unless_empty: bool = False,
     ) -> int:
-        """Make ``rows`` the whole content and return their number."""
-        emptied = replace(self.versions.current(), folders=())
+        """Make ``rows`` the whole content and return their number.
+
+        If they were derived from version ``since``, the write fails unless that is still the
+        current one. ``stream_batch`` is recorded with them.
+        """
+        emptied = replace(since or self.versions.current(), folders=())
         return self._add(emptied, rows, stream_batch, publish_empty=not unless_empty)
 
     def update(
@@ -67,8 +75,8 @@ class ParquetTable:
     ) -> int:
         """Store ``rows``, whose keys are unique, in place of any with their keys.
 
-        A table without a key just gains the rows. If they were derived from version ``since``, the
-        write fails unless that is still the current one. ``stream_batch`` is recorded with them.
+        A table without a key just gains the rows. The other arguments and the result are those of
+        :meth:`replace`.
         """
         version = since or self.versions.current()
         if len(version.folders) > MAX_UPDATE_FOLDERS:

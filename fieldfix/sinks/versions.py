@@ -15,7 +15,9 @@ from pyspark.sql import SparkSession
 from fieldfix.errors import ConcurrentWriteError
 from fieldfix.files import Folder, NewFolder
 
-_POINTERS = "versions"
+
+def _pointer(number: int) -> str:
+    return f"versions/{number:012d}.json"
 
 
 @dataclass(frozen=True)
@@ -34,11 +36,11 @@ class Versions:
         self.root = Folder(spark, path)
 
     def current(self) -> Version:
-        pointers = self.root.names(_POINTERS)
-        if not pointers:
+        number = self._latest_number()
+        if not number:
             return Version()
-        stored = json.loads(self.root.read_text(f"{_POINTERS}/{pointers[-1]}"))
-        return Version(stored["number"], tuple(stored["folders"]), stored["stream_batch"])
+        stored = json.loads(self.root.read_text(_pointer(number)))
+        return Version(number, tuple(stored["folders"]), stored["stream_batch"])
 
     def paths(self, version: Version) -> list[str]:
         return [self.root / folder for folder in version.folders]
@@ -51,8 +53,7 @@ class Versions:
         """Make ``version``, an altered copy of the one that the writer started from, current."""
         successor = replace(version, number=version.number + 1)
         try:
-            pointer = f"{_POINTERS}/{successor.number:012d}.json"
-            self.root.create_text(pointer, json.dumps(asdict(successor)))
+            self.root.create_text(_pointer(successor.number), json.dumps(asdict(successor)))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.root.path} changed during this write") from taken
 
@@ -61,3 +62,13 @@ class Versions:
         in_use = self.current().folders
         names = (name for name in self.root.names(".") if name.startswith("data-"))
         return [self.root / name for name in names if name not in in_use]
+
+    def _latest_number(self) -> int:
+        """Pointers are numbered without gaps, so a few probes find the last of any number."""
+        number, step = 0, 1
+        while step:
+            if self.root.has(_pointer(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number

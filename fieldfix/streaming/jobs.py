@@ -7,6 +7,7 @@ has a watermark: the table ends up the same however the rows are ordered and spl
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ COUNTERS = Table(
     ("pais", "outcome"),
 )
 TYPED_VALUES = Table(
-    "typed_values", {"id_ensayo": "bigint", "part": "string", "degrees": "double", "batch": "bigint"}
+    "typed_values",
+    {"id_ensayo": "bigint", "part": "string", "degrees": "double", "batch": "bigint"},
 )
 PAIRS = Table(
     "coordinate_pairs",
@@ -68,7 +70,8 @@ def _add_counts(table: ParquetTable, counts: DataFrame, batch_id: int) -> None:
     """Add a batch's counts to those that a small table of counters holds."""
     key = table.table.key
     totals = (F.expr(f"sum({name}) AS {name}") for name in table.table.columns if name not in key)
-    table.replace(counts.unionByName(table.read()).groupBy(*key).agg(*totals), stream_batch=batch_id)
+    summed = counts.unionByName(table.read()).groupBy(*key).agg(*totals)
+    table.replace(summed, stream_batch=batch_id)
 
 
 def continuous_ingest(trials: DataFrame, folder: str, source: TrialSource) -> StreamJob:
@@ -84,16 +87,17 @@ def continuous_ingest(trials: DataFrame, folder: str, source: TrialSource) -> St
 
 def latest_trials(trials: DataFrame, folder: str) -> StreamJob:
     """Keep each trial's current raw row and the number of rows delivered for it."""
+    winner = F.expr(f"min({precedence(TRIALS.columns)}) AS winner")
     updates = (
         trials.groupBy("id")
-        .agg(F.expr(f"min({precedence(TRIALS.columns)}) AS winner"), F.expr("count(*) AS deliveries"))
+        .agg(winner, F.expr("count(*) AS deliveries"))
         .selectExpr(*(f"winner.{column}" for column in TRIALS.columns), "deliveries")
     )
     return StreamJob(updates, _table(trials, folder, LATEST_TRIALS))
 
 
 def change_calendar(trials: DataFrame, folder: str) -> StreamJob:
-    """Keep each day's number of creations and edits, counting a change once however often it comes."""
+    """Keep each day's number of creations and edits. A change that comes again counts once."""
     calendar = _table(trials, folder, CALENDAR)
     changes = trials.selectExpr(
         "id", "updated_at IS NOT NULL AS is_edit", f"{CHANGE_TIME} AS changed_at"
@@ -103,7 +107,7 @@ def change_calendar(trials: DataFrame, folder: str) -> StreamJob:
         "bigint(NOT is_edit) AS creations",
         "bigint(is_edit) AS edits",
     )
-    return StreamJob(counts, calendar, lambda batch, batch_id: _add_counts(calendar, batch, batch_id))
+    return StreamJob(counts, calendar, partial(_add_counts, calendar))
 
 
 def quality_counters(trials: DataFrame, folder: str, source: TrialSource) -> StreamJob:
@@ -164,7 +168,7 @@ def coordinate_pairs(attributes: DataFrame, folder: str) -> StreamJob:
 
 
 def map_locations(unified: DataFrame, folder: str) -> StreamJob:
-    """Keep the distinct locations of all feeds, with their trials, feeds and span of creation times."""
+    """Keep the distinct locations of all feeds, with their trials, feeds and creation times."""
     by_feed, locations = _table(unified, folder, FEED_LOCATIONS), _table(unified, folder, LOCATIONS)
     updates = (
         unified.where(is_usable("lon", "lat"))

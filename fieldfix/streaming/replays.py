@@ -34,7 +34,7 @@ def replay(
     make_job: Callable[[DataFrame, str], StreamJob],
     deliveries: int = 3,
 ) -> DataFrame:
-    """The job's table once all rows of ``table`` have streamed through it, with a stop on the way."""
+    """The job's table once all of ``table`` has streamed through it, with a stop on the way."""
     folder = work_folder(spark, "replay")
     dealt = read_table(spark, tables, table).selectExpr("*", f"int(rand(0) * {deliveries}) AS part")
     dealt.write.partitionBy("part").parquet(folder / "pending")

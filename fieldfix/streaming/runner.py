@@ -49,9 +49,9 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 def stored_batch(table: ParquetTable, batch: DataFrame, batch_id: int) -> DataFrame | None:
     """Put a batch in a job's helper table, once, and read it back; None if it has no rows."""
-    if not _skip_if_stored(table, batch, batch_id) and not table.update(batch, stream_batch=batch_id):
-        return None
-    return table.last_update()
+    if _skip_if_stored(table, batch, batch_id) or table.update(batch, stream_batch=batch_id):
+        return table.last_update()
+    return None
 
 
 def _skip_if_stored(table: ParquetTable, batch: DataFrame, batch_id: int) -> bool:

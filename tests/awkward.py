@@ -4,10 +4,10 @@ All content is made up for the tests, and much of it is corrupted on purpose.
 """
 
 import random
-import struct
 from datetime import datetime
 
 from fieldfix.rules import LEVELS
+from tests.helpers import point_hex
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -36,11 +36,6 @@ SOWING_TIMES = [datetime(1970, 1, 1), datetime(1980, 1, 1), datetime(1980, 1, 1,
 SOWING_TIMES += [datetime(2024, 11, day, hour) for day in (1, 4, 5, 8) for hour in (0, 23)]
 
 
-def point_hex(lon, lat, srid=4326):
-    header = struct.pack("<BI", 1, 1) if srid is None else struct.pack("<BII", 1, 0x20000001, srid)
-    return (header + struct.pack("<dd", lon, lat)).hex().upper()
-
-
 def awkward_tables(seed, trials=300):
     """Rows for every table, by table name."""
     generator = random.Random(seed)
@@ -65,7 +60,8 @@ def awkward_tables(seed, trials=300):
         times = [None, *TIMES, *LATER_TIMES]
         codes = pick([None, 0, 2024, 2025]), pick([None, 0, *[1, 2] * 6])
         links = one_of(8), one_of(60)
-        return generator.randrange(trials), *codes, *links, flag(), pick(times), pick([None, *times])
+        state = flag(), pick(times), pick([None, *times])
+        return generator.randrange(trials), *codes, *links, *state
 
     def attribute():
         code = pick([1, 2, 73, 74] * 3 + [90, None])

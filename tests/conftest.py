@@ -2,20 +2,23 @@ import os
 
 import pytest
 
+from fieldfix.operators.combinations import CELL_SETTING
+from fieldfix.operators.joins import BROADCAST_SETTING
 from fieldfix.session import get_session
 from tests.awkward import awkward_tables
+from tests.builders import lookups
 from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         # A zone with daylight saving shows up any job that shifts wall-clock times.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = get_session("local[*]", settings)
+    session = get_session("local[*,3]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -38,6 +41,25 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def nothing_is_small(configure):
+    """Make the jobs take the paths that they take on tables too large to broadcast or gather."""
+    configure(
+        {
+            BROADCAST_SETTING: -1,
+            CELL_SETTING: 6,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
+
+
+@pytest.fixture
+def build(tmp_path_factory):
+    """Write the given tables, beside a few valid lookups, to a new folder and return its path."""
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), lookups() | rows)
+
+
 @pytest.fixture(scope="session")
 def sample():
     """Realistic tables with about four thousand trials."""

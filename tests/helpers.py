@@ -1,6 +1,10 @@
 """Build small tables and compare results."""
 
 import math
+import struct
+from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import numpy as np
@@ -61,6 +65,11 @@ def tuples(rows):
     )
 
 
+def records(rows):
+    """A DataFrame's rows as dicts, in no particular order."""
+    return rows.toArrow().to_pylist()
+
+
 def assert_same_rows(actual, expected):
     """Same column names, types and rows, in any row order."""
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
@@ -84,5 +93,18 @@ def haversine_km(here, there):
     return 2 * 6371 * np.arcsin(np.sqrt(np.minimum(share, 1)))
 
 
+def point_hex(lon, lat, srid=4326):
+    header = struct.pack("<BI", 1, 1) if srid is None else struct.pack("<BII", 1, 0x20000001, srid)
+    return (header + struct.pack("<dd", lon, lat)).hex().upper()
+
+
+def rows_per_task(rows):
+    """How many rows each task of a DataFrame's last stage gives."""
+    tasks = rows.selectExpr("*", "spark_partition_id() AS _task").toArrow()["_task"]
+    return list(Counter(tasks.to_pylist()).values())
+
+
 def physical_plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()

@@ -2,8 +2,6 @@
 
 import pytest
 
-from fieldfix.operators.combinations import CELL_SETTING
-from fieldfix.operators.joins import BROADCAST_SETTING
 from fieldfix.plans import (
     coordinate_audits_sql,
     coverage_sql,
@@ -96,16 +94,10 @@ def test_query_matches_sql(spark, request, name, tables):
         "ingest_daily_increment",
         "batch_lineage",
         "site_fix_worklist",
+        "nearest_lot",
+        "cross_source_matches",
         "lot_site_clusters",
     ],
 )
-def test_query_matches_sql_when_nothing_is_small(spark, configure, awkward, name):
-    configure(
-        {
-            BROADCAST_SETTING: -1,
-            CELL_SETTING: 6,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        }
-    )
+def test_query_matches_sql_when_nothing_is_small(spark, nothing_is_small, awkward, name):
     assert_same_rows(QUERIES[name](spark, awkward), run_sql(awkward, STATEMENTS[name]))
