@@ -9,23 +9,31 @@ from fieldfix.operators.joins import measure
 from fieldfix.operators.nearest import with_nearest
 
 _CELLS_PER_DEGREE = 2
-# The share of a region's rows that its area must cover. The rest are taken for strays.
-_COVERAGE = 0.97
+# A region's core is the circle around its median point that holds this share of its rows.
+_CORE_SHARE = 0.9
+# Its area ends at this many times the core's radius. Points beyond that are strays.
+_FENCE = 3
 
 
 def _landmarks(train: DataFrame) -> DataFrame:
     """One labelled point for each grid cell that belongs to a region's area.
 
-    A region claims its fullest cells, so a misplaced trial doesn't found an outpost that would
-    vouch for it. A cell that several regions claim goes to the one with most rows in it.
+    Misplaced trials tend to land together, since they share a mistake. Cells far from their
+    region's core are left out however full they are, so that no outpost vouches for them. A cell
+    that several regions claim goes to the one with most rows in it.
     """
     east, north = (f"floor(({axis} + 180) * {_CELLS_PER_DEGREE})" for axis in ("lon", "lat"))
-    in_fuller_cells = "sum(votes) OVER (PARTITION BY region ORDER BY votes DESC, id) - votes"
+
+    def quantile(value: str, share: float) -> str:
+        return f"percentile({value}, {share}, votes) OVER (PARTITION BY region)"
+
+    from_middle = f"hypot(lon - {quantile('lon', 0.5)}, lat - {quantile('lat', 0.5)})"
     return (
         train.groupBy(F.expr(f"{east} * {361 * _CELLS_PER_DEGREE} + {north} AS id"), "region")
         .agg(F.expr("count(*) AS votes"), F.expr("avg(lon) AS lon"), F.expr("avg(lat) AS lat"))
-        .selectExpr("*", f"({in_fuller_cells}) / sum(votes) OVER (PARTITION BY region) AS covered")
-        .where(f"covered < {_COVERAGE}")
+        .selectExpr("*", f"{from_middle} AS from_middle")
+        .selectExpr("*", f"{quantile('from_middle', _CORE_SHARE)} AS core_radius")
+        .where(f"from_middle <= {_FENCE} * (core_radius + 1 / {_CELLS_PER_DEGREE})")
         .selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY votes DESC, region) AS place")
         .where("place = 1")
         .select("id", "lon", "lat", "region")
