@@ -83,6 +83,7 @@ def ingest(args: argparse.Namespace) -> None:
     options = IngestOptions(
         lookback=timedelta(days=args.lookback_days),
         guard=GUARDS[args.guard],
+        by_bounds=args.by_bounds,
         report=args.report,
         strict=args.strict,
         quarantine=args.quarantine,
@@ -98,12 +99,19 @@ def adopt(args: argparse.Namespace) -> None:
     ParquetSinks(get_session(), args.sinks).start_from(args.tables)
 
 
+def create(args: argparse.Namespace) -> None:
+    """Create the staging, history and unified tables in the configured database."""
+    DatabaseSinks(get_session()).create_tables(args.geometry_type)
+
+
 def resync(args: argparse.Namespace) -> None:
-    """Bring the history in line with the whole source, deletions included."""
+    """Bring both sinks in line with the whole source, deletions included."""
     spark = get_session()
-    fresh = staged_trials(_source(spark, args), parse_batch_id(args.batch_id))
-    history = ParquetSinks(spark, args.sinks).history
-    _show_counts(maintenance.resync_history(history, fresh), "merge_action")
+    fresh = staged_trials(_source(spark, args), parse_batch_id(args.batch_id), args.by_bounds)
+    sinks = ParquetSinks(spark, args.sinks)
+    actions = maintenance.resync_history(sinks.history, fresh)
+    maintenance.resync_unified(sinks)
+    _show_counts(actions, "merge_action")
 
 
 def purge(args: argparse.Namespace) -> None:
@@ -118,6 +126,13 @@ def repair(args: argparse.Namespace) -> None:
     print(json.dumps(asdict(maintenance.repair_unified(ParquetSinks(get_session(), args.sinks)))))
 
 
+def compact(args: argparse.Namespace) -> None:
+    """Rewrite each sink as one folder, which makes it faster to read."""
+    sinks = ParquetSinks(get_session(), args.sinks)
+    for table in (sinks.history, sinks.unified):
+        table.compact()
+
+
 def unused(args: argparse.Namespace) -> None:
     """List the data folders that the sinks' current versions no longer need."""
     sinks = ParquetSinks(get_session(), args.sinks)
@@ -157,7 +172,10 @@ def query(args: argparse.Namespace) -> None:
 
 
 def queries(args: argparse.Namespace) -> None:
-    """List the queries."""
+    """List the queries, or describe one of them in full."""
+    if args.name:
+        print(inspect.getdoc(QUERIES[args.name]))
+        return
     for name, function in QUERIES.items():
         print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
@@ -192,9 +210,12 @@ def _parser() -> argparse.ArgumentParser:
     adopting.add_argument("--tables", required=True, help="folder with the existing tables")
     resyncing = command(resync, reads_source=True)
     resyncing.add_argument("--batch-id", required=True)
+    for locating in (daily, resyncing):
+        locating.add_argument("--by-bounds", action="store_true", help="repair by country boxes")
     purging = command(purge, reads_source=True)
-    for on_sinks in (adopting, resyncing, purging, command(repair), command(unused)):
+    for on_sinks in (adopting, resyncing, purging, *map(command, (repair, compact, unused))):
         on_sinks.add_argument("--sinks", required=True, help=sinks_help)
+    command(create).add_argument("--geometry-type", help="such as 'geometry(Point, 4326)'")
 
     streaming = command(stream, reads_source=True)
     streaming.add_argument("job", choices=_STREAMS)
@@ -206,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     querying = command(query)
     querying.add_argument("name", choices=QUERIES, metavar="NAME")
     querying.add_argument("--tables", required=True, help="folder with the source tables and sinks")
-    command(queries)
+    command(queries).add_argument("name", nargs="?", choices=QUERIES, metavar="NAME")
 
     reading = command(read)
     reading.add_argument("table", choices=_OUTPUTS)

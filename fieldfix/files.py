@@ -63,6 +63,9 @@ class Folder:
         entries = (status.getPath().getName() for status in self._fs.listStatus(self._child(name)))
         return sorted(entry for entry in entries if not entry.startswith((".", "_")))
 
+    def size_bytes(self) -> int:
+        return self._fs.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

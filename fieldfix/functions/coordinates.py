@@ -43,6 +43,11 @@ def unswapped(lon: str, lat: str) -> tuple[str, str]:
     return f"least({lon}, {lat})", f"greatest({lon}, {lat})"
 
 
+def survives_repair(lon: str, lat: str) -> Column:
+    """Whether a complete pair is in range once repaired. Signs make no difference to that."""
+    return on_globe(*unswapped(lon, lat))
+
+
 def repaired_pair(
     lon: str, lat: str, country: str, elsewhere: tuple[int, int] | None = None
 ) -> tuple[Column, Column]:
@@ -70,16 +75,11 @@ def reading_within_country(lon: str, lat: str, country: str) -> Column:
     readings = [
         (f"-abs({x})", f"{sign}{y}") for x, y in ((lon, lat), (lat, lon)) for sign in ("", "-")
     ]
-
-    def inside(x: str, y: str) -> str:
-        return " OR ".join(
-            f"({country} = '{name}' AND {x} BETWEEN {west} AND {east}"
-            f" AND {y} BETWEEN {south} AND {north})"
-            for name, (west, east, south, north) in COUNTRY_BOXES.items()
-        )
-
+    boxes = ", ".join(f"'{name}', array{box}" for name, box in COUNTRY_BOXES.items())
+    west, east, south, north = (f"map({boxes})[{country}][{side}]" for side in range(4))
     cases = " ".join(
-        f"WHEN {inside(x, y)} THEN struct({number} AS candidate, {x} AS longitud, {y} AS latitud)"
+        f"WHEN {x} BETWEEN {west} AND {east} AND {y} BETWEEN {south} AND {north}"
+        f" THEN struct({number} AS candidate, {x} AS longitud, {y} AS latitud)"
         for number, (x, y) in enumerate(readings, start=1)
     )
     return F.expr(f"CASE {cases} END")

@@ -9,7 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldfix.functions.coordinates import best_pair, on_globe, repaired_pair, unswapped
+from fieldfix.functions.coordinates import (
+    best_pair,
+    reading_within_country,
+    repaired_pair,
+    survives_repair,
+)
 from fieldfix.functions.rows import unpack
 from fieldfix.functions.text import is_bad_number, parse_number
 from fieldfix.functions.times import change_time, sowing_or_placeholder
@@ -70,26 +75,29 @@ def has_mandatory_values() -> Column:
     return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in MANDATORY_COLUMNS))
 
 
-def survives_repair(lon: str, lat: str) -> Column:
-    """Whether a complete pair is in range once repaired. Signs make no difference to that."""
-    return on_globe(*unswapped(lon, lat))
-
-
-def assess(preprocessed: DataFrame) -> DataFrame:
+def assess(preprocessed: DataFrame, by_bounds: bool = False) -> DataFrame:
     """Locate every row and say what becomes of it.
 
     Adds the chosen level (``fuente_de_coordenadas``), its pair as typed (``typed_longitud``,
     ``typed_latitud``) and as repaired (``longitud``, ``latitud``), and ``outcome``: ``kept`` or
     the first of :data:`DROP_REASONS` that applies. A pair out of range drops its row; no coarser
     level is tried.
+
+    With ``by_bounds``, a pair that can be read as a point in its country's box is read that way,
+    and only the others get the standard repair.
     """
     typed = ("typed_longitud", "typed_latitud")
     lon, lat = repaired_pair(*typed, "pais")
+    in_range = survives_repair(*typed)
+    if by_bounds:
+        reading = reading_within_country(*typed, "pais")
+        lon, lat = F.coalesce(reading["longitud"], lon), F.coalesce(reading["latitud"], lat)
+        in_range |= reading.isNotNull()
     outcome = (
         F.when(F.expr(f"coalesce({', '.join(_COORDINATES)}) IS NULL"), "no_coordinates")
         .when(~has_mandatory_values(), "missing_mandatory")
         .when(F.isnull("fuente_de_coordenadas"), "no_pair")
-        .when(~survives_repair(*typed), "out_of_range")
+        .when(~in_range, "out_of_range")
         .otherwise(KEPT)
     )
     return preprocessed.select("*", unpack(best_pair())).withColumns(
@@ -109,6 +117,6 @@ def kept_rows(assessed: DataFrame, batch_id: int) -> DataFrame:
     return kept.withColumns(additions).selectExpr(*CLEANED.columns)
 
 
-def clean(preprocessed: DataFrame, batch_id: int) -> DataFrame:
+def clean(preprocessed: DataFrame, batch_id: int, by_bounds: bool = False) -> DataFrame:
     """The preprocessed rows that can be published, each with its repaired point."""
-    return kept_rows(assess(preprocessed), batch_id)
+    return kept_rows(assess(preprocessed, by_bounds), batch_id)

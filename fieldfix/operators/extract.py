@@ -111,9 +111,10 @@ def location_details(source: TrialSource) -> DataFrame:
     )
     is_site = "part IN ('farm', 'lot')"
     # Rows that name no site get scattered keys that match nothing; null keys would share a task.
+    # The id comes first because a merge join sorts much faster by a selective number than by text.
     names_site = F.expr(
-        "site_part = if(site_id IS NULL, '', part)"
-        " AND id = coalesce(site_id, xxhash64(id_ensayo, valor))"
+        "id = coalesce(site_id, xxhash64(id_ensayo, valor))"
+        " AND site_part = if(site_id IS NULL, '', part)"
     )
     return (
         locating_attributes(source.attributes)

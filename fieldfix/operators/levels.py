@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fieldfix.functions.coordinates import is_given, on_globe, repaired_pair
+from fieldfix.functions.coordinates import is_given, on_globe, repaired_pair, survives_repair
 from fieldfix.functions.rows import stack
 from fieldfix.functions.sphere import great_circle_km
-from fieldfix.operators.cleaning import survives_repair
 from fieldfix.rules import LEVEL_PAIRS
 
 _SOUTH_WEST = (-1, -1)

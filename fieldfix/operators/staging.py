@@ -13,22 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldfix.functions.coordinates import survives_repair
 from fieldfix.functions.geometry import encode_point
 from fieldfix.functions.rows import precedence, precedence_rank
 from fieldfix.functions.text import parse_number
 from fieldfix.functions.times import sowing_or_placeholder
-from fieldfix.operators.cleaning import (
-    KEPT,
-    blank_to_null,
-    clean,
-    has_mandatory_values,
-    survives_repair,
-)
+from fieldfix.operators.cleaning import KEPT, blank_to_null, clean, has_mandatory_values
 from fieldfix.operators.combinations import expand
 from fieldfix.operators.extract import (
     DETAIL_COLUMNS,
     eligible_trials,
     location_details,
+    preprocessed_trials,
     sowing_dates,
 )
 from fieldfix.rules import LEVEL_PAIRS
@@ -38,32 +34,45 @@ from fieldfix.sources.tables import TrialSource
 _SITE_KINDS = ("absent", "usable", "unusable")
 _DEGREE_KINDS = ("absent", "either_axis", "longitude_only", "unusable")
 
+# Each part of a trial, with the column that holds its values and the kinds that they come in.
+_PARTS = {
+    "trial": ("version", ("usable", "unusable")),
+    "sowing": ("fecha", ("any",)),
+    "farm": ("site", _SITE_KINDS),
+    "lot": ("site", _SITE_KINDS),
+    "latitude": ("degrees", _DEGREE_KINDS),
+    "longitude": ("degrees", _DEGREE_KINDS),
+}
+
 # A trial's rows are ranked in this many groups before the best of each are compared.
 _RANKING_GROUPS = 65_536
 
 
-def _least_of_each_kind(part: str, value: str, kinds: tuple[str, ...]) -> Column:
-    least = (f"min({value}) FILTER (WHERE part = '{part}' AND kind = '{kind}')" for kind in kinds)
-    return F.expr(f"array_compact(array({', '.join(least)})) AS {part}_values")
-
-
-def _leading_versions(trials: DataFrame) -> DataFrame:
-    """Per trial, its best version with a usable locality and its best one without."""
+def _versions(source: TrialSource) -> DataFrame:
+    """The trial rows that could be published. Their kind is that of their locality's pair."""
+    trials = eligible_trials(source)
     lon, lat = LEVEL_PAIRS["localidad"]
     is_usable = F.expr(f"{lon} IS NOT NULL AND {lat} IS NOT NULL") & survives_repair(lon, lat)
-    columns = trials.columns[1:]
-    versions = (
+    return (
         blank_to_null(trials)
         .where(has_mandatory_values())
-        .withColumns({"part": F.lit("version"), "kind": is_usable.cast("string")})
-        .groupBy("id_ensayo")
-        .agg(_least_of_each_kind("version", precedence(columns), ("true", "false")))
+        .select(
+            "id_ensayo",
+            F.expr("'trial' AS part"),
+            F.when(is_usable, "usable").otherwise("unusable").alias("kind"),
+            F.expr(f"{precedence(trials.columns[1:])} AS version"),
+        )
     )
-    return expand(versions, ["version"]).selectExpr("id_ensayo", *(f"version.{c}" for c in columns))
 
 
-def _leading_locations(details: DataFrame) -> DataFrame:
-    """Per trial, its least farm, lot, typed latitude and typed longitude of each kind."""
+def _sowings(source: TrialSource) -> DataFrame:
+    """The sowing dates as they would be stored. They have no bearing on what cleaning drops."""
+    dates = sowing_dates(source.milestones)
+    return dates.withColumns({"kind": F.lit("any"), "fecha": sowing_or_placeholder("fecha")})
+
+
+def _locations(source: TrialSource) -> DataFrame:
+    """The farms and lots as ``site``, and the typed coordinates as ``degrees``, zero if absent."""
     is_site = F.expr("part IN ('farm', 'lot')")
     site_kind = (
         F.when(F.expr("longitud IS NULL OR latitud IS NULL"), "absent")
@@ -72,51 +81,61 @@ def _leading_locations(details: DataFrame) -> DataFrame:
     )
     # The repair makes the smaller of two typed values the longitude.
     degree_kind = F.expr(
-        """CASE WHEN degrees IS NULL THEN 'absent'
+        """CASE WHEN degrees = 0 THEN 'absent'
                 WHEN degrees BETWEEN -90 AND 90 THEN 'either_axis'
                 WHEN degrees BETWEEN -180 AND -90 THEN 'longitude_only'
                 ELSE 'unusable' END"""
     )
-    site = precedence(["text", "latitud", "longitud"], latest_first=False)
+    site = F.expr(precedence(["text", "latitud", "longitud"], latest_first=False))
     return (
-        blank_to_null(details.withColumn("degrees", F.when(~is_site, parse_number("text"))))
-        .withColumn("kind", F.when(is_site, site_kind).otherwise(degree_kind))
-        .groupBy("id_ensayo")
-        .agg(
-            _least_of_each_kind("farm", site, _SITE_KINDS),
-            _least_of_each_kind("lot", site, _SITE_KINDS),
-            _least_of_each_kind("latitude", "struct(degrees)", _DEGREE_KINDS),
-            _least_of_each_kind("longitude", "struct(degrees)", _DEGREE_KINDS),
+        blank_to_null(location_details(source))
+        .withColumn("degrees", F.coalesce(F.when(~is_site, parse_number("text")), F.lit(0.0)))
+        .select(
+            "id_ensayo",
+            "part",
+            F.when(is_site, site_kind).otherwise(degree_kind).alias("kind"),
+            F.when(is_site, site).alias("site"),
+            "degrees",
         )
     )
 
 
 def _contenders(source: TrialSource) -> DataFrame:
     """The few preprocessed rows of each trial among which its winner must be."""
-    first_sowing = (
-        sowing_dates(source.milestones)
-        .groupBy("id_ensayo")
-        .agg(F.min(sowing_or_placeholder("fecha")).alias("first_sowing"))
-    )
+
+    def least_of_each_kind(part: str) -> Column:
+        value, kinds = _PARTS[part]
+        least = (f"min({value}) FILTER (WHERE part = '{part}' AND kind = '{k}')" for k in kinds)
+        return F.expr(f"array_compact(array({', '.join(least)})) AS {part}_values")
+
     gathered = (
-        _leading_versions(eligible_trials(source))
-        .join(first_sowing, "id_ensayo", "left")
-        .join(_leading_locations(location_details(source)), "id_ensayo", "left")
+        _versions(source)
+        .unionByName(_sowings(source), allowMissingColumns=True)
+        .unionByName(_locations(source), allowMissingColumns=True)
+        .groupBy("id_ensayo")
+        .agg(*map(least_of_each_kind, _PARTS))
+        .where("size(trial_values) > 0")
     )
     origins = {
         **DETAIL_COLUMNS,
-        "ensayo_latitud": "latitude.degrees",
-        "ensayo_longitud": "longitude.degrees",
-        "fecha_de_siembra": "first_sowing",
+        "id_ensayo": "id_ensayo",
+        "ensayo_latitud": "nullif(latitude, 0)",
+        "ensayo_longitud": "nullif(longitude, 0)",
+        "fecha_de_siembra": "sowing",
     }
-    rows = expand(gathered, ["farm", "lot", "latitude", "longitude"])
-    return rows.selectExpr(*(f"{origins.get(c, c)} AS {c}" for c in EXTRACT.columns))
+    return expand(gathered, list(_PARTS)).selectExpr(
+        *(f"{origins.get(column, f'trial.{column}')} AS {column}" for column in EXTRACT.columns)
+    )
 
 
-def staged_trials(source: TrialSource, batch_id: int) -> DataFrame:
-    """Each trial's winning cleaned row with its point geometry, in the staging table's columns."""
+def staged_trials(source: TrialSource, batch_id: int, by_bounds: bool = False) -> DataFrame:
+    """Each trial's winning cleaned row with its point geometry, in the staging table's columns.
+
+    The kinds of values are those of the standard repair, so ``by_bounds`` ranks all combinations.
+    """
+    rows = preprocessed_trials(source) if by_bounds else _contenders(source)
     return (
-        clean(_contenders(source), batch_id)
+        clean(rows, batch_id, by_bounds)
         .withColumn("_rank", precedence_rank(["id_ensayo"], EXTRACT.columns))
         .where("_rank = 1")
         .withColumn("geometry_hex", encode_point("longitud", "latitud"))

@@ -27,7 +27,10 @@ __all__ = [
 
 
 def coordinate_repair_trace(spark: SparkSession, tables: str) -> DataFrame:
-    """How each row got its point: its level, the pair as typed, the repairs and the outcome."""
+    """How each row got its point: its level, the pair as typed, the repairs and the outcome.
+
+    It covers every row for which a pair was chosen, also those that then prove ``out_of_range``.
+    """
     return (
         assessed_trials(spark, tables)
         .where(HAS_PAIR)
@@ -47,7 +50,11 @@ def coordinate_repair_trace(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def coordinate_repair_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Per country and level, how many chosen pairs are swapped, re-signed or discarded."""
+    """Per country and level, how many chosen pairs are swapped, re-signed or discarded.
+
+    A row can count under several repairs; ``untouched`` counts those that need none. High shares
+    show where coordinates are entered carelessly.
+    """
     repairs = {
         "swapped": IS_SWAPPED,
         "sign_fixed": IS_RESIGNED,
@@ -64,7 +71,10 @@ def coordinate_repair_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def coordinate_level_coverage(spark: SparkSession, tables: str) -> DataFrame:
-    """Per country, season and level, the rows with a complete pair, half a pair or nothing."""
+    """Per country, season and level, the rows with a complete pair, half a pair or nothing.
+
+    Zero, NaN and unreadable text count as nothing. Signs and ranges aren't checked.
+    """
     given = "int(level_lon IS NOT NULL) + int(level_lat IS NOT NULL)"
     counts = {"complete_rows": 2, "half_rows": 1, "empty_rows": 0}
     return (
@@ -77,7 +87,10 @@ def coordinate_level_coverage(spark: SparkSession, tables: str) -> DataFrame:
 def coordinate_repair_by_bounds(spark: SparkSession, tables: str) -> DataFrame:
     """Each chosen pair repaired by its country's bounding box instead of by its signs.
 
-    The standard repair transposes unsigned pairs and mirrors northern Brazil into the south.
+    The standard repair transposes unsigned pairs and mirrors northern Brazil into the south. Here
+    the longitude is made western, and ``candidate`` tells which reading first falls in the box: 1
+    as typed, 2 with the latitude mirrored, 3 swapped, 4 swapped and mirrored. It is null if none
+    does.
     """
     typed = ("typed_longitud", "typed_latitud")
     return (
@@ -90,7 +103,11 @@ def coordinate_repair_by_bounds(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def history_outside_country(spark: SparkSession, tables: str) -> DataFrame:
-    """Published points outside their country's box, with the reading that is inside, if any."""
+    """Published points outside their country's box, with the reading that is inside, if any.
+
+    Most are unsigned pairs that the standard repair transposed; a resync by bounds moves those
+    back.
+    """
     return (
         read_table(spark, tables, HISTORY)
         .where(f"pais IN {tuple(COUNTRY_BOXES)}")
@@ -102,7 +119,12 @@ def history_outside_country(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def geometry_decode_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Each unified row's geometry, decoded and checked against its coordinate columns."""
+    """Each unified row's geometry, decoded and checked against its coordinate columns.
+
+    The ``status`` is the first that applies: ``missing``, ``unreadable`` (no little-endian point),
+    ``empty`` (NaN), ``wrong_srid`` (not WGS-84), ``no_columns`` (nothing to compare with), ``ok``,
+    ``flipped`` (x and y exchanged) or ``moved``.
+    """
     is_empty = "isnan(x) OR isnan(y)"
     return (
         read_table(spark, tables, UNIFIED)
@@ -126,7 +148,11 @@ def geometry_decode_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def level_disagreement(spark: SparkSession, tables: str, suspect_km: float = 50) -> DataFrame:
-    """How far each published point lies from the trial's other levels; far ones are suspect."""
+    """How far each published point lies from the trial's other levels; far ones are suspect.
+
+    There is a row for each other level with a usable pair, which is repaired first. A trial that is
+    far from its own lot, farm and locality is probably misplaced.
+    """
     return level_offsets(read_table(spark, tables, HISTORY)).selectExpr(
         "id_ensayo",
         "coordinate_level",

@@ -1,6 +1,6 @@
 """The audits of the points, as DuckDB SQL."""
 
-from fieldfix.plans.trials_sql import STEPS, distance_km, on_globe, reversed_bytes
+from fieldfix.plans.trials_sql import FITTING_READINGS, STEPS, distance_km, on_globe, reversed_bytes
 
 
 def _by_level(rows: str) -> str:
@@ -31,31 +31,16 @@ SELECT pais, id_anio, coordinate_level, count(x + y) AS complete_rows,
        count(*) - count(coalesce(x, y)) AS empty_rows
 FROM ({_by_level("preprocessed")}) GROUP BY ALL"""
 
-_FITTING_READINGS = """boxes(pais, west, east, south, north) AS (
-    VALUES ('ARGENTINA', -74, -53, -56, -21), ('BRASIL', -74, -34, -34, 6),
-           ('URUGUAY', -59, -53, -35, -30), ('PARAGUAY', -63, -54, -28, -19),
-           ('USA', -125, -66, 24, 50)
-), readings AS (
-    SELECT *, unnest([1, 2, 3, 4]) AS candidate,
-           unnest([-abs(x), -abs(x), -abs(y), -abs(y)]) AS longitud,
-           unnest([y, -y, x, -x]) AS latitud
-    FROM typed
-), fitting AS (
-    FROM readings JOIN boxes USING (pais)
-    WHERE longitud BETWEEN west AND east AND latitud BETWEEN south AND north
-    QUALIFY candidate = min(candidate) OVER (PARTITION BY id_ensayo, pais, x, y)
-)"""
-
 PAIRS_WITHIN_BOUNDS = f"""{STEPS}, typed AS (
     SELECT DISTINCT id_ensayo, pais, x, y FROM assessed
     WHERE id_ensayo IS NOT NULL AND x IS NOT NULL
-), {_FITTING_READINGS}
+), {FITTING_READINGS}
 SELECT id_ensayo, pais, x AS typed_longitud, y AS typed_latitud, candidate, longitud, latitud
 FROM typed LEFT JOIN fitting USING (id_ensayo, pais, x, y)"""
 
 POINTS_OUTSIDE_COUNTRY = f"""
 WITH typed AS (SELECT id_ensayo, pais, longitud AS x, latitud AS y FROM ensayo_historico),
-{_FITTING_READINGS}
+{FITTING_READINGS}
 SELECT id_ensayo, pais, x AS stored_longitud, y AS stored_latitud, longitud, latitud
 FROM typed JOIN boxes b USING (pais) LEFT JOIN fitting USING (id_ensayo, pais, x, y)
 WHERE NOT (x BETWEEN b.west AND b.east AND y BETWEEN b.south AND b.north)"""

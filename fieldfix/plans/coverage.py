@@ -13,7 +13,12 @@ __all__ = ["region_rollup", "sowing_windows", "location_turnover"]
 
 
 def region_rollup(spark: SparkSession, tables: str) -> DataFrame:
-    """Trials, locations and completeness per sub-region, macro-region and country, and in all."""
+    """Trials, locations and completeness per sub-region, macro-region and country, and in all.
+
+    ``region_depth`` runs from 0 for the grand total to 3. ``own_point_trials`` have coordinates of
+    their own, and ``undated_trials`` have only the placeholder sowing date. A location that two
+    regions share counts once in their parent.
+    """
     regions = ["pais", "macro_region", "micro_region"]
     sums = ["trials", "own_point_trials", "undated_trials"]
     per_location = (
@@ -43,7 +48,8 @@ def region_rollup(spark: SparkSession, tables: str) -> DataFrame:
 def sowing_windows(spark: SparkSession, tables: str) -> DataFrame:
     """The dates by which a tenth, half and nine tenths were sown, per region, season and crop.
 
-    The window runs over a group's days, not its trials, so a large group is no larger there.
+    All three are dates on which a trial was really sown; the placeholder date is left out. The
+    window runs over a group's days, not its trials, so a large group is no larger there.
     """
     group = ["pais", "macro_region", "id_anio", "tipo_semilla"]
     tenths = {"early_date": 1, "middle_date": 5, "late_date": 9}
@@ -70,7 +76,11 @@ def sowing_windows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def location_turnover(spark: SparkSession, tables: str) -> DataFrame:
-    """Per country and season, the locations that are new, kept on, or back after a pause."""
+    """Per country and season, the locations that are new, kept on, or back after a pause.
+
+    A location is a distinct point. It is kept if the season before used it too, and returned if
+    only an earlier one did.
+    """
     last_used = "lag(id_anio) OVER (PARTITION BY pais, longitud, latitud ORDER BY id_anio)"
     return (
         read_table(spark, tables, HISTORY)

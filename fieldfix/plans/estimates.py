@@ -22,7 +22,10 @@ _FREQUENT_SHARE = 0.0075
 
 
 def approx_distinct_locations(spark: SparkSession, tables: str) -> DataFrame:
-    """About how many distinct locations each feed covers, per season and over all seasons."""
+    """About how many distinct locations each feed covers, per season and over all seasons.
+
+    ``trials`` is exact. A point used in several seasons counts once in the ``all_seasons`` row.
+    """
     spans = ["false AS all_seasons, id_anio", "true AS all_seasons, int(NULL) AS id_anio"]
     return (
         read_table(spark, tables, UNIFIED)
@@ -42,7 +45,10 @@ def approx_distinct_locations(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_offset_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """How far each level typically lies from the published point: the price of falling back."""
+    """How far each level typically lies from the published point: the price of falling back.
+
+    Per country and level, it gives the median and the 90th and 99th percentiles in km.
+    """
     quantiles = f"percentile_approx(distance_km, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
     return (
         level_disagreement(spark, tables)
@@ -54,7 +60,11 @@ def approx_offset_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_frequent_values(spark: SparkSession, tables: str) -> DataFrame:
-    """The values that dominate an attribute: all with 1% of its rows, and none with under 0.5%."""
+    """The values that dominate an attribute: all with 1% of its rows, and none with under 0.5%.
+
+    They tend to be placeholders, copied coordinates and overused farms. ``attribute_rows`` is the
+    exact number of the attribute's active values.
+    """
     most_possible = int(2 / _FREQUENT_SHARE)
     return (
         read_table(spark, tables, ATTRIBUTES)

@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldfix.functions.coordinates import on_globe
 from fieldfix.functions.rows import stack
-from fieldfix.functions.times import CHANGE_TIME, wall_clock, whole_seconds
+from fieldfix.functions.sphere import great_circle_km
+from fieldfix.functions.times import CHANGE_TIME, changed_after, wall_clock, whole_seconds
 from fieldfix.operators.joins import join_back
 from fieldfix.operators.running import with_preceding
-from fieldfix.operators.upsert import NEWER, UNIFIED_CONSTANTS, to_unified, with_stored_version
+from fieldfix.operators.upsert import (
+    CHANGED,
+    NEWER,
+    UNIFIED_CONSTANTS,
+    to_unified,
+    with_stored_version,
+)
 from fieldfix.plans import maintenance
 from fieldfix.plans.ingest import high_water_mark
 from fieldfix.plans.runs import working_sinks
 from fieldfix.plans.trials import full_load
-from fieldfix.rules import FEED
+from fieldfix.rules import FEED, LEVEL_PAIRS
 from fieldfix.schemas import HISTORY, TRIALS, UNIFIED
 from fieldfix.sinks.parquet import upsert
 from fieldfix.sinks.table import ParquetTable
@@ -28,7 +39,9 @@ __all__ = [
     "sinks_purge_retired",
     "unified_repair_from_history",
     "history_stale_rows",
+    "history_lookback_yield",
     "history_column_drift",
+    "history_moved_points",
     "sink_reconciliation",
     "batch_lineage",
 ]
@@ -43,7 +56,9 @@ def _working_history(spark: SparkSession, tables: str) -> ParquetTable:
 def upsert_action_log(spark: SparkSession, tables: str) -> DataFrame:
     """What the daily guard would do to each trial of a full reload, without writing anything.
 
-    ``keep_frozen`` and ``replace_older`` are the cases in which it loses an edit.
+    ``insert``, ``replace_newer`` and ``keep_same`` are the intended cases. ``keep_frozen`` loses
+    the first edit of a trial, ``replace_older`` undoes a later edit, and ``keep_undated`` keeps a
+    row whose source no longer has an edit time.
     """
     history = read_table(spark, tables, HISTORY)
     return with_stored_version(full_load(spark, tables), history, HISTORY.key).selectExpr(
@@ -60,25 +75,41 @@ def upsert_action_log(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def upsert_newer_wins(spark: SparkSession, tables: str) -> DataFrame:
-    """The history after a full reload in which only later edits replace stored rows."""
+    """The history after a full reload in which only later edits replace stored rows.
+
+    Unlike under the daily guard, a never-edited row takes its first edit, and no ``updated_at``
+    ever moves back.
+    """
     history = _working_history(spark, tables)
     upsert(history, full_load(spark, tables), NEWER)
     return history.read()
 
 
 def history_full_resync(spark: SparkSession, tables: str) -> DataFrame:
-    """The inserts, updates and deletes that bring a copy of the history in line with the source."""
+    """The inserts, updates and deletes that bring a copy of the history in line with the source.
+
+    Rows are compared in all columns, so this also picks up changes to lots, farms and attributes,
+    which move no mark. Each trial has its ``merge_action`` and its batch id afterwards.
+    """
     return maintenance.resync_history(_working_history(spark, tables), full_load(spark, tables))
 
 
 def sinks_purge_retired(spark: SparkSession, tables: str) -> DataFrame:
-    """The deleted and deactivated trials, after purging them from copies of both sinks."""
+    """The deleted and deactivated trials, after purging them from copies of both sinks.
+
+    The ``reason`` is ``deleted`` if the source has no row for the trial, and ``inactive`` if it has
+    no active one. Rows of other feeds are never removed.
+    """
     trials = read_table(spark, tables, TRIALS)
     return maintenance.purge_retired(working_sinks(spark, tables), trials)
 
 
 def unified_repair_from_history(spark: SparkSession, tables: str) -> DataFrame:
-    """The unified table after the batches that it missed were restored from the history."""
+    """The unified table after the batches that it missed were restored from the history.
+
+    A history row is inserted if its key is new, and replaces the stored row if their ``updated_at``
+    differ, null counting as a value. It keeps its own batch id.
+    """
     sinks = working_sinks(spark, tables)
     maintenance.repair_unified(sinks)
     return sinks.unified.read()
@@ -113,8 +144,37 @@ def history_stale_rows(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def history_lookback_yield(
+    spark: SparkSession, tables: str, days: Sequence[int] = (0, 1, 7, 30, 90, 365)
+) -> DataFrame:
+    """How many trials the next run would stage, insert and replace with each overlap.
+
+    A longer overlap stages more rows to catch changes that reached the source late. Where the
+    inserts and replacements stop growing, more days are no longer worth their cost.
+    """
+    history = read_table(spark, tables, HISTORY)
+    mark = high_water_mark(history)
+    is_staged = {f"staged_{n}": changed_after(mark and mark - timedelta(days=n)) for n in days}
+    overlaps = (
+        f"""{n} AS lookback_days,
+            count_if(staged_{n}) AS staged,
+            count_if(staged_{n} AND is_stored IS NULL) AS inserted,
+            count_if(staged_{n} AND ({CHANGED.sql("stored_version", "updated_at")})) AS replaced"""
+        for n in days
+    )
+    return (
+        with_stored_version(full_load(spark, tables), history, HISTORY.key)
+        .withColumns(is_staged)
+        .selectExpr(stack(overlaps))
+    )
+
+
 def history_column_drift(spark: SparkSession, tables: str) -> DataFrame:
-    """Per column, how many stored values a fresh load would keep, fill, clear or change."""
+    """Per column, how many stored values a fresh load would keep, fill, clear or change.
+
+    It covers the trials that are both stored and loadable, and shows where the history has aged and
+    whether a resync is due.
+    """
     columns = [name for name in HISTORY.columns if name not in ("id_ensayo", "id_download_batch")]
     states = {"same_rows": "s", "filled_rows": "f", "cleared_rows": "x", "changed_rows": "c"}
     letters = (
@@ -143,8 +203,47 @@ def history_column_drift(spark: SparkSession, tables: str) -> DataFrame:
     return per_column.groupBy("column_name").agg(*counts)
 
 
+def history_moved_points(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored trials whose point a fresh load would move, how far and why.
+
+    The ``cause`` is ``other_level`` if the point now comes from another level, ``edited_pair`` if
+    that level's coordinates have changed, and ``other_repair`` if the same pair now gives another
+    point. ``distance_km`` is null where the stored point is off the globe.
+    """
+
+    def points(rows: DataFrame, side: str) -> DataFrame:
+        pairs = (f"WHEN '{level}' THEN array({x}, {y})" for level, (x, y) in LEVEL_PAIRS.items())
+        return rows.selectExpr(
+            "id_ensayo",
+            f"fuente_de_coordenadas AS {side}_level",
+            f"CASE fuente_de_coordenadas {' '.join(pairs)} END AS {side}_pair",
+            f"longitud AS {side}_longitud",
+            f"latitud AS {side}_latitud",
+        )
+
+    stored, fresh = ("stored_longitud", "stored_latitud"), ("fresh_longitud", "fresh_latitud")
+    cause = F.expr(
+        """CASE WHEN stored_level <> fresh_level THEN 'other_level'
+                WHEN stored_pair <> fresh_pair THEN 'edited_pair'
+                ELSE 'other_repair' END"""
+    )
+    distance = F.when(on_globe(*stored), great_circle_km(*stored, *fresh))
+    return (
+        points(read_table(spark, tables, HISTORY), "stored")
+        .join(points(full_load(spark, tables), "fresh"), "id_ensayo")
+        .where("stored_longitud <> fresh_longitud OR stored_latitud <> fresh_latitud")
+        .withColumns({"cause": cause, "distance_km": distance})
+        .drop("stored_pair", "fresh_pair")
+    )
+
+
 def sink_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
-    """The trials that only one sink holds or on which the two differ, and in which columns."""
+    """The trials that only one sink holds or on which the two differ, and in which columns.
+
+    ``status`` is ``only_history``, ``only_unified`` or ``differs``. For the last,
+    ``differing_columns`` lists the unified table's names for them, in alphabetical order. Other
+    feeds' rows are left out.
+    """
     compared = sorted(set(UNIFIED.columns) - set(UNIFIED.key) - set(UNIFIED_CONSTANTS))
     differing = ", ".join(f"if(h.{c} <=> u.{c}, NULL, '{c}')" for c in compared)
     history = to_unified(read_table(spark, tables, HISTORY)).alias("h")
@@ -163,7 +262,12 @@ def sink_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def batch_lineage(spark: SparkSession, tables: str) -> DataFrame:
-    """Per load batch: the history rows it owns, the mark it met, what the unified table lacks."""
+    """Per load batch: the history rows it owns, the mark it met, what the unified table lacks.
+
+    ``mark_before`` is the latest edit among the rows of earlier batches, in whole seconds, and
+    ``late_trials`` are the batch's rows that changed no later than that. A batch with many rows
+    ``missing_in_unified`` probably stopped between its two upserts.
+    """
     batch = "id_download_batch"
     history = read_table(spark, tables, HISTORY)
     edits = history.groupBy(batch).agg(

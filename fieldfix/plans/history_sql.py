@@ -1,7 +1,7 @@
 """The comparisons and repairs of the sinks, as DuckDB SQL."""
 
 from fieldfix.plans.runs_sql import as_unified, upserted
-from fieldfix.plans.trials_sql import MARK, STEPS
+from fieldfix.plans.trials_sql import MARK, STEPS, distance_km, on_globe
 from fieldfix.schemas import HISTORY
 
 RELOAD_ACTIONS = f"""{STEPS}
@@ -50,6 +50,33 @@ JOIN (SELECT id, max(updated_at) AS source_updated_at FROM ensayo WHERE activo =
   ON id = id_ensayo
 WHERE source_updated_at > coalesce(h.updated_at, TIMESTAMP '-infinity')"""
 
+YIELD_PER_LOOKBACK = f"""{STEPS}
+SELECT lookback_days, count(s.id_ensayo) AS staged,
+       count(s.id_ensayo) - count(t.id_ensayo) AS inserted,
+       count(*) FILTER (WHERE s.updated_at <> t.updated_at) AS replaced
+FROM (SELECT unnest([0, 1, 7, 30, 90, 365]) AS lookback_days, {MARK} AS mark)
+LEFT JOIN loaded s ON coalesce(s.updated_at, s.created_at)
+                      > coalesce(mark - to_days(lookback_days), TIMESTAMP '-infinity')
+LEFT JOIN ensayo_historico t ON t.id_ensayo = s.id_ensayo
+GROUP BY lookback_days"""
+
+_SAME_PAIR = " OR ".join(
+    f"""(fresh_level = '{level}' AND s.{level}_longitud = t.{level}_longitud
+         AND s.{level}_latitud = t.{level}_latitud)"""
+    for level in ("ensayo", "lote", "establecimiento", "localidad")
+)
+MOVED_POINTS = f"""{STEPS}
+SELECT id_ensayo, t.fuente_de_coordenadas AS stored_level, t.longitud AS stored_longitud,
+       t.latitud AS stored_latitud, s.fuente_de_coordenadas AS fresh_level,
+       s.longitud AS fresh_longitud, s.latitud AS fresh_latitud,
+       CASE WHEN stored_level <> fresh_level THEN 'other_level'
+            WHEN {_SAME_PAIR} THEN 'other_repair' ELSE 'edited_pair' END AS cause,
+       CASE WHEN {on_globe("t.longitud", "t.latitud")}
+            THEN {distance_km("t.longitud", "t.latitud", "s.longitud", "s.latitud")}
+       END AS distance_km
+FROM loaded s JOIN ensayo_historico t USING (id_ensayo)
+WHERE NOT (s.longitud = t.longitud AND s.latitud = t.latitud)"""
+
 COLUMN_DRIFT = STEPS + " UNION ALL ".join(
     f"""
     SELECT '{c}' AS column_name,

@@ -53,6 +53,8 @@ class IngestOptions:
         Also fetch changes from this long before the mark, for rows that reach the source late.
     ``guard``
         When a staged row replaces a stored one.
+    ``by_bounds``
+        Repair pairs by their country's bounding box, which places unsigned ones correctly.
     ``report``
         Count the rows fetched, dropped and swapped, and warn of countries without trials.
     ``strict``
@@ -67,6 +69,7 @@ class IngestOptions:
 
     lookback: timedelta = timedelta(0)
     guard: Guard = CHANGED
+    by_bounds: bool = False
     report: bool = False
     strict: bool = False
     quarantine: str | None = None
@@ -122,7 +125,7 @@ def run_ingest(
 
     fetched = changed_since(source, mark and mark - options.lookback)
     counters = _inspect(fetched, batch, options)
-    staged = sinks.stage(staged_trials(fetched, batch))
+    staged = sinks.stage(staged_trials(fetched, batch, options.by_bounds))
     if not staged:
         logger.info("batch %s: nothing to ingest", batch)
         return RunResult(batch, mark, counters=counters)
@@ -149,7 +152,7 @@ def _inspect(fetched: TrialSource, batch: int, options: IngestOptions) -> dict[s
     if not (options.report or options.strict or options.quarantine or options.summaries):
         return {}
     spark = fetched.trials.sparkSession
-    with spooled(spark, assess(preprocessed_trials(fetched))) as assessed:
+    with spooled(spark, assess(preprocessed_trials(fetched), options.by_bounds)) as assessed:
         counters = run_counters(fetched, assessed).first()
         if options.strict:
             enforce(counters)

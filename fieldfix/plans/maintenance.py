@@ -29,6 +29,17 @@ def resync_history(history: ParquetTable, fresh: DataFrame) -> DataFrame:
     return kept.union(deleted.selectExpr("id_ensayo", "'delete'", "NULL"))
 
 
+def resync_unified(sinks: ParquetSinks) -> None:
+    """Make this feed's rows in the unified table equal the history's; other feeds' rows stay.
+
+    A resync changes rows without changing their edit time, so no guard would pass them on.
+    """
+    version = sinks.unified.versions.current()
+    foreign = sinks.unified.read(version).where(f"fuente <> '{FEED}'")
+    own = to_unified(sinks.history.read().where(f"fuente = '{FEED}'"))
+    sinks.unified.replace(foreign.unionByName(own), since=version)
+
+
 def retired_trials(trials: DataFrame, history: DataFrame, unified: DataFrame) -> DataFrame:
     """The published trials that the source has deleted or deactivated, and where they are."""
     sightings = (

@@ -24,7 +24,10 @@ def mappable_trials(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def map_markers(spark: SparkSession, tables: str) -> DataFrame:
-    """One marker per distinct location of the cleaned trials, with geometry and popup label."""
+    """One marker per distinct location of the cleaned trials, with geometry and popup label.
+
+    The label reads like ``Location: (-33.25, -60.0)<br>``, latitude first.
+    """
     return markers(trial_clean(spark, tables))
 
 
@@ -46,7 +49,11 @@ def map_marker_sample(spark: SparkSession, tables: str, per_country: int = 500)
 
 
 def map_tile_counts(spark: SparkSession, tables: str, max_zoom: int = 12) -> DataFrame:
-    """Trials and distinct locations per web map tile; wider zooms add up the finest tiles."""
+    """Trials and distinct locations per web map tile; wider zooms add up the finest tiles.
+
+    Tiles are numbered as in Web Mercator, from the north-west. Points beyond 85 degrees of latitude
+    are on no tile. A map can draw these counts where single markers would be too many.
+    """
     tiles, angle = 2**max_zoom, "radians(latitud)"
     column = f"least(floor({tiles} * (longitud + 180) / 360), {tiles - 1})"
     row = f"floor({tiles} * (1 - ln(tan({angle}) + 1 / cos({angle})) / pi()) / 2)"
@@ -64,7 +71,11 @@ def map_tile_counts(spark: SparkSession, tables: str, max_zoom: int = 12) -> Dat
 
 
 def map_geojson_export(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
-    """The published trials as GeoJSON features, exported by country and read back."""
+    """The published trials as GeoJSON features, exported by country and read back.
+
+    ``feature`` is a line of the export, and the other columns are parsed from it. Trials whose
+    point is off the globe aren't exported.
+    """
     path = path or work_folder(spark, "geojson").path
     export_features(read_table(spark, tables, HISTORY), path)
     return read_features(spark, path)

@@ -27,7 +27,12 @@ _ROLE = "if(id_ensayo % 5 = 0, 'test', 'train')"
 
 
 def learned_sowing_dates(spark: SparkSession, tables: str) -> DataFrame:
-    """A predicted sowing day for every trial, to use where the date is only the placeholder."""
+    """A predicted sowing day for every trial, to use where the date is only the placeholder.
+
+    Days count from 1 January of the season. The model learns from place and crop type on the
+    ``train`` rows. Its error can be read off the ``test`` rows, and the ``unlabelled`` ones have no
+    plausible date of their own.
+    """
     trials = (
         mappable_trials(spark, tables)
         .where(HAS_SEASON)
@@ -39,7 +44,11 @@ def learned_sowing_dates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def learned_region_from_point(spark: SparkSession, tables: str) -> DataFrame:
-    """The macro-region that each trial's point lies in, flagged if it is filed under another."""
+    """The macro-region that each trial's point lies in, flagged if it is filed under another.
+
+    The regions' areas are learned from the points of the ``train`` rows; the ``test`` rows show how
+    well. Where a row ``disagrees``, its point or its locality may be wrong.
+    """
     trials = mappable_trials(spark, tables).selectExpr(
         "id_ensayo",
         f"{_ROLE} AS row_role",
@@ -57,7 +66,11 @@ def learned_region_from_point(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def learned_trial_zones(spark: SparkSession, tables: str, zones: int = 12) -> DataFrame:
-    """The distinct trial locations in compact zones that ignore administrative borders."""
+    """The distinct trial locations in compact zones that ignore administrative borders.
+
+    Zones are k-means clusters in plane degrees, numbered from west to east. Every location weighs
+    the same, however many ``trials`` it holds.
+    """
     locations = checkpoint(
         mappable_trials(spark, tables)
         .groupBy(F.expr("longitud AS x"), F.expr("latitud AS y"))
@@ -74,6 +87,11 @@ def learned_trial_zones(spark: SparkSession, tables: str, zones: int = 12) -> Da
 
 
 def learned_misplaced_points(spark: SparkSession, tables: str) -> DataFrame:
-    """How likely each published point is wrong, with the signs and its turn to be checked."""
+    """How likely each published point is wrong, with the signs and its turn to be checked.
+
+    The signs are ``level_km``, the distance to the trial's nearest other level, ``neighbour_km``,
+    that to the middle of its sub-region, and ``sowing_gap_days``, how far its date is from the
+    usual one there. ``priority`` 1 is the likeliest error.
+    """
     scores = score_misplacement(read_table(spark, tables, HISTORY))
     return with_rank(scores, "priority", [F.desc("log_odds"), "id_ensayo"]).drop("log_odds")

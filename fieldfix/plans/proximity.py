@@ -31,7 +31,11 @@ def _usable_points(spark: SparkSession, tables: str, table: Table) -> DataFrame:
 
 
 def nearest_locality(spark: SparkSession, tables: str) -> DataFrame:
-    """The active locality nearest to each published trial, and whether it is filed under it."""
+    """The active locality nearest to each published trial, and whether it is filed under it.
+
+    Distances are great-circle and unlimited; of equally near localities the smallest id wins. Where
+    ``same_name`` is false, either the point or the filing may be wrong.
+    """
     trials = _usable_points(spark, tables, HISTORY).select("id_ensayo", "localidad", "lon", "lat")
     localities = _usable_points(spark, tables, LOCALITIES).where("activo = 1")
     return (
@@ -47,7 +51,11 @@ def nearest_locality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def nearest_lot(spark: SparkSession, tables: str, radius_km: float = 0.5) -> DataFrame:
-    """A suggested lot for each trial that has its own coordinates but no lot, if one is near."""
+    """A suggested lot for each trial that has its own coordinates but no lot, if one is near.
+
+    ``candidates`` counts the lots within ``radius_km``, and ``id_lote`` is the nearest, or the
+    smallest id among equally near ones. A trial without any still appears.
+    """
     trials = (
         _usable_points(spark, tables, HISTORY)
         .where("lote IS NULL AND fuente_de_coordenadas = 'ensayo'")
@@ -60,7 +68,12 @@ def nearest_lot(spark: SparkSession, tables: str, radius_km: float = 0.5) -> Dat
 def cross_source_matches(
     spark: SparkSession, tables: str, radius_km: float = 0.2, days: int = 3
 ) -> DataFrame:
-    """Rows of other feeds that lie by one of this feed's trials and were sown about when it was."""
+    """Rows of other feeds that lie by one of this feed's trials and were sown about when it was.
+
+    Such rows probably report the same plot twice. ``candidates`` counts this feed's trials within
+    ``radius_km`` and ``days``, and ``matched_id`` is the nearest. Rows without a real sowing date
+    take no part.
+    """
     rows = (
         read_table(spark, tables, UNIFIED)
         .where(is_usable("lon", "lat"))
@@ -77,13 +90,21 @@ def cross_source_matches(
 
 
 def lot_site_clusters(spark: SparkSession, tables: str, link_km: float = 0.1) -> DataFrame:
-    """The physical site of each lot: lots that were registered again on or by it belong to it."""
+    """The physical site of each lot: lots that were registered again on or by it belong to it.
+
+    Lots within ``link_km`` of each other are linked, and a site is all that chains of links
+    connect. It goes by its smallest lot id. Lots without a usable point are left out.
+    """
     sites = cluster_points(_usable_points(spark, tables, LOTS).select("id", "lon", "lat"), link_km)
     return sites.toDF("id_lote", "site_id", "site_lots")
 
 
 def locality_median_points(spark: SparkSession, tables: str) -> DataFrame:
-    """A position for each locality amid its precisely located trials, which strays can't drag."""
+    """A position for each locality amid its precisely located trials, which strays can't drag.
+
+    It is the geometric median, in plane degrees, of the trials that weren't placed by the locality
+    itself. Their ``total_distance`` from it is within 1% of the least possible.
+    """
     locality = ["pais", "macro_region", "micro_region", "localidad"]
     trials = (
         mappable_trials(spark, tables)

@@ -32,6 +32,7 @@ from fieldfix.workspace import work_folder
 
 __all__ = [
     "ingest_first_load",
+    "ingest_load_by_bounds",
     "ingest_daily_increment",
     "ingest_unified_publish",
     "ingest_staging_refresh",
@@ -60,28 +61,56 @@ def working_sinks(spark: SparkSession, tables: str | None = None) -> ParquetSink
 
 
 def ingest_first_load(spark: SparkSession, tables: str, batch_id: str = _BATCH) -> DataFrame:
-    """The history after the first night, when empty sinks give no mark and all is loaded."""
+    """The history after the first night, when empty sinks give no mark and all is loaded.
+
+    Each trial that survives cleaning has one row: its latest version, or the smallest row among
+    equally late ones. Dirty rows are dropped and never stop the run.
+    """
     sinks = working_sinks(spark)
     run_ingest(TrialSource.from_parquet(spark, tables), sinks, batch_id)
     return sinks.history.read()
 
 
+def ingest_load_by_bounds(spark: SparkSession, tables: str, batch_id: str = _BATCH) -> DataFrame:
+    """The history after a first night that repairs pairs by their country's bounding box.
+
+    Unlike the standard repair, this keeps unsigned pairs the right way round and northern Brazil
+    north of the equator. A pair that no reading brings into the box is repaired as usual.
+    """
+    sinks, options = working_sinks(spark), IngestOptions(by_bounds=True)
+    run_ingest(TrialSource.from_parquet(spark, tables), sinks, batch_id, options)
+    return sinks.history.read()
+
+
 def ingest_daily_increment(spark: SparkSession, tables: str, batch_id: str = _BATCH) -> DataFrame:
-    """The history after one run has upserted the trials that changed since its mark."""
+    """The history after one run has upserted the trials that changed since its mark.
+
+    New trials are inserted. A stored trial is replaced only if both its and the staged
+    ``updated_at`` are set and differ; otherwise it keeps its row and its batch id. Nothing is
+    deleted, and a second run changes nothing.
+    """
     sinks = working_sinks(spark, tables)
     run_ingest(TrialSource.from_parquet(spark, tables), sinks, batch_id)
     return sinks.history.read()
 
 
 def ingest_unified_publish(spark: SparkSession, tables: str, batch_id: str = _BATCH) -> DataFrame:
-    """The table shared with other feeds after one run; their rows stay as they are."""
+    """The table shared with other feeds after one run; their rows stay as they are.
+
+    Staged rows go in under the table's short column names, keyed by trial and feed. Whether one
+    replaces a stored row is decided by that row's own ``updated_at``, not by the history's.
+    """
     sinks = working_sinks(spark, tables)
     run_ingest(TrialSource.from_parquet(spark, tables), sinks, batch_id)
     return sinks.unified.read()
 
 
 def ingest_staging_refresh(spark: SparkSession, tables: str, batch_id: str = _BATCH) -> DataFrame:
-    """The staging table after a run has replaced the previous night's batch in it."""
+    """The staging table after a run has replaced the previous night's batch in it.
+
+    It holds every staged trial, also those that the sinks go on to ignore. A run with nothing to
+    stage leaves the previous batch in place.
+    """
     sinks = working_sinks(spark)
     sinks.history.start_from(tables)
     history = sinks.history.read()
@@ -103,7 +132,11 @@ class _StopsBetweenUpserts(ParquetSinks):
 def ingest_restart_after_stop(
     spark: SparkSession, tables: str, batch_id: str = _BATCH
 ) -> DataFrame:
-    """Each trial's version in both sinks after a run was stopped between them and started again."""
+    """Each trial's version in both sinks after a run was stopped between them and started again.
+
+    This is a drill for a crash. The second attempt knows only what the first one wrote, and both
+    sinks must end as after an undisturbed run. A sink that lacks the trial gives nulls.
+    """
     source = TrialSource.from_parquet(spark, tables)
     folder = working_sinks(spark, tables).folder
     with suppress(_DrillStop):
@@ -129,7 +162,12 @@ def ingest_consecutive_runs(
     limits: Sequence[datetime | None] = CATCH_UP_LIMITS,
     first_batch_id: int = BATCH_ID,
 ) -> DataFrame:
-    """The log of a catch-up: one run per limit, each taking its mark from the one before."""
+    """The log of a catch-up: one run per limit, each taking its mark from the one before.
+
+    A run sees only the trial rows that changed before its limit, which cuts a long backlog into
+    nights of ordinary size. Each row tells how many trials the run ``staged``, how many of those
+    the history ``inserted``, ``replaced`` and ``ignored``, and its size afterwards.
+    """
     source, sinks = TrialSource.from_parquet(spark, tables), working_sinks(spark, tables)
     log = []
     for batch_id, limit in enumerate(limits, start=first_batch_id):
@@ -158,7 +196,11 @@ def ingest_with_lookback(
     batch_id: str = _BATCH,
     lookback: timedelta = timedelta(days=30),
 ) -> DataFrame:
-    """The rows that a run with an overlap writes, marking those that the mark had passed."""
+    """The rows that a run with an overlap writes, marking those that the mark had passed.
+
+    A change can reach the source after a later one has moved the mark, and no plain run would ever
+    fetch it. ``is_late`` is true for the rows that only the overlap brought in.
+    """
     sinks = working_sinks(spark, tables)
     source = TrialSource.from_parquet(spark, tables)
     run = run_ingest(source, sinks, batch_id, IngestOptions(lookback=lookback))
@@ -178,7 +220,12 @@ def ingest_with_lookback(
 
 
 def ingest_run_report(spark: SparkSession, tables: str) -> DataFrame:
-    """The next run's mark and how many rows it fetches, merges, drops, swaps and stages."""
+    """The next run's mark and how many rows it fetches, merges, drops, swaps and stages.
+
+    The single row accounts for everything: ``fetched`` is the sum of ``repeated``, the four reasons
+    for which cleaning drops a row, ``duplicate_key`` and ``staged``. ``bad_number`` and ``swapped``
+    describe rows that may or may not be kept.
+    """
     mark = stored_mark(spark, tables)
     counters = run_counters(changed_since(TrialSource.from_parquet(spark, tables), mark))
     return counters.withColumn("mark", wall_clock(mark)).selectExpr(
@@ -198,14 +245,25 @@ def ingest_run_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ingest_strict_gate(spark: SparkSession, tables: str) -> DataFrame:
-    """For each day's changes, whether a strict run would publish them or why it would stop."""
+    """For each day's changes, whether a strict run would publish them or why it would stop.
+
+    The ``verdict`` is the first that applies: ``bad_number`` (a coordinate is unreadable),
+    ``no_values`` (no row has coordinates and all mandatory values), ``no_pair`` (a row has only
+    half pairs), ``nothing_to_ingest`` (the rest is out of range), ``duplicate_key`` (a trial is
+    kept twice) or ``publish``. Use it to see how often strict mode would fail before turning it on.
+    """
     by_day = assessed_trials(spark, tables).selectExpr("*", f"date({CHANGE_TIME}) AS change_day")
     verdicts = batch_counters(by_day, "change_day")
     return verdicts.select("change_day", "batch_rows", "kept_rows", "verdict")
 
 
 def ingest_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """The rows that a full load fetches but doesn't stage, and why, for fixing the source."""
+    """The rows that a full load fetches but doesn't stage, and why, for fixing the source.
+
+    The ``reason`` is ``no_coordinates``, ``missing_mandatory``, ``no_pair`` or ``out_of_range`` for
+    a row that cleaning drops, and ``duplicate_key`` for one that loses to another row of its trial.
+    Coordinates are shown unrepaired.
+    """
     quarantine = ParquetTable(spark, work_folder(spark, "quarantine").path, QUARANTINE)
     quarantine.replace(rejected_rows(assessed_trials(spark, tables)))
     coordinates = [c for c in QUARANTINE.columns if c.endswith(("_latitud", "_longitud"))]
@@ -223,7 +281,11 @@ def ingest_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ingest_mark_status(spark: SparkSession, tables: str) -> DataFrame:
-    """The high-water mark and the backlog behind it, cheaply enough for a freshness alarm."""
+    """The high-water mark and the backlog behind it, cheaply enough for a freshness alarm.
+
+    It reads only the trial table and the history's edit times, so ``waiting_trials`` includes
+    trials that the extract or cleaning will leave out.
+    """
     mark = stored_mark(spark, tables)
     return (
         read_table(spark, tables, TRIALS)

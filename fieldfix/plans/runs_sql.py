@@ -1,6 +1,14 @@
 """What runs of the daily job leave behind, as DuckDB SQL."""
 
-from fieldfix.plans.trials_sql import MARK, STEPS, after, distance_km
+from fieldfix.plans.trials_sql import (
+    ASSESSING_STEPS,
+    FITTING_READINGS,
+    MARK,
+    STEPS,
+    after,
+    distance_km,
+    loading_steps,
+)
 
 
 def as_unified(rows: str) -> str:
@@ -30,6 +38,16 @@ unified AS ({upserted("ensayo_unificado", "renamed", "id_ensay, fuente")})"""
 
 HISTORY_AFTER_FIRST_LOAD = f"{STEPS} SELECT * FROM loaded"
 
+HISTORY_LOADED_BY_BOUNDS = f"""{ASSESSING_STEPS},
+typed AS (SELECT DISTINCT id_ensayo, pais, x, y FROM assessed),
+{FITTING_READINGS}, placed AS (
+    SELECT a.* REPLACE (
+        coalesce(f.longitud, a.longitud) AS longitud, coalesce(f.latitud, a.latitud) AS latitud,
+        if(outcome = 'out_of_range' AND candidate IS NOT NULL, 'kept', outcome) AS outcome)
+    FROM assessed a LEFT JOIN fitting f USING (id_ensayo, pais, x, y)
+), {loading_steps("placed")}
+SELECT * FROM loaded"""
+
 HISTORY_AFTER_RUN = f"{_RUN} SELECT * FROM history"
 
 UNIFIED_AFTER_RUN = f"{_RUN} SELECT * FROM unified"

@@ -39,7 +39,12 @@ _SITE_TABLES = {rules.FARM_CODE: FARMS, rules.LOT_CODE: LOTS}
 
 
 def extract_exclusion_reasons(spark: SparkSession, tables: str) -> DataFrame:
-    """Each trial row that never reaches the extract, with the first link that fails it."""
+    """Each trial row that never reaches the extract, with the first link that fails it.
+
+    Links are followed from the trial through its stage and locality to its country. The ``reason``
+    is ``unknown`` for a null or dangling id, ``inactive`` for a flag other than 1, and
+    ``not_served`` for a country outside the list, which is matched exactly.
+    """
     rows = read_table(spark, tables, TRIALS).alias(TRIALS.name)
     failures = [(TRIALS.name, "inactive", f"{TRIALS.name}.activo = 1")]
     for _, column, parent in _REQUIRED_LINKS:
@@ -67,7 +72,10 @@ def extract_exclusion_reasons(spark: SparkSession, tables: str) -> DataFrame:
 def source_orphan_references(spark: SparkSession, tables: str) -> DataFrame:
     """For every link that the extract follows, how many of its rows are null or lead nowhere.
 
-    References and parent ids meet in an aggregate rather than a join, so the rows of a much-used
+    Active and inactive rows count alike. ``orphan_values`` is the number of distinct ids, or of
+    distinct texts where an attribute names a site, that have no parent.
+
+    Children and parent ids meet in an aggregate rather than a join, so the rows of a much-used
     parent are merged before they are shuffled.
     """
     source = {table.name: read_table(spark, tables, table) for table in SOURCE_TABLES.values()}
@@ -131,7 +139,11 @@ def _union_by_name(rows: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def attribute_wide_table(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per trial with its farm, lot and typed coordinates; conflicting values give null."""
+    """One row per trial with its farm, lot and typed coordinates; conflicting values give null.
+
+    This is the attribute table without the extract's multiplying: ``conflicts`` counts the
+    attributes for which the trial has several distinct active values. Text is compared exactly.
+    """
     parts = extract.ATTRIBUTE_PARTS.values()
     # An attribute has one distinct value exactly if its least and its greatest are equal.
     extremes = (
@@ -152,7 +164,11 @@ def attribute_wide_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def attribute_fanout_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """The trials that the extract multiplies, with their rows in each part and the product."""
+    """The trials that the extract multiplies, with their rows in each part and the product.
+
+    A trial with two active sowing dates and three lots is extracted six times, and only one of
+    those rows can be published. ``fan_out`` is null if it exceeds 64 bits.
+    """
     sizes = extract.part_sizes(
         extract.active_trial_ids(read_table(spark, tables, TRIALS)),
         read_table(spark, tables, MILESTONES),
@@ -162,7 +178,11 @@ def attribute_fanout_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def attribute_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Per attribute, the trials that use it and how much of its text is empty or numeric."""
+    """Per attribute, the trials that use it and how much of its text is empty or numeric.
+
+    Only active rows count. ``most_rows_per_trial`` above 1 shows an attribute that can't be joined
+    without multiplying trials.
+    """
     code = "id_dato_complementario"
     active = read_table(spark, tables, ATTRIBUTES).where("activo = 1")
     per_trial = (
@@ -198,7 +218,12 @@ def attribute_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def coordinate_text_recovery(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed coordinates that aren't numbers, with their value if the misspelling is known."""
+    """Typed coordinates that aren't numbers, with their value if the misspelling is known.
+
+    These are the values that stop a strict run. The ``spelling`` is ``decimal`` for a decimal comma
+    or a typographic minus, ``sexagesimal`` for degrees, minutes and seconds, and else
+    ``unreadable``.
+    """
     readings = {
         "as_decimal": text.parse_local_decimal("valor"),
         "as_degrees": text.parse_sexagesimal("valor"),
@@ -237,7 +262,12 @@ def _site_mentions(attributes: DataFrame) -> DataFrame:
 
 
 def site_fix_worklist(spark: SparkSession, tables: str) -> DataFrame:
-    """Lots, farms and localities with faulty coordinates, ranked by their active trials."""
+    """Lots, farms and localities with faulty coordinates, ranked by their active trials.
+
+    The ``fault`` is the first of ``missing``, ``half_pair``, ``out_of_range``, ``unsigned`` and
+    ``swapped`` that applies. ``priority`` counts from 1 within each table, so that whoever corrects
+    the source starts where most trials gain.
+    """
     has_lon, has_lat = is_given("longitud"), is_given("latitud")
     sizes = "abs(longitud), abs(latitud)"
     fault = (

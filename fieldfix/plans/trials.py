@@ -45,33 +45,58 @@ def full_load(spark: SparkSession, tables: str, batch_id: int = BATCH_ID) -> Dat
 
 
 def trial_extract(spark: SparkSession, tables: str) -> DataFrame:
-    """Active trials with their stage, regions, sowing date, farm, lot and typed coordinates."""
+    """Active trials with their stage, regions, sowing date, farm, lot and typed coordinates.
+
+    A trial needs an active stage, locality, sub-region and macro-region in a served country; the
+    other details are null where absent. It comes once for each combination of its details, repeats
+    included. ``nombre_ensayo`` is the name of its stage.
+    """
     return extract_trials(TrialSource.from_parquet(spark, tables))
 
 
 def trial_extract_incremental(spark: SparkSession, tables: str) -> DataFrame:
-    """The extract of the trials that changed after the history's high-water mark."""
+    """The extract of the trials that changed after the history's high-water mark.
+
+    A row's change is its edit, or its creation if it was never edited, and must be strictly after
+    the mark. Changes to other tables fetch nothing. Without a mark this is the whole extract.
+    """
     source = TrialSource.from_parquet(spark, tables)
     return extract_trials(changed_since(source, stored_mark(spark, tables)))
 
 
 def trial_preprocess(spark: SparkSession, tables: str) -> DataFrame:
-    """The extract without repeats, with coordinate text read as numbers and zero as missing."""
+    """The extract without repeats, with coordinate text read as numbers and zero as missing.
+
+    ``bad_number`` marks the rows in which a coordinate was typed but is no plain decimal number,
+    such as ``-31,4``. That coordinate is null.
+    """
     return preprocessed_trials(TrialSource.from_parquet(spark, tables))
 
 
 def trial_clean(spark: SparkSession, tables: str, batch_id: int = BATCH_ID) -> DataFrame:
-    """The usable rows, each with a repaired pair from its best level and with defaults added."""
+    """The usable rows, each with a repaired pair from its best level and with defaults added.
+
+    ``fuente_de_coordenadas`` names the level that gave ``longitud`` and ``latitud``, and
+    ``feat_date`` is the time of the last change. An unknown sowing date becomes 1980-01-01. A trial
+    can still have several rows here; staging chooses among them.
+    """
     return clean(trial_preprocess(spark, tables), batch_id)
 
 
 def summary_by_country(spark: SparkSession, tables: str) -> DataFrame:
-    """Cleaned rows per country, in all and in the next run, flagging countries it would lack."""
+    """Cleaned rows per country, in all and in the next run, flagging countries it would lack.
+
+    Every served country has a row. One without any trial in a run often means that its data has
+    stopped arriving.
+    """
     return summaries.country_counts(trial_clean(spark, tables), stored_mark(spark, tables))
 
 
 def summary_by_coordinate_source(spark: SparkSession, tables: str) -> DataFrame:
-    """How many cleaned rows are placed by the trial itself, its lot, its farm or its locality."""
+    """How many cleaned rows are placed by the trial itself, its lot, its farm or its locality.
+
+    The more rows fall back to the locality, the coarser the map is.
+    """
     return summaries.level_counts(trial_clean(spark, tables))
 
 

@@ -75,7 +75,7 @@ def _from_first_complete_level(value: str) -> str:
 
 
 # The ingest's steps as common table expressions, to be followed by a SELECT or by more of them.
-STEPS = f"""
+ASSESSING_STEPS = f"""
 WITH extracted AS (
     SELECT trial.id AS id_ensayo, stage.nombre AS nombre_ensayo, trial.id_anio,
            country.nombre AS pais, micro.nombre AS micro_region, macro.nombre AS macro_region,
@@ -132,7 +132,11 @@ WITH extracted AS (
                 WHEN NOT {on_globe()} THEN 'out_of_range'
                 ELSE 'kept' END AS outcome
     FROM preprocessed
-), ranked AS (
+)"""
+
+
+def loading_steps(assessed: str) -> str:
+    return f"""ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY id_ensayo, outcome
         ORDER BY coalesce(updated_at, created_at) DESC, nombre_ensayo, id_anio, pais, micro_region,
@@ -141,7 +145,7 @@ WITH extracted AS (
                  lote, lote_latitud, lote_longitud, ensayo_latitud, ensayo_longitud,
                  coalesce(fecha_de_siembra, TIMESTAMP '1980-01-01'), created_at, updated_at
     ) AS place
-    FROM assessed
+    FROM {assessed}
 ), kept AS (
     SELECT * EXCLUDE (bad_number, fuente_de_coordenadas, x, y, longitud, latitud, outcome)
              REPLACE (coalesce(fecha_de_siembra, TIMESTAMP '1980-01-01') AS fecha_de_siembra),
@@ -155,6 +159,25 @@ WITH extracted AS (
     FROM kept WHERE place = 1
 )"""
 
+
+STEPS = f"{ASSESSING_STEPS}, {loading_steps('assessed')}"
+
+# Follows a table `typed` of distinct pairs, and finds each one's first reading within its country.
+FITTING_READINGS = """boxes(pais, west, east, south, north) AS (
+    VALUES ('ARGENTINA', -74, -53, -56, -21), ('BRASIL', -74, -34, -34, 6),
+           ('URUGUAY', -59, -53, -35, -30), ('PARAGUAY', -63, -54, -28, -19),
+           ('USA', -125, -66, 24, 50)
+), readings AS (
+    SELECT *, unnest([1, 2, 3, 4]) AS candidate,
+           unnest([-abs(x), -abs(x), -abs(y), -abs(y)]) AS longitud,
+           unnest([y, -y, x, -x]) AS latitud
+    FROM typed
+), fitting AS (
+    FROM readings JOIN boxes USING (pais)
+    WHERE longitud BETWEEN west AND east AND latitud BETWEEN south AND north
+    QUALIFY candidate = min(candidate) OVER (PARTITION BY id_ensayo, pais, x, y)
+)"""
+
 EXTRACTED_TRIALS = f"{STEPS} SELECT * FROM extracted"
 
 CHANGED_TRIALS = f"{STEPS} SELECT * FROM extracted WHERE {after(MARK)}"

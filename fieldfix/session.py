@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sorting where every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A run generates more classes than the default cache holds, so streams would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Let Spark drop the checkpoints of DataFrames that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows plan building severalfold.

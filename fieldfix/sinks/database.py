@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +58,18 @@ class DatabaseSettings:
         return cls(options=given, **own)
 
 
+def create_statement(
+    name: str, table: Table, text_type: str, geometry_type: str | None = None
+) -> str:
+    """The definition of a staging or sink table."""
+    kinds = {"string": text_type, "double": "DOUBLE PRECISION", "timestamp_ntz": "TIMESTAMP"}
+    # The feed is part of a key, and large text can't be.
+    types = {**table.types, "fuente": "VARCHAR(255)", "geometry_hex": geometry_type or text_type}
+    parts = [f"{column} {kinds.get(kind, kind)}" for column, kind in types.items()]
+    parts += [f"PRIMARY KEY ({', '.join(table.key)})"] if table.key else []
+    return f"CREATE TABLE {name} ({', '.join(parts)})"
+
+
 def on_conflict_statement(
     target: str, staging: str, values: Mapping[str, str], key: Sequence[str], guard: Guard
 ) -> str:
@@ -96,20 +108,17 @@ class DatabaseSinks:
         self.settings = settings or DatabaseSettings.from_session(spark)
         self._options = {"url": self.settings.url, **self.settings.options}
 
-    def create_tables(self) -> None:
-        """Create the three tables, with text for the geometry. Staging gets no key."""
-        text = "TEXT" if self.settings.is_postgres else "CLOB"
-        kinds = {"string": text, "double": "DOUBLE PRECISION", "timestamp_ntz": "TIMESTAMP"}
-        for name, table, key in (
-            (self.settings.staging, schemas.STAGING, ()),
-            (self.settings.history, schemas.HISTORY, schemas.HISTORY.key),
-            (self.settings.unified, schemas.UNIFIED, schemas.UNIFIED.key),
+    def create_tables(self, geometry_type: str | None = None) -> None:
+        """Create the three tables. The sinks hold their points as ``geometry_type``, or as text."""
+        text_type = "TEXT" if self.settings.is_postgres else "CLOB"
+        # Staging is filled as plain text, and its keys are checked after the fill.
+        staging = replace(schemas.STAGING, key=())
+        self.execute(create_statement(self.settings.staging, staging, text_type))
+        for name, table in (
+            (self.settings.history, schemas.HISTORY),
+            (self.settings.unified, schemas.UNIFIED),
         ):
-            # The feed is part of a key, and large text can't be.
-            types = {**table.types, "fuente": "VARCHAR(255)"}
-            parts = [f"{column} {kinds.get(kind, kind)}" for column, kind in types.items()]
-            parts += [f"PRIMARY KEY ({', '.join(key)})"] if key else []
-            self.execute(f"CREATE TABLE {name} ({', '.join(parts)})")
+            self.execute(create_statement(name, table, text_type, geometry_type))
 
     def latest_edit(self) -> datetime | None:
         return self._first(f"SELECT MAX(updated_at) AS latest FROM {self.settings.history}")[0]

@@ -56,7 +56,7 @@ class ParquetSinks:
             sink.start_from(tables)
 
     def latest_edit(self) -> datetime | None:
-        return self.history.read().selectExpr("max(updated_at)").first()[0]
+        return self.history.latest("updated_at")
 
     def stage(self, rows: DataFrame) -> int:
         self._staged_count = self.staging.replace(rows, unless_empty=True) or None

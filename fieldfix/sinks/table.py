@@ -1,23 +1,27 @@
 """A Parquet table that can be replaced, or updated by key, atomically.
 
 An update writes only its own rows, to a folder that overrides the earlier ones, so a night's batch
-costs what the batch holds and not what the table does. Every so often the folders are folded into
-one again.
+costs what the batch holds and not what the table does. Every so often the newer folders are folded
+into one. A large folder is rewritten only once the updates on top of it have grown large too.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfix.files import Folder, stored_columns
+from fieldfix.functions.times import wall_clock
 from fieldfix.schemas import Table
 from fieldfix.sinks.versions import Version, Versions
 
 MAX_UPDATE_FOLDERS = 16
+# Folding spares a folder that is this many times as large as all newer ones together.
+_SPARED_RATIO = 10
 
 
 class ParquetTable:
@@ -55,6 +59,21 @@ class ParquetTable:
         path = self.versions.paths(self.versions.current())[-1]
         return self.spark.read.schema(", ".join([self.table.ddl, *extra_columns])).parquet(path)
 
+    def latest(self, time: str) -> datetime | None:
+        """The greatest value of a time column.
+
+        The rows of the latest write are all current, so only later times can beat theirs. Parquet's
+        statistics rule those out for nearly every older file, which then isn't read.
+        """
+        version = self.versions.current()
+        last_write = self.read(replace(version, folders=version.folders[-1:]))
+        floor = last_write.selectExpr(f"max({time})").first()[0]
+        if len(version.folders) < 2:
+            return floor
+        rows = self.read(version)
+        later = rows.where(F.col(time) > wall_clock(floor)) if floor else rows
+        return later.selectExpr(f"max({time})").first()[0] or floor
+
     def replace(
         self,
         rows: DataFrame,
@@ -80,11 +99,25 @@ class ParquetTable:
         """
         version = since or self.versions.current()
         if len(version.folders) > MAX_UPDATE_FOLDERS:
-            folded = self.versions.draft()
-            self.read(version).write.mode("append").parquet(folded.path)
-            version = replace(version, folders=(folded.name,))
+            version = self._folded(version)
         return self._add(version, rows, stream_batch, publish_empty=False)
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, so that reading it takes no join."""
+        version = self.versions.current()
+        if len(version.folders) > 1:
+            self.replace(self.read(version), since=version)
+
+    def _folded(self, version: Version) -> Version:
+        """The same rows in fewer folders; not yet published."""
+        sizes = [Folder(self.spark, path).size_bytes() for path in self.versions.paths(version)]
+        spared = 0
+        while spared < len(sizes) - 2 and sizes[spared] > _SPARED_RATIO * sum(sizes[spared + 1 :]):
+            spared += 1
+        newer, folded = replace(version, folders=version.folders[spared:]), self.versions.draft()
+        self.read(newer).write.mode("append").parquet(folded.path)
+        return replace(version, folders=(*version.folders[:spared], folded.name))
+
     def _add(
         self, version: Version, rows: DataFrame, stream_batch: int | None, publish_empty: bool
     ) -> int:

@@ -28,9 +28,33 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """``rows`` with exactly the declared columns, in their order and types."""
+    """``rows`` with exactly the declared columns, in their order and types.
+
+    Names match whatever their case and underscores, so ``IdAnio`` serves as ``id_anio``. Where a
+    number is stored as text, empty text is null.
+    """
+    declared = {_compact(column): column for column in table.columns}
+    rows = rows.toDF(*(declared.get(_compact(name), name) for name in rows.columns))
     table.require(rows.columns)
-    return rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in table.types.items()))
+    stored_types = dict(rows.dtypes)
+
+    def typed(column: str, kind: str) -> str:
+        is_spelled_out = stored_types[column] == "string" and kind != "string"
+        value = f"nullif({column}, '')" if is_spelled_out else column
+        return f"CAST({value} AS {kind}) AS {column}"
+
+    return rows.selectExpr(*(typed(column, kind) for column, kind in table.types.items()))
+
+
+def read_catalog_table(spark: SparkSession, namespace: str, table: Table) -> DataFrame:
+    """A catalog table in its declared form. Its name may be written without the underscores."""
+    has_underscores = spark.catalog.tableExists(f"{namespace}.{table.name}")
+    name = table.name if has_underscores else _compact(table.name)
+    return conform(spark.table(f"{namespace}.{name}"), table)
+
+
+def _compact(name: str) -> str:
+    return name.replace("_", "").lower()
 
 
 SOURCE_TABLES = {
@@ -74,7 +98,7 @@ class TrialSource:
         """The source as tables of one catalog namespace, which may be a JDBC catalog's."""
         return cls(
             **{
-                field: conform(spark.table(f"{namespace}.{table.name}"), table)
+                field: read_catalog_table(spark, namespace, table)
                 for field, table in SOURCE_TABLES.items()
             }
         )

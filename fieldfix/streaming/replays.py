@@ -51,32 +51,56 @@ def replay(
 
 
 def stream_ingest_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """The history that the continuous ingest builds; but for batch ids, that of a full load."""
+    """The history that the continuous ingest builds; but for batch ids, that of a full load.
+
+    ``id_download_batch`` is the number of the stream batch that last wrote the row. An older
+    version that arrives late replaces nothing.
+    """
     source = TrialSource.from_parquet(spark, tables)
     return replay(spark, tables, TRIALS, partial(jobs.continuous_ingest, source=source))
 
 
 def stream_trial_latest(spark: SparkSession, tables: str) -> DataFrame:
-    """One current row per trial from a feed of repeated and out-of-order versions."""
+    """One current row per trial from a feed of repeated and out-of-order versions.
+
+    The latest change wins, and ties go to the smallest row. ``deliveries`` counts all rows that
+    came for the trial, repeats included.
+    """
     return replay(spark, tables, TRIALS, jobs.latest_trials)
 
 
 def stream_change_calendar(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct creations and edits per day, kept current as trial rows arrive."""
+    """Distinct creations and edits per day, kept current as trial rows arrive.
+
+    A row with an ``updated_at`` is an edit on that day, and any other a creation. A change counts
+    once however often it is delivered.
+    """
     return replay(spark, tables, TRIALS, jobs.change_calendar)
 
 
 def stream_coordinate_pairs(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed latitudes and longitudes, which arrive as separate rows, paired per trial."""
+    """Typed latitudes and longitudes, which arrive as separate rows, paired per trial.
+
+    Each distinct latitude of a trial meets each of its distinct longitudes once, however far apart
+    they arrive. Values aren't repaired; ``looks_swapped`` marks a longitude above its latitude.
+    """
     return replay(spark, tables, ATTRIBUTES, jobs.coordinate_pairs)
 
 
 def stream_quality_counters(spark: SparkSession, tables: str) -> DataFrame:
-    """Running counts per country of the arriving rows that cleaning keeps or drops."""
+    """Running counts per country of the arriving rows that cleaning keeps or drops.
+
+    The ``outcome`` is ``kept`` or the reason for the drop. Equal extracted rows count once, even if
+    they arrive in different batches.
+    """
     source = TrialSource.from_parquet(spark, tables)
     return replay(spark, tables, TRIALS, partial(jobs.quality_counters, source=source))
 
 
 def stream_map_locations(spark: SparkSession, tables: str) -> DataFrame:
-    """The map's layer of distinct locations, kept current as the feeds publish."""
+    """The map's layer of distinct locations, kept current as the feeds publish.
+
+    Each usable point has its number of trials, of distinct feeds, and its first and last creation
+    time.
+    """
     return replay(spark, tables, UNIFIED, jobs.map_locations)

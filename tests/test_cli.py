@@ -44,7 +44,8 @@ def test_adopt_ingest_mend_and_read(fieldfix, build, tmp_path):
 
     assert json.loads(fieldfix("repair", *sinks)) == {"inserted": 1, "replaced": 0}
     assert "deleted" in fieldfix("purge", *source, *sinks)
-    assert "update" in fieldfix("resync", *source, *sinks, "--batch-id", 8)
+    assert "update" in fieldfix("resync", *source, *sinks, "--batch-id", 8, "--by-bounds")
+    fieldfix("compact", *sinks)
     assert all(Path(path).is_dir() for path in fieldfix("unused", *sinks).splitlines())
 
     fieldfix("read", "ensayo_historico", "--folder", sinks[1], "--output", tmp_path / "history")
@@ -77,3 +78,4 @@ def test_every_query_is_listed_with_its_purpose(fieldfix):
     listed = dict(line.split(": ", 1) for line in fieldfix("queries").splitlines())
     assert list(listed) == list(QUERIES)
     assert all(purpose.endswith(".") for purpose in listed.values())
+    assert "nothing_to_ingest" in fieldfix("queries", "ingest_strict_gate")

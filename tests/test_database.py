@@ -10,7 +10,12 @@ from fieldfix.operators.upsert import UpsertCounts
 from fieldfix.plans import runs_sql
 from fieldfix.plans.ingest import ingest_database_publish, run_ingest
 from fieldfix.schemas import HISTORY, STAGING, UNIFIED
-from fieldfix.sinks.database import SETTINGS_PREFIX, DatabaseSettings, DatabaseSinks
+from fieldfix.sinks.database import (
+    SETTINGS_PREFIX,
+    DatabaseSettings,
+    DatabaseSinks,
+    create_statement,
+)
 from fieldfix.sources.tables import TrialSource, read_table
 from tests.awkward import awkward_tables
 from tests.builders import published
@@ -88,6 +93,12 @@ def test_rows_that_a_retried_task_doubled_are_written_anew(spark, monkeypatch, s
     assert_same_rows(sinks.read(STAGING.name, STAGING), rows)
 
 
+def test_a_sink_can_be_defined_with_a_geometry_column():
+    statement = create_statement("geo.trials", UNIFIED, "TEXT", "geometry(Point, 4326)")
+    assert statement.startswith("CREATE TABLE geo.trials (id_ensay bigint, geometry_hex geometry(")
+    assert statement.endswith("PRIMARY KEY (id_ensay, fuente))")
+
+
 def test_settings_come_from_the_session_and_hide_the_password(spark, configure):
     with pytest.raises(ValueError, match=f"{SETTINGS_PREFIX}url"):
         DatabaseSettings.from_session(spark)

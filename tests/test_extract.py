@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fieldfix.errors import MissingColumnsError
 from fieldfix.operators.combinations import CELL_SETTING, combine, combine_large
@@ -72,6 +73,18 @@ def test_a_catalog_gives_the_same_extract_as_files(spark, awkward):
     assert_same_rows(from_catalog, trial_extract(spark, awkward))
 
 
+def test_a_catalog_may_use_camel_case_and_store_numbers_as_text(spark, awkward):
+    for table in SOURCE_TABLES.values():
+        stored = spark.read.parquet(table.path_in(awkward))
+        numbers = {"latitud", "longitud", "id_anio"} & set(stored.columns)
+        stored = stored.withColumns({c: F.expr(f"coalesce(string({c}), '')") for c in numbers})
+        name, *columns = (n.title().replace("_", "") for n in (table.name, *stored.columns))
+        spark.catalog.dropGlobalTempView(table.name)
+        stored.toDF(*columns).createOrReplaceGlobalTempView(name)
+    from_catalog = extract_trials(TrialSource.from_catalog(spark, "global_temp"))
+    assert_same_rows(from_catalog, trial_extract(spark, awkward))
+
+
 @pytest.mark.parametrize("distinct", [False, True])
 @pytest.mark.parametrize("combiner", [combine, combine_large])
 def test_combinations_equal_nested_loops(spark, configure, combiner, distinct):

@@ -146,6 +146,19 @@ def test_a_run_reports_quarantines_and_summarises_its_own_batch(spark, build, tm
     assert [len(tuples(written(table))) for table, _ in RUN_SUMMARIES] == [27, 1, 5, 1, 1]
 
 
+def test_a_run_by_bounds_places_what_the_standard_repair_misplaces(spark, build):
+    typed = {1: ("60.5", "33.25"), 2: ("93.5", "41.5"), 3: ("-10", "20"), 4: ("-200", "-33")}
+    tables = build(
+        ensayo=[trial(1), trial(2, id_localidad=PRAIRIE), trial(3), trial(4)],
+        ensayo_dato_complementario=[row for n, xy in typed.items() for row in typed_pair(n, *xy)],
+    )
+    sinks = working_sinks(spark)
+    counters = run(spark, tables, sinks, IngestOptions(by_bounds=True, report=True)).counters
+    points = sinks.history.read().select("id_ensayo", "longitud", "latitud")
+    assert tuples(points) == [(1, -60.5, -33.25), (2, -93.5, 41.5), (3, -10, -20)]
+    assert (counters["staged"], counters["out_of_range"]) == (3, 1)
+
+
 def test_resync_leaves_the_history_equal_to_a_full_load(spark, awkward):
     history, fresh = working_sinks(spark, awkward).history, full_load(spark, awkward)
     maintenance.resync_history(history, fresh)
@@ -154,6 +167,14 @@ def test_resync_leaves_the_history_equal_to_a_full_load(spark, awkward):
     assert tuples(actions) == [("unchanged",)]
 
 
+def test_a_resync_reaches_only_this_feeds_unified_rows(spark, awkward):
+    sinks = working_sinks(spark, awkward)
+    maintenance.resync_unified(sinks)
+    expected = f"""FROM ensayo_unificado WHERE fuente <> 'TRIALS' UNION ALL
+        {runs_sql.as_unified("ensayo_historico")} WHERE fuente = 'TRIALS'"""
+    assert_same_rows(sinks.unified.read(), run_sql(awkward, expected))
+
+
 def test_purge_removes_only_this_feeds_retired_trials(spark, awkward):
     sinks, trials = working_sinks(spark, awkward), read_table(spark, awkward, schemas.TRIALS)
     assert maintenance.purge_retired(sinks, trials).count() > 0

@@ -75,7 +75,8 @@ def test_sowing_dates_beat_the_crop_mean_on_held_out_trials(spark, tables, histo
 
 
 def test_regions_are_recovered_and_misplaced_trials_flagged(spark, tables, history):
-    rows = {row["id_ensayo"]: row for row in records(models.learned_region_from_point(spark, tables))}
+    predicted = records(models.learned_region_from_point(spark, tables))
+    rows = {row["id_ensayo"]: row for row in predicted}
     assert set(rows) == set(history) - OFF_GLOBE
     held_out = [rows[number] for number in range(0, TRIALS, 5)]
     assert {row["row_role"] for row in held_out} == {"test"}
@@ -95,7 +96,8 @@ def test_held_out_labels_play_no_part(spark, build, tables, history, query, pred
     def predictions(folder):
         return tuples(query(spark, folder).selectExpr("id_ensayo", prediction))
 
-    assert predictions(build(ensayo_historico=with_other_test_labels(history))) == predictions(tables)
+    relabelled = build(ensayo_historico=with_other_test_labels(history))
+    assert predictions(relabelled) == predictions(tables)
     assert predictions(build(ensayo_historico=[published(5)])) == [(5, None)]
 
 
@@ -133,7 +135,8 @@ def test_few_or_nearly_equal_points_still_fill_their_zones(spark, build, locatio
 
 
 def test_misplaced_points_head_the_queue(spark, tables, history):
-    queue = sorted(records(models.learned_misplaced_points(spark, tables)), key=lambda r: r["priority"])
+    scored = records(models.learned_misplaced_points(spark, tables))
+    queue = sorted(scored, key=lambda row: row["priority"])
     assert [row["priority"] for row in queue] == list(range(1, len(history) + 1))
     probabilities = [row["probability"] for row in queue]
     assert probabilities == sorted(probabilities, reverse=True)

@@ -18,6 +18,7 @@ from tests.helpers import assert_same_rows, run_sql
 
 STATEMENTS = {
     "ingest_first_load": runs_sql.HISTORY_AFTER_FIRST_LOAD,
+    "ingest_load_by_bounds": runs_sql.HISTORY_LOADED_BY_BOUNDS,
     "ingest_daily_increment": runs_sql.HISTORY_AFTER_RUN,
     "ingest_unified_publish": runs_sql.UNIFIED_AFTER_RUN,
     "ingest_staging_refresh": runs_sql.STAGING_AFTER_RUN,
@@ -43,7 +44,9 @@ STATEMENTS = {
     "sinks_purge_retired": history_sql.RETIRED_TRIALS,
     "unified_repair_from_history": history_sql.REPAIRED_UNIFIED,
     "history_stale_rows": history_sql.STALE_ROWS,
+    "history_lookback_yield": history_sql.YIELD_PER_LOOKBACK,
     "history_column_drift": history_sql.COLUMN_DRIFT,
+    "history_moved_points": history_sql.MOVED_POINTS,
     "sink_reconciliation": history_sql.SINK_DISAGREEMENTS,
     "batch_lineage": history_sql.BATCH_LINEAGE,
     "extract_exclusion_reasons": source_audits_sql.EXCLUDED_TRIALS,

@@ -1,5 +1,6 @@
 """The guarded upsert and the Parquet tables that it writes to."""
 
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -85,6 +86,38 @@ def test_many_updates_are_folded_and_the_latest_wins(spark, table):
     assert tuples(table.read()) == sorted(expected.values())
 
 
+def test_folding_spares_a_base_that_dwarfs_its_updates(spark, table):
+    table.replace(spark.range(20_000).selectExpr("id", "0 AS updated_at", "md5(hex(id)) AS value"))
+    (base,) = table.versions.current().folders
+    for number in range(MAX_UPDATE_FOLDERS + 1):
+        table.update(things(spark, [(number % 3, number, "updated")]))
+    folders = table.versions.current().folders
+    assert (folders[0], len(folders)) == (base, 3)
+    rows = tuples(table.read())
+    assert rows[:3] == [(0, 15, "updated"), (1, 16, "updated"), (2, 14, "updated")]
+    assert len(rows) == 20_000
+
+    table.compact()
+    assert len(table.versions.current().folders) == 1
+    assert tuples(table.read()) == rows
+
+
+def test_the_latest_time_is_that_of_a_current_row(spark, tmp_path):
+    edits = Table("edits", {"id": "bigint", "at": "timestamp_ntz"}, ("id",))
+    table = ParquetTable(spark, str(tmp_path), edits)
+    assert table.latest("at") is None
+
+    def latest_day_after(number, day):
+        table.update(frame(spark, edits.ddl, [(number, day and datetime(2025, 1, day))]))
+        return table.latest("at").day
+
+    assert latest_day_after(1, 20) == 20
+    assert latest_day_after(2, 10) == 20
+    assert latest_day_after(3, None) == 20
+    assert latest_day_after(1, 5) == 10
+    assert latest_day_after(3, 30) == 30
+
+
 def test_a_reader_keeps_its_version_and_nothing_is_deleted(spark, tmp_path, table):
     before, files = table.read(), set(tmp_path.rglob("*"))
     table.replace(things(spark, STAGED))
