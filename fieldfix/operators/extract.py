@@ -7,6 +7,7 @@ so that the attribute values, by far the largest input, are read once instead of
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 
@@ -18,7 +19,7 @@ from fieldfix.functions.text import parse_id
 from fieldfix.functions.times import changed_after
 from fieldfix.operators.cleaning import nan_to_null, preprocess
 from fieldfix.operators.combinations import combine, combine_large, count_parts, large_keys
-from fieldfix.operators.joins import measure
+from fieldfix.operators.joins import measure, prefilter
 from fieldfix.schemas import EXTRACT
 from fieldfix.sources.tables import TrialSource
 
@@ -52,10 +53,7 @@ def active_trial_ids(trials: DataFrame) -> DataFrame:
 
 
 def eligible_trials(source: TrialSource) -> DataFrame:
-    """Active trial rows with an active stage and region chain in a served country.
-
-    The five lookups don't grow with the trials; Spark broadcasts them by their size.
-    """
+    """Active trial rows with an active stage and region chain in a served country."""
 
     def active(table: DataFrame, name: str) -> DataFrame:
         return table.where("activo = 1").alias(name)
@@ -110,16 +108,17 @@ def location_details(source: TrialSource) -> DataFrame:
         source.lots.selectExpr("'lot' AS site_part", "*")
     )
     is_site = "part IN ('farm', 'lot')"
-    # Rows that name no site get scattered keys that match nothing; null keys would share a task.
+    # Rows that name no site get keys that match nothing, and that scatter even copies of one row.
     # The id comes first because a merge join sorts much faster by a selective number than by text.
-    names_site = F.expr(
-        "id = coalesce(site_id, xxhash64(id_ensayo, valor))"
-        " AND site_part = if(site_id IS NULL, '', part)"
-    )
+    key = {
+        "id": F.expr("coalesce(site_id, xxhash64(id_ensayo, spark_partition_id()))"),
+        "site_part": F.expr("if(site_id IS NULL, '', part)"),
+    }
     return (
         locating_attributes(source.attributes)
         .withColumn("site_id", F.when(F.expr(is_site), parse_id("valor")))
-        .join(sites, names_site, "left")
+        .withColumns(key)
+        .join(sites, list(key), "left")
         .selectExpr(
             "id_ensayo", "part", f"if({is_site}, nombre, valor) AS text", "latitud", "longitud"
         )
@@ -158,23 +157,34 @@ def extract_trials(
     trials = eligible_trials(source) if trials is None else trials
     sizes = part_sizes(ids, source.milestones, source.attributes)
     large = measure(large_keys(sizes, "id_ensayo", ALL_PARTS))
+    if not large.count:
+        return _combined(combine, trials, source, distinct)
 
-    def extract(combiner, anchors: DataFrame, tables: TrialSource) -> DataFrame:
-        details = location_details(tables).unionByName(
-            sowing_dates(tables.milestones), allowMissingColumns=True
-        )
-        if distinct:
-            anchors, details = nan_to_null(anchors), nan_to_null(details)
-        rows = combiner(anchors, details, "id_ensayo", DETAIL_PARTS, distinct)
-        return rows.selectExpr(*(f"{DETAIL_COLUMNS.get(c, c)} AS {c}" for c in EXTRACT.columns))
+    def of_ordinary_trials(rows: DataFrame) -> DataFrame:
+        return rows.join(large.join_side, "id_ensayo", "left_anti")
 
-    def share(how: str) -> tuple[DataFrame, TrialSource]:
-        side = large.join_side
-        return trials.join(side, "id_ensayo", how), _filter_details(source, side, how)
+    def of_large_trials(rows: DataFrame) -> DataFrame:
+        rows = rows.join(large.join_side, "id_ensayo", "left_semi")
+        # Copies of a row would all look up their site in the same task.
+        return rows.distinct() if distinct else rows
 
-    if not large.count:
-        return extract(combine, trials, source)
-    return extract(combine, *share("left_anti")).union(extract(combine_large, *share("left_semi")))
+    ordinary, spread = (
+        _combined(combiner, share(trials), _with_details(source, share), distinct)
+        for combiner, share in ((combine, of_ordinary_trials), (combine_large, of_large_trials))
+    )
+    return ordinary.union(spread)
+
+
+def _combined(
+    combiner: Callable[..., DataFrame], trials: DataFrame, source: TrialSource, distinct: bool
+) -> DataFrame:
+    details = location_details(source).unionByName(
+        sowing_dates(source.milestones), allowMissingColumns=True
+    )
+    if distinct:
+        trials, details = nan_to_null(trials), nan_to_null(details)
+    rows = combiner(trials, details, "id_ensayo", DETAIL_PARTS, distinct)
+    return rows.selectExpr(*(f"{DETAIL_COLUMNS.get(c, c)} AS {c}" for c in EXTRACT.columns))
 
 
 def preprocessed_trials(source: TrialSource, trials: DataFrame | None = None) -> DataFrame:
@@ -182,21 +192,14 @@ def preprocessed_trials(source: TrialSource, trials: DataFrame | None = None) ->
     return preprocess(extract_trials(source, distinct=True, trials=trials), is_distinct=True)
 
 
-def _filter_details(source: TrialSource, ids: DataFrame, how: str) -> TrialSource:
-    return replace(
-        source,
-        milestones=source.milestones.join(ids, "id_ensayo", how),
-        attributes=source.attributes.join(ids, "id_ensayo", how),
-    )
+def _with_details(source: TrialSource, select: Callable[[DataFrame], DataFrame]) -> TrialSource:
+    milestones, attributes = select(source.milestones), select(source.attributes)
+    return replace(source, milestones=milestones, attributes=attributes)
 
 
 def details_of(source: TrialSource, ids: DataFrame) -> TrialSource:
-    """The source with only the details of the trials whose ``id_ensayo`` is in ``ids``.
-
-    While the ids are few, the details of all other trials are dropped as they are scanned.
-    """
-    wanted = measure(ids.select("id_ensayo").distinct())
-    return _filter_details(source, wanted.join_side, "left_semi")
+    """The source without most details of the trials whose ``id_ensayo`` isn't in ``ids``."""
+    return _with_details(source, lambda details: prefilter(details, ids, "id_ensayo"))
 
 
 def only_trials(source: TrialSource, trials: DataFrame) -> TrialSource:

@@ -1,4 +1,4 @@
-"""Joins whose strategy follows the measured size of one side."""
+"""Joins that broadcast only what is measured or bounded, and that a hot key can't slow down."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from fieldfix.workspace import checkpoint_with_totals
 
@@ -15,11 +16,35 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # A salted join cuts groups into slices of at most this fraction of all rows.
 _SLICES = 4096
+# The memory that one 64-bit word of a bitmap takes in a broadcast hash table.
+_BYTES_PER_WORD = 48
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     """Whether data of a known size may be sent to every executor."""
-    return size_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return size_bytes <= _broadcast_limit(spark)
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Keep all rows whose ``key`` is in ``wanted``, and drop most others as they are read.
+
+    The wanted keys are hashed into a bitmap that stays within the broadcast limit however many
+    they are; more of them only let more other rows through. So this can precede an exact join, but
+    not replace it. Unlike a semi join it never shuffles ``rows``, and a hot key costs it nothing.
+    """
+    words = max(1, _broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD)
+    # Consecutive ids share a word, which keeps the bitmap of a night's new trials short.
+    is_id = isinstance(rows.schema[key].dataType, IntegralType)
+    number = f"bigint({key})" if is_id else f"xxhash64({key})"
+    word = f"pmod(xxhash64(shiftright({number}, 6)), {words})"
+    bit = f"shiftleft(1L, int({number} & 63))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    is_set = F.expr(f"_word = {word} AND (_bits & {bit}) <> 0")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 @dataclass(frozen=True)

@@ -126,9 +126,10 @@ def _neighbours(clumps: DataFrame, link_km: float) -> DataFrame:
 
 def _searched_links(pairs: DataFrame, placed: DataFrame, link_km: float) -> DataFrame:
     """The pairs of clumps with a link between any of their points."""
-    targets = placed.withColumnsRenamed(dict(zip(_CUBE, _OTHER_CUBE, strict=True)))
+    points = placed.groupBy(*_CUBE, "lon", "lat").agg(F.expr("min(id) AS id"))
+    targets = points.withColumnsRenamed(dict(zip(_CUBE, _OTHER_CUBE, strict=True)))
     found = nearest_within(
-        placed.join(pairs, _CUBE),
+        points.join(pairs, _CUBE),
         targets.join(pairs, _OTHER_CUBE, "left_semi"),
         keys=[*_LINK, "id"],
         radius_km=link_km,

@@ -77,10 +77,9 @@ def to_unified(rows: DataFrame) -> DataFrame:
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
     """Raise if a key comes twice, naming one such key."""
-    copies = rows.groupBy(*key).agg(F.expr("count(*) AS _copies")).where("_copies > 1")
-    repeated, example = copies.selectExpr("count(*)", f"min(struct({', '.join(key)}))").first()
+    repeated = rows.groupBy(*key).count().where("count > 1").orderBy(*key).first()
     if repeated:
-        raise DuplicateKeyError(f"{repeated} keys are staged twice, such as {example.asDict()}")
+        raise DuplicateKeyError(f"a key is staged more than once: {repeated.asDict()}")
 
 
 def with_stored_version(

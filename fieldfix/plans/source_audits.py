@@ -11,9 +11,10 @@ from fieldfix import rules, schemas
 from fieldfix.functions import text
 from fieldfix.functions.coordinates import is_given
 from fieldfix.operators import extract
+from fieldfix.operators.joins import prefilter
 from fieldfix.operators.running import with_rank
 from fieldfix.schemas import ATTRIBUTES, FARMS, LOCALITIES, LOTS, MILESTONES, TRIALS
-from fieldfix.sources.tables import SOURCE_TABLES, read_table
+from fieldfix.sources.tables import SOURCE_TABLES, read_lookup, read_table
 
 __all__ = [
     "extract_exclusion_reasons",
@@ -49,7 +50,7 @@ def extract_exclusion_reasons(spark: SparkSession, tables: str) -> DataFrame:
     failures = [(TRIALS.name, "inactive", f"{TRIALS.name}.activo = 1")]
     for _, column, parent in _REQUIRED_LINKS:
         name = parent.name
-        lookup = read_table(spark, tables, parent).alias(name)
+        lookup = read_lookup(spark, tables, parent).alias(name)
         rows = rows.join(lookup, F.expr(f"{name}.id = {column}"), "left")
         failures.append((name, "unknown", f"{name}.id IS NOT NULL"))
         if "activo" in parent.columns:
@@ -288,12 +289,13 @@ def site_fix_worklist(spark: SparkSession, tables: str) -> DataFrame:
     faulty = faulty.where("fault IS NOT NULL")
 
     trials = read_table(spark, tables, TRIALS).where("activo = 1")
+    mentions = _site_mentions(read_table(spark, tables, ATTRIBUTES)).union(
+        trials.selectExpr(f"'{LOCALITIES.name}'", "id_localidad", "id")
+    )
     uses = (
-        _site_mentions(read_table(spark, tables, ATTRIBUTES))
-        .union(trials.selectExpr(f"'{LOCALITIES.name}'", "id_localidad", "id"))
-        .join(faulty, site, "left_semi")
+        prefilter(mentions, faulty, "site_id")
         .distinct()
-        .join(trials, F.expr("id_ensayo = id"), "left_semi")
+        .join(trials.select("id").distinct(), F.expr("id_ensayo = id"), "left_semi")
     )
     counted = faulty.join(uses.groupBy(*site).count(), site, "left").selectExpr(
         *site, "fault", "coalesce(count, 0) AS trials"

@@ -67,6 +67,8 @@ SUB_REGIONS = Table("sub_region", {**_NAMED, "id_macro_region": "bigint", "activ
 MACRO_REGIONS = Table("macro_region", {**_NAMED, "id_pais": "bigint", "activo": "int"}, ("id",))
 COUNTRIES = Table("pais", _NAMED, ("id",))
 STAGES = Table("estado_material", {**_NAMED, "activo": "int"}, ("id",))
+# The source tables that don't grow with the number of trials.
+LOOKUPS = (LOCALITIES, SUB_REGIONS, MACRO_REGIONS, COUNTRIES, STAGES)
 
 EXTRACT = Table(
     "extract",

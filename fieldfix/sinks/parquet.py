@@ -8,31 +8,26 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfix import schemas
-from fieldfix.operators.joins import fits_broadcast
 from fieldfix.operators.upsert import Guard, UpsertCounts, changes, require_unique, to_unified
 from fieldfix.sinks.table import ParquetTable
 
-_BYTES_PER_ID = 16
-
 
 def upsert(
     table: ParquetTable,
     rows: DataFrame,
     guard: Guard,
-    count: int | None = None,
+    is_written: bool = False,
     stream_batch: int | None = None,
 ) -> UpsertCounts:
     """Insert the new keys of ``rows`` and replace the stored rows that ``guard`` gives up.
 
-    If the ``count`` of the rows is known to be small, the table is filtered by their ids while it
-    is scanned, and so is never shuffled.
+    ``is_written`` says that the rows come from storage, and are cheap to read twice. The table is
+    then filtered by their ids while it is scanned, so that little of it is shuffled.
     """
-    version, key = table.versions.current(), table.table.key
-    stored = table.read(version)
-    if count is not None and fits_broadcast(table.spark, count * _BYTES_PER_ID):
-        stored = stored.join(F.broadcast(rows.selectExpr(key[0])), key[0], "left_semi")
+    version = table.versions.current()
+    stored = table.read(version, wanted=rows if is_written else None)
     inserts = Observation()
-    taken = changes(rows, stored, key, guard).observe(
+    taken = changes(rows, stored, table.table.key, guard).observe(
         inserts, F.expr("count_if(merge_action = 'insert') AS rows")
     )
     written = table.update(taken, version, stream_batch)
@@ -48,7 +43,6 @@ class ParquetSinks:
             ParquetTable(spark, folder, table)
             for table in (schemas.STAGING, schemas.HISTORY, schemas.UNIFIED)
         )
-        self._staged_count: int | None = None
 
     def start_from(self, tables: str) -> None:
         """Begin with the history and unified tables of another folder, which stay untouched."""
@@ -59,14 +53,13 @@ class ParquetSinks:
         return self.history.latest("updated_at")
 
     def stage(self, rows: DataFrame) -> int:
-        self._staged_count = self.staging.replace(rows, unless_empty=True) or None
-        return self._staged_count or 0
+        return self.staging.replace(rows, unless_empty=True)
 
     def check_staging(self) -> None:
         require_unique(self.staging.read(), schemas.STAGING.key)
 
     def publish_unified(self, guard: Guard) -> UpsertCounts:
-        return upsert(self.unified, to_unified(self.staging.read()), guard, self._staged_count)
+        return upsert(self.unified, to_unified(self.staging.read()), guard, is_written=True)
 
     def publish_history(self, guard: Guard) -> UpsertCounts:
-        return upsert(self.history, self.staging.read(), guard, self._staged_count)
+        return upsert(self.history, self.staging.read(), guard, is_written=True)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldfix.files import Folder, stored_columns
 from fieldfix.functions.times import wall_clock
+from fieldfix.operators.joins import prefilter
 from fieldfix.schemas import Table
 from fieldfix.sinks.versions import Version, Versions
 
@@ -40,19 +41,32 @@ class ParquetTable:
         folders = tuple(Folder(self.spark, path).qualified() for path in paths)
         self.versions.publish(Version(folders=folders))
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes don't affect them."""
+    def read(self, version: Version | None = None, wanted: DataFrame | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. Later writes don't affect them.
+
+        If only the keys of ``wanted`` matter, most other rows are dropped before any shuffle. They
+        are told apart by the table's first column.
+        """
         paths = self.versions.paths(version or self.versions.current())
         if not paths:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.table.types.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if wanted is None else prefilter(rows, wanted, self.table.columns[0])
+
         key = list(self.table.key)
         if len(paths) == 1 or not key:
-            return self._scan(*paths)
-        base, *updates = map(self._scan, paths)
-        updated = self._scan(*paths[1:]).selectExpr(*key)
-        untouched = base.join(updated, key, "left_anti").selectExpr(*self.table.columns)
-        return untouched.union(self._latest(updates))
+            return narrowed(self._scan(*paths))
+        base, *later = map(self._scan, paths)
+        ordered = (rows.selectExpr("*", f"{n} AS _order") for n, rows in enumerate(later))
+        updates = narrowed(reduce(DataFrame.union, ordered))
+        untouched = narrowed(base).join(updates, key, "left_anti")
+        if len(later) > 1:
+            rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY _order DESC)"
+            updates = updates.selectExpr("*", f"{rank} AS _rank").where("_rank = 1")
+        columns = self.table.columns
+        return untouched.selectExpr(*columns).union(updates.selectExpr(*columns))
 
     def last_update(self, *extra_columns: str) -> DataFrame:
         """The rows of the latest write; ``extra_columns`` declare others that it had."""
@@ -135,15 +149,3 @@ class ParquetTable:
 
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.table.ddl).parquet(*paths)
-
-    def _latest(self, updates: list[DataFrame]) -> DataFrame:
-        if len(updates) == 1:
-            return updates[0]
-        ordered = (rows.selectExpr("*", f"{n} AS _order") for n, rows in enumerate(updates))
-        rank = f"row_number() OVER (PARTITION BY {', '.join(self.table.key)} ORDER BY _order DESC)"
-        return (
-            reduce(DataFrame.union, ordered)
-            .selectExpr("*", f"{rank} AS _rank")
-            .where("_rank = 1")
-            .drop("_order", "_rank")
-        )

@@ -5,12 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldfix import schemas
-from fieldfix.files import stored_columns
+from fieldfix.files import Folder, stored_columns
+from fieldfix.operators.joins import fits_broadcast, measure
 from fieldfix.schemas import Table
 from fieldfix.sinks.table import ParquetTable
 
+# How many times their size on disk Parquet files are assumed to take in memory.
+_PARQUET_EXPANSION = 20
+
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A Parquet table with its declared schema; extra columns are left out.
@@ -27,6 +32,16 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return rows
 
 
+def read_lookup(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """A table to join by its id, marked for broadcast if its files are small enough.
+
+    Shuffling the trials by a lookup's few ids would leave most of a cluster idle.
+    """
+    rows = read_table(spark, folder, table)
+    size_bytes = Folder(spark, table.path_in(folder)).size_bytes() * _PARQUET_EXPANSION
+    return F.broadcast(rows) if fits_broadcast(spark, size_bytes) else rows
+
+
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """``rows`` with exactly the declared columns, in their order and types.
 
@@ -89,16 +104,22 @@ class TrialSource:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> TrialSource:
         """The source as Parquet tables in one folder."""
-        return cls(
-            **{field: read_table(spark, folder, table) for field, table in SOURCE_TABLES.items()}
-        )
+
+        def read(table: Table) -> DataFrame:
+            reader = read_lookup if table in schemas.LOOKUPS else read_table
+            return reader(spark, folder, table)
+
+        return cls(**{field: read(table) for field, table in SOURCE_TABLES.items()})
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> TrialSource:
-        """The source as tables of one catalog namespace, which may be a JDBC catalog's."""
-        return cls(
-            **{
-                field: read_catalog_table(spark, namespace, table)
-                for field, table in SOURCE_TABLES.items()
-            }
-        )
+        """The source as tables of one catalog namespace, which may be a JDBC catalog's.
+
+        A catalog need not know the size of its tables, so the lookups are measured.
+        """
+
+        def read(table: Table) -> DataFrame:
+            rows = read_catalog_table(spark, namespace, table)
+            return measure(rows).join_side if table in schemas.LOOKUPS else rows
+
+        return cls(**{field: read(table) for field, table in SOURCE_TABLES.items()})

@@ -18,7 +18,6 @@ from fieldfix.functions.text import parse_number
 from fieldfix.functions.times import CHANGE_TIME
 from fieldfix.operators import extract
 from fieldfix.operators.cleaning import assess, nan_to_null
-from fieldfix.operators.joins import measure
 from fieldfix.operators.staging import staged_trials
 from fieldfix.operators.upsert import Guard
 from fieldfix.schemas import EXTRACT, HISTORY, TRIALS, Table
@@ -79,8 +78,9 @@ def continuous_ingest(trials: DataFrame, folder: str, source: TrialSource) -> St
     history = _table(trials, folder, HISTORY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        staged = measure(staged_trials(extract.only_trials(source, batch), batch_id))
-        upsert(history, staged.rows, _WINS, staged.count, stream_batch=batch_id)
+        winners = staged_trials(extract.only_trials(source, batch), batch_id)
+        with spooled(history.spark, winners) as staged:
+            upsert(history, staged, _WINS, is_written=True, stream_batch=batch_id)
 
     return StreamJob(trials, history, write)
 
@@ -154,7 +154,7 @@ def coordinate_pairs(attributes: DataFrame, folder: str) -> StreamJob:
         )
         completed = (
             arrived.alias("new")
-            .join(values.read().alias("known"), completes)
+            .join(values.read(wanted=arrived).alias("known"), completes)
             .selectExpr(
                 "new.id_ensayo",
                 "if(new.part = 'latitude', new.degrees, known.degrees) AS latitud",
@@ -185,7 +185,7 @@ def map_locations(unified: DataFrame, folder: str) -> StreamJob:
         if touched is None:
             return
         totals = (
-            by_feed.read()
+            by_feed.read(wanted=touched)
             .join(touched, list(_POINT), "left_semi")
             .groupBy(*_POINT)
             .agg(

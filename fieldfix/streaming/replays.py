@@ -40,13 +40,18 @@ def replay(
     dealt.write.partitionBy("part").parquet(folder / "pending")
     pending = folder.names("pending")
     files_per_batch = max((len(folder.names(f"pending/{name}")) for name in pending), default=1)
+    # Spark never merges small partitions of a stream's state, so a small table gets fewer.
+    partitions = min(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        max(files_per_batch, spark.sparkContext.defaultParallelism),
+    )
 
     folder.make("inbox")
     for arrivals in (pending[:1], pending[1:]):
         for name in arrivals:
             folder.move(f"pending/{name}", f"inbox/{name.replace('=', '-')}")
         job = make_job(read_stream(spark, folder / "inbox", table, files_per_batch), folder.path)
-        job.catch_up()
+        job.catch_up(partitions)
     return job.table.read()
 
 

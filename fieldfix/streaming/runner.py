@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -74,19 +74,26 @@ class StreamJob:
     table: ParquetTable
     write: Callable[[DataFrame, int], object] | None = None
 
-    def start(self, **trigger: object) -> StreamingQuery:
-        """Start the job, or resume it where it stopped. ``trigger`` is as for ``writeStream``."""
+    def start(self, partitions: int | None = None, **trigger: object) -> StreamingQuery:
+        """Start the job, or resume it where it stopped. ``trigger`` is as for ``writeStream``.
+
+        The first start fixes how many ``partitions`` the state has; by default the session's.
+        """
+        spark = self.table.spark
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = (
             self.updates.writeStream.outputMode("update")
             .option("checkpointLocation", self.table.versions.root / "stream")
             .foreachBatch(self._write_once)
         )
-        with _state_defaults(self.table.spark):
+        with _applied(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, partitions: int | None = None) -> None:
         """Process all that has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(partitions, availableNow=True).awaitTermination()
 
     def _write_once(self, batch: DataFrame, batch_id: int) -> None:
         if _skip_if_stored(self.table, batch, batch_id):
@@ -98,13 +105,16 @@ class StreamJob:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults that the session doesn't override; a stream copies them as it starts."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for a moment; a stream copies them as it starts."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from fieldfix.operators.extract import changed_since, eligible_trials
-from fieldfix.operators.joins import BROADCAST_SETTING, join_back, measure
+from fieldfix.operators.joins import BROADCAST_SETTING, join_back, measure, prefilter
 from fieldfix.operators.running import with_preceding, with_rank
 from fieldfix.plans import runs_sql
 from fieldfix.plans.ingest import run_ingest
@@ -60,6 +60,33 @@ def test_only_a_side_that_was_measured_small_is_broadcast(spark, configure):
     assert not is_broadcast("long" * 300)
 
 
+def test_lookups_are_broadcast_only_while_their_files_are_small(spark, configure, sample):
+    def broadcast_joins():
+        trials = eligible_trials(TrialSource.from_parquet(spark, sample))
+        return physical_plan(trials).count("BroadcastHashJoin")
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert broadcast_joins() == 5
+    configure({BROADCAST_SETTING: 1000})
+    assert broadcast_joins() == 0
+
+
+@pytest.mark.parametrize(("limit", "most_strays"), [(2**26, 0), (20_000, 300), (-1, 20_000)])
+def test_a_prefilter_of_any_size_keeps_every_wanted_row(spark, configure, limit, most_strays):
+    configure({BROADCAST_SETTING: limit})
+    keys = [*range(-10_000, 10_000), -(2**63), 2**63 - 1]
+    wanted = {*random.Random(14).sample(keys, 100), *keys[-2:]}
+    rows, chosen = (frame(spark, "key bigint", zip([*some, None])) for some in (keys, wanted))
+    kept = [key for (key,) in tuples(prefilter(rows, chosen.union(chosen), "key"))]
+    assert wanted <= set(kept)
+    assert len(set(kept)) == len(kept) <= len(wanted) + most_strays
+
+
+def test_a_large_increment_filters_details_without_shuffling_them(spark, nothing_is_small, sample):
+    source = changed_since(TrialSource.from_parquet(spark, sample), datetime(2025, 9, 1))
+    assert "hashpartitioning(id_ensayo" not in physical_plan(source.attributes)
+
+
 def test_a_hot_group_is_salted_when_the_groups_are_too_many_to_broadcast(spark, nothing_is_small):
     rows = spark.range(30_000).selectExpr("id", "if(id % 4 > 0, 0, id) AS key")
     joined = join_back(rows, rows.groupBy("key").count(), ["key"], "count")

@@ -39,15 +39,15 @@ def table(spark, tmp_path):
     return stored
 
 
-@pytest.mark.parametrize("count", [None, len(STAGED)])
+@pytest.mark.parametrize("is_written", [False, True])
 @pytest.mark.parametrize("guard", GUARDS)
-def test_guards(spark, table, guard, count):
+def test_guards(spark, table, guard, is_written):
     staged = things(spark, STAGED)
-    assert upsert(table, staged, GUARDS[guard], count) == UpsertCounts(1, len(REPLACED[guard]))
+    assert upsert(table, staged, GUARDS[guard], is_written) == UpsertCounts(1, len(REPLACED[guard]))
     assert tuples(table.read()) == rows_after(guard)
 
     version = table.versions.current()
-    assert upsert(table, staged, GUARDS[guard], count) == UpsertCounts(0, 0)
+    assert upsert(table, staged, GUARDS[guard], is_written) == UpsertCounts(0, 0)
     assert table.versions.current() == version
 
 
@@ -102,6 +102,13 @@ def test_folding_spares_a_base_that_dwarfs_its_updates(spark, table):
     assert tuples(table.read()) == rows
 
 
+def test_wanted_keys_are_read_in_their_newest_version(spark, table):
+    for edit in (11, 12):
+        table.update(things(spark, [(1, edit, "new"), (edit, None, "added")]))
+    wanted = things(spark, [(key, None, None) for key in (1, 2, 11, 99)])
+    assert tuples(table.read(wanted=wanted)) == [(1, 12, "new"), STORED[1], (11, None, "added")]
+
+
 def test_the_latest_time_is_that_of_a_current_row(spark, tmp_path):
     edits = Table("edits", {"id": "bigint", "at": "timestamp_ntz"}, ("id",))
     table = ParquetTable(spark, str(tmp_path), edits)
