@@ -10,6 +10,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -146,7 +147,9 @@ def stream(args: argparse.Namespace) -> None:
     spark = get_session()
     make_job, table, needs_source = _STREAMS[args.job]
     rows = read_stream(spark, args.inbox, table, args.files_per_batch)
-    job = make_job(rows, args.output, *([_source(spark, args)] if needs_source else []))
+    if needs_source:
+        make_job = partial(make_job, read_source=partial(_source, spark, args))
+    job = make_job(rows, args.output)
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:

@@ -6,16 +6,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldfix.schemas import Table
 
-def stored_columns(scan: DataFrame) -> list[str] | None:
-    """The columns in the footer of a Parquet scan's first file; None if it has no files.
+
+def require_stored_columns(scan: DataFrame, table: Table) -> None:
+    """Raise if a Parquet scan's first file lacks a declared column, which would read as nulls.
 
     Schema inference reads the same footer, but starts a Spark job to do so.
     """
     spark = scan.sparkSession
     files = scan._jdf.inputFiles()
     if not len(files):
-        return None
+        return
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(
         getattr(spark._jvm, "java.net.URI")(files[0])
     )
@@ -24,7 +26,7 @@ def stored_columns(scan: DataFrame) -> list[str] | None:
     )
     try:
         schema = reader.getFileMetaData().getSchema()
-        return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+        table.require(schema.getFieldName(index) for index in range(schema.getFieldCount()))
     finally:
         reader.close()
 

@@ -74,7 +74,7 @@ def ingest_first_load(spark: SparkSession, tables: str, batch_id: str = _BATCH)
 def ingest_load_by_bounds(spark: SparkSession, tables: str, batch_id: str = _BATCH) -> DataFrame:
     """The history after a first night that repairs pairs by their country's bounding box.
 
-    Unlike the standard repair, this keeps unsigned pairs the right way round and northern Brazil
+    Unlike the standard repair, this keeps the axes of unsigned pairs in order and northern Brazil
     north of the equator. A pair that no reading brings into the box is repaired as usual.
     """
     sinks, options = working_sinks(spark), IngestOptions(by_bounds=True)

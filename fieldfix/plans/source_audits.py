@@ -84,18 +84,18 @@ def source_orphan_references(spark: SparkSession, tables: str) -> DataFrame:
     links += [(ATTRIBUTES.name, site.name) for site in _SITE_TABLES.values()]
     names = ", ".join(f"struct('{c}' AS child_table, '{p}' AS parent_table)" for c, p in links)
 
-    references = [
+    children = [
         source[child.name].selectExpr(
             f"{link} AS link", f"{column} AS id", f"{column} IS NULL AS is_null", "1L AS rows"
         )
         for link, (child, column, _) in enumerate(_ID_LINKS)
     ]
-    references.append(_site_spellings(source[ATTRIBUTES.name], first_link=len(_ID_LINKS)))
+    children.append(_site_spellings(source[ATTRIBUTES.name], first_link=len(_ID_LINKS)))
     parents = [
         source[parent].selectExpr(f"{link} AS link", "id", "false AS is_null", "true AS is_known")
         for link, (_, parent) in enumerate(links)
     ]
-    # One null reference that counts for nothing keeps a link without rows in the result.
+    # One null child that counts for nothing keeps a link without rows in the result.
     every_link = spark.range(len(links)).selectExpr("int(id) AS link", "true AS is_null")
 
     def total(value: str, name: str) -> Column:
@@ -103,7 +103,7 @@ def source_orphan_references(spark: SparkSession, tables: str) -> DataFrame:
 
     is_orphan = "NOT is_null AND is_known IS NULL"
     return (
-        reduce(_union_by_name, [*references, *parents, every_link])
+        reduce(_union_by_name, [*children, *parents, every_link])
         .groupBy("link", "id", "is_null")
         .agg(
             F.expr("sum(rows) AS rows"),

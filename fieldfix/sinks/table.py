@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfix.files import Folder, stored_columns
+from fieldfix.files import Folder, require_stored_columns
 from fieldfix.functions.times import wall_clock
 from fieldfix.operators.joins import prefilter
 from fieldfix.schemas import Table
@@ -37,7 +37,7 @@ class ParquetTable:
         """Begin with this table's rows in another folder. They are neither copied nor changed."""
         origin = Versions(self.spark, f"{folder}/{self.table.name}")
         paths = origin.paths(origin.current()) or [self.table.path_in(folder)]
-        self.table.require(stored_columns(self._scan(paths[0])) or self.table.columns)
+        require_stored_columns(self._scan(paths[0]), self.table)
         folders = tuple(Folder(self.spark, path).qualified() for path in paths)
         self.versions.publish(Version(folders=folders))
 
@@ -76,8 +76,8 @@ class ParquetTable:
     def latest(self, time: str) -> datetime | None:
         """The greatest value of a time column.
 
-        The rows of the latest write are all current, so only later times can beat theirs. Parquet's
-        statistics rule those out for nearly every older file, which then isn't read.
+        The rows of the latest write are all current, so only later times can beat theirs. Older
+        folders have hardly any, and so are scanned in that column but not shuffled.
         """
         version = self.versions.current()
         last_write = self.read(replace(version, folders=version.folders[-1:]))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfix import schemas
-from fieldfix.files import Folder, stored_columns
+from fieldfix.files import Folder, require_stored_columns
 from fieldfix.operators.joins import fits_broadcast, measure
 from fieldfix.schemas import Table
 from fieldfix.sinks.table import ParquetTable
@@ -18,17 +18,16 @@ _PARQUET_EXPANSION = 20
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A Parquet table with its declared schema; extra columns are left out.
+    """A Parquet table with its declared schema; extra columns are left out, missing ones raise.
 
-    Spark would fill a missing column with nulls, so the stored columns are checked first. If the
-    ingest publishes into ``folder``, a sink is read in its current version.
+    If the ingest publishes into ``folder``, a sink is read in its current version.
     """
     if table in (schemas.HISTORY, schemas.UNIFIED):
         sink = ParquetTable(spark, folder, table)
         if (version := sink.versions.current()).number:
             return sink.read(version)
     rows = spark.read.schema(table.ddl).parquet(table.path_in(folder))
-    table.require(stored_columns(rows) or table.columns)
+    require_stored_columns(rows, table)
     return rows
 
 

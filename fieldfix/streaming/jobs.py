@@ -2,10 +2,14 @@
 
 Each takes a streaming DataFrame and the folder in which it keeps its table and its progress. None
 has a watermark: the table ends up the same however the rows are ordered and split into batches.
+
+A job that needs the other source tables takes a function that reads them, and calls it for every
+batch. Tables that were read once would never show the details of trials that arrive later.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -27,6 +31,8 @@ from fieldfix.sources.tables import TrialSource
 from fieldfix.streaming.runner import StreamJob, first_arrivals, stored_batch
 from fieldfix.workspace import spooled
 
+SourceReader = Callable[[], TrialSource]
+
 LATEST_TRIALS = Table("latest_trials", {**TRIALS.types, "deliveries": "bigint"}, ("id",))
 CALENDAR = Table(
     "change_calendar",
@@ -73,12 +79,12 @@ def _add_counts(table: ParquetTable, counts: DataFrame, batch_id: int) -> None:
     table.replace(summed, stream_batch=batch_id)
 
 
-def continuous_ingest(trials: DataFrame, folder: str, source: TrialSource) -> StreamJob:
+def continuous_ingest(trials: DataFrame, folder: str, read_source: SourceReader) -> StreamJob:
     """Clean and locate trial rows as they arrive, and keep each trial's winner in the history."""
     history = _table(trials, folder, HISTORY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        winners = staged_trials(extract.only_trials(source, batch), batch_id)
+        winners = staged_trials(extract.only_trials(read_source(), batch), batch_id)
         with spooled(history.spark, winners) as staged:
             upsert(history, staged, _WINS, is_written=True, stream_batch=batch_id)
 
@@ -110,22 +116,24 @@ def change_calendar(trials: DataFrame, folder: str) -> StreamJob:
     return StreamJob(counts, calendar, partial(_add_counts, calendar))
 
 
-def quality_counters(trials: DataFrame, folder: str, source: TrialSource) -> StreamJob:
+def quality_counters(trials: DataFrame, folder: str, read_source: SourceReader) -> StreamJob:
     """Keep, per country, the number of distinct extracted rows with each cleaning outcome.
 
     Extracted rows can be equal only if their trial columns are, so the stream remembers just those.
+    They include the lookups' names, so the lookups are those of the job's start.
     """
     counters = _table(trials, folder, COUNTERS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with spooled(counters.spark, batch) as arrived:
-            rows = assess(extract.preprocessed_trials(extract.details_of(source, arrived), arrived))
+            source = extract.details_of(read_source(), arrived)
+            rows = assess(extract.preprocessed_trials(source, arrived))
             counts = rows.selectExpr(
                 "pais", "outcome", "1L AS trial_rows", "bigint(bad_number) AS bad_number_rows"
             )
             _add_counts(counters, counts, batch_id)
 
-    eligible = extract.eligible_trials(replace(source, trials=trials))
+    eligible = extract.eligible_trials(replace(read_source(), trials=trials))
     return StreamJob(first_arrivals(nan_to_null(eligible)), counters, write)
 
 

@@ -62,7 +62,8 @@ def stream_ingest_upsert(spark: SparkSession, tables: str) -> DataFrame:
     version that arrives late replaces nothing.
     """
     source = TrialSource.from_parquet(spark, tables)
-    return replay(spark, tables, TRIALS, partial(jobs.continuous_ingest, source=source))
+    make_job = partial(jobs.continuous_ingest, read_source=lambda: source)
+    return replay(spark, tables, TRIALS, make_job)
 
 
 def stream_trial_latest(spark: SparkSession, tables: str) -> DataFrame:
@@ -99,7 +100,8 @@ def stream_quality_counters(spark: SparkSession, tables: str) -> DataFrame:
     they arrive in different batches.
     """
     source = TrialSource.from_parquet(spark, tables)
-    return replay(spark, tables, TRIALS, partial(jobs.quality_counters, source=source))
+    make_job = partial(jobs.quality_counters, read_source=lambda: source)
+    return replay(spark, tables, TRIALS, make_job)
 
 
 def stream_map_locations(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldfix.files import require_stored_columns
 from fieldfix.schemas import Table
 from fieldfix.sinks.table import ParquetTable
 
@@ -23,7 +24,12 @@ _STATE_DEFAULTS = {
 
 
 def read_stream(spark: SparkSession, inbox: str, table: Table, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``inbox``, with the table's declared schema."""
+    """The Parquet files that arrive anywhere under ``inbox``, with the table's declared schema.
+
+    If files are there already, they must have the declared columns.
+    """
+    arrived = spark.read.schema(table.ddl).parquet(inbox, recursiveFileLookup=True)
+    require_stored_columns(arrived, table)
     return (
         spark.readStream.schema(table.ddl)
         .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)

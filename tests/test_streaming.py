@@ -6,13 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fieldfix.errors import MissingColumnsError
 from fieldfix.plans import runs_sql
 from fieldfix.schemas import ATTRIBUTES, TRIALS, UNIFIED
 from fieldfix.sinks.versions import Versions
 from fieldfix.sources.tables import TrialSource
 from fieldfix.streaming import jobs, replays, replays_sql
 from fieldfix.streaming.runner import read_stream
-from tests.helpers import assert_same_rows, run_sql
+from tests.builders import trial, typed_pair
+from tests.helpers import arrow_table, assert_same_rows, run_sql, tuples
 
 BATCH = "id_download_batch"
 FIRST_LOAD = f"SELECT * EXCLUDE ({BATCH}) FROM ({runs_sql.HISTORY_AFTER_FIRST_LOAD})"
@@ -43,7 +45,7 @@ def test_a_job_that_dies_right_after_each_write_loses_and_doubles_nothing(
     table, statement, writes_per_batch = JOBS[name]
     make_job = getattr(jobs, name)
     if name in ("continuous_ingest", "quality_counters"):
-        make_job = partial(make_job, source=TrialSource.from_parquet(spark, awkward))
+        make_job = partial(make_job, read_source=lambda: TrialSource.from_parquet(spark, awkward))
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
@@ -71,6 +73,31 @@ def test_a_job_that_dies_right_after_each_write_loses_and_doubles_nothing(
     assert_same_rows(job.table.read().drop(BATCH), run_sql(awkward, statement))
 
 
+def test_a_running_ingest_sees_details_that_arrive_after_its_start(spark, build, tmp_path):
+    inbox, sources = tmp_path / "inbox", [build()]
+    inbox.mkdir()
+    stream = read_stream(spark, str(inbox), TRIALS, 1)
+    job = jobs.continuous_ingest(
+        stream, str(tmp_path), lambda: TrialSource.from_parquet(spark, sources[-1])
+    )
+    query = job.start()
+    try:
+        sources.append(build(ensayo_dato_complementario=typed_pair(1, "-60.5", "-33.25")))
+        pq.write_table(arrow_table(TRIALS.types, [trial(1)]), tmp_path / "delivery.parquet")
+        (tmp_path / "delivery.parquet").rename(inbox / "delivery.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.table.read().select("longitud", "latitud")) == [(-60.5, -33.25)]
+
+
+def test_a_stream_of_files_without_a_required_column_is_refused(spark, tmp_path):
+    rows = arrow_table(TRIALS.types, [trial(1)]).drop_columns("activo")
+    pq.write_table(rows, tmp_path / "delivery.parquet")
+    with pytest.raises(MissingColumnsError, match="activo"):
+        read_stream(spark, str(tmp_path), TRIALS, 1)
+
+
 def test_a_job_leaves_the_sessions_settings_alone(spark, empty):
     before = spark.conf.getAll
     replays.stream_trial_latest(spark, empty)
