@@ -86,13 +86,14 @@ def assess(preprocessed: DataFrame, by_bounds: bool = False) -> DataFrame:
     With ``by_bounds``, a pair that can be read as a point in its country's box is read that way,
     and only the others get the standard repair.
     """
+    rows = preprocessed.select("*", unpack(best_pair()))
     typed = ("typed_longitud", "typed_latitud")
     lon, lat = repaired_pair(*typed, "pais")
     in_range = survives_repair(*typed)
     if by_bounds:
-        reading = reading_within_country(*typed, "pais")
-        lon, lat = F.coalesce(reading["longitud"], lon), F.coalesce(reading["latitud"], lat)
-        in_range |= reading.isNotNull()
+        rows = rows.select("*", unpack(reading_within_country(*typed, "pais"))).drop("candidate")
+        lon, lat = F.coalesce("longitud", lon), F.coalesce("latitud", lat)
+        in_range |= F.isnotnull("longitud")
     outcome = (
         F.when(F.expr(f"coalesce({', '.join(_COORDINATES)}) IS NULL"), "no_coordinates")
         .when(~has_mandatory_values(), "missing_mandatory")
@@ -100,9 +101,7 @@ def assess(preprocessed: DataFrame, by_bounds: bool = False) -> DataFrame:
         .when(~in_range, "out_of_range")
         .otherwise(KEPT)
     )
-    return preprocessed.select("*", unpack(best_pair())).withColumns(
-        {"longitud": lon, "latitud": lat, "outcome": outcome}
-    )
+    return rows.withColumns({"longitud": lon, "latitud": lat, "outcome": outcome})
 
 
 def kept_rows(assessed: DataFrame, batch_id: int) -> DataFrame:

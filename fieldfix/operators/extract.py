@@ -117,11 +117,9 @@ def location_details(source: TrialSource) -> DataFrame:
     return (
         locating_attributes(source.attributes)
         .withColumn("site_id", F.when(F.expr(is_site), parse_id("valor")))
-        .withColumns(key)
+        .withColumns({**key, "typed": F.expr(f"if({is_site}, NULL, valor)")})
         .join(sites, list(key), "left")
-        .selectExpr(
-            "id_ensayo", "part", f"if({is_site}, nombre, valor) AS text", "latitud", "longitud"
-        )
+        .selectExpr("id_ensayo", "part", "coalesce(nombre, typed) AS text", "latitud", "longitud")
     )
 
 

@@ -111,10 +111,7 @@ class ParquetTable:
         A table without a key just gains the rows. The other arguments and the result are those of
         :meth:`replace`.
         """
-        version = since or self.versions.current()
-        if len(version.folders) > MAX_UPDATE_FOLDERS:
-            version = self._folded(version)
-        return self._add(version, rows, stream_batch, publish_empty=False)
+        return self._add(since or self.versions.current(), rows, stream_batch, publish_empty=False)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that reading it takes no join."""
@@ -141,10 +138,12 @@ class ParquetTable:
         draft, written = self.versions.draft(), Observation()
         rows.observe(written, F.expr("count(*) AS rows")).write.mode("append").parquet(draft.path)
         count = written.get["rows"]
-        if count or publish_empty:
-            self.versions.publish(replace(version, folders=(*version.folders, draft.name)))
-        else:
+        if not count and not publish_empty:
             draft.discard()
+            return 0
+        if len(version.folders) > MAX_UPDATE_FOLDERS:
+            version = self._folded(version)
+        self.versions.publish(replace(version, folders=(*version.folders, draft.name)))
         return count
 
     def _scan(self, *paths: str) -> DataFrame:
