@@ -1,9 +1,8 @@
 """The ingest's sinks in an external database, reached over JDBC.
 
 Executors fill the staging table in parallel. The database itself finds the mark and runs both
-upserts, so no stored row travels to Spark. The tables must have the declared column names. In a
-spatial database the sinks' ``geometry_hex`` can be a geometry column, since hex EWKB is what such
-a column takes as input.
+upserts, so no stored row travels to Spark. In a spatial database the sinks' ``geometry_hex`` can be
+a geometry column, since hex EWKB is what such a column takes as input.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,34 +30,49 @@ _ROWS_PER_EXCHANGE = "10000"
 
 @dataclass(frozen=True)
 class DatabaseSettings:
-    """Where the sinks are. ``options`` are JDBC options such as ``user`` and ``password``."""
+    """Where the sinks are. ``options`` are JDBC options such as ``user`` and ``password``.
+
+    Where an existing sink names a column differently, ``history_columns`` or ``unified_columns``
+    maps the declared name to the one to use in SQL, with any quotes that it needs.
+    """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     staging: str = schemas.STAGING.name
     history: str = schemas.HISTORY.name
     unified: str = schemas.UNIFIED.name
+    history_columns: Mapping[str, str] = field(default_factory=dict)
+    unified_columns: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
 
     @property
     def is_postgres(self) -> bool:
         return self.url.startswith("jdbc:postgresql:")
 
+    def column(self, table: str, declared: str) -> str:
+        """What a declared column is called in the database's ``table``."""
+        renamed = {self.history: self.history_columns, self.unified: self.unified_columns}
+        return renamed.get(table, {}).get(declared, declared)
+
     @classmethod
     def from_session(cls, spark: SparkSession) -> DatabaseSettings:
         """Read the settings named ``spark.fieldfix.database.*``; unknown ones are JDBC options."""
-        given = {
-            name.removeprefix(SETTINGS_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTINGS_PREFIX)
-        }
+        given = _take_prefixed(spark.conf.getAll, SETTINGS_PREFIX)
         if "url" not in given:
             raise ValueError(f"set {SETTINGS_PREFIX}url to the JDBC URL of the sinks")
         kinds = {"url": str, "staging": str, "history": str, "unified": str, "connections": int}
         own = {name: kind(given.pop(name)) for name, kind in kinds.items() if name in given}
+        for name in ("history_columns", "unified_columns"):
+            own[name] = _take_prefixed(given, f"{name}.")
         return cls(options=given, **own)
 
 
+def _take_prefixed(settings: dict[str, str], prefix: str) -> dict[str, str]:
+    """Take the entries that start with ``prefix`` out of ``settings``, and return them without."""
+    names = [name for name in settings if name.startswith(prefix)]
+    return {name.removeprefix(prefix): settings.pop(name) for name in names}
+
+
 def create_statement(
     name: str, table: Table, text_type: str, geometry_type: str | None = None
 ) -> str:
@@ -90,7 +105,7 @@ def merge_statement(
     assignments = ", ".join(f"{name} = {values[name]}" for name in values if name not in key)
     return (
         f"MERGE INTO {target} t USING {staging} s ON {_same_key(values, key)}"
-        f" WHEN MATCHED AND ({guard.sql(f't.{guard.version}', f's.{guard.version}')})"
+        f" WHEN MATCHED AND ({guard.sql(f't.{guard.version}', values[guard.version])})"
         f" THEN UPDATE SET {assignments}"
         f" WHEN NOT MATCHED THEN INSERT ({', '.join(values)}) VALUES ({', '.join(values.values())})"
     )
@@ -109,7 +124,7 @@ class DatabaseSinks:
         self._options = {"url": self.settings.url, **self.settings.options}
 
     def create_tables(self, geometry_type: str | None = None) -> None:
-        """Create the three tables. The sinks hold their points as ``geometry_type``, or as text."""
+        """Create the three tables as declared. The sinks' points are ``geometry_type``, or text."""
         text_type = "TEXT" if self.settings.is_postgres else "CLOB"
         # Staging is filled as plain text, and its keys are checked after the fill.
         staging = replace(schemas.STAGING, key=())
@@ -121,7 +136,8 @@ class DatabaseSinks:
             self.execute(create_statement(name, table, text_type, geometry_type))
 
     def latest_edit(self) -> datetime | None:
-        return self._first(f"SELECT MAX(updated_at) AS latest FROM {self.settings.history}")[0]
+        edited = self.settings.column(self.settings.history, "updated_at")
+        return self._first(f"SELECT MAX({edited}) AS latest FROM {self.settings.history}")[0]
 
     def stage(self, rows: DataFrame) -> int:
         with spooled(self.spark, rows) as batch:
@@ -164,11 +180,12 @@ class DatabaseSinks:
 
     def read(self, name: str, table: Table) -> DataFrame:
         """A whole table, fetched in parallel by ranges of its id."""
-        column = table.key[0]
-        low, high = self._first(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {name}")
+        number = self.settings.column(name, table.key[0])
+        low, high = self._first(f"SELECT MIN({number}) AS lo, MAX({number}) AS hi FROM {name}")
+        columns = ", ".join(f"{self.settings.column(name, c)} AS {c}" for c in table.columns)
         rows = self._load(
-            dbtable=name,
-            partitionColumn=column,
+            dbtable=f"(SELECT {columns} FROM {name}) stored",
+            partitionColumn=table.key[0],
             lowerBound=low or 0,
             upperBound=high or 0,
             numPartitions=self.settings.connections,
@@ -183,7 +200,10 @@ class DatabaseSinks:
     def _upsert(
         self, target: str, values: Mapping[str, str], key: Sequence[str], guard: Guard
     ) -> UpsertCounts:
-        staging = self.settings.staging
+        staging, in_target = self.settings.staging, partial(self.settings.column, target)
+        values = {in_target(name): value for name, value in values.items()}
+        key = [in_target(name) for name in key]
+        guard = replace(guard, version=in_target(guard.version))
         inserted = self._first(
             f"SELECT COUNT(*) AS absent FROM {staging} s"
             f" WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE {_same_key(values, key)})"

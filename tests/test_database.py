@@ -62,6 +62,22 @@ def test_a_run_leaves_the_same_tables_as_with_parquet(spark, configure, finite,
     assert_same_rows(sinks.read(STAGING.name, STAGING), run_sql(finite, runs_sql.STAGING_AFTER_RUN))
 
 
+def test_existing_sinks_may_name_their_columns_differently(spark, configure, finite, sinks):
+    configure({f"{SETTINGS_PREFIX}url": sinks.settings.url})
+    for sink, table in (("history", HISTORY), ("unified", UNIFIED)):
+        rows = read_table(spark, finite, table)
+        sinks.fill(table.name, rows, rows.count())
+        for column in (*table.key, "updated_at", "geometry_hex"):
+            name = f'"{sink.title()} {column.title()}"'
+            sinks.execute(f"RENAME COLUMN {table.name}.{column} TO {name}")
+            configure({f"{SETTINGS_PREFIX}{sink}_columns.{column}": name})
+
+    history = ingest_database_publish(spark, finite, "9001")
+    assert_same_rows(history, run_sql(finite, runs_sql.HISTORY_AFTER_RUN))
+    unified = DatabaseSinks(spark).read(UNIFIED.name, UNIFIED)
+    assert_same_rows(unified, run_sql(finite, runs_sql.UNIFIED_AFTER_RUN))
+
+
 def test_an_empty_database_gets_a_full_load_once(spark, finite, sinks):
     source = TrialSource.from_parquet(spark, finite)
     first, second = (run_ingest(source, sinks, "9001") for _ in range(2))
