@@ -79,7 +79,7 @@ def location_turnover(spark: SparkSession, tables: str) -> DataFrame:
     """Per country and season, the locations that are new, kept on, or back after a pause.
 
     A location is a distinct point. It is kept if the season before used it too, and returned if
-    only an earlier one did.
+    only an earlier one did. The window runs over a location's seasons, however many trials it has.
     """
     last_used = "lag(id_anio) OVER (PARTITION BY pais, longitud, latitud ORDER BY id_anio)"
     return (

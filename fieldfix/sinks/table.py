@@ -45,17 +45,18 @@ class ParquetTable:
         """The rows of a version, by default the current one. Later writes don't affect them.
 
         If only the keys of ``wanted`` matter, most other rows are dropped before any shuffle. They
-        are told apart by the table's first column.
+        are told apart by the first column of the key, or of the table if it has none.
         """
         paths = self.versions.paths(version or self.versions.current())
         if not paths:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.table.types.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
+        key, columns = list(self.table.key), self.table.columns
+
         def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if wanted is None else prefilter(rows, wanted, self.table.columns[0])
+            return rows if wanted is None else prefilter(rows, wanted, (key or columns)[0])
 
-        key = list(self.table.key)
         if len(paths) == 1 or not key:
             return narrowed(self._scan(*paths))
         base, *later = map(self._scan, paths)
@@ -65,7 +66,6 @@ class ParquetTable:
         if len(later) > 1:
             rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY _order DESC)"
             updates = updates.selectExpr("*", f"{rank} AS _rank").where("_rank = 1")
-        columns = self.table.columns
         return untouched.selectExpr(*columns).union(updates.selectExpr(*columns))
 
     def last_update(self, *extra_columns: str) -> DataFrame:

@@ -137,6 +137,27 @@ def quality_counters(trials: DataFrame, folder: str, read_source: SourceReader)
     return StreamJob(first_arrivals(nan_to_null(eligible)), counters, write)
 
 
+def completed_pairs(new: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs that a batch's ``new`` typed values make with all ``known``, which include them."""
+    # The other axis is part of the join key, so values of one axis are never compared. Of two
+    # values that arrive together, the latitude makes the pair.
+    completes = F.expr(
+        "new.id_ensayo = known.id_ensayo"
+        " AND known.part = if(new.part = 'latitude', 'longitude', 'latitude')"
+        " AND (known.batch < new.batch OR new.part = 'latitude')"
+    )
+    return (
+        new.alias("new")
+        .join(known.alias("known"), completes)
+        .selectExpr(
+            "new.id_ensayo",
+            "if(new.part = 'latitude', new.degrees, known.degrees) AS latitud",
+            "if(new.part = 'latitude', known.degrees, new.degrees) AS longitud",
+            "longitud > latitud AS looks_swapped",
+        )
+    )
+
+
 def coordinate_pairs(attributes: DataFrame, folder: str) -> StreamJob:
     """Pair each trial's typed latitudes and longitudes, in the batch that brings the later one.
 
@@ -153,24 +174,9 @@ def coordinate_pairs(attributes: DataFrame, folder: str) -> StreamJob:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         arrived = stored_batch(values, batch.selectExpr("*", f"{batch_id}L AS batch"), batch_id)
-        if arrived is None:
-            return
-        # Of two values that arrive together, the latitude makes the pair.
-        completes = F.expr(
-            "new.id_ensayo = known.id_ensayo AND new.part <> known.part"
-            " AND (known.batch < new.batch OR new.part = 'latitude')"
-        )
-        completed = (
-            arrived.alias("new")
-            .join(values.read(wanted=arrived).alias("known"), completes)
-            .selectExpr(
-                "new.id_ensayo",
-                "if(new.part = 'latitude', new.degrees, known.degrees) AS latitud",
-                "if(new.part = 'latitude', known.degrees, new.degrees) AS longitud",
-                "longitud > latitud AS looks_swapped",
-            )
-        )
-        pairs.update(completed, stream_batch=batch_id)
+        if arrived is not None:
+            completed = completed_pairs(arrived, values.read(wanted=arrived))
+            pairs.update(completed, stream_batch=batch_id)
 
     return StreamJob(first_arrivals(typed), pairs, write)
 
@@ -194,7 +200,6 @@ def map_locations(unified: DataFrame, folder: str) -> StreamJob:
             return
         totals = (
             by_feed.read(wanted=touched)
-            .join(touched, list(_POINT), "left_semi")
             .groupBy(*_POINT)
             .agg(
                 F.expr("sum(trials) AS trials"),
@@ -202,6 +207,7 @@ def map_locations(unified: DataFrame, folder: str) -> StreamJob:
                 F.expr("min(first_created_at) AS first_created_at"),
                 F.expr("max(last_created_at) AS last_created_at"),
             )
+            .join(touched.select(*_POINT).distinct(), list(_POINT), "left_semi")
         )
         locations.update(totals, stream_batch=batch_id)
 

@@ -1,5 +1,6 @@
 """Streaming jobs give the same table in any order of arrival, and survive a stop at any write."""
 
+import re
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from fieldfix.sources.tables import TrialSource
 from fieldfix.streaming import jobs, replays, replays_sql
 from fieldfix.streaming.runner import read_stream
 from tests.builders import trial, typed_pair
-from tests.helpers import arrow_table, assert_same_rows, run_sql, tuples
+from tests.helpers import arrow_table, assert_same_rows, frame, physical_plan, run_sql, tuples
 
 BATCH = "id_download_batch"
 FIRST_LOAD = f"SELECT * EXCLUDE ({BATCH}) FROM ({runs_sql.HISTORY_AFTER_FIRST_LOAD})"
@@ -73,6 +74,14 @@ def test_a_job_that_dies_right_after_each_write_loses_and_doubles_nothing(
     assert_same_rows(job.table.read().drop(BATCH), run_sql(awkward, statement))
 
 
+def test_a_trials_latitudes_are_joined_only_to_its_longitudes(spark):
+    typed = [(1, "latitude", -33.0, 0), (1, "latitude", -34.0, 0), (1, "longitude", -60.5, 0)]
+    values = frame(spark, jobs.TYPED_VALUES.ddl, typed)
+    pairs = jobs.completed_pairs(values, values)
+    assert re.search(r"Join \[.*\], \[id_ensayo#\w+, part#\w+\], Inner", physical_plan(pairs))
+    assert tuples(pairs) == [(1, -34.0, -60.5, False), (1, -33.0, -60.5, False)]
+
+
 def test_a_running_ingest_sees_details_that_arrive_after_its_start(spark, build, tmp_path):
     inbox, sources = tmp_path / "inbox", [build()]
     inbox.mkdir()
