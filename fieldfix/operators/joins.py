@@ -66,9 +66,14 @@ class Measured:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """The size in memory of a row of numbers, times and text."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    return F.expr(" + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts]))
+    """The size in memory of a row. Nested values are rated generously by their printed length."""
+    sizes = [f"{8 * (len(rows.columns) + 1)}L"]
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length({name}), 0)")
+        elif "<" in kind:
+            sizes.append(f"8L * coalesce(octet_length(string({name})), 0)")
+    return F.expr(" + ".join(sizes))
 
 
 def measure(rows: DataFrame) -> Measured:

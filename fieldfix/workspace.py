@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from fieldfix.files import Folder, NewFolder
+from fieldfix.files import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def work_folder(spark: SparkSession, label: str) -> Folder:
+def work_folder(spark: SparkSession, label: str) -> NewFolder:
     """A new shared folder that lasts as long as the application."""
     folder = NewFolder(spark, shared_folder(spark), f"fieldfix-{label}")
     folder.discard_on_exit()
@@ -49,6 +49,25 @@ def spooled(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends instead of much later."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -56,7 +75,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def checkpoint_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+def checkpoint_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``rows`` and evaluate aggregates over them in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
