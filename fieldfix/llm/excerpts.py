@@ -15,8 +15,8 @@ import pandas as pd
 from fieldfix.llm.arrays import SpanHasher, changes, ranges
 from fieldfix.llm.blocks import TextBlock
 
-# What is known of an excerpt: no other has its anchor, a different one has, or an equal one comes
-# earlier. Further comparisons can only raise this.
+# What is known of an excerpt: its anchor occurs nowhere else, it occurs again in this excerpt or in
+# a different one, or an equal excerpt comes earlier. Further comparisons can only raise this.
 ALONE, CONTESTED, COPY = range(3)
 
 EXCERPT = np.dtype(
@@ -42,12 +42,16 @@ def cut_excerpts(
     """Arrays of :data:`EXCERPT` that between them hold each window of a block exactly once."""
     windows = np.maximum(block.lengths - length + 1, 0)
     halves = np.column_stack([windows, block.lengths - windows]).ravel()
-    is_window = np.repeat(np.tile([True, False], len(block)), halves)
+    # Zero where no window starts, and elsewhere a mark that differs between neighbouring texts.
+    marks = np.zeros(2 * len(block), np.int8)
+    marks[::2] = np.cumsum(windows > 0) % 2 + 1
+    marks = np.repeat(marks, halves)
+    width = (length + 1) // 2
     for origin in range(0, len(block.data) - length + 1, _STRIDE):
-        data = block.data[origin : origin + _STRIDE + length - 1]
-        hasher = SpanHasher(data)
-        anchors = _anchors(hasher, length)
-        starts, counts = _runs(anchors, is_window[origin : origin + len(anchors)])
+        hasher = SpanHasher(block.data[origin : origin + _STRIDE + length - 1])
+        substrings = hasher(np.s_[:-width], np.s_[width:])
+        anchors = _sliding_least(substrings, length - width + 1)
+        starts, counts = _runs(anchors, marks[origin : origin + len(anchors)])
         texts = block.text_at(origin + starts)
 
         excerpts = np.zeros(len(starts), EXCERPT)
@@ -55,6 +59,10 @@ def cut_excerpts(
         excerpts["content"] = hasher(starts, starts + counts + length - 1).view(np.int64)
         excerpts["doc"], excerpts["variant"] = docs[texts], variants[texts]
         excerpts["start"], excerpts["windows"] = origin + starts - block.offsets[texts], counts
+        # An excerpt can repeat itself only if its anchor leaves a window and is still in the next.
+        leaving = np.flatnonzero(substrings[: len(anchors)] == anchors)
+        recurs = np.searchsorted(leaving, starts) < np.searchsorted(leaving, starts + counts - 1)
+        excerpts["state"][recurs] = CONTESTED
         yield excerpts
 
 
@@ -77,19 +85,18 @@ def compare(excerpts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([alone, shared]), np.r_[np.ones(len(alone), bool), is_first]
 
 
-def _anchors(hasher: SpanHasher, length: int) -> np.ndarray:
-    width = (length + 1) // 2
-    least, covered, wanted = hasher(np.s_[:-width], np.s_[width:]), 1, length - width + 1
+def _sliding_least(values: np.ndarray, wanted: int) -> np.ndarray:
+    least, covered = values, 1
     while covered < wanted:
         step = min(covered, wanted - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     return least
 
 
-def _runs(anchors: np.ndarray, is_window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and size of each run of windows with one anchor; those of periodic text are cut."""
-    edges = np.r_[np.flatnonzero(changes(anchors, is_window)), len(anchors)]
-    wanted = np.flatnonzero(is_window[edges[:-1]])
+def _runs(anchors: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of each run of windows with one anchor, long ones cut into parts."""
+    edges = np.r_[np.flatnonzero(changes(anchors, marks)), len(anchors)]
+    wanted = np.flatnonzero(marks[edges[:-1]])
     starts, ends = edges[wanted], edges[wanted + 1]
     parts = -((starts - ends) // _MOST_WINDOWS)
     starts = np.repeat(starts, parts) + _MOST_WINDOWS * ranges(np.zeros_like(parts), parts)

@@ -4,9 +4,9 @@ No machine can hold a suffix array of the whole corpus, and shards cut by positi
 repeats between them. So shards are cut by content: texts are divided into excerpts, and equal
 windows are always in excerpts with the same anchor (see :mod:`fieldfix.llm.excerpts`).
 
-1. Only the excerpts' hashes and places are shuffled by anchor. An excerpt that is alone there can
-   repeat nothing, and of equal excerpts only the first goes on, the others being repeats outright.
-2. The bytes of the excerpts that share an anchor but differ are shuffled into shards of bounded
+1. Only the excerpts' hashes and places are shuffled by anchor. One whose anchor occurs just once
+   repeats nothing, and of equal excerpts only the first goes on, the others being repeats outright.
+2. The bytes of the remaining, contested excerpts are shuffled by anchor into shards of bounded
    size. Each shard's suffix array puts equal windows side by side, and all but the earliest go.
 3. The repeated windows meet their documents, which are cut.
 

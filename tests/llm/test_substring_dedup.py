@@ -80,6 +80,12 @@ def test_a_repeat_needs_the_full_length_within_one_document(spark):
     assert [spans for spans, _ in results] == [[], [], [], [], [(1, 101)]]
 
 
+def test_periodic_text_repeats_itself_within_a_few_bytes(spark):
+    units = [prose(n, 20)[: n % 40 + 2] + str(n) for n in range(400)]
+    texts = [f"<{(unit * 50)[: 100 + len(unit) + n % 9]}>" for n, unit in enumerate(units)]
+    assert deduplicated(documents(spark, texts), 100) == remembering_every_window(texts, 100)
+
+
 def test_very_long_texts_and_a_passage_that_most_documents_share(spark):
     long, shared = prose(1, 330_000), prose(2, 40)
     texts = [f"{prose(n, 15)} {shared} {prose(-n, 15)}" for n in range(10, 900)]
