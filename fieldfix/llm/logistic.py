@@ -8,8 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The weights of the L1 and L2 penalties, in units of one example's loss.
-_SPARSITY = 0.5
+# The weight of the L2 penalty, in units of one example's loss.
 _SHRINKAGE = 0.01
 _STEPS = 2_000
 _TOLERANCE = 1e-5
@@ -54,30 +53,35 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_paired_logistic(
-    examples: SparseRows, labels: np.ndarray, differences: SparseRows, pair_weights: np.ndarray
+    examples: SparseRows,
+    labels: np.ndarray,
+    differences: SparseRows,
+    pair_weights: np.ndarray,
+    sparsity: np.ndarray,
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise the log loss and the pairs' squared change of logit.
 
-    Each row of ``differences`` is one member of a pair minus the other. The method is accelerated
-    proximal gradient descent, with a step per weight from a diagonal bound on the curvature.
+    Each row of ``differences`` is one member of a pair minus the other. Weights can't be negative,
+    and ``sparsity`` is each one's L1 penalty. The method is accelerated projected gradient descent,
+    with a step per weight from a diagonal bound on the curvature.
     """
 
     def gradient(point: np.ndarray) -> np.ndarray:
         weights, bias = point[:-1], point[-1]
         errors = sigmoid(examples.times(weights) + bias) - labels
         pull = differences.transposed_times(2 * pair_weights * differences.times(weights))
-        return np.r_[examples.transposed_times(errors) + pull, errors.sum()] + _SHRINKAGE * point
+        slopes = examples.transposed_times(errors) + pull + sparsity
+        return np.r_[slopes, errors.sum()] + _SHRINKAGE * point
 
     ones, gaps = np.ones(examples.shape[1]), differences.magnitudes()
     reach = (examples.times(ones) + 1) / 4
     of_pairs = gaps.transposed_times(2 * pair_weights * gaps.times(ones))
     steps = 1 / (np.r_[examples.transposed_times(reach) + of_pairs, reach.sum()] + _SHRINKAGE)
-    dead_zone = np.r_[ones, 0] * _SPARSITY * steps
+    floors = np.r_[0 * ones, -np.inf]
 
     point = ahead = np.zeros(len(steps))
     for step in range(_STEPS):
-        moved = ahead - steps * gradient(ahead)
-        moved = np.sign(moved) * np.maximum(np.abs(moved) - dead_zone, 0)
+        moved = np.maximum(ahead - steps * gradient(ahead), floors)
         change, point = moved - point, moved
         if np.abs(change).max() < _TOLERANCE:
             break

@@ -1,9 +1,12 @@
 """Score toxicity with a classifier that is trained not to mind which group a text mentions.
 
-The model is a sparse logistic regression on the words and word stems that a text holds. Abuse is
-often aimed at groups, so a plain fit learns to flag their very names. Here each labelled sentence
-with an identity term is paired with counterfactuals in which the term is swapped for another of
-its kind or left out, and the loss penalises any change of the score within a pair.
+The model is a sparse logistic regression on the words and word stems that a text holds. No weight
+is negative and a text scores as its worst passage, so harmless words can neither excuse abuse nor
+add up to it.
+
+Abuse is often aimed at groups, so a plain fit learns to flag their very names. Here each labelled
+sentence with an identity term is paired with counterfactuals in which the term is swapped for
+another of its kind or left out, and the loss penalises any change of the score within a pair.
 
 Spark draws the sample, picks the features and builds the pairs; the small fit runs in numpy.
 Scoring is one pass over whole texts, without a shuffle.
@@ -12,7 +15,7 @@ Scoring is one pass over whole texts, without a shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldfix.llm.arrays import SpanHasher, as_lists, changes, mix, offsets_of, owners, ranges
-from fieldfix.llm.blocks import TextBlock, as_text, block_function, map_blocks
+from fieldfix.llm.blocks import TextBlock, Words, as_text, block_function, map_blocks
 from fieldfix.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
 from fieldfix.operators.joins import measure
 from fieldfix.workspace import checkpoint_with_totals
@@ -44,10 +47,15 @@ IDENTITY_TERMS = tuple(
 
 THRESHOLD = 0.7
 
+_PASSAGE_WORDS = 400
 # A word is also described by its first so many bytes.
-_STEM_BYTES = (5, 7)
-# A feature must tell the classes apart this clearly, as a likelihood-ratio statistic (p < 0.001).
+_STEM_BYTES = (4, 5, 6, 7, 8)
+# A feature must point to abuse this clearly, as a likelihood-ratio statistic (p < 0.001). One that
+# barely does gets the full L1 penalty, and a clearer one proportionally less.
 _LEAST_EVIDENCE = 10.83
+_FULL_PENALTY = 0.5
+
+_LETTER = r"\p{L}\p{M}\p{N}"
 
 
 @dataclass(frozen=True)
@@ -63,9 +71,13 @@ class ToxicityModel:
         return block_function(self._scores, "double")(as_text(text))
 
     def _scores(self, block: TextBlock) -> pa.Array:
-        texts, held = _held_features(block, self.features)
-        logits = np.bincount(texts, self.weights[held], len(block)) + self.bias
-        return pa.array(sigmoid(logits))
+        words = block.plain_words()
+        counts = np.maximum(-(-np.diff(words.offsets) // _PASSAGE_WORDS), 1)
+        firsts = np.repeat(words.offsets[:-1], counts) + _PASSAGE_WORDS * ranges(0 * counts, counts)
+        by_passage = replace(words, offsets=np.r_[firsts, len(words.ids)])
+        passages, held, _ = _held_features(by_passage, self.features)
+        sums = np.bincount(passages, self.weights[held], len(firsts))
+        return pa.array(sigmoid(np.maximum.reduceat(sums, offsets_of(counts)[:-1]) + self.bias))
 
 
 def fit_toxicity_model(
@@ -92,7 +104,7 @@ def fit_toxicity_model(
         rows=F.expr("count(*)"),
         toxic=F.expr("count_if(label = 1)"),
     )
-    features = _telling_features(sample, total["rows"], total["toxic"], max_features)
+    features, evidence = _telling_features(sample, total["rows"], total["toxic"], max_features)
     held = block_function(partial(_feature_lists, features=features), "array<int>")
     rows = sample.select("id", "label", held("text").alias("held")).toArrow().sort_by("id")
     pairs = (
@@ -111,6 +123,7 @@ def fit_toxicity_model(
         rows["label"].to_numpy(),
         matrix(pairs["gained"]).minus(matrix(pairs["lost"])),
         counterfactual_weight * pairs["count"].to_numpy(),
+        _FULL_PENALTY * _LEAST_EVIDENCE / evidence,
     )
     return ToxicityModel(features[weights != 0], weights[weights != 0], bias)
 
@@ -142,13 +155,15 @@ def counterfactuals(texts: DataFrame, identity_terms: Sequence[Sequence[str]]) -
     terms = F.lit(list(others)).cast("array<string>")
     stand_ins = F.lit([" ".join(kind) for kind in others.values()]).cast("array<string>")
     pick = "others[pmod(hash(sentence, term), size(others))]"
-    term_alone = F.format_string(r"(?<![\p{L}\p{N}])\Q%s\E(?![\p{L}\p{N}])", "term")
+    words = F.split("sentence", f"[^{_LETTER}]+")
+    term_alone = F.format_string(rf"(?<![{_LETTER}])\Q%s\E(?![{_LETTER}])", "term")
     return (
         texts.select(F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence"))
-        .withColumn("term", F.explode(F.array_intersect(terms, F.split("sentence", r"[^\p{L}\p{N}]+"))))
+        .withColumn("term", F.explode(F.array_intersect(terms, words)))
         .withColumn("others", F.split(F.map_from_arrays(terms, stand_ins)[F.col("term")], " "))
         .withColumn("stand_in", F.expr(f"explode(array({pick}, ''))"))
-        .select("sentence", F.regexp_replace("sentence", term_alone, F.col("stand_in")).alias("swapped"))
+        .withColumn("swapped", F.regexp_replace("sentence", term_alone, F.col("stand_in")))
+        .select("sentence", "swapped")
     )
 
 
@@ -175,12 +190,14 @@ def _labelled_sample(
     )
 
 
-def _telling_features(sample: DataFrame, rows: int, toxic: int, limit: int) -> np.ndarray:
-    """The features whose presence says most about the label, by the G-test of independence."""
+def _telling_features(
+    sample: DataFrame, rows: int, toxic: int, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that point to abuse most clearly, and their statistics in the G-test."""
 
     def entropy(some: str, of: str) -> str:
-        terms = (f"({n}) * ln(greatest({of}, 1) / greatest({n}, 1))" for n in (some, f"{of} - ({some})"))
-        return f"({' + '.join(terms)})"
+        shares = (some, f"{of} - ({some})")
+        return " + ".join(f"({n}) * ln(greatest({of}, 1) / greatest({n}, 1))" for n in shares)
 
     within = f"{entropy('toxic', 'texts')} + {entropy(f'{toxic} - toxic', f'{rows} - texts')}"
     best = (
@@ -188,11 +205,12 @@ def _telling_features(sample: DataFrame, rows: int, toxic: int, limit: int) -> n
         .groupBy("feature")
         .agg(F.expr("sum(texts) AS texts"), F.expr("sum(toxic) AS toxic"))
         .withColumn("evidence", F.expr(f"2 * ({entropy(str(toxic), str(rows))} - ({within}))"))
-        .where(f"evidence >= {_LEAST_EVIDENCE}")
+        .where(f"evidence >= {_LEAST_EVIDENCE} AND toxic * {rows} > texts * {toxic}")
         .orderBy(F.desc("evidence"), "feature")
         .limit(limit)
+        .toArrow()
     )
-    return np.sort(best.toArrow()["feature"].to_numpy())
+    return best["feature"].to_numpy(), best["evidence"].to_numpy()
 
 
 def _word_features(vocabulary: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -205,11 +223,10 @@ def _word_features(vocabulary: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return words, mix(hashes + forms.astype(np.uint64)).view(np.int64)
 
 
-def _text_features(
-    block: TextBlock, features: np.ndarray | None
+def _held_features(
+    words: Words, features: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted pairs of a text and the index of a feature it holds, and the features indexed."""
-    words = block.plain_words()
     word, hashes = _word_features(words.vocabulary)
     features = pd.unique(hashes) if features is None else features
     index = pd.Index(features).get_indexer(hashes)
@@ -220,17 +237,13 @@ def _text_features(
     return pairs >> 32, pairs & 0xFFFFFFFF, features
 
 
-def _held_features(block: TextBlock, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return _text_features(block, features)[:2]
-
-
 def _feature_lists(block: TextBlock, features: np.ndarray) -> pa.Array:
-    texts, held = _held_features(block, features)
+    texts, held, _ = _held_features(block.plain_words(), features)
     return as_lists(np.searchsorted(texts, np.arange(len(block) + 1)), held.astype(np.int32))
 
 
 def _tally(block: TextBlock, labels: pa.Array) -> pa.RecordBatch:
-    texts, held, features = _text_features(block, None)
+    texts, held, features = _held_features(block.plain_words())
     is_toxic = labels.to_numpy()[texts] == 1
     return pa.record_batch(
         {
