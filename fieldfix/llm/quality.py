@@ -62,8 +62,8 @@ class QualityModel:
 
     def judge(self, statistics: DataFrame) -> DataFrame:
         """Add the ``anomaly`` score and ``kept`` to the result of :func:`with_rule_statistics`."""
-        scored = statistics.withColumn("anomaly", _anomaly(self.forest))
-        return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= self.threshold))
+        kept = ~F.col("base_failed") & (F.col("anomaly") <= self.threshold)
+        return statistics.withColumn("anomaly", _anomaly(self.forest)).withColumn("kept", kept)
 
 
 def with_rule_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -83,22 +83,23 @@ def fit_quality_model(
     statistics: DataFrame,
     labels: DataFrame,
     trees: int = 200,
-    tree_size: int = 256,
+    tree_size: int = 64,
     rejection_cost: float = 2.0,
     seed: int = 0,
     id_column: str = "doc_id",
     label_column: str = "quality",
 ) -> QualityModel:
-    """Grow a forest on the documents that pass the fixed rules, and calibrate its threshold.
+    """Grow a forest on the corpus's rule statistics, and calibrate its threshold.
 
-    Each tree isolates ``tree_size`` documents, drawn by hash from the whole corpus. The threshold
-    makes the fewest errors on all labelled rows (1 is good, 0 bad), where rejecting a good document
-    counts as ``rejection_cost`` errors. Other labels are ignored, and of several the lowest holds.
-    Without a bad example the forest rejects nothing.
+    Each tree isolates ``tree_size`` documents, drawn by hash from the whole corpus; in larger draws
+    a common kind of junk would look normal. The threshold makes the fewest errors on all labelled
+    rows that pass the fixed rules (1 is good, 0 bad), where rejecting a good document counts as
+    ``rejection_cost`` errors. Other labels are ignored, and of several the lowest holds. Without a
+    bad example the forest rejects nothing.
     """
-    passed = statistics.where("NOT base_failed").select(F.col(id_column).alias("id"), *STATISTICS)
+    rows = statistics.select(F.col(id_column).alias("id"), *STATISTICS, "base_failed")
     drawn = (
-        passed.orderBy(F.xxhash64(F.lit(seed), "id", *STATISTICS))
+        rows.orderBy(F.xxhash64(F.lit(seed), "id", *STATISTICS))
         .limit(trees * tree_size)
         .select(*_ratios())
         .toArrow()
@@ -111,7 +112,8 @@ def fit_quality_model(
         .agg(F.expr("min(label) AS label"))
     )
     tally = (
-        passed.join(known, "id")
+        rows.where("NOT base_failed")
+        .join(known, "id")
         .select(_anomaly(forest).alias("anomaly"), "label")
         .groupBy("anomaly")
         .agg(F.expr("count_if(label = 1) AS good"), F.expr("count_if(label = 0) AS bad"))
