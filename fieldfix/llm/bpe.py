@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import heapq
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -103,7 +103,7 @@ def merge_exactly(word: bytes, vocabulary: BpeVocabulary) -> list[int]:
     tokens = [vocabulary.byte_ids[byte] for byte in word]
     end = len(tokens)
     after, before = [*range(1, end + 1)], [*range(-1, end)]
-    pairs = (ranks.get(left * size + right) for left, right in zip(tokens, tokens[1:], strict=False))
+    pairs = (ranks.get(left * size + right) for left, right in pairwise(tokens))
     queue = [(rank, at) for at, rank in enumerate(pairs) if rank is not None]
     heapq.heapify(queue)
     while queue:

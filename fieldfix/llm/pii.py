@@ -79,7 +79,8 @@ def with_personal_data(
     """
     key = document_key(id_column, text_column)
     texts = docs.select(as_text(text_column).alias("text"), *key)
-    mentions = checkpoint(map_blocks(texts, _mentions, f"doc long, variant long, {MENTION_COLUMNS}"))
+    schema = f"doc long, variant long, {MENTION_COLUMNS}"
+    mentions = checkpoint(map_blocks(texts, _mentions, schema))
     known = _identifiers(mentions, texts.select("text"), bootstrap)
     rank = f"find_in_set(kind, '{_KINDS}') AS rank"
     name = unused_name(docs, "spans")
@@ -197,7 +198,8 @@ def _score_values(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         )
         if trusted.count == trusted_before:
             break
-        values, trusted_before = of_values(edges.join(trusted.join_side, _PATTERN, "left")), trusted.count
+        values = of_values(edges.join(trusted.join_side, _PATTERN, "left"))
+        trusted_before = trusted.count
     return values.rows
 
 

@@ -143,17 +143,20 @@ def _candidates(block: TextBlock, is_digit: np.ndarray, taken: list) -> Iterator
             yield start, start + length
 
 
-def _patterns(block: TextBlock, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+def _patterns(
+    block: TextBlock, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.Array:
     words = block.plain_words()
     hashes = words.hashes()
     before, after = np.searchsorted(words.starts, starts), np.searchsorted(words.starts, ends)
+    floors, ceilings = words.offsets[texts], words.offsets[texts + 1]
     sides, phrases, exists = [], [], []
     for width in PHRASE_WIDTHS:
         of_width = np.append(phrase_hashes(hashes, width).view(np.int64), 0)
         for is_before, first in ((True, before - width), (False, after)):
             sides.append(np.full(len(texts), is_before))
             phrases.append(of_width.take(first, mode="clip"))
-            exists.append((first >= words.offsets[texts]) & (first + width <= words.offsets[texts + 1]))
+            exists.append((first >= floors) & (first + width <= ceilings))
     sides, phrases, exists = map(np.column_stack, (sides, phrases, exists))
     patterns = as_structs(is_before=sides[exists], phrase=phrases[exists])
     return as_lists(offsets_of(exists.sum(axis=1)), patterns)

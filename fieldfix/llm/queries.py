@@ -69,9 +69,9 @@ def trained_toxicity_model(spark: SparkSession, tables: str) -> ToxicityModel:
 def shuffled_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Write the documents in random order to 16 shards, and list where each one went.
 
-    The ``law`` is ``rows``: shards differ by at most one document. ``size`` is the text's bytes plus
-    one, and ``text_crc32`` its checksum as read back. ``grown_shard`` is null, since adding a shard
-    moves the boundaries of all.
+    The ``law`` is ``rows``: shards differ by at most one document. ``size`` is the text's bytes
+    plus one, and ``text_crc32`` its checksum as read back. ``grown_shard`` is null, since adding a
+    shard moves the boundaries of all.
     """
     path = work_folder(spark, "shards") / "documents"
     return write_shards(read_corpus_table(spark, tables, "documents"), path, SHARDS).selectExpr(
@@ -120,7 +120,8 @@ def word_piece_counts(spark: SparkSession, tables: str, tokenizers: str | None =
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Each page's host and path, the longest of :data:`URL_RULES` that fits, and its verdict."""
-    judged = with_url_verdicts(read_corpus_table(spark, tables, "pages"), map(UrlRule.parse, URL_RULES))
+    pages = read_corpus_table(spark, tables, "pages")
+    judged = with_url_verdicts(pages, map(UrlRule.parse, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
@@ -137,14 +138,14 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     base = f"filter(spans, s -> s.kind <> '{LEARNED}')"
     return with_personal_data(_documents(spark, tables)).selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
+        *(f"bigint(size(filter(spans, s -> s.kind = '{k}'))) AS n_{k}" for k in BASE_KINDS),
         f"sha2({listed(base)}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )
 
 
 def bpe_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
-    """Per document, its number of tokens and digests of their ids and of the text they decode to."""
+    """Per document, its number of tokens, and digests of their ids and of the decoded text."""
     vocabulary = BpeVocabulary.load(tokenizer_path(BPE_FILE, tokenizers))
     encoded = bpe.with_token_ids(_documents(spark, tables), vocabulary)
     return encoded.select("doc_id", "n_tokens", *token_digests(vocabulary))

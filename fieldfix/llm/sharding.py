@@ -125,10 +125,11 @@ def _records(rows: DataFrame, seed: int) -> DataFrame:
 
 def _each_copy(counted: DataFrame) -> DataFrame:
     """Repeat each row ``copies`` times, numbered by ``copy``, without one task making them all."""
+    firsts = f"sequence(0L, copies - 1, {_COPIES_PER_TASK})"
     last = f"least(first + {_COPIES_PER_TASK}, copies) - 1"
     tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        counted.withColumn("first", F.expr(f"explode(sequence(0L, copies - 1, {_COPIES_PER_TASK}))"))
+        counted.withColumn("first", F.expr(f"explode({firsts})"))
         .repartition(tasks, "hash", "first")
         .withColumn("copy", F.expr(f"explode(sequence(first, {last}))"))
     )

@@ -58,9 +58,8 @@ def near_duplicate_groups(
     like any others. Repeated rows all stay. A null id names no group, so ``component_id`` is null
     only where a whole group lacks ids. Other columns are left out.
     """
-    prints = checkpoint(
-        docs.select(F.col(id_column).alias("id"), simhash(text_column, shingle_words).alias("print"))
-    )
+    fingerprint = simhash(text_column, shingle_words).alias("print")
+    prints = checkpoint(docs.select(F.col(id_column).alias("id"), fingerprint))
     return _with_least(prints, "id", max_distance).select(
         F.col("id").alias(id_column),
         F.col("print").alias("fingerprint"),
@@ -164,7 +163,8 @@ class _Ring:
         """Longer keys, at least one of which any pair with viable chains from ``start`` shares."""
         spare = max(self.distance - 1, 0)
         bits = self.chain(start, spare)
-        pieces = [piece.tolist() for piece in np.array_split(bits[len(self.chain(start, 0)) :], _PIECES)]
+        inexact = bits[len(self.chain(start, 0)) :]
+        pieces = [piece.tolist() for piece in np.array_split(inexact, _PIECES)]
         return [_mask(set(bits).difference(*free)) for free in combinations(pieces, spare)]
 
     def starts(self) -> str:

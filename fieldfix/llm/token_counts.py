@@ -50,7 +50,7 @@ class WordPieces:
 
     @classmethod
     def load(cls, path: str | Path) -> WordPieces:
-        """Read a SentencePiece ``.model``, a WordPiece ``.json`` or a file with a piece per line."""
+        """Read a SentencePiece ``.model``, a WordPiece ``.json`` or a piece from each line."""
         path = Path(path)
         if path.suffix == ".model":
             model = sentencepiece.SentencePieceProcessor(model_file=str(path))

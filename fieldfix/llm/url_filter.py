@@ -21,7 +21,8 @@ from fieldfix.llm.frames import unused_name, with_matches
 ALLOW, BLOCK = "allow", "block"
 
 _URL = "://([^/?#]*)([^?#]*)"
-_TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_CASES = (string.ascii_uppercase, string.ascii_lowercase)
+_TO_LOWER = str.maketrans(*_CASES)
 
 # The greatest of these wins: the longer rule, then the longer host, then block over allow.
 _MATCH = pa.struct(
@@ -74,7 +75,7 @@ def with_url_verdicts(
     more make further tries, each of which costs another scan of the URLs.
     """
     url, name = as_text(url_column), unused_name(pages, "matches")
-    host = F.translate(F.regexp_extract(url, _URL, 1), string.ascii_uppercase, string.ascii_lowercase)
+    host = F.translate(F.regexp_extract(url, _URL, 1), *_CASES)
     parsed = pages.withColumns({"host": host, "path": F.regexp_extract(url, _URL, 2)})
     parsed = parsed.withColumns({part: F.coalesce(part, F.lit("")) for part in ("host", "path")})
     searches = [_search(pages.sparkSession, trie) for trie in _tries(rules, trie_characters)]

@@ -37,14 +37,16 @@ def sha256(text):
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_neighbouring_texts_encode_as_in_the_library(vocabulary, library, texts):
-    assert bpe.encode_block(TextBlock.of(texts), vocabulary).to_pylist() == library_ids(library, texts)
+    encoded = bpe.encode_block(TextBlock.of(texts), vocabulary)
+    assert encoded.to_pylist() == library_ids(library, texts)
 
 
 def test_random_mixtures_and_rare_characters_encode_as_in_the_library(vocabulary, library):
     rng = random.Random(1)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randint(0, 12))) for _ in range(30_000)]
     texts += [f"a{chr(code)}'s {chr(code)}1" for code in range(0, 0x34000, 7) if code >> 11 != 27]
-    assert bpe.encode_block(TextBlock.of(texts), vocabulary).to_pylist() == library_ids(library, texts)
+    encoded = bpe.encode_block(TextBlock.of(texts), vocabulary)
+    assert encoded.to_pylist() == library_ids(library, texts)
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -71,7 +73,7 @@ def test_exactly_the_wrong_guesses_fail_verification(seed):
 
 def test_odd_and_long_rows_make_the_round_trip(spark, vocabulary, library):
     long_word = prose(2, 30_000).replace(" ", "").replace(".\n", "")
-    given = [*enumerate([*ODD_TEXTS, prose(1, 350_000), long_word]), (None, "twice"), (None, "twice")]
+    given = [*enumerate([*ODD_TEXTS, prose(1, 350_000), long_word]), *[(None, "twice")] * 2]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, given))
     encoded = bpe.with_token_ids(docs, vocabulary)
     rows = records(encoded.withColumn("decoded", bpe.decode("token_ids", vocabulary)))
@@ -83,7 +85,8 @@ def test_odd_and_long_rows_make_the_round_trip(spark, vocabulary, library):
 
 def test_broken_and_unknown_ids_decode_as_in_the_library(spark, vocabulary, library):
     rng = random.Random(1)
-    lists = [None, [], [None, 50256, 99_999, -1, 64], *(rng.sample(range(300), 6) for _ in range(300))]
+    lists = [None, [], [None, 50256, 99_999, -1, 64]]
+    lists += [rng.sample(range(300), 6) for _ in range(300)]
     table = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>")
     for row in records(table.withColumn("text", bpe.decode("ids", vocabulary))):
         ids = [n for n in row["ids"] or [] if n is not None and n >= 0]

@@ -8,7 +8,14 @@ import regex
 from fieldfix.llm import queries
 from fieldfix.llm.decontamination import drop_contaminated, with_benchmark_matches
 from tests.helpers import frame, physical_plan, records, tuples
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, read_texts, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    prose,
+    read_texts,
+    with_clashing_columns,
+)
 
 ITEMS = "item_id bigint, text string"
 
@@ -36,7 +43,7 @@ def compared_one_by_one(text, items, threshold):
 def leaky_corpus():
     """Items of many sizes, and documents that hold parts of them in one place or in two."""
     rng = random.Random(1)
-    items = list(enumerate(prose(n, size) for n, size in enumerate([3, 5, 6, 9, 14, 19, 40, 90, 300])))
+    items = [(n, prose(n, size)) for n, size in enumerate([3, 5, 6, 9, 14, 19, 40, 90, 300])]
     texts = []
     for n in range(200):
         item = rng.choice(items)[1].split()
@@ -88,7 +95,8 @@ def test_odd_rows_on_both_sides(spark):
 
 
 def test_the_query_flags_the_sample_documents_that_hold_an_item(spark, sample):
-    items = [shingles(t, 5) for t in pq.read_table(f"{sample}/benchmark.parquet")["text"].to_pylist()]
+    benchmark = pq.read_table(f"{sample}/benchmark.parquet")
+    items = [shingles(text, 5) for text in benchmark["text"].to_pylist()]
     held = {doc_id: shingles(text, 5) for doc_id, text in read_texts(sample).items()}
     expected = {n: any(5 * len(i & own) >= 4 * len(i) for i in items) for n, own in held.items()}
     rows = records(queries.benchmark_contamination(spark, sample))

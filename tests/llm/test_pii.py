@@ -25,9 +25,9 @@ from tests.llm.corpus import (
 FRAGMENTS = [*"0123456789@.+- ()aé_\n", "255", "256", "a@b.c", "1.2.3.4", "4111111111111111", "+49 30"]
 
 
-def passes_luhn(digits):
+def is_card(digits):
     doubled = "".join(str(2 * int(digit)) for digit in digits[-2::-2])
-    return sum(map(int, doubled + digits[::-2])) % 10 == 0
+    return 14 <= len(digits) <= 19 and sum(map(int, doubled + digits[::-2])) % 10 == 0
 
 
 def plainly_matched(text):
@@ -37,7 +37,7 @@ def plainly_matched(text):
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: is_card(digits(m))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
     }
     return [
@@ -116,7 +116,7 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
     long = prose(1, 400_000)
 
     def table(text):
-        given = [*enumerate(ODD_TEXTS), (None, text), (None, text), (1, text), (2, f"{long} {text}")]
+        given = [*enumerate(ODD_TEXTS), *[(None, text)] * 2, (1, text), (2, f"{long} {text}")]
         return with_clashing_columns(frame(spark, DOCUMENTS, given))
 
     redacted = redact_personal_data(table(dirty))

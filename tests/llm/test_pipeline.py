@@ -50,10 +50,13 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
 
 
 def test_redaction_keeps_the_length_column_true(spark, folder):
-    docs = frame(spark, f"{DOCUMENTS}, n_chars bigint", [(1, "é a.b@example.org", 17), (2, "x", None)])
-    assert tuples(corpus_pipeline.redacted(spark, docs, folder)) == [(1, "é [EMAIL]", 9), (2, "x", None)]
+    given = [(1, "é a.b@example.org", 17), (2, "x", None)]
+    docs = frame(spark, f"{DOCUMENTS}, n_chars bigint", given)
+    assert tuples(corpus_pipeline.redacted(spark, docs, folder)) == [(1, "é [EMAIL]", 9), given[1]]
 
 
-@pytest.mark.parametrize("query", [*(getattr(queries, n) for n in queries.__all__), corpus_pipeline.run])
+@pytest.mark.parametrize(
+    "query", [*(getattr(queries, n) for n in queries.__all__), corpus_pipeline.run]
+)
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert records(query(spark, write_corpus(tmp_path, []))) == []

@@ -9,7 +9,14 @@ from fieldfix.llm import queries
 from fieldfix.llm.isolation_forest import IsolationForest
 from fieldfix.llm.quality import STATISTICS, judge_quality, with_rule_statistics
 from tests.helpers import frame, records, tuples
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, read_texts, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    prose,
+    read_texts,
+    with_clashing_columns,
+)
 
 LABELS = "doc_id bigint, quality int"
 BASE = (*STATISTICS[:5], "base_failed")
@@ -96,7 +103,8 @@ def test_the_query_counts_the_sample_plainly(spark, sample):
 
 
 def test_held_out_accuracy_on_the_sample(spark, large_sample):
-    docs, labels = (queries.read_corpus_table(spark, large_sample, n) for n in ("documents", "labels"))
+    docs = queries.read_corpus_table(spark, large_sample, "documents")
+    labels = queries.read_corpus_table(spark, large_sample, "labels")
     judged = judge_quality(docs, labels.where("doc_id % 2 = 0")).where("NOT base_failed")
     pairs = tuples(judged.join(labels.where("doc_id % 2 = 1"), "doc_id").select("quality", "kept"))
     assert pairs.count((1, False)) < 0.01 * pairs.count((1, True))

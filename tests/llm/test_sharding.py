@@ -5,7 +5,6 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from fieldfix.llm import queries
 from fieldfix.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
@@ -37,7 +36,8 @@ def test_the_permutation_is_that_of_swapping_item_by_item(spark):
 
 
 def test_all_orders_are_equally_likely(spark):
-    orders = Counter(tuple(row[0]) for row in tuples(spark.range(12_000).select(fisher_yates("4", "id"))))
+    shuffles = spark.range(12_000).select(fisher_yates("4", "id"))
+    orders = Counter(tuple(order) for (order,) in tuples(shuffles))
     assert len(orders) == 24
     assert all(400 < count < 600 for count in orders.values())
 
@@ -60,10 +60,11 @@ def test_odd_and_repeated_rows_each_get_one_slot(spark, shards):
 
 
 def test_other_columns_of_any_name_and_type_are_carried_along(spark):
-    docs = with_clashing_columns(documents(spark, ["a", "b"])).withColumn("tags", F.expr("map(1, 2)"))
+    docs = with_clashing_columns(documents(spark, ["a", "b"])).selectExpr("*", "map(1, 2) AS tags")
     rows = records(shuffle_into_shards(docs.union(docs), 2))
     assert_balanced_and_gapless(rows, 2)
-    assert [(row["hash"], row["record"], row["tags"]) for row in rows] == [("hash", "record", [(1, 2)])] * 4
+    carried = [(row["hash"], row["record"], row["tags"]) for row in rows]
+    assert carried == [("hash", "record", [(1, 2)])] * 4
 
 
 def test_copies_of_one_row_spread_over_all_buckets(spark):

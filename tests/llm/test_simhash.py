@@ -8,7 +8,14 @@ import xxhash
 from fieldfix.llm import queries
 from fieldfix.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups, simhash
 from tests.helpers import frame, records, tuples
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, read_texts, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    prose,
+    read_texts,
+    with_clashing_columns,
+)
 
 
 def fingerprint(text, width=3):
@@ -22,7 +29,8 @@ def fingerprint(text, width=3):
 def least_linked(prints, distance):
     """For fingerprints by id, the least id that each can reach."""
     least = {doc_id: doc_id for doc_id in prints}
-    links = [p for p in combinations(prints, 2) if (prints[p[0]] ^ prints[p[1]]).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance]
     while unequal := [(a, b) for a, b in links if least[a] != least[b]]:
         for a, b in unequal:
             least[a] = least[b] = min(least[a], least[b])
@@ -40,7 +48,9 @@ def test_fingerprints_are_the_majority_of_shingle_hashes(spark, width):
     assert all(row["print"] == signed(fingerprint(row["text"], width)) for row in rows)
 
 
-@pytest.mark.parametrize(("distance", "crowd"), [(0, 512), (1, 4), (2, 512), (2, 4), (3, 4), (5, 512)])
+@pytest.mark.parametrize(
+    ("distance", "crowd"), [(0, 512), (1, 4), (2, 512), (2, 4), (3, 4), (5, 512)]
+)
 def test_the_ring_filter_loses_no_close_pair(spark, distance, crowd):
     rng = random.Random(distance)
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(3))]
@@ -48,7 +58,7 @@ def test_the_ring_filter_loses_no_close_pair(spark, distance, crowd):
         centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, distance + 1)))
         for centre in centres * 120
     }
-    close = [pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
+    close = [(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance]
     table = frame(spark, "print bigint", [(signed(value),) for value in prints])
     found = tuples(close_pairs(table, distance, crowd))
     assert set(found) == {tuple(sorted(map(signed, pair))) for pair in close}
@@ -74,7 +84,8 @@ def test_a_drifting_text_is_one_chain_also_when_nothing_is_broadcast(spark, noth
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c, d = (prose(n, 60) for n in range(4))
-    given = [(5, a), (5, a), (7, a), (None, a), (None, b), (None, b), (7, c), (1, None), (2, ""), (3, d)]
+    given = [(5, a), (5, a), (7, a), (None, a), (None, b), (None, b)]
+    given += [(7, c), (1, None), (2, ""), (3, d)]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, given))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

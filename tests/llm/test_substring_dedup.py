@@ -12,7 +12,16 @@ from fieldfix.llm import queries
 from fieldfix.llm.substring_dedup import remove_repeated_passages
 from fieldfix.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.helpers import frame, records, tuples
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, read_texts, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    prose,
+    read_texts,
+    with_clashing_columns,
+)
+
+FRAGMENTS = [b"a", b"b", b"ab", b"\0", b"\xff", b"banana"]
 
 
 def remembering_every_window(texts, length):
@@ -31,7 +40,8 @@ def remembering_every_window(texts, length):
 
 
 def deduplicated(docs, length, **options):
-    rows = sorted(records(remove_repeated_passages(docs, length, **options)), key=lambda r: r["doc_id"])
+    rows = records(remove_repeated_passages(docs, length, **options))
+    rows.sort(key=lambda row: row["doc_id"])
     return [([tuple(span.values()) for span in row["spans"]], row["kept"]) for row in rows]
 
 
@@ -45,7 +55,7 @@ def assert_sorted_with_prefixes(data):
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([b"a", b"b", b"ab", b"\0", b"\xff", b"banana"]), max_size=60).map(b"".join) | st.binary())
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=60).map(b"".join) | st.binary())
 def test_induced_sorting_equals_comparing_suffixes(data):
     assert_sorted_with_prefixes(data)
 
@@ -58,19 +68,22 @@ def test_deep_recursion_and_long_runs():
         assert_sorted_with_prefixes(data)
 
 
-@pytest.mark.parametrize(("length", "shard_bytes"), [(100, 2**21), (100, 3_000), (12, 2_000), (1, 99)])
+@pytest.mark.parametrize(
+    ("length", "shard_bytes"), [(100, 2**21), (100, 3_000), (12, 2_000), (1, 99)]
+)
 def test_removals_equal_remembering_every_window(spark, length, shard_bytes):
     rng = random.Random(length)
     passages = [prose(n, rng.randint(5, 60)) for n in range(12)] + ["=" * 130, "ab" * 90]
 
     def piece(n):
-        passage = rng.choice(passages)
-        return rng.choice([passage, passage[rng.randint(0, 60) :], prose(100 + n, rng.randint(0, 20))])
+        passage, own = rng.choice(passages), prose(100 + n, rng.randint(0, 20))
+        return rng.choice([passage, passage[rng.randint(0, 60) :], own])
 
     texts = ODD_TEXTS + ["".join(piece(5 * n + k) for k in range(n % 5)) for n in range(300)]
     texts += rng.choices(texts, k=40)
     docs = documents(spark, texts).repartition(5)
-    assert deduplicated(docs, length, shard_bytes=shard_bytes) == remembering_every_window(texts, length)
+    expected = remembering_every_window(texts, length)
+    assert deduplicated(docs, length, shard_bytes=shard_bytes) == expected
 
 
 def test_a_repeat_needs_the_full_length_within_one_document(spark):
@@ -106,8 +119,9 @@ def test_repeated_and_null_ids_have_a_fixed_order(spark):
 def test_the_query_digests_the_sample(spark, sample):
     texts = dict(sorted(read_texts(sample).items()))
     results = remembering_every_window(texts.values(), 100)
+    sizes = {n: len(text.encode()) for n, text in texts.items()}
     expected = [
-        (n, size := len(texts[n].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (n, sizes[n], sizes[n] - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for n, (spans, kept) in zip(texts, results, strict=True)
     ]
     assert tuples(queries.repeated_passages(spark, sample)) == expected

@@ -6,7 +6,14 @@ import pytest
 from fieldfix.llm import queries
 from fieldfix.llm.toxicity import counterfactuals, drop_toxic, fit_toxicity_model, with_toxicity
 from tests.helpers import frame, physical_plan, records, tuples
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns, write_corpus
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -56,7 +63,7 @@ def test_counterfactuals_swap_or_drop_whole_terms(spark):
     texts = documents(spark, ["Shelves fall. Elves like shelves, elves do! No group.", None])
     rows = tuples(counterfactuals(texts, [("elves", "gnomes")]))
     assert {sentence for sentence, _ in rows} == {" elves like shelves, elves do"}
-    assert {swapped for _, swapped in rows} == {" gnomes like shelves, gnomes do", "  like shelves,  do"}
+    assert {row[1] for row in rows} == {" gnomes like shelves, gnomes do", "  like shelves,  do"}
 
 
 def test_length_neither_hides_abuse_nor_makes_it(spark, model):
@@ -70,7 +77,8 @@ def test_odd_rows_are_scored_and_kept_without_a_shuffle(spark, model):
     given = [*enumerate(ODD_TEXTS), (None, "fine"), (None, "fine"), (1, "grubnik"), (1, "grubnik")]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, given))
     rows = records(with_toxicity(docs, model))
-    assert all(0 < row["score"] < 1 and row["predicted"] == (row["text"] == "grubnik") for row in rows)
+    assert all(0 < row["score"] < 1 for row in rows)
+    assert all(row["predicted"] == (row["text"] == "grubnik") for row in rows)
     kept = drop_toxic(docs, model)
     assert tuples(kept) == tuples(docs.where("NOT text <=> 'grubnik'"))
     assert "Exchange" not in physical_plan(kept)
@@ -90,7 +98,8 @@ def test_a_small_sample_is_enough_and_always_the_same(spark, fit):
 
 def test_held_out_labels_change_no_score(spark, tmp_path_factory):
     texts, labels = biased_corpus()
-    rows = tuples(queries.toxicity_scores(spark, write_corpus(tmp_path_factory.mktemp("a"), texts, labels)))
+    folder = write_corpus(tmp_path_factory.mktemp("a"), texts, labels)
+    rows = tuples(queries.toxicity_scores(spark, folder))
     flipped = [(n, label ^ rows[n][1]) for n, label in labels]
     assert 200 < sum(held_out for _, held_out, *_ in rows) < 400
     folder = write_corpus(tmp_path_factory.mktemp("b"), texts, flipped)
@@ -98,7 +107,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory):
 
 
 def test_held_out_accuracy_on_the_sample(spark, large_sample):
-    labels = {r["doc_id"]: r["toxic"] for r in pq.read_table(f"{large_sample}/labels.parquet").to_pylist()}
+    labelled = pq.read_table(f"{large_sample}/labels.parquet").to_pylist()
+    labels = {row["doc_id"]: row["toxic"] for row in labelled}
     rows = records(queries.toxicity_scores(spark, large_sample).where("held_out"))
     pairs = [(labels[row["doc_id"]], row["predicted"]) for row in rows if row["doc_id"] in labels]
     caught = pairs.count((1, 1))

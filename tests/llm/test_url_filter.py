@@ -75,7 +75,8 @@ def test_block_wins_a_tie_and_other_columns_stay(spark):
     pages = with_clashing_columns(frame(spark, "url string", [("http://a.b/c",)] * 2))
     rules = map(UrlRule.parse, ["allow a.b/", "block A.B/", "allow a.b/"])
     rows = records(with_url_verdicts(pages, rules))
-    assert [(r["rule"], r["verdict"], r["_matches"]) for r in rows] == [("a.b/", "block", "_matches")] * 2
+    judged = [(row["rule"], row["verdict"], row["_matches"]) for row in rows]
+    assert judged == [("a.b/", "block", "_matches")] * 2
     assert {row["verdict"] for row in records(with_url_verdicts(pages, []))} == {"allow"}
 
 
