@@ -22,7 +22,8 @@ from tests.llm.corpus import (
     write_corpus,
 )
 
-FRAGMENTS = [*"0123456789@.+- ()aé_\n", "255", "256", "a@b.c", "1.2.3.4", "4111111111111111", "+49 30"]
+FRAGMENTS = [*"0123456789@.+- ()aé_\n", "255", "256"]
+FRAGMENTS += ["a@b.c", "1.2.3.4", "4111111111111111", "+49 30"]
 
 
 def is_card(digits):
