@@ -18,7 +18,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfix.operators.joins import join_back
+from fieldfix.operators.joins import join_back, measure
 from fieldfix.workspace import checkpoint
 
 CELL_SETTING = "spark.fieldfix.combinationsPerCell"
@@ -66,7 +66,7 @@ def combine_large(
     axes = [_ANCHOR, *parts]
     left, right = numbered(anchors.withColumn("part", F.lit(_ANCHOR))), numbered(details)
     sizes = count_parts(left.select(key, "part").union(right.select(key, "part")), key, axes)
-    grids = _grids(sizes, key, axes)
+    grids = _grids(sizes, [key], axes)
 
     # A cell is a few rows until it is multiplied out, so Spark must not merge partitions by size.
     tasks = int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -81,6 +81,41 @@ def combine_large(
     return expand(cells, parts).selectExpr(*anchors.columns, *parts)
 
 
+def join_spread(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """The inner join of two stored tables of distinct rows, with large keys cut into cells.
+
+    Adaptive execution can't do this: it sees a key's few input rows, not their many pairs.
+    """
+    sides = {"left": left, "right": right}
+    left_keys, right_keys = (t.select(*keys, F.lit(n).alias("_side")) for n, t in sides.items())
+    sizes = (F.expr(f"count_if(_side = '{side}') AS {side}_rows") for side in sides)
+    grids = measure(
+        _grids(left_keys.union(right_keys).groupBy(*keys).agg(*sizes), keys, list(sides))
+        .where("left_slices * right_slices > 1")
+        .drop("_rows")
+    )
+    if not grids.count:
+        return left.join(right, keys)
+
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell = [*keys, "_left", "_right"]
+
+    def in_cells(own: str, other: str) -> DataFrame:
+        columns = sides[own].columns
+        return (
+            sides[own]
+            .join(grids.join_side, keys, "left")
+            .selectExpr(
+                *columns,
+                f"pmod(xxhash64({', '.join(columns)}), coalesce({own}_slices, 1)) AS _{own}",
+                f"explode(sequence(0L, coalesce({other}_slices, 1) - 1)) AS _{other}",
+            )
+            .repartition(tasks, *cell)
+        )
+
+    return in_cells("left", "right").join(in_cells("right", "left"), cell).drop("_left", "_right")
+
+
 def expand(gathered: DataFrame, parts: Sequence[str]) -> DataFrame:
     """Multiply out a table that holds each part as an array named ``<part>_values``."""
     for part in parts:
@@ -106,12 +141,12 @@ def _log_combinations(axes: Iterable[str]) -> str:
     return " + ".join(f"ln(greatest({axis}_rows, 1))" for axis in axes)
 
 
-def _grids(sizes: DataFrame, key: str, axes: Sequence[str]) -> DataFrame:
+def _grids(sizes: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
     """Per key, the number of slices of each axis, such that slice sizes multiply to the limit."""
     log_limit = math.log(_cell_limit(sizes.sparkSession))
     excess = f"1 - {log_limit} / greatest({_log_combinations(axes)}, {log_limit})"
     return sizes.selectExpr(
-        key,
+        *keys,
         f"{' + '.join(f'{axis}_rows' for axis in axes)} AS _rows",
         *(f"bigint(rint(power(greatest({a}_rows, 1), {excess}))) AS {a}_slices" for a in axes),
     )

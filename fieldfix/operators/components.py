@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldfix.operators.joins import measure
+from fieldfix.operators.joins import Measured, look_up, measure
 from fieldfix.workspace import checkpoint, checkpoint_with_totals
 
 
@@ -22,18 +22,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = checkpoint(_merge_within_tiles(links))
     while True:
-        parents = measure(
-            edges.groupBy("node").agg(F.expr("min(component) AS parent"))
-        ).join_side
-        steps = (
-            edges.join(parents, "node")
-            .join(parents.toDF("component", "beyond"), "component", "left")
-            .selectExpr(
-                # An edge to any other neighbour is handed on to the node's parent.
-                "if(component = parent, node, parent) AS a",
-                "coalesce(beyond, component) AS b",
-                "component <> parent OR beyond IS NOT NULL AS moved",
-            )
+        parents = measure(edges.groupBy("node").agg(F.expr("min(component) AS parent")))
+        steps = _with_parents(edges, parents).selectExpr(
+            # An edge to any other neighbour is handed on to the node's parent.
+            "if(component = parent, node, parent) AS a",
+            "coalesce(beyond, component) AS b",
+            "component <> parent OR beyond IS NOT NULL AS moved",
         )
         merged = steps.groupBy(
             F.expr("greatest(a, b) AS node"), F.expr("least(a, b) AS component")
@@ -44,6 +38,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges
 
 
+def _with_parents(edges: DataFrame, parents: Measured) -> DataFrame:
+    """Add the ``parent`` of each edge's node, and that of its other end as ``beyond``."""
+    beyond = parents.join_side.toDF("component", "beyond")
+    if parents.is_small:
+        edges = edges.join(beyond, "component", "left")
+    else:
+        # Most edges of a giant component end at its root.
+        edges = look_up(edges, beyond, ["component"])
+    return edges.join(parents.join_side, "node")
+
+
 def _merge_within_tiles(links: DataFrame) -> DataFrame:
     """Replace each Arrow batch of links by edges from its nodes to their smallest relative."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # A salted join cuts groups into slices of at most this fraction of all rows.
 _SLICES = 4096
+_LEAST_SLICE = 64
 # The memory that one 64-bit word of a bitmap takes in a broadcast hash table.
 _BYTES_PER_WORD = 48
 
@@ -84,6 +86,30 @@ def measure(rows: DataFrame) -> Measured:
     return Measured(stored, totals["count"], totals["size"] or 0)
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join stored ``rows`` to a large ``table`` with unique ``keys``, however often one comes.
+
+    Heavy keys are salted; fewer than ``_SLICES`` keys can be heavy, so their list is always safe to
+    broadcast. Rows with a null key aren't shuffled at all.
+    """
+    keys = list(keys)
+    has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    keyed, slice_rows = rows.where(has_key), max(_LEAST_SLICE, math.ceil(rows.count() / _SLICES))
+    slices = keyed.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {slice_rows}) AS _slices"))
+    heavy = F.broadcast(slices.where("_slices > 1"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(heavy, keys, "left").withColumn("_salt", F.expr(salt)).drop("_slices")
+
+    # A stored row's position tells even exact copies apart, and is the same in a retried task.
+    numbered = keyed.withColumn("_salt", F.monotonically_increasing_id())
+    matched = salted(numbered, "pmod(xxhash64(_salt), coalesce(_slices, 1))").join(
+        salted(table, "explode(sequence(0L, coalesce(_slices, 1) - 1))"), [*keys, "_salt"], "left"
+    )
+    keyless = rows.where(f"NOT ({has_key})")
+    return matched.drop("_salt").unionByName(keyless, allowMissingColumns=True)
+
+
 def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Give every row the columns of its group, however large a share one group holds.
 

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from fieldfix.workspace import checkpoint
 
 # How the results of two stretches of rows make one. Either can be null.
-_MERGES = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
+_MERGES = {
+    "sum": "coalesce({0} + {1}, {0}, {1})",
+    "min": "least({0}, {1})",
+    "max": "greatest({0}, {1})",
+}
 
 
 def with_preceding(
@@ -21,7 +25,7 @@ def with_preceding(
     order: Sequence[Column | str],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the ``sum`` or ``max`` of ``value`` over the earlier rows of each ``by`` group.
+    """Add the ``sum``, ``min`` or ``max`` of ``value`` over the earlier rows of each ``by`` group.
 
     A window would sort a whole group in one task. Instead the order is cut into ranges; each is
     scanned on its own and then merged with the total of the ranges before it. ``order`` must have

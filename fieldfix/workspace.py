@@ -38,6 +38,16 @@ def work_folder(spark: SparkSession, label: str) -> NewFolder:
     return folder
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and keep them as Parquet for as long as the application runs.
+
+    Unlike a checkpoint this is compressed, and later passes read only the columns they need.
+    """
+    path = work_folder(rows.sparkSession, "rows") / "rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def spooled(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once and lend them to ``spark`` as a table that ends with the block."""
