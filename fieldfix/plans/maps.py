@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldfix.functions.coordinates import on_globe
+from fieldfix.operators.running import with_rank
 from fieldfix.operators.summaries import markers
 from fieldfix.plans.trials import trial_clean
 from fieldfix.schemas import HISTORY
@@ -34,18 +35,18 @@ def map_markers(spark: SparkSession, tables: str) -> DataFrame:
 def map_marker_sample(spark: SparkSession, tables: str, per_country: int = 500) -> DataFrame:
     """A fair and repeatable sample of each country's locations, and how many it has in all.
 
-    The locations with the smallest hashes are taken. Spark keeps only each task's best before it
-    brings a country together, for samples of up to a thousand.
+    The locations with the smallest hashes are taken. For a small sample Spark keeps only each
+    task's best before it brings a country together; a larger one is ranked range by range.
     """
     locations = mappable_trials(spark, tables).select("pais", "longitud", "latitud").distinct()
     totals = locations.groupBy("pais").agg(F.expr("count(*) AS country_locations"))
-    shuffled = "PARTITION BY pais ORDER BY xxhash64(longitud, latitud), longitud, latitud"
-    return (
-        locations.selectExpr("*", f"row_number() OVER ({shuffled}) AS draw")
-        .where(f"draw <= {per_country}")
-        .drop("draw")
-        .join(totals, "pais")
-    )
+    shuffled = [F.xxhash64("longitud", "latitud"), "longitud", "latitud"]
+    if per_country <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        draw = F.row_number().over(Window.partitionBy("pais").orderBy(*shuffled))
+        drawn = locations.withColumn("draw", draw)
+    else:
+        drawn = with_rank(locations, "draw", shuffled, ["pais"])
+    return drawn.where(f"draw <= {per_country}").drop("draw").join(totals, "pais")
 
 
 def map_tile_counts(spark: SparkSession, tables: str, max_zoom: int = 12) -> DataFrame:
@@ -76,6 +77,6 @@ def map_geojson_export(spark: SparkSession, tables: str, path: str | None = None
     ``feature`` is a line of the export, and the other columns are parsed from it. Trials whose
     point is off the globe aren't exported.
     """
-    path = path or work_folder(spark, "geojson").path
+    path = path or work_folder(spark, "geojson") / "export"
     export_features(read_table(spark, tables, HISTORY), path)
     return read_features(spark, path)

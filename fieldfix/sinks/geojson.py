@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldfix.files import Folder, NewFolder
 from fieldfix.functions.coordinates import on_globe
 from fieldfix.functions.rows import unpack
 from fieldfix.functions.times import known_sowing_date
-from fieldfix.sinks.versions import Versions
 
 _PROPERTIES = {
     "id_ensayo": "bigint",
@@ -27,9 +25,11 @@ _FEATURE_SCHEMA = (
 
 
 def export_features(history: DataFrame, path: str) -> str:
-    """Replace the export at ``path`` and return the folder that holds its country folders.
+    """Make ``path`` hold one folder per country with these trials alone, and return it.
 
-    Every task writes its own file per country, so a large country needs no shuffle.
+    Every task writes its own file per country, so a large country needs no shuffle. The export is
+    written under ``<path>.archive`` and moved into place when it is complete. An earlier export is
+    moved there in exchange, so nothing is deleted, and other files in ``path`` are left alone.
     """
     feature = f"""to_json(struct(
         'Feature' AS type,
@@ -40,19 +40,24 @@ def export_features(history: DataFrame, path: str) -> str:
         .withColumn("sown_on", known_sowing_date("fecha_de_siembra"))
         .selectExpr("url_encode(pais) AS country", f"{feature} AS feature")
     )
-    versions = Versions(history.sparkSession, path)
-    previous, draft = versions.current(), versions.draft()
-    lines.write.mode("append").partitionBy("country").text(draft.path)
-    versions.publish(replace(previous, folders=(draft.name,)))
-    return draft.path
+    spark = history.sparkSession
+    export = Folder(spark, Folder(spark, path).qualified())
+    exchange = NewFolder(spark, f"{export.path}.archive", "export")
+    lines.write.partitionBy("country").text(exchange / "new")
+    export.make(".")
+    for country in _countries(export):
+        export.move(country, exchange / f"replaced/{country}")
+    for country in exchange.names("new"):
+        exchange.move(f"new/{country}", export / country)
+    return path
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """The current export at ``path``: each feature's properties, its point and its text."""
-    versions = Versions(spark, path)
-    folders = versions.paths(versions.current())
-    if not folders:
+    """The export at ``path``: each feature's properties, its point and its text."""
+    export = Folder(spark, path)
+    if not export.has("."):
         raise FileNotFoundError(f"nothing has been exported to {path}")
+    folders = [export / country for country in _countries(export)]
     return (
         spark.read.text(folders, recursiveFileLookup=True)
         .select("value", unpack(F.from_json("value", _FEATURE_SCHEMA, {"mode": "FAILFAST"})))
@@ -63,3 +68,7 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
             "value AS feature",
         )
     )
+
+
+def _countries(export: Folder) -> list[str]:
+    return [name for name in export.names(".") if name.startswith("country=")]

@@ -62,7 +62,22 @@ def test_each_line_is_a_geojson_feature_in_its_countrys_folder(spark, awkward, t
     assert not expected
 
 
-def test_an_export_replaces_the_one_before(spark, tmp_path):
-    for row in (published(1), published(2, pais="USA")):
-        export_features(frame(spark, HISTORY.ddl, [row]), str(tmp_path))
-    assert [row["id_ensayo"] for row in records(read_features(spark, str(tmp_path)))] == [2]
+def test_an_export_replaces_the_one_before_on_disk(spark, tmp_path):
+    export, first = tmp_path / "map", [published(1), published(2, pais="USA")]
+    export_features(frame(spark, HISTORY.ddl, first), str(export))
+    (export / "notes.txt").write_text("kept")
+    export_features(frame(spark, HISTORY.ddl, [published(3, pais="USA")]), str(export))
+
+    def ids_under(folder):
+        lines = (line for file in folder.rglob("part-*") for line in file.read_text().splitlines())
+        return sorted(json.loads(line)["properties"]["id_ensayo"] for line in lines)
+
+    assert sorted(path.name for path in export.iterdir()) == ["country=USA", "notes.txt"]
+    assert (ids_under(export), ids_under(tmp_path / "map.archive")) == ([3], [1, 2])
+    assert [row["id_ensayo"] for row in records(read_features(spark, str(export)))] == [3]
+
+
+def test_a_large_sample_is_drawn_like_a_small_one(spark, configure, sample):
+    small = tuples(map_marker_sample(spark, sample, per_country=50))
+    configure({"spark.sql.optimizer.windowGroupLimitThreshold": 10})
+    assert tuples(map_marker_sample(spark, sample, per_country=50)) == small
