@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from fieldfix.functions.sphere import EARTH_RADIUS_KM
 from fieldfix.operators.joins import measure
 from fieldfix.operators.radius_search import with_nearest_within
+from fieldfix.workspace import checkpoint
 
 MAX_BROADCAST_TARGETS = 50_000
+_NEAR_KM = 10
 
 # Queries are searched in chunks of neighbours: the same grid cell, and at most this many.
 _CHUNK_ROWS = 256
@@ -35,13 +37,20 @@ def with_nearest(
     """
     points = measure(targets.groupBy("lon", "lat").agg(F.expr("min(id) AS id")))
     if not 0 < points.count <= max_broadcast:
-        found = with_nearest_within(queries, points.rows, math.inf)
-        return found.where("candidates > 0").drop("candidates")
+        return _joined_search(queries, points.rows)
     search = _broadcast_search(points.rows)
     matched = queries.withColumn("_match", search("lon", "lat"))
     return matched.selectExpr(*queries.columns, "_match.*")
 
 
+def _joined_search(queries: DataFrame, points: DataFrame) -> DataFrame:
+    """Search on a fine grid first, and the whole globe only for the queries that find nothing."""
+    near = checkpoint(with_nearest_within(queries, points, _NEAR_KM))
+    lonely = near.where("candidates = 0").select(*queries.columns)
+    found = near.union(with_nearest_within(lonely, points, math.inf))
+    return found.where("candidates > 0").drop("candidates")
+
+
 def _broadcast_search(points: DataFrame) -> Callable[[str, str], Column]:
     """A vectorised function that finds the nearest of a small set of points.
 

@@ -108,16 +108,19 @@ def nearest_within(
 
 
 def _on_grid(rows: DataFrame, by: Sequence[str], reach: float, margin: float) -> DataFrame:
-    """Each row once per ``_cell`` that lies within ``margin`` of it."""
-    side = _CELL_SIDE_IN_RADII * max(reach, SLACK_KM)
-    indexes = []
-    if side < EARTH_RADIUS_KM:
-        for axis in AXES:
-            first, last = (f"floor(({axis} {sign} {margin}D) / {side}D)" for sign in "-+")
-            index = f"explode(sequence({first}, {last}))" if margin else first
-            rows = rows.selectExpr("*", f"{index} AS _index_{axis}")
-            indexes.append(f"_index_{axis}")
-    return rows.selectExpr("*", f"xxhash64({', '.join(['0', *by, *indexes])}) AS _cell")
+    """Each row once per ``_cell`` that lies within ``margin`` of it.
+
+    However long the reach, a cell is at most an octant of the globe, so it is always a real key.
+    """
+    edge = EARTH_RADIUS_KM + 1
+    side = min(_CELL_SIDE_IN_RADII * max(reach, SLACK_KM), edge + 1)
+    indexes = [f"_index_{axis}" for axis in AXES]
+    for axis, name in zip(AXES, indexes, strict=True):
+        first = f"floor(greatest({axis} - {margin}D, -{edge}) / {side}D)"
+        last = f"floor(least({axis} + {margin}D, {edge}) / {side}D)"
+        index = f"explode(sequence({first}, {last}))" if margin else first
+        rows = rows.selectExpr("*", f"{index} AS {name}")
+    return rows.selectExpr("*", f"xxhash64({', '.join([*by, *indexes])}) AS _cell")
 
 
 def _crowded_cells(points: DataFrame, points_per_cell: int) -> DataFrame:

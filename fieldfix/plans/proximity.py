@@ -14,7 +14,7 @@ from fieldfix.operators.sites import cluster_points
 from fieldfix.plans.maps import mappable_trials
 from fieldfix.rules import FEED
 from fieldfix.schemas import HISTORY, LOCALITIES, LOTS, UNIFIED, Table
-from fieldfix.sources.tables import read_table
+from fieldfix.sources.tables import read_lookup, read_table
 
 __all__ = [
     "nearest_locality",
@@ -38,9 +38,10 @@ def nearest_locality(spark: SparkSession, tables: str) -> DataFrame:
     """
     trials = _usable_points(spark, tables, HISTORY).select("id_ensayo", "localidad", "lon", "lat")
     localities = _usable_points(spark, tables, LOCALITIES).where("activo = 1")
+    names = read_lookup(spark, tables, LOCALITIES).selectExpr("id AS nearest_id", "nombre")
     return (
         with_nearest(trials, localities)
-        .join(localities.selectExpr("id AS nearest_id", "nombre"), "nearest_id")
+        .join(names, "nearest_id")
         .selectExpr(
             "id_ensayo",
             "nearest_id AS id_localidad",
