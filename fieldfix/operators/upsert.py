@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -62,10 +62,10 @@ class UpsertCounts:
     replaced: int = 0
 
 
-def unified_values(prefix: str = "") -> dict[str, str]:
-    """SQL for each unified column, over history columns that start with ``prefix``."""
+def unified_values(value_of: Callable[[str], str] = str) -> dict[str, str]:
+    """SQL for each unified column. ``value_of`` gives the SQL for a history column."""
     return {
-        column: UNIFIED_CONSTANTS.get(column) or prefix + UNIFIED_NAMES.get(column, column)
+        column: UNIFIED_CONSTANTS.get(column) or value_of(UNIFIED_NAMES.get(column, column))
         for column in UNIFIED.columns
     }
 

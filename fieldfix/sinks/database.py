@@ -32,8 +32,8 @@ _ROWS_PER_EXCHANGE = "10000"
 class DatabaseSettings:
     """Where the sinks are. ``options`` are JDBC options such as ``user`` and ``password``.
 
-    Where an existing sink names a column differently, ``history_columns`` or ``unified_columns``
-    maps the declared name to the one to use in SQL, with any quotes that it needs.
+    Where an existing table names a column differently, ``staging_columns``, ``history_columns`` or
+    ``unified_columns`` maps the declared name to the one to use in SQL, with any quotes it needs.
     """
 
     url: str = field(repr=False)
@@ -41,6 +41,7 @@ class DatabaseSettings:
     staging: str = schemas.STAGING.name
     history: str = schemas.HISTORY.name
     unified: str = schemas.UNIFIED.name
+    staging_columns: Mapping[str, str] = field(default_factory=dict)
     history_columns: Mapping[str, str] = field(default_factory=dict)
     unified_columns: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
@@ -51,7 +52,11 @@ class DatabaseSettings:
 
     def column(self, table: str, declared: str) -> str:
         """What a declared column is called in the database's ``table``."""
-        renamed = {self.history: self.history_columns, self.unified: self.unified_columns}
+        renamed = {
+            self.staging: self.staging_columns,
+            self.history: self.history_columns,
+            self.unified: self.unified_columns,
+        }
         return renamed.get(table, {}).get(declared, declared)
 
     @classmethod
@@ -62,7 +67,7 @@ class DatabaseSettings:
             raise ValueError(f"set {SETTINGS_PREFIX}url to the JDBC URL of the sinks")
         kinds = {"url": str, "staging": str, "history": str, "unified": str, "connections": int}
         own = {name: kind(given.pop(name)) for name, kind in kinds.items() if name in given}
-        for name in ("history_columns", "unified_columns"):
+        for name in ("staging_columns", "history_columns", "unified_columns"):
             own[name] = _take_prefixed(given, f"{name}.")
         return cls(options=given, **own)
 
@@ -135,6 +140,9 @@ class DatabaseSinks:
         ):
             self.execute(create_statement(name, table, text_type, geometry_type))
 
+    def recover(self) -> None:
+        """No stream writes to a database, so there is nothing to finish."""
+
     def latest_edit(self) -> datetime | None:
         edited = self.settings.column(self.settings.history, "updated_at")
         return self._first(f"SELECT MAX({edited}) AS latest FROM {self.settings.history}")[0]
@@ -147,7 +155,7 @@ class DatabaseSinks:
         return count
 
     def check_staging(self) -> None:
-        (key,) = schemas.STAGING.key
+        key = self.settings.column(self.settings.staging, *schemas.STAGING.key)
         surplus = self._first(
             f"SELECT COUNT(*) - COUNT(DISTINCT {key}) AS surplus FROM {self.settings.staging}"
         )[0]
@@ -155,10 +163,11 @@ class DatabaseSinks:
             raise DuplicateKeyError(f"{surplus} staged rows repeat a key")
 
     def publish_unified(self, guard: Guard) -> UpsertCounts:
-        return self._upsert(self.settings.unified, unified_values("s."), schemas.UNIFIED.key, guard)
+        values = unified_values(self._staged)
+        return self._upsert(self.settings.unified, values, schemas.UNIFIED.key, guard)
 
     def publish_history(self, guard: Guard) -> UpsertCounts:
-        values = {name: f"s.{name}" for name in schemas.HISTORY.columns}
+        values = {name: self._staged(name) for name in schemas.HISTORY.columns}
         return self._upsert(self.settings.history, values, schemas.HISTORY.key, guard)
 
     def fill(self, name: str, rows: DataFrame, count: int) -> None:
@@ -167,6 +176,8 @@ class DatabaseSinks:
         A task that is lost just after its commit inserts its rows again when it is retried. That
         shows in the row count, and the table is then filled anew.
         """
+        # Spark quotes the names itself.
+        rows = rows.toDF(*(self.settings.column(name, c).strip('"`[]') for c in rows.columns))
         for _ in range(_FILL_ATTEMPTS):
             self.execute(f"TRUNCATE TABLE {name}")
             rows.write.format("jdbc").mode("append").options(
@@ -197,6 +208,9 @@ class DatabaseSinks:
         with self._connection() as connection:
             return connection.createStatement().executeLargeUpdate(statement)
 
+    def _staged(self, column: str) -> str:
+        return f"s.{self.settings.column(self.settings.staging, column)}"
+
     def _upsert(
         self, target: str, values: Mapping[str, str], key: Sequence[str], guard: Guard
     ) -> UpsertCounts:

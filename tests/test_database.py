@@ -62,10 +62,10 @@ def test_a_run_leaves_the_same_tables_as_with_parquet(spark, configure, finite,
     assert_same_rows(sinks.read(STAGING.name, STAGING), run_sql(finite, runs_sql.STAGING_AFTER_RUN))
 
 
-def test_existing_sinks_may_name_their_columns_differently(spark, configure, finite, sinks):
+def test_existing_tables_may_name_their_columns_differently(spark, configure, finite, sinks):
     configure({f"{SETTINGS_PREFIX}url": sinks.settings.url})
-    for sink, table in (("history", HISTORY), ("unified", UNIFIED)):
-        rows = read_table(spark, finite, table)
+    for sink, table in (("staging", STAGING), ("history", HISTORY), ("unified", UNIFIED)):
+        rows = read_table(spark, finite, UNIFIED if table is UNIFIED else HISTORY)
         sinks.fill(table.name, rows, rows.count())
         for column in (*table.key, "updated_at", "geometry_hex"):
             name = f'"{sink.title()} {column.title()}"'
