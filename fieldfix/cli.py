@@ -14,11 +14,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldfix import schemas
 from fieldfix.errors import IngestError
+from fieldfix.operators.cleaning import clean
+from fieldfix.operators.extract import fetch, narrowed, preprocessed_trials
 from fieldfix.operators.staging import staged_trials
 from fieldfix.operators.summaries import RUN_SUMMARIES
 from fieldfix.operators.upsert import GUARDS
-from fieldfix.plans import maintenance
+from fieldfix.plans import maintenance, timeline
 from fieldfix.plans.ingest import IngestOptions, parse_batch_id, run_ingest
 from fieldfix.queries import QUERIES
 from fieldfix.schemas import ATTRIBUTES, HISTORY, QUARANTINE, STAGING, TRIALS, UNIFIED
@@ -49,6 +52,8 @@ _OUTPUTS = {
         UNIFIED,
         STAGING,
         QUARANTINE,
+        schemas.TRIAL_VERSIONS,
+        schemas.RUN_LOG,
         *(table for table, _ in RUN_SUMMARIES),
         jobs.LATEST_TRIALS,
         jobs.CALENDAR,
@@ -58,6 +63,18 @@ _OUTPUTS = {
     )
 }
 
+# Summaries have a row per country, level, day or column at most, and are shown whole.
+_SUMMARY_TABLES = (
+    schemas.RUN_LOG,
+    schemas.COLUMN_PROFILE,
+    schemas.DAY_COUNTS,
+    schemas.COUNTRY_COUNTS,
+    schemas.LEVEL_COUNTS,
+    jobs.CALENDAR,
+    jobs.COUNTERS,
+)
+_FIRST_ROWS, _ALL_ROWS = 20, 2**31 - 1
+
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> TrialSource:
     if args.catalog:
@@ -68,14 +85,14 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> TrialSource:
 
 
 def _show_counts(rows: DataFrame, column: str) -> None:
-    rows.groupBy(column).count().show()
+    rows.groupBy(column).count().orderBy(column).show()
 
 
-def _deliver(rows: DataFrame, output: str | None) -> None:
+def _deliver(rows: DataFrame, output: str | None, is_summary: bool) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show(truncate=False)
+        rows.show(_ALL_ROWS if is_summary else _FIRST_ROWS, truncate=False)
 
 
 def ingest(args: argparse.Namespace) -> None:
@@ -108,13 +125,24 @@ def create(args: argparse.Namespace) -> None:
 def resync(args: argparse.Namespace) -> None:
     """Bring both sinks in line with the whole source, deletions included."""
     spark = get_session()
-    fresh = staged_trials(_source(spark, args), parse_batch_id(args.batch_id), args.by_bounds)
+    fetched = fetch(_source(spark, args), one_pass=not args.by_bounds)
+    fresh = staged_trials(fetched, parse_batch_id(args.batch_id), args.by_bounds)
     sinks = ParquetSinks(spark, args.sinks)
     actions = maintenance.resync_history(sinks.history, fresh)
     maintenance.resync_unified(sinks)
     _show_counts(actions, "merge_action")
 
 
+def versions(args: argparse.Namespace) -> None:
+    """Add the source's new trial versions to a table of all versions, beside the sinks."""
+    spark, batch_id = get_session(), parse_batch_id(args.batch_id)
+    cleaned = clean(preprocessed_trials(fetch(_source(spark, args))), batch_id, args.by_bounds)
+    table = ParquetTable(spark, args.sinks, schemas.TRIAL_VERSIONS)
+    if not table.versions.current().number:
+        timeline.start_versions(table, ParquetSinks(spark, args.sinks).history.read())
+    print(json.dumps({"written": timeline.merge_versions(table, cleaned)}))
+
+
 def purge(args: argparse.Namespace) -> None:
     """Remove deleted and deactivated trials from both sinks."""
     spark = get_session()
@@ -147,7 +175,10 @@ def stream(args: argparse.Namespace) -> None:
     spark = get_session()
     make_job, table, needs_source = _STREAMS[args.job]
     rows = read_stream(spark, args.inbox, table, args.files_per_batch)
-    if needs_source:
+    if needs_source and args.static:
+        source = narrowed(_source(spark, args))
+        make_job = partial(make_job, read_source=lambda: source)
+    elif needs_source:
         make_job = partial(make_job, read_source=partial(_source, spark, args))
     job = make_job(rows, args.output)
     if args.every:
@@ -157,11 +188,12 @@ def stream(args: argparse.Namespace) -> None:
 
 
 def read(args: argparse.Namespace) -> None:
-    """Show the first rows of a table that a job keeps, or write all of them to a new folder."""
+    """Show a job's summary or the first rows of its table, or write all rows to a new folder."""
     table = ParquetTable(get_session(), args.folder, _OUTPUTS[args.table])
     if not table.versions.current().number:
         raise SystemExit(f"no job has written {args.table} to {args.folder}")
-    _deliver(table.read(), args.output)
+    rows, is_summary = table.read(), table.table in _SUMMARY_TABLES
+    _deliver(rows.orderBy(*rows.columns) if is_summary else rows, args.output, is_summary)
 
 
 def geojson(args: argparse.Namespace) -> None:
@@ -171,7 +203,8 @@ def geojson(args: argparse.Namespace) -> None:
 
 def query(args: argparse.Namespace) -> None:
     """Run a query, and show its first rows or write all of them to a new folder."""
-    _deliver(QUERIES[args.name](get_session(), args.tables), args.output)
+    rows = QUERIES[args.name](get_session(), args.tables)
+    _deliver(rows, args.output, args.name.startswith(("summary_", "ingest_logged_run")))
 
 
 def queries(args: argparse.Namespace) -> None:
@@ -204,19 +237,25 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--batch-id", required=True)
     daily.add_argument("--lookback-days", type=float, default=0, help="overlap with earlier runs")
     daily.add_argument("--guard", choices=GUARDS, default="changed", help="when rows are replaced")
-    daily.add_argument("--report", action="store_true", help="count the rows dropped, by reason")
+    daily.add_argument(
+        "--report",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="count the rows dropped, by reason, and warn of absent countries",
+    )
     daily.add_argument("--strict", action="store_true", help="fail on a dirty batch")
     daily.add_argument("--quarantine", help="folder for the table of rejected rows")
-    daily.add_argument("--summaries", help="folder for the batch's profile, counts and markers")
+    daily.add_argument("--summaries", help="folder for the batch's log, counts and markers")
 
     adopting = command(adopt)
     adopting.add_argument("--tables", required=True, help="folder with the existing tables")
-    resyncing = command(resync, reads_source=True)
-    resyncing.add_argument("--batch-id", required=True)
-    for locating in (daily, resyncing):
+    reloading = [command(run, reads_source=True) for run in (resync, versions)]
+    for with_batch in reloading:
+        with_batch.add_argument("--batch-id", required=True)
+    for locating in (daily, *reloading):
         locating.add_argument("--by-bounds", action="store_true", help="repair by country boxes")
     purging = command(purge, reads_source=True)
-    for on_sinks in (adopting, resyncing, purging, *map(command, (repair, compact, unused))):
+    for on_sinks in (adopting, *reloading, purging, *map(command, (repair, compact, unused))):
         on_sinks.add_argument("--sinks", required=True, help=sinks_help)
     command(create).add_argument("--geometry-type", help="such as 'geometry(Point, 4326)'")
 
@@ -225,6 +264,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--inbox", required=True, help="folder in which files arrive")
     streaming.add_argument("--output", required=True, help="folder for its table and progress")
     streaming.add_argument("--files-per-batch", type=int, default=1000)
+    streaming.add_argument("--static", action="store_true", help="read the other tables only once")
     streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
     querying = command(query)
@@ -240,7 +280,7 @@ def _parser() -> argparse.ArgumentParser:
 
     exporting = command(geojson)
     exporting.add_argument("--tables", required=True, help="folder that holds the history")
-    exporting.add_argument("--output", required=True, help="folder that holds the exports")
+    exporting.add_argument("--output", required=True, help="folder that holds the countries")
     return parser
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from fieldfix.rules import PLACEHOLDER_SOWING_DATE
 
 CHANGE_TIME = "coalesce(updated_at, created_at)"
+# The prefix under which a source keeps a zoned time beside its wall-clock form.
+ZONED = "zoned_"
 
 
 def wall_clock(moment: datetime | None) -> Column:
@@ -17,20 +20,32 @@ def wall_clock(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def utc_wall_clock(zoned: str) -> Column:
+    """A zoned time as clocks in UTC show it; a cast would pass through the session zone."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({zoned}), TIMESTAMP_NTZ '1970-01-01')")
+
+
 def change_time() -> Column:
     """When a row last changed: its edit, or its creation if it was never edited."""
     return F.expr(CHANGE_TIME)
 
 
-def changed_after(moment: datetime | None) -> Column:
+def changed_after(moment: datetime | None, columns: Collection[str] = ()) -> Column:
     """A filter for the rows that changed strictly after ``moment``, or for all if that is None.
 
-    It is spelled without ``coalesce`` so that a scan can take it, and can be null for false.
+    So that a scan can take it, it is spelled without ``coalesce``, and tests the zoned originals
+    of the times if ``columns`` has them. It can be null for false.
     """
     if moment is None:
         return F.lit(True)
-    limit = wall_clock(moment)
-    return (F.col("updated_at") > limit) | (F.isnull("updated_at") & (F.col("created_at") > limit))
+
+    def stored(time: str) -> tuple[Column, Column]:
+        if ZONED + time in columns:
+            return F.col(ZONED + time), F.lit(moment.replace(tzinfo=UTC))
+        return F.col(time), wall_clock(moment)
+
+    (edit, edit_limit), (creation, creation_limit) = stored("updated_at"), stored("created_at")
+    return (edit > edit_limit) | (edit.isNull() & (creation > creation_limit))
 
 
 def whole_seconds(time: str) -> Column:

@@ -59,15 +59,13 @@ def read_values(rows: DataFrame) -> DataFrame:
     return blank_to_null(parsed)
 
 
-def preprocess(extract: DataFrame, is_distinct: bool = False) -> DataFrame:
+def preprocess(extract: DataFrame) -> DataFrame:
     """Check an extract's columns, merge its equal rows and read its values.
 
-    Rows merge before their text is read, so ``'1'`` and ``'1.0'`` stay apart. ``is_distinct``
-    skips that shuffle for an extract that was made without repeats.
+    Rows merge before their text is read, so ``'1'`` and ``'1.0'`` stay apart.
     """
     EXTRACT.require(extract.columns)
-    rows = extract.selectExpr(*EXTRACT.columns)
-    return read_values(rows if is_distinct else nan_to_null(rows).distinct())
+    return read_values(nan_to_null(extract.selectExpr(*EXTRACT.columns)).distinct())
 
 
 def has_mandatory_values() -> Column:

@@ -1,14 +1,15 @@
 """Flatten the ten source tables into one row per trial and combination of its details.
 
 A trial's details are its sowing dates, farms, lots and typed latitudes and longitudes. Nothing in
-the source makes any of them unique, so they multiply. They are first brought into one long table,
-so that the attribute values, by far the largest input, are read once instead of once per code.
+the source makes any of them unique, so they multiply. :func:`fetch` first brings them into one
+narrow table and stores it, so that the attribute values, by far the largest input, are read once
+however many passes follow, and every pass sees the same rows even if the source moves on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 from fieldfix import rules
 from fieldfix.functions.text import parse_id
 from fieldfix.functions.times import changed_after
-from fieldfix.operators.cleaning import nan_to_null, preprocess
+from fieldfix.operators.cleaning import nan_to_null, read_values
 from fieldfix.operators.combinations import combine, combine_large, count_parts, large_keys
-from fieldfix.operators.joins import measure, prefilter
+from fieldfix.operators.joins import look_up, measure, prefilter
 from fieldfix.schemas import EXTRACT
-from fieldfix.sources.tables import TrialSource
+from fieldfix.sources.tables import BAD_SITE, TrialSource
+from fieldfix.workspace import checkpoint, store
 
 DETAIL_PARTS = ("sowing", "farm", "lot", "latitude", "longitude")
 ALL_PARTS = ("trial", *DETAIL_PARTS)
@@ -46,6 +48,27 @@ DETAIL_COLUMNS = {
     "fecha_de_siembra": "sowing.fecha",
 }
 
+_IS_SOWING = f"id_ensayo IS NOT NULL AND activo = 1 AND tipo = {rules.SOWING_MILESTONE}"
+_IS_LOCATING = (
+    f"id_ensayo IS NOT NULL AND activo = 1 AND id_dato_complementario IN {tuple(ATTRIBUTE_PARTS)}"
+)
+# The id comes first because a merge join sorts much faster by a selective number than by text.
+_SITE_KEY = ["site_id", "part"]
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Some :func:`eligible_trials`, their ``details``, and their :func:`part_sizes`.
+
+    A detail has an ``id_ensayo`` and a ``part``. Its ``text`` is a site's name or a typed
+    coordinate, ``latitud`` and ``longitud`` are a site's, and ``fecha`` is a sowing date. Details
+    of other trials may be among them.
+    """
+
+    trials: DataFrame
+    details: DataFrame
+    sizes: DataFrame
+
 
 def active_trial_ids(trials: DataFrame) -> DataFrame:
     """The ``id_ensayo`` of each active trial row."""
@@ -79,58 +102,99 @@ def eligible_trials(source: TrialSource) -> DataFrame:
             "locality.longitud AS localidad_longitud",
             "created_at",
             "updated_at",
+            *({BAD_SITE} & set(source.localities.columns)),
         )
     )
 
 
 def sowing_dates(milestones: DataFrame) -> DataFrame:
     """The active sowing dates: ``id_ensayo``, ``part`` and ``fecha``."""
-    return milestones.where(
-        f"id_ensayo IS NOT NULL AND activo = 1 AND tipo = {rules.SOWING_MILESTONE}"
-    ).selectExpr("id_ensayo", "'sowing' AS part", "fecha")
+    return milestones.where(_IS_SOWING).selectExpr("id_ensayo", "'sowing' AS part", "fecha")
 
 
 def locating_attributes(attributes: DataFrame) -> DataFrame:
     """The active attribute rows that say where a trial is: ``id_ensayo``, ``part``, ``valor``."""
     names = " ".join(f"WHEN {code} THEN '{part}'" for code, part in ATTRIBUTE_PARTS.items())
-    return attributes.where(
-        "id_ensayo IS NOT NULL AND activo = 1"
-        f" AND id_dato_complementario IN {tuple(ATTRIBUTE_PARTS)}"
-    ).selectExpr("id_ensayo", f"CASE id_dato_complementario {names} END AS part", "valor")
+    return attributes.where(_IS_LOCATING).selectExpr(
+        "id_ensayo", f"CASE id_dato_complementario {names} END AS part", "valor"
+    )
+
 
+def changed_since(source: TrialSource, moment: datetime | None) -> TrialSource:
+    """The source with only the trial rows changed after ``moment``; all of them if that is None."""
+    return replace(source, trials=source.trials.where(changed_after(moment, source.trials.columns)))
 
-def location_details(source: TrialSource) -> DataFrame:
-    """The :func:`locating_attributes` with farm and lot ids looked up.
 
-    ``text`` is a site's name or a typed coordinate; ``latitud`` and ``longitud`` are a site's.
+def narrowed(source: TrialSource) -> TrialSource:
+    """The source with the few details that the ingest uses stored, for fetching many batches."""
+    return replace(
+        source,
+        attributes=store(source.attributes.where(_IS_LOCATING)),
+        milestones=store(source.milestones.where(_IS_SOWING)),
+    )
+
+
+def fetch(source: TrialSource, since: datetime | None = None, one_pass: bool = False) -> Batch:
+    """Read the trials changed after ``since``, or all of them, and their details, once.
+
+    A caller that will go over the batch only ``one_pass`` spares a full load its stored copy.
     """
-    sites = source.farms.selectExpr("'farm' AS site_part", "*").unionByName(
-        source.lots.selectExpr("'lot' AS site_part", "*")
+    trials = eligible_trials(changed_since(source, since))
+    if since is not None:
+        return fetch_details(source, trials)
+    details = _unresolved_details(source)
+    if not (one_pass and source.has_few_sites):
+        trials, details = store(trials), store(details)
+    return _batch(trials, details, _sites(source), source.has_few_sites)
+
+
+def fetch_details(source: TrialSource, trials: DataFrame) -> Batch:
+    """The batch of some :func:`eligible_trials`. Most other details are dropped as they're read."""
+    trials = checkpoint(trials)
+    details = checkpoint(prefilter(_unresolved_details(source), trials, "id_ensayo"))
+    if source.has_few_sites:
+        return _batch(trials, details, _sites(source), can_broadcast=True)
+    named = measure(prefilter(_sites(source), details, "site_id"))
+    return _batch(trials, details, named.rows, named.is_small)
+
+
+def _unresolved_details(source: TrialSource) -> DataFrame:
+    is_site = F.expr("part IN ('farm', 'lot')")
+    locations = locating_attributes(source.attributes).select(
+        "id_ensayo",
+        "part",
+        F.when(is_site, parse_id("valor")).alias("site_id"),
+        F.when(~is_site, F.col("valor")).alias("text"),
     )
-    is_site = "part IN ('farm', 'lot')"
-    # Rows that name no site get keys that match nothing, and that scatter even copies of one row.
-    # The id comes first because a merge join sorts much faster by a selective number than by text.
-    key = {
-        "id": F.expr("coalesce(site_id, xxhash64(id_ensayo, spark_partition_id()))"),
-        "site_part": F.expr("if(site_id IS NULL, '', part)"),
-    }
-    return (
-        locating_attributes(source.attributes)
-        .withColumn("site_id", F.when(F.expr(is_site), parse_id("valor")))
-        .withColumns({**key, "typed": F.expr(f"if({is_site}, NULL, valor)")})
-        .join(sites, list(key), "left")
-        .selectExpr("id_ensayo", "part", "coalesce(nombre, typed) AS text", "latitud", "longitud")
+    return locations.unionByName(sowing_dates(source.milestones), allowMissingColumns=True)
+
+
+def _sites(source: TrialSource) -> DataFrame:
+    farms, lots = (
+        sites.withColumn("part", F.lit(part)).withColumnRenamed("id", "site_id")
+        for sites, part in ((source.farms, "farm"), (source.lots, "lot"))
     )
+    return farms.unionByName(lots, allowMissingColumns=True)
+
+
+def _batch(trials: DataFrame, details: DataFrame, sites: DataFrame, can_broadcast: bool) -> Batch:
+    if can_broadcast:
+        resolved = details.join(F.broadcast(sites), _SITE_KEY, "left")
+    else:
+        resolved = look_up(details, sites, _SITE_KEY)
+    resolved = resolved.withColumn("text", F.coalesce("nombre", "text")).drop("nombre", "site_id")
+    return Batch(trials, resolved, _count_parts(trials, details))
 
 
 def part_sizes(trials: DataFrame, milestones: DataFrame, attributes: DataFrame) -> DataFrame:
     """Per ``id_ensayo``, its number of rows in each part. Reads ids and codes, but no values."""
-    tagged = (
-        trials.selectExpr("id_ensayo", "'trial' AS part")
-        .union(sowing_dates(milestones).drop("fecha"))
-        .union(locating_attributes(attributes).drop("valor"))
-    )
-    return count_parts(tagged, "id_ensayo", ALL_PARTS)
+    locations = locating_attributes(attributes).drop("valor")
+    return _count_parts(trials, sowing_dates(milestones).drop("fecha").union(locations))
+
+
+def _count_parts(trials: DataFrame, details: DataFrame) -> DataFrame:
+    tagged = trials.selectExpr("id_ensayo", "'trial' AS part")
+    return count_parts(tagged.union(details.select(*tagged.columns)), "id_ensayo", ALL_PARTS)
 
 
 def with_fan_out(sizes: DataFrame) -> DataFrame:
@@ -141,72 +205,34 @@ def with_fan_out(sizes: DataFrame) -> DataFrame:
     return sizes.where("trial_rows > 0").selectExpr("*", f"{product} AS fan_out")
 
 
-def extract_trials(
-    source: TrialSource, distinct: bool = False, trials: DataFrame | None = None
-) -> DataFrame:
-    """The 21-column extract. Repeated source rows multiply and stay.
+def extract_trials(batch: Batch) -> DataFrame:
+    """The 21-column extract. Repeated source rows multiply and stay."""
+    return _combinations(batch, distinct=False).drop(BAD_SITE)
 
-    With ``distinct``, NaN becomes null and equal rows merge, without a further shuffle. ``trials``
-    can stand in for the source's :func:`eligible_trials`.
 
-    A first pass over ids and codes finds the trials that are too large for one task.
-    """
-    ids = active_trial_ids(source.trials) if trials is None else trials
-    trials = eligible_trials(source) if trials is None else trials
-    sizes = part_sizes(ids, source.milestones, source.attributes)
-    large = measure(large_keys(sizes, "id_ensayo", ALL_PARTS))
-    if not large.count:
-        return _combined(combine, trials, source, distinct)
+def preprocessed_trials(batch: Batch) -> DataFrame:
+    """The preprocessed extract, with its repeats removed before they multiply."""
+    batch = replace(batch, trials=nan_to_null(batch.trials), details=nan_to_null(batch.details))
+    rows = read_values(_combinations(batch, distinct=True))
+    return rows.withColumn("bad_number", F.expr(f"bad_number OR {BAD_SITE}")).drop(BAD_SITE)
 
-    def of_ordinary_trials(rows: DataFrame) -> DataFrame:
-        return rows.join(large.join_side, "id_ensayo", "left_anti")
 
-    def of_large_trials(rows: DataFrame) -> DataFrame:
-        rows = rows.join(large.join_side, "id_ensayo", "left_semi")
-        # Copies of a row would all look up their site in the same task.
-        return rows.distinct() if distinct else rows
+def _combinations(batch: Batch, distinct: bool) -> DataFrame:
+    """A first pass over ids and parts finds the trials that are too large for one task."""
+    flags = [BAD_SITE] if BAD_SITE in batch.trials.columns else []
+    flags += [f"farm.{BAD_SITE}", f"lot.{BAD_SITE}"] if BAD_SITE in batch.details.columns else []
+    columns = [f"{DETAIL_COLUMNS.get(name, name)} AS {name}" for name in EXTRACT.columns]
+    columns.append(f"({' OR '.join(['false', *flags])}) IS TRUE AS {BAD_SITE}")
 
+    def combined(combiner: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+        return combiner(*tables, "id_ensayo", DETAIL_PARTS, distinct).selectExpr(*columns)
+
+    tables = (batch.trials, batch.details)
+    large = measure(large_keys(batch.sizes, "id_ensayo", ALL_PARTS))
+    if not large.count:
+        return combined(combine, *tables)
     ordinary, spread = (
-        _combined(combiner, share(trials), _with_details(source, share), distinct)
-        for combiner, share in ((combine, of_ordinary_trials), (combine_large, of_large_trials))
+        combined(combiner, *(rows.join(large.join_side, "id_ensayo", how) for rows in tables))
+        for combiner, how in ((combine, "left_anti"), (combine_large, "left_semi"))
     )
     return ordinary.union(spread)
-
-
-def _combined(
-    combiner: Callable[..., DataFrame], trials: DataFrame, source: TrialSource, distinct: bool
-) -> DataFrame:
-    details = location_details(source).unionByName(
-        sowing_dates(source.milestones), allowMissingColumns=True
-    )
-    if distinct:
-        trials, details = nan_to_null(trials), nan_to_null(details)
-    rows = combiner(trials, details, "id_ensayo", DETAIL_PARTS, distinct)
-    return rows.selectExpr(*(f"{DETAIL_COLUMNS.get(c, c)} AS {c}" for c in EXTRACT.columns))
-
-
-def preprocessed_trials(source: TrialSource, trials: DataFrame | None = None) -> DataFrame:
-    """The preprocessed extract, with its repeats removed before they multiply."""
-    return preprocess(extract_trials(source, distinct=True, trials=trials), is_distinct=True)
-
-
-def _with_details(source: TrialSource, select: Callable[[DataFrame], DataFrame]) -> TrialSource:
-    milestones, attributes = select(source.milestones), select(source.attributes)
-    return replace(source, milestones=milestones, attributes=attributes)
-
-
-def details_of(source: TrialSource, ids: DataFrame) -> TrialSource:
-    """The source without most details of the trials whose ``id_ensayo`` isn't in ``ids``."""
-    return _with_details(source, lambda details: prefilter(details, ids, "id_ensayo"))
-
-
-def only_trials(source: TrialSource, trials: DataFrame) -> TrialSource:
-    """The source cut down to the given raw trial rows."""
-    return details_of(replace(source, trials=trials), active_trial_ids(trials))
-
-
-def changed_since(source: TrialSource, moment: datetime | None) -> TrialSource:
-    """The source cut down to trial rows changed after ``moment``; all of it if that is None."""
-    if moment is None:
-        return source
-    return only_trials(source, source.trials.where(changed_after(moment)))

@@ -10,6 +10,8 @@ aggregates: a trial with a billion lots shuffles one row per task and multiplies
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +22,11 @@ from fieldfix.functions.text import parse_number
 from fieldfix.functions.times import sowing_or_placeholder
 from fieldfix.operators.cleaning import KEPT, blank_to_null, clean, has_mandatory_values
 from fieldfix.operators.combinations import expand
-from fieldfix.operators.extract import (
-    DETAIL_COLUMNS,
-    eligible_trials,
-    location_details,
-    preprocessed_trials,
-    sowing_dates,
-)
+from fieldfix.operators.extract import DETAIL_COLUMNS, Batch, preprocessed_trials
+from fieldfix.operators.joins import prefilter
 from fieldfix.rules import LEVEL_PAIRS
 from fieldfix.schemas import EXTRACT, QUARANTINE, STAGING
-from fieldfix.sources.tables import TrialSource
+from fieldfix.workspace import checkpoint
 
 _SITE_KINDS = ("absent", "usable", "unusable")
 _DEGREE_KINDS = ("absent", "either_axis", "longitude_only", "unusable")
@@ -44,13 +41,9 @@ _PARTS = {
     "longitude": ("degrees", _DEGREE_KINDS),
 }
 
-# A trial's rows are ranked in this many groups before the best of each are compared.
-_RANKING_GROUPS = 65_536
-
 
-def _versions(source: TrialSource) -> DataFrame:
+def _versions(trials: DataFrame) -> DataFrame:
     """The trial rows that could be published. Their kind is that of their locality's pair."""
-    trials = eligible_trials(source)
     lon, lat = LEVEL_PAIRS["localidad"]
     is_usable = F.expr(f"{lon} IS NOT NULL AND {lat} IS NOT NULL") & survives_repair(lon, lat)
     return (
@@ -65,14 +58,11 @@ def _versions(source: TrialSource) -> DataFrame:
     )
 
 
-def _sowings(source: TrialSource) -> DataFrame:
-    """The sowing dates as they would be stored. They have no bearing on what cleaning drops."""
-    dates = sowing_dates(source.milestones)
-    return dates.withColumns({"kind": F.lit("any"), "fecha": sowing_or_placeholder("fecha")})
-
+def _detail_values(details: DataFrame) -> DataFrame:
+    """Farms and lots as ``site``, typed coordinates as ``degrees`` or zero, and dates as stored.
 
-def _locations(source: TrialSource) -> DataFrame:
-    """The farms and lots as ``site``, and the typed coordinates as ``degrees``, zero if absent."""
+    Sowing dates have no bearing on what cleaning drops, and so are all of one kind.
+    """
     is_site = F.expr("part IN ('farm', 'lot')")
     site_kind = (
         F.when(F.expr("longitud IS NULL OR latitud IS NULL"), "absent")
@@ -87,20 +77,22 @@ def _locations(source: TrialSource) -> DataFrame:
                 ELSE 'unusable' END"""
     )
     site = F.expr(precedence(["text", "latitud", "longitud"], latest_first=False))
+    is_sowing = F.expr("part = 'sowing'")
     return (
-        blank_to_null(location_details(source))
+        blank_to_null(details)
         .withColumn("degrees", F.coalesce(F.when(~is_site, parse_number("text")), F.lit(0.0)))
         .select(
             "id_ensayo",
             "part",
-            F.when(is_site, site_kind).otherwise(degree_kind).alias("kind"),
+            F.when(is_sowing, "any").when(is_site, site_kind).otherwise(degree_kind).alias("kind"),
+            F.when(is_sowing, sowing_or_placeholder("fecha")).alias("fecha"),
             F.when(is_site, site).alias("site"),
             "degrees",
         )
     )
 
 
-def _contenders(source: TrialSource) -> DataFrame:
+def _contenders(batch: Batch) -> DataFrame:
     """The few preprocessed rows of each trial among which its winner must be."""
 
     def least_of_each_kind(part: str) -> Column:
@@ -109,9 +101,8 @@ def _contenders(source: TrialSource) -> DataFrame:
         return F.expr(f"array_compact(array({', '.join(least)})) AS {part}_values")
 
     gathered = (
-        _versions(source)
-        .unionByName(_sowings(source), allowMissingColumns=True)
-        .unionByName(_locations(source), allowMissingColumns=True)
+        _versions(batch.trials)
+        .unionByName(_detail_values(batch.details), allowMissingColumns=True)
         .groupBy("id_ensayo")
         .agg(*map(least_of_each_kind, _PARTS))
         .where("size(trial_values) > 0")
@@ -128,15 +119,19 @@ def _contenders(source: TrialSource) -> DataFrame:
     )
 
 
-def staged_trials(source: TrialSource, batch_id: int, by_bounds: bool = False) -> DataFrame:
-    """Each trial's winning cleaned row with its point geometry, in the staging table's columns.
+def staged_trials(batch: Batch, batch_id: int, by_bounds: bool = False) -> DataFrame:
+    """The :func:`winners` of a batch, found in one pass over it.
 
     The kinds of values are those of the standard repair, so ``by_bounds`` ranks all combinations.
     """
-    rows = preprocessed_trials(source) if by_bounds else _contenders(source)
+    rows = preprocessed_trials(batch) if by_bounds else _contenders(batch)
+    return winners(clean(rows, batch_id, by_bounds))
+
+
+def winners(cleaned: DataFrame, key: Sequence[str] = STAGING.key) -> DataFrame:
+    """The winning cleaned row of each key with its geometry, in the staging table's columns."""
     return (
-        clean(rows, batch_id, by_bounds)
-        .withColumn("_rank", precedence_rank(["id_ensayo"], EXTRACT.columns))
+        cleaned.withColumn("_rank", precedence_rank(key, EXTRACT.columns))
         .where("_rank = 1")
         .withColumn("geometry_hex", encode_point("longitud", "latitud"))
         .selectExpr(*STAGING.columns)
@@ -144,22 +139,26 @@ def staged_trials(source: TrialSource, batch_id: int, by_bounds: bool = False) -
 
 
 def rejected_rows(assessed: DataFrame) -> DataFrame:
-    """The assessed rows that aren't staged, each with its ``reason``.
+    """The stored ``assessed`` rows that aren't staged, each with its ``reason``.
 
-    Kept rows that lose to another row of their trial get ``duplicate_key``. All of them are
-    output, so they are ranked in two steps and no task sorts a whole trial.
+    Kept rows that lose to another row of their trial get ``duplicate_key``. Only trials with
+    several such rows are ranked. Each task passes on just its best row of a trial, and the winners
+    are then taken out by their serial numbers, so no task gets a whole trial.
     """
-    group = F.expr(f"pmod(xxhash64({', '.join(EXTRACT.columns)}), {_RANKING_GROUPS})")
-    rank = precedence_rank(["id_ensayo", "outcome", "_group"], _ranked_columns())
-    return (
-        assessed.withColumns({"_sown": sowing_or_placeholder("fecha_de_siembra"), "_group": group})
-        .withColumn("_rank", rank)
-        .withColumn("_group", F.expr(f"if(outcome = '{KEPT}' AND _rank = 1, -1, _group)"))
-        .withColumn("_rank", rank)
-        .where("_group >= 0 OR _rank > 1")
-        .withColumn("reason", F.expr(f"if(outcome = '{KEPT}', 'duplicate_key', outcome)"))
-        .selectExpr(*QUARANTINE.columns)
+    kept = assessed.where(f"outcome = '{KEPT}'")
+    several = kept.groupBy("id_ensayo").count().where("count > 1")
+    contested = checkpoint(
+        prefilter(kept, several, "id_ensayo").withColumn("_serial", F.monotonically_increasing_id())
+    )
+    staged = (
+        contested.withColumn("_sown", sowing_or_placeholder("fecha_de_siembra"))
+        .select("_serial", precedence_rank(["id_ensayo"], _ranked_columns()).alias("_rank"))
+        .where("_rank = 1")
     )
+    losers = contested.join(staged, "_serial", "left_anti")
+    losers = losers.withColumn("reason", F.lit("duplicate_key"))
+    dropped = assessed.where(f"outcome <> '{KEPT}'").withColumnRenamed("outcome", "reason")
+    return dropped.select(*QUARANTINE.columns).union(losers.select(*QUARANTINE.columns))
 
 
 def _ranked_columns() -> list[str]:

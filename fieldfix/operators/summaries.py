@@ -1,13 +1,14 @@
 """What a person looks at after a run: counts, a calendar, a profile and the map's markers.
 
-They work on cleaned, staged and history rows alike.
+They work on cleaned, staged and history rows alike. The small ones come in the order of their key.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fieldfix import schemas
@@ -15,6 +16,7 @@ from fieldfix.functions.geometry import encode_point
 from fieldfix.functions.rows import stack
 from fieldfix.functions.text import plain_decimal
 from fieldfix.functions.times import CHANGE_TIME, changed_after
+from fieldfix.operators.counters import REPORTED_COUNTERS
 from fieldfix.rules import SERVED_COUNTRIES
 
 
@@ -24,7 +26,7 @@ def country_counts(trials: DataFrame, mark: datetime | None = None) -> DataFrame
         f"""'{country}' AS pais,
             count_if(pais = '{country}') AS trial_rows,
             count_if(pais = '{country}' AND in_run) AS run_rows"""
-        for country in SERVED_COUNTRIES
+        for country in sorted(SERVED_COUNTRIES)
     )
     return (
         trials.withColumn("in_run", changed_after(mark))
@@ -35,13 +37,12 @@ def country_counts(trials: DataFrame, mark: datetime | None = None) -> DataFrame
 
 def level_counts(trials: DataFrame) -> DataFrame:
     """Rows per level that gave the point."""
-    return trials.groupBy("fuente_de_coordenadas").agg(F.expr("count(*) AS trial_rows"))
+    return _counts_in_order(trials, "fuente_de_coordenadas")
 
 
 def change_calendar(trials: DataFrame) -> DataFrame:
     """Rows per day of their last change."""
-    day = F.expr(f"date({CHANGE_TIME}) AS change_day")
-    return trials.groupBy(day).agg(F.expr("count(*) AS trial_rows"))
+    return _counts_in_order(trials.selectExpr(f"date({CHANGE_TIME}) AS change_day"), "change_day")
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -66,6 +67,39 @@ def markers(trials: DataFrame) -> DataFrame:
     )
 
 
+def run_log(cleaned: DataFrame, counters: Row) -> DataFrame:
+    """A run's counters and its cleaned rows per country, level, day and filled column, as one list.
+
+    ``item_order`` numbers each ``section`` by ``item``, and ``warning`` marks the absent countries.
+    """
+    counted = stack(f"'{name}' AS item, {counters[name]}L AS count" for name in REPORTED_COUNTERS)
+    sections = {
+        "counter": cleaned.sparkSession.sql(f"SELECT {counted}"),
+        "country": country_counts(cleaned).select("pais", "trial_rows"),
+        "level": level_counts(cleaned),
+        "day": change_calendar(cleaned).selectExpr("string(change_day)", "trial_rows"),
+        "column": column_profile(cleaned).select("column_name", "non_null_rows"),
+    }
+    items = (
+        rows.toDF("item", "row_count").withColumn("section", F.lit(section))
+        for section, rows in sections.items()
+    )
+    is_absent = F.expr("section = 'country'") & F.col("item").isin(counters.absent_countries)
+    return reduce(DataFrame.union, items).select(
+        "section",
+        "item",
+        F.expr("row_number() OVER (PARTITION BY section ORDER BY item) AS item_order"),
+        "row_count",
+        is_absent.alias("warning"),
+    )
+
+
+def _counts_in_order(rows: DataFrame, key: str) -> DataFrame:
+    """Rows per value of a key that has few. One task sorts them, which takes no sampling pass."""
+    counts = rows.groupBy(key).agg(F.expr("count(*) AS trial_rows"))
+    return counts.repartition(1).sortWithinPartitions(key)
+
+
 # Each summary with the table that a run writes it to.
 RUN_SUMMARIES = (
     (schemas.COLUMN_PROFILE, column_profile),

@@ -12,8 +12,10 @@ from fieldfix.functions.coordinates import on_globe
 from fieldfix.functions.rows import stack
 from fieldfix.functions.sphere import great_circle_km
 from fieldfix.functions.times import CHANGE_TIME, changed_after, wall_clock, whole_seconds
+from fieldfix.operators.extract import fetch
 from fieldfix.operators.joins import join_back
 from fieldfix.operators.running import with_preceding
+from fieldfix.operators.staging import staged_trials
 from fieldfix.operators.upsert import (
     CHANGED,
     NEWER,
@@ -21,21 +23,22 @@ from fieldfix.operators.upsert import (
     to_unified,
     with_stored_version,
 )
-from fieldfix.plans import maintenance
+from fieldfix.plans import maintenance, timeline
 from fieldfix.plans.ingest import high_water_mark
 from fieldfix.plans.runs import working_sinks
-from fieldfix.plans.trials import full_load
+from fieldfix.plans.trials import BATCH_ID, full_load, trial_clean
 from fieldfix.rules import FEED, LEVEL_PAIRS
-from fieldfix.schemas import HISTORY, TRIALS, UNIFIED
+from fieldfix.schemas import HISTORY, TRIAL_VERSIONS, TRIALS, UNIFIED
 from fieldfix.sinks.parquet import upsert
 from fieldfix.sinks.table import ParquetTable
-from fieldfix.sources.tables import read_table
+from fieldfix.sources.tables import TrialSource, read_table
 from fieldfix.workspace import work_folder
 
 __all__ = [
     "upsert_action_log",
     "upsert_newer_wins",
     "history_full_resync",
+    "history_versions",
     "sinks_purge_retired",
     "unified_repair_from_history",
     "history_stale_rows",
@@ -94,6 +97,18 @@ def history_full_resync(spark: SparkSession, tables: str) -> DataFrame:
     return maintenance.resync_history(_working_history(spark, tables), full_load(spark, tables))
 
 
+def history_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of each trial with the period in which it was current.
+
+    A table of versions starts with the history's rows, and all cleaned rows are merged in. A
+    version is valid from its edit, or else its creation, until the trial's next version.
+    """
+    versions = ParquetTable(spark, work_folder(spark, "versions").path, TRIAL_VERSIONS)
+    timeline.start_versions(versions, read_table(spark, tables, HISTORY))
+    timeline.merge_versions(versions, trial_clean(spark, tables))
+    return versions.read()
+
+
 def sinks_purge_retired(spark: SparkSession, tables: str) -> DataFrame:
     """The deleted and deactivated trials, after purging them from copies of both sinks.
 
@@ -162,8 +177,10 @@ def history_lookback_yield(
             count_if(staged_{n} AND ({CHANGED.sql("stored_version", "updated_at")})) AS replaced"""
         for n in days
     )
+    earliest = mark and mark - timedelta(days=max(days))
+    fetched = fetch(TrialSource.from_parquet(spark, tables), earliest, one_pass=True)
     return (
-        with_stored_version(full_load(spark, tables), history, HISTORY.key)
+        with_stored_version(staged_trials(fetched, BATCH_ID), history, HISTORY.key)
         .withColumns(is_staged)
         .selectExpr(stack(overlaps))
     )

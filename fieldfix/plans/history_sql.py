@@ -1,7 +1,7 @@
 """The comparisons and repairs of the sinks, as DuckDB SQL."""
 
 from fieldfix.plans.runs_sql import as_unified, upserted
-from fieldfix.plans.trials_sql import MARK, STEPS, distance_km, on_globe
+from fieldfix.plans.trials_sql import MARK, STEPS, distance_km, geometry, on_globe
 from fieldfix.schemas import HISTORY
 
 RELOAD_ACTIONS = f"""{STEPS}
@@ -114,3 +114,14 @@ SELECT h.id_download_batch, count(*) AS trials, min(changed_at) AS first_change,
 FROM changes h JOIN batches USING (id_download_batch)
 LEFT JOIN ensayo_unificado u ON u.id_ensay = h.id_ensayo AND u.fuente = h.fuente
 GROUP BY ALL"""
+
+ALL_VERSIONS = f"""{STEPS}, offered AS (
+    SELECT *, 0 AS place FROM ensayo_historico
+    UNION ALL BY NAME
+    SELECT *, {geometry("longitud", "latitud")} AS geometry_hex FROM kept
+), versions AS (
+    SELECT * EXCLUDE (place), coalesce(updated_at, created_at) AS valid_from FROM offered
+    QUALIFY place = min(place) OVER (PARTITION BY id_ensayo, valid_from)
+)
+SELECT *, lead(valid_from) OVER trial AS valid_to, row_number() OVER trial AS version_number
+FROM versions WINDOW trial AS (PARTITION BY id_ensayo ORDER BY valid_from)"""

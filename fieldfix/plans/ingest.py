@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldfix.errors import BatchIdError
 from fieldfix.operators.cleaning import assess, kept_rows
-from fieldfix.operators.counters import enforce, run_counters
-from fieldfix.operators.extract import changed_since, preprocessed_trials
-from fieldfix.operators.staging import rejected_rows, staged_trials
-from fieldfix.operators.summaries import RUN_SUMMARIES, country_counts
+from fieldfix.operators.counters import REPORTED_COUNTERS, enforce, run_counters
+from fieldfix.operators.extract import Batch, fetch, preprocessed_trials
+from fieldfix.operators.staging import rejected_rows, staged_trials, winners
+from fieldfix.operators.summaries import RUN_SUMMARIES, run_log
 from fieldfix.operators.upsert import CHANGED, Guard, UpsertCounts
-from fieldfix.schemas import HISTORY, QUARANTINE
+from fieldfix.schemas import HISTORY, QUARANTINE, RUN_LOG
 from fieldfix.sinks.database import DatabaseSettings, DatabaseSinks
 from fieldfix.sinks.table import ParquetTable
 from fieldfix.sources.tables import TrialSource
@@ -29,6 +29,9 @@ logger = logging.getLogger(__name__)
 class Sinks(Protocol):
     """Where a run publishes: Parquet tables or a database."""
 
+    def recover(self) -> None:
+        """Finish what the continuous ingest was publishing when it stopped."""
+
     def latest_edit(self) -> datetime | None:
         """The history's greatest ``updated_at``."""
 
@@ -64,13 +67,14 @@ class IngestOptions:
     ``summaries``
         A folder for the batch's column profile, counts, calendar and map markers.
 
-    The last four need every extracted row rather than each trial's winner. They share one pass.
+    The last four need every extracted row. These are stored once, and what gets published is chosen
+    from that very copy. Without any of the four, each trial's winner is found directly.
     """
 
     lookback: timedelta = timedelta(0)
     guard: Guard = CHANGED
     by_bounds: bool = False
-    report: bool = False
+    report: bool = True
     strict: bool = False
     quarantine: str | None = None
     summaries: str | None = None
@@ -82,7 +86,7 @@ class IngestOptions:
 
 @dataclass(frozen=True)
 class RunResult:
-    """What a run did. ``counters`` is empty unless an option asked for the pass that fills it."""
+    """What a run did. ``counters`` is empty if the options turned off the pass that fills it."""
 
     batch_id: int
     mark: datetime | None
@@ -120,12 +124,11 @@ def run_ingest(
     """
     options = options or IngestOptions()
     batch = parse_batch_id(batch_id)
+    sinks.recover()
     mark = to_mark(sinks.latest_edit())
     logger.info("batch %s: %s", batch, f"changes after {mark}" if mark else "full load")
 
-    fetched = changed_since(source, mark and mark - options.lookback)
-    counters = _inspect(fetched, batch, options)
-    staged = sinks.stage(staged_trials(fetched, batch, options.by_bounds))
+    staged, counters = _stage(source, mark and mark - options.lookback, sinks, batch, options)
     if not staged:
         logger.info("batch %s: nothing to ingest", batch)
         return RunResult(batch, mark, counters=counters)
@@ -147,21 +150,36 @@ def ingest_database_publish(
     return sinks.read(sinks.settings.history, HISTORY)
 
 
-def _inspect(fetched: TrialSource, batch: int, options: IngestOptions) -> dict[str, object]:
-    """Count, check, quarantine and summarise the fetched rows, as far as the options ask."""
+def _stage(
+    source: TrialSource, since: datetime | None, sinks: Sinks, batch: int, options: IngestOptions
+) -> tuple[int, dict[str, object]]:
+    """Fetch the changes and fill the staging table; return its rows and the batch's counters."""
     if not (options.report or options.strict or options.quarantine or options.summaries):
-        return {}
-    spark = fetched.trials.sparkSession
-    with spooled(spark, assess(preprocessed_trials(fetched), options.by_bounds)) as assessed:
-        counters = run_counters(fetched, assessed).first()
-        if options.strict:
-            enforce(counters)
-        if options.quarantine:
-            ParquetTable(spark, options.quarantine, QUARANTINE).replace(rejected_rows(assessed))
+        fetched = fetch(source, since, one_pass=not options.by_bounds)
+        return sinks.stage(staged_trials(fetched, batch, options.by_bounds)), {}
+    fetched = fetch(source, since)
+    rows = assess(preprocessed_trials(fetched), options.by_bounds)
+    with spooled(rows.sparkSession, rows) as assessed:
+        counters = _inspect(fetched, assessed, batch, options)
+        return sinks.stage(winners(kept_rows(assessed, batch))), counters
+
+
+def _inspect(
+    fetched: Batch, assessed: DataFrame, batch: int, options: IngestOptions
+) -> dict[str, object]:
+    """Count the assessed rows, and check, quarantine and summarise them as far as options ask."""
+    spark = assessed.sparkSession
+    counters = run_counters(fetched, assessed).first()
+    logger.info("batch %s: %s", batch, ", ".join(f"{counters[n]} {n}" for n in REPORTED_COUNTERS))
+    for country in counters.absent_countries:
+        logger.warning("%s has no trials in this run", country)
+    if options.strict:
+        enforce(counters)
+    if options.quarantine:
+        ParquetTable(spark, options.quarantine, QUARANTINE).replace(rejected_rows(assessed))
+    if options.summaries:
         cleaned = kept_rows(assessed, batch)
-        if options.summaries:
-            for table, summarise in RUN_SUMMARIES:
-                ParquetTable(spark, options.summaries, table).replace(summarise(cleaned))
-        for absent in country_counts(cleaned).where("no_trials_warning").collect():
-            logger.warning("%s has no trials in this run", absent.pais)
+        ParquetTable(spark, options.summaries, RUN_LOG).replace(run_log(cleaned, counters))
+        for table, summarise in RUN_SUMMARIES:
+            ParquetTable(spark, options.summaries, table).replace(summarise(cleaned))
     return counters.asDict()

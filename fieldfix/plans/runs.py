@@ -1,7 +1,8 @@
 """Runs of the daily job that leave the given sinks untouched.
 
 Each query runs the job against sinks of its own in the shared work folder and returns what it
-wrote there. That shows what a night would do before it is done for real.
+wrote there. That shows what a night would do before it is done for real. A query that returns no
+counters doesn't have its run make any.
 """
 
 from __future__ import annotations
@@ -17,18 +18,19 @@ from pyspark.sql import functions as F
 
 from fieldfix.functions.sphere import great_circle_km
 from fieldfix.functions.times import CHANGE_TIME, change_time, changed_after, wall_clock
-from fieldfix.operators.counters import batch_counters, run_counters
-from fieldfix.operators.extract import changed_since
+from fieldfix.operators.cleaning import assess
+from fieldfix.operators.counters import REPORTED_COUNTERS, batch_counters, run_counters
+from fieldfix.operators.extract import fetch, preprocessed_trials
 from fieldfix.operators.staging import rejected_rows
 from fieldfix.operators.upsert import Guard, UpsertCounts
-from fieldfix.plans.ingest import IngestOptions, run_ingest
+from fieldfix.plans.ingest import IngestOptions, RunResult, run_ingest
 from fieldfix.plans.trials import BATCH_ID, assessed_trials, stored_mark, trial_clean
 from fieldfix.rules import FEED
-from fieldfix.schemas import QUARANTINE, TRIALS
+from fieldfix.schemas import QUARANTINE, RUN_LOG, TRIALS
 from fieldfix.sinks.parquet import ParquetSinks
 from fieldfix.sinks.table import ParquetTable
 from fieldfix.sources.tables import TrialSource, read_table
-from fieldfix.workspace import work_folder
+from fieldfix.workspace import spooled, work_folder
 
 __all__ = [
     "ingest_first_load",
@@ -39,6 +41,7 @@ __all__ = [
     "ingest_restart_after_stop",
     "ingest_consecutive_runs",
     "ingest_with_lookback",
+    "ingest_logged_run",
     "ingest_run_report",
     "ingest_strict_gate",
     "ingest_quarantine",
@@ -47,6 +50,7 @@ __all__ = [
 ]
 
 _BATCH = str(BATCH_ID)
+_UNCOUNTED = IngestOptions(report=False)
 
 # Where each run of a catch-up stops reading; None reads everything.
 CATCH_UP_LIMITS = (datetime(2025, 10, 1), datetime(2025, 11, 1), datetime(2025, 12, 1), None, None)
@@ -67,7 +71,7 @@ def ingest_first_load(spark: SparkSession, tables: str, batch_id: str = _BATCH)
     equally late ones. Dirty rows are dropped and never stop the run.
     """
     sinks = working_sinks(spark)
-    run_ingest(TrialSource.from_parquet(spark, tables), sinks, batch_id)
+    run_ingest(TrialSource.from_parquet(spark, tables), sinks, batch_id, _UNCOUNTED)
     return sinks.history.read()
 
 
@@ -77,7 +81,7 @@ def ingest_load_by_bounds(spark: SparkSession, tables: str, batch_id: str = _BAT
     Unlike the standard repair, this keeps the axes of unsigned pairs in order and northern Brazil
     north of the equator. A pair that no reading brings into the box is repaired as usual.
     """
-    sinks, options = working_sinks(spark), IngestOptions(by_bounds=True)
+    sinks, options = working_sinks(spark), replace(_UNCOUNTED, by_bounds=True)
     run_ingest(TrialSource.from_parquet(spark, tables), sinks, batch_id, options)
     return sinks.history.read()
 
@@ -90,7 +94,7 @@ def ingest_daily_increment(spark: SparkSession, tables: str, batch_id: str = _BA
     deleted, and a second run changes nothing.
     """
     sinks = working_sinks(spark, tables)
-    run_ingest(TrialSource.from_parquet(spark, tables), sinks, batch_id)
+    run_ingest(TrialSource.from_parquet(spark, tables), sinks, batch_id, _UNCOUNTED)
     return sinks.history.read()
 
 
@@ -101,7 +105,7 @@ def ingest_unified_publish(spark: SparkSession, tables: str, batch_id: str = _BA
     replaces a stored row is decided by that row's own ``updated_at``, not by the history's.
     """
     sinks = working_sinks(spark, tables)
-    run_ingest(TrialSource.from_parquet(spark, tables), sinks, batch_id)
+    run_ingest(TrialSource.from_parquet(spark, tables), sinks, batch_id, _UNCOUNTED)
     return sinks.unified.read()
 
 
@@ -116,7 +120,7 @@ def ingest_staging_refresh(spark: SparkSession, tables: str, batch_id: str = _BA
     history = sinks.history.read()
     last_batch = history.selectExpr("max(id_download_batch)").scalar()
     sinks.staging.replace(history.where(F.col("id_download_batch") == last_batch))
-    run_ingest(TrialSource.from_parquet(spark, tables), sinks, batch_id)
+    run_ingest(TrialSource.from_parquet(spark, tables), sinks, batch_id, _UNCOUNTED)
     return sinks.staging.read()
 
 
@@ -140,10 +144,10 @@ def ingest_restart_after_stop(
     source = TrialSource.from_parquet(spark, tables)
     folder = working_sinks(spark, tables).folder
     with suppress(_DrillStop):
-        run_ingest(source, _StopsBetweenUpserts(spark, folder), batch_id)
+        run_ingest(source, _StopsBetweenUpserts(spark, folder), batch_id, _UNCOUNTED)
 
     sinks = ParquetSinks(spark, folder)
-    run_ingest(source, sinks, batch_id)
+    run_ingest(source, sinks, batch_id, _UNCOUNTED)
     in_history = sinks.history.read().selectExpr(
         "id_ensayo", "updated_at AS history_updated_at", "id_download_batch AS history_batch"
     )
@@ -172,7 +176,7 @@ def ingest_consecutive_runs(
     log = []
     for batch_id, limit in enumerate(limits, start=first_batch_id):
         visible = source.trials.where(change_time() < wall_clock(limit)) if limit else source.trials
-        run = run_ingest(replace(source, trials=visible), sinks, str(batch_id))
+        run = run_ingest(replace(source, trials=visible), sinks, str(batch_id), _UNCOUNTED)
         inserted, replaced = run.history.inserted, run.history.replaced
         log.append(
             sinks.history.read()
@@ -203,11 +207,8 @@ def ingest_with_lookback(
     """
     sinks = working_sinks(spark, tables)
     source = TrialSource.from_parquet(spark, tables)
-    run = run_ingest(source, sinks, batch_id, IngestOptions(lookback=lookback))
-    if run.history == UpsertCounts():
-        written = sinks.history.read().selectExpr("*", "'' AS merge_action").where("false")
-    else:
-        written = sinks.history.last_update("merge_action string")
+    run = run_ingest(source, sinks, batch_id, replace(_UNCOUNTED, lookback=lookback))
+    written = _written_to_history(sinks, run)
     return written.withColumn("mark", wall_clock(run.mark)).selectExpr(
         "id_ensayo",
         "merge_action",
@@ -219,6 +220,44 @@ def ingest_with_lookback(
     )
 
 
+def merge_actions(source: TrialSource, sinks: ParquetSinks, batch_id: str = _BATCH) -> DataFrame:
+    """Run the job on any source, and list the staged trials with what the history did to each.
+
+    The ``merge_action`` is ``insert``, ``replace`` or ``keep``.
+    """
+    run = run_ingest(source, sinks, batch_id, _UNCOUNTED)
+    actions = _written_to_history(sinks, run).select("id_ensayo", "merge_action")
+    staged = sinks.staging.read().where(F.lit(run.staged > 0))
+    return staged.join(actions, "id_ensayo", "left").selectExpr(
+        "id_ensayo",
+        "coalesce(merge_action, 'keep') AS merge_action",
+        "fecha_de_siembra",
+        "created_at",
+        "updated_at",
+        "longitud",
+        "latitud",
+    )
+
+
+def _written_to_history(sinks: ParquetSinks, run: RunResult) -> DataFrame:
+    if run.history == UpsertCounts():
+        return sinks.history.read().selectExpr("*", "'' AS merge_action").where("false")
+    return sinks.history.last_update("merge_action string")
+
+
+def ingest_logged_run(spark: SparkSession, tables: str, batch_id: str = _BATCH) -> DataFrame:
+    """The log of one run, made from the very rows that it publishes.
+
+    The ``counter`` section has the counts of :func:`ingest_run_report`. The sections ``country``,
+    ``level`` and ``day`` count the night's cleaned rows, and ``column`` their filled values. A
+    country has a ``warning`` if none of its fetched rows has a coordinate pair.
+    """
+    sinks = working_sinks(spark, tables)
+    options = IngestOptions(summaries=sinks.folder)
+    run_ingest(TrialSource.from_parquet(spark, tables), sinks, batch_id, options)
+    return ParquetTable(spark, sinks.folder, RUN_LOG).read().orderBy("section", "item")
+
+
 def ingest_run_report(spark: SparkSession, tables: str) -> DataFrame:
     """The next run's mark and how many rows it fetches, merges, drops, swaps and stages.
 
@@ -227,20 +266,10 @@ def ingest_run_report(spark: SparkSession, tables: str) -> DataFrame:
     describe rows that may or may not be kept.
     """
     mark = stored_mark(spark, tables)
-    counters = run_counters(changed_since(TrialSource.from_parquet(spark, tables), mark))
+    batch = fetch(TrialSource.from_parquet(spark, tables), mark)
+    counters = run_counters(batch, assess(preprocessed_trials(batch)))
     return counters.withColumn("mark", wall_clock(mark)).selectExpr(
-        "if(mark IS NULL, 'full', 'incremental') AS load_mode",
-        "mark",
-        "fetched",
-        "repeated",
-        "bad_number",
-        "no_coordinates",
-        "missing_mandatory",
-        "no_pair",
-        "swapped",
-        "out_of_range",
-        "duplicate_key",
-        "staged",
+        "if(mark IS NULL, 'full', 'incremental') AS load_mode", "mark", *REPORTED_COUNTERS
     )
 
 
@@ -265,7 +294,8 @@ def ingest_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     Coordinates are shown unrepaired.
     """
     quarantine = ParquetTable(spark, work_folder(spark, "quarantine").path, QUARANTINE)
-    quarantine.replace(rejected_rows(assessed_trials(spark, tables)))
+    with spooled(spark, assessed_trials(spark, tables)) as assessed:
+        quarantine.replace(rejected_rows(assessed))
     coordinates = [c for c in QUARANTINE.columns if c.endswith(("_latitud", "_longitud"))]
     return quarantine.read().selectExpr(
         "id_ensayo",

@@ -4,6 +4,7 @@ from fieldfix.plans.trials_sql import (
     ASSESSING_STEPS,
     FITTING_READINGS,
     MARK,
+    SERVED,
     STEPS,
     after,
     distance_km,
@@ -116,6 +117,34 @@ SELECT if({MARK} IS NULL, 'full', 'incremental') AS load_mode, {MARK} AS mark,
        count(*) FILTER (WHERE outcome = 'kept' AND place = 1) AS staged
 FROM ranked WHERE {after(MARK)}"""
 
+RUN_LOG = f"""{STEPS}, tonight AS (FROM cleaned WHERE {after(MARK)}), items AS (
+    SELECT 'counter' AS section, item, row_count, false AS warning
+    FROM (SELECT * EXCLUDE (load_mode, mark) FROM ({RUN_COUNTERS}))
+    UNPIVOT (row_count FOR item IN (COLUMNS(*)))
+    UNION ALL
+    SELECT 'country', served, (SELECT count(*) FROM tonight WHERE pais = served),
+           served NOT IN (SELECT pais FROM assessed
+                          WHERE {after(MARK)} AND outcome IN ('kept', 'out_of_range'))
+    FROM (SELECT unnest(list_value{SERVED}) AS served)
+    UNION ALL
+    SELECT 'level', fuente_de_coordenadas, count(*), false FROM tonight GROUP BY ALL
+    UNION ALL
+    SELECT 'day', strftime(feat_date, '%Y-%m-%d'), count(*), false FROM tonight GROUP BY ALL
+    UNION ALL
+    SELECT 'column', item, row_count, false
+    FROM (SELECT count(COLUMNS(*)) FROM tonight) UNPIVOT (row_count FOR item IN (COLUMNS(*)))
+)
+SELECT section, item, (row_number() OVER (PARTITION BY section ORDER BY item))::INT AS item_order,
+       row_count, warning
+FROM items"""
+
+MERGE_ACTIONS = f"""{_RUN}
+SELECT id_ensayo,
+       CASE WHEN t.id_ensayo IS NULL THEN 'insert' WHEN s.updated_at <> t.updated_at THEN 'replace'
+            ELSE 'keep' END AS merge_action,
+       s.fecha_de_siembra, s.created_at, s.updated_at, s.longitud, s.latitud
+FROM staged s LEFT JOIN ensayo_historico t USING (id_ensayo)"""
+
 VERDICTS_PER_DAY = f"""{STEPS}
 SELECT coalesce(updated_at, created_at)::DATE AS change_day, count(*) AS batch_rows,
        count(*) FILTER (WHERE outcome = 'kept') AS kept_rows,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldfix.operators import summaries
 from fieldfix.operators.cleaning import assess, clean
-from fieldfix.operators.extract import changed_since, extract_trials, preprocessed_trials
+from fieldfix.operators.extract import extract_trials, fetch, preprocessed_trials
 from fieldfix.operators.staging import staged_trials
 from fieldfix.plans.ingest import high_water_mark
 from fieldfix.schemas import HISTORY
@@ -41,7 +41,7 @@ def assessed_trials(spark: SparkSession, tables: str) -> DataFrame:
 
 def full_load(spark: SparkSession, tables: str, batch_id: int = BATCH_ID) -> DataFrame:
     """The rows that a run without a mark would stage."""
-    return staged_trials(TrialSource.from_parquet(spark, tables), batch_id)
+    return staged_trials(fetch(TrialSource.from_parquet(spark, tables), one_pass=True), batch_id)
 
 
 def trial_extract(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,7 +51,7 @@ def trial_extract(spark: SparkSession, tables: str) -> DataFrame:
     other details are null where absent. It comes once for each combination of its details, repeats
     included. ``nombre_ensayo`` is the name of its stage.
     """
-    return extract_trials(TrialSource.from_parquet(spark, tables))
+    return extract_trials(fetch(TrialSource.from_parquet(spark, tables)))
 
 
 def trial_extract_incremental(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,7 +61,7 @@ def trial_extract_incremental(spark: SparkSession, tables: str) -> DataFrame:
     the mark. Changes to other tables fetch nothing. Without a mark this is the whole extract.
     """
     source = TrialSource.from_parquet(spark, tables)
-    return extract_trials(changed_since(source, stored_mark(spark, tables)))
+    return extract_trials(fetch(source, stored_mark(spark, tables)))
 
 
 def trial_preprocess(spark: SparkSession, tables: str) -> DataFrame:
@@ -70,7 +70,7 @@ def trial_preprocess(spark: SparkSession, tables: str) -> DataFrame:
     ``bad_number`` marks the rows in which a coordinate was typed but is no plain decimal number,
     such as ``-31,4``. That coordinate is null.
     """
-    return preprocessed_trials(TrialSource.from_parquet(spark, tables))
+    return preprocessed_trials(fetch(TrialSource.from_parquet(spark, tables)))
 
 
 def trial_clean(spark: SparkSession, tables: str, batch_id: int = BATCH_ID) -> DataFrame:

@@ -109,6 +109,10 @@ _LOCATED = {
 CLEANED = Table("cleaned", {**_LOCATED, "feat_date": "timestamp_ntz"})
 HISTORY = Table("ensayo_historico", {**_LOCATED, "geometry_hex": "string"}, ("id_ensayo",))
 STAGING = Table("ensayo_staging", HISTORY.types, HISTORY.key)
+_PERIOD = {"valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz", "version_number": "bigint"}
+TRIAL_VERSIONS = Table(
+    "ensayo_versiones", {**HISTORY.types, **_PERIOD}, ("id_ensayo", "valid_from")
+)
 QUARANTINE = Table(
     "ensayo_cuarentena", {**_PREPROCESSED, "bad_number": "boolean", "reason": "string"}
 )
@@ -160,3 +164,13 @@ MARKERS = Table(
     "markers",
     {"longitud": "double", "latitud": "double", "geometry_hex": "string", "popup": "string"},
 )
+RUN_LOG = Table(
+    "run_log",
+    {
+        "section": "string",
+        "item": "string",
+        "item_order": "int",
+        "row_count": "bigint",
+        "warning": "boolean",
+    },
+)

@@ -13,11 +13,7 @@ from fieldfix.sinks.table import ParquetTable
 
 
 def upsert(
-    table: ParquetTable,
-    rows: DataFrame,
-    guard: Guard,
-    is_written: bool = False,
-    stream_batch: int | None = None,
+    table: ParquetTable, rows: DataFrame, guard: Guard, is_written: bool = False
 ) -> UpsertCounts:
     """Insert the new keys of ``rows`` and replace the stored rows that ``guard`` gives up.
 
@@ -30,7 +26,7 @@ def upsert(
     taken = changes(rows, stored, table.table.key, guard).observe(
         inserts, F.expr("count_if(merge_action = 'insert') AS rows")
     )
-    written = table.update(taken, version, stream_batch)
+    written = table.update(taken, version)
     return UpsertCounts(inserts.get["rows"], written - inserts.get["rows"])
 
 
@@ -49,11 +45,17 @@ class ParquetSinks:
         for sink in (self.history, self.unified):
             sink.start_from(tables)
 
+    def recover(self) -> None:
+        """Give the history a stream's batch that a stop left in the unified table alone."""
+        published, history = self.unified.versions.current(), self.history.versions.current()
+        if published.stream_batch > history.stream_batch:
+            self.history.update(self.staging.read(), history, published.stream_batch)
+
     def latest_edit(self) -> datetime | None:
         return self.history.latest("updated_at")
 
     def stage(self, rows: DataFrame) -> int:
-        return self.staging.replace(rows, unless_empty=True)
+        return self.staging.replace(rows, stream_batch=-1, unless_empty=True)
 
     def check_staging(self) -> None:
         require_unique(self.staging.read(), schemas.STAGING.key)
@@ -63,3 +65,12 @@ class ParquetSinks:
 
     def publish_history(self, guard: Guard) -> UpsertCounts:
         return upsert(self.history, self.staging.read(), guard, is_written=True)
+
+    def publish_stream_batch(self, rows: DataFrame, number: int) -> None:
+        """Stage rows and store them in both sinks, skipping the steps done before a stop."""
+        if self.staging.versions.current().stream_batch < number:
+            if not self.staging.replace(rows, stream_batch=number, unless_empty=True):
+                return
+        if self.unified.versions.current().stream_batch < number:
+            self.unified.update(to_unified(self.staging.read()), stream_batch=number)
+        self.recover()

@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfix.files import Folder, require_stored_columns
+from fieldfix.files import Folder
+from fieldfix.footers import require_stored_columns
 from fieldfix.functions.times import wall_clock
 from fieldfix.operators.joins import prefilter
 from fieldfix.schemas import Table

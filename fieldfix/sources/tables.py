@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfix import schemas
-from fieldfix.files import Folder, require_stored_columns
+from fieldfix.files import Folder
+from fieldfix.footers import require_stored_columns
+from fieldfix.functions.text import is_bad_number, parse_id, parse_number
+from fieldfix.functions.times import ZONED, utc_wall_clock
 from fieldfix.operators.joins import fits_broadcast, measure
 from fieldfix.schemas import Table
 from fieldfix.sinks.table import ParquetTable
@@ -16,6 +19,9 @@ from fieldfix.sinks.table import ParquetTable
 # How many times their size on disk Parquet files are assumed to take in memory.
 _PARQUET_EXPANSION = 20
 
+# Marks a farm, lot or locality with a coordinate that is stored as text and is no number.
+BAD_SITE = "bad_site"
+
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A Parquet table with its declared schema; extra columns are left out, missing ones raise.
@@ -37,34 +43,59 @@ def read_lookup(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     Shuffling the trials by a lookup's few ids would leave most of a cluster idle.
     """
     rows = read_table(spark, folder, table)
-    size_bytes = Folder(spark, table.path_in(folder)).size_bytes() * _PARQUET_EXPANSION
-    return F.broadcast(rows) if fits_broadcast(spark, size_bytes) else rows
+    return F.broadcast(rows) if fits_broadcast(spark, _memory_bytes(spark, folder, table)) else rows
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """``rows`` with exactly the declared columns, in their order and types.
 
     Names match whatever their case and underscores, so ``IdAnio`` serves as ``id_anio``. Where a
-    number is stored as text, empty text is null.
+    number is stored as text, text that spells none is null. A zoned time becomes its time in UTC,
+    whatever the session's zone.
+    """
+    rows = _with_declared_names(rows, table)
+    return rows.select(*_declared_values(rows, table))
+
+
+def read_catalog_table(spark: SparkSession, namespace: str, table: Table) -> DataFrame:
+    """A catalog table, as by :func:`conform`. Its name may be written without the underscores.
+
+    What conversion would hide is kept in further columns: zoned times as they are stored, so that
+    a filter on them can reach the scan, and :data:`BAD_SITE` where coordinates are text.
     """
+    has_underscores = spark.catalog.tableExists(f"{namespace}.{table.name}")
+    name = table.name if has_underscores else _compact(table.name)
+    rows = _with_declared_names(spark.table(f"{namespace}.{name}"), table)
+    originals = [F.col(c).alias(ZONED + c) for c, kind in rows.dtypes if kind == "timestamp"]
+    if typed := [c for c in ("latitud", "longitud") if (c, "string") in rows.dtypes]:
+        originals.append(F.array_max(F.array(*map(is_bad_number, typed))).alias(BAD_SITE))
+    return rows.select(*_declared_values(rows, table), *originals)
+
+
+def _with_declared_names(rows: DataFrame, table: Table) -> DataFrame:
     declared = {_compact(column): column for column in table.columns}
     rows = rows.toDF(*(declared.get(_compact(name), name) for name in rows.columns))
     table.require(rows.columns)
-    stored_types = dict(rows.dtypes)
+    return rows.select(*table.columns)
 
-    def typed(column: str, kind: str) -> str:
-        is_spelled_out = stored_types[column] == "string" and kind != "string"
-        value = f"nullif({column}, '')" if is_spelled_out else column
-        return f"CAST({value} AS {kind}) AS {column}"
 
-    return rows.selectExpr(*(typed(column, kind) for column, kind in table.types.items()))
+def _declared_values(rows: DataFrame, table: Table) -> list[Column]:
+    def converted(column: str, stored: str) -> Column:
+        kind = table.types[column]
+        if (stored, kind) == ("timestamp", "timestamp_ntz"):
+            return utc_wall_clock(column)
+        if (stored, kind) == ("string", "double"):
+            return parse_number(column)
+        if stored == "string" and kind in ("int", "bigint"):
+            return F.coalesce(parse_id(column).try_cast(kind), parse_number(column).try_cast(kind))
+        value = f"nullif({column}, '')" if stored == "string" != kind else column
+        return F.expr(f"CAST({value} AS {kind})")
 
+    return [converted(column, stored).alias(column) for column, stored in rows.dtypes]
 
-def read_catalog_table(spark: SparkSession, namespace: str, table: Table) -> DataFrame:
-    """A catalog table in its declared form. Its name may be written without the underscores."""
-    has_underscores = spark.catalog.tableExists(f"{namespace}.{table.name}")
-    name = table.name if has_underscores else _compact(table.name)
-    return conform(spark.table(f"{namespace}.{name}"), table)
+
+def _memory_bytes(spark: SparkSession, folder: str, table: Table) -> int:
+    return Folder(spark, table.path_in(folder)).size_bytes() * _PARQUET_EXPANSION
 
 
 def _compact(name: str) -> str:
@@ -87,7 +118,7 @@ SOURCE_TABLES = {
 
 @dataclass(frozen=True)
 class TrialSource:
-    """The ten raw tables that describe the trials."""
+    """The ten raw tables that describe the trials, and whether farms and lots can be broadcast."""
 
     trials: DataFrame
     attributes: DataFrame
@@ -99,6 +130,7 @@ class TrialSource:
     sub_regions: DataFrame
     macro_regions: DataFrame
     countries: DataFrame
+    has_few_sites: bool = False
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> TrialSource:
@@ -108,7 +140,9 @@ class TrialSource:
             reader = read_lookup if table in schemas.LOOKUPS else read_table
             return reader(spark, folder, table)
 
-        return cls(**{field: read(table) for field, table in SOURCE_TABLES.items()})
+        tables = {field: read(table) for field, table in SOURCE_TABLES.items()}
+        size = sum(_memory_bytes(spark, folder, sites) for sites in (schemas.FARMS, schemas.LOTS))
+        return cls(**tables, has_few_sites=fits_broadcast(spark, size))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> TrialSource:

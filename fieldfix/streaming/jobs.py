@@ -4,7 +4,8 @@ Each takes a streaming DataFrame and the folder in which it keeps its table and
 has a watermark: the table ends up the same however the rows are ordered and split into batches.
 
 A job that needs the other source tables takes a function that reads them, and calls it for every
-batch. Tables that were read once would never show the details of trials that arrive later.
+batch. Tables that were read once would never show the details of trials that arrive later. Where
+they don't change, the function should return the same :func:`extract.narrowed` source every time.
 """
 
 from __future__ import annotations
@@ -22,10 +23,11 @@ from fieldfix.functions.text import parse_number
 from fieldfix.functions.times import CHANGE_TIME
 from fieldfix.operators import extract
 from fieldfix.operators.cleaning import assess, nan_to_null
+from fieldfix.operators.combinations import join_spread
 from fieldfix.operators.staging import staged_trials
-from fieldfix.operators.upsert import Guard
-from fieldfix.schemas import EXTRACT, HISTORY, TRIALS, Table
-from fieldfix.sinks.parquet import upsert
+from fieldfix.operators.upsert import Guard, changes
+from fieldfix.schemas import ATTRIBUTES, EXTRACT, HISTORY, TRIALS, UNIFIED, Table
+from fieldfix.sinks.parquet import ParquetSinks
 from fieldfix.sinks.table import ParquetTable
 from fieldfix.sources.tables import TrialSource
 from fieldfix.streaming.runner import StreamJob, first_arrivals, stored_batch
@@ -80,15 +82,21 @@ def _add_counts(table: ParquetTable, counts: DataFrame, batch_id: int) -> None:
 
 
 def continuous_ingest(trials: DataFrame, folder: str, read_source: SourceReader) -> StreamJob:
-    """Clean and locate trial rows as they arrive, and keep each trial's winner in the history."""
-    history = _table(trials, folder, HISTORY)
+    """Clean and locate trial rows as they arrive, and keep each trial's winner in both sinks.
+
+    The history decides which rows are taken. It also holds the daily job's mark, so it is written
+    last. After a stop between the two, whichever of the jobs runs next completes the batch.
+    """
+    sinks = ParquetSinks(trials.sparkSession, folder)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        winners = staged_trials(extract.only_trials(read_source(), batch), batch_id)
-        with spooled(history.spark, winners) as staged:
-            upsert(history, staged, _WINS, is_written=True, stream_batch=batch_id)
+        source = replace(read_source(), trials=batch)
+        fetched = extract.fetch_details(source, extract.eligible_trials(source))
+        stored = sinks.history.read(wanted=fetched.trials)
+        taken = changes(staged_trials(fetched, batch_id), stored, HISTORY.key, _WINS)
+        sinks.publish_stream_batch(taken, batch_id)
 
-    return StreamJob(trials, history, write)
+    return StreamJob(TRIALS, trials, sinks.history, write)
 
 
 def latest_trials(trials: DataFrame, folder: str) -> StreamJob:
@@ -99,21 +107,21 @@ def latest_trials(trials: DataFrame, folder: str) -> StreamJob:
         .agg(winner, F.expr("count(*) AS deliveries"))
         .selectExpr(*(f"winner.{column}" for column in TRIALS.columns), "deliveries")
     )
-    return StreamJob(updates, _table(trials, folder, LATEST_TRIALS))
+    return StreamJob(TRIALS, updates, _table(trials, folder, LATEST_TRIALS))
 
 
 def change_calendar(trials: DataFrame, folder: str) -> StreamJob:
     """Keep each day's number of creations and edits. A change that comes again counts once."""
     calendar = _table(trials, folder, CALENDAR)
-    changes = trials.selectExpr(
+    events = trials.selectExpr(
         "id", "updated_at IS NOT NULL AS is_edit", f"{CHANGE_TIME} AS changed_at"
     ).where("changed_at IS NOT NULL")
-    counts = first_arrivals(changes).selectExpr(
+    counts = first_arrivals(events).selectExpr(
         "date(changed_at) AS change_day",
         "bigint(NOT is_edit) AS creations",
         "bigint(is_edit) AS edits",
     )
-    return StreamJob(counts, calendar, partial(_add_counts, calendar))
+    return StreamJob(TRIALS, counts, calendar, partial(_add_counts, calendar))
 
 
 def quality_counters(trials: DataFrame, folder: str, read_source: SourceReader) -> StreamJob:
@@ -126,33 +134,34 @@ def quality_counters(trials: DataFrame, folder: str, read_source: SourceReader)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with spooled(counters.spark, batch) as arrived:
-            source = extract.details_of(read_source(), arrived)
-            rows = assess(extract.preprocessed_trials(source, arrived))
+            fetched = extract.fetch_details(read_source(), arrived)
+            rows = assess(extract.preprocessed_trials(fetched))
             counts = rows.selectExpr(
                 "pais", "outcome", "1L AS trial_rows", "bigint(bad_number) AS bad_number_rows"
             )
             _add_counts(counters, counts, batch_id)
 
     eligible = extract.eligible_trials(replace(read_source(), trials=trials))
-    return StreamJob(first_arrivals(nan_to_null(eligible)), counters, write)
+    return StreamJob(TRIALS, first_arrivals(nan_to_null(eligible)), counters, write)
 
 
 def completed_pairs(new: DataFrame, known: DataFrame) -> DataFrame:
     """The pairs that a batch's ``new`` typed values make with all ``known``, which include them."""
     # The other axis is part of the join key, so values of one axis are never compared. Of two
     # values that arrive together, the latitude makes the pair.
-    completes = F.expr(
-        "new.id_ensayo = known.id_ensayo"
-        " AND known.part = if(new.part = 'latitude', 'longitude', 'latitude')"
-        " AND (known.batch < new.batch OR new.part = 'latitude')"
+    wanting = new.selectExpr(
+        "id_ensayo",
+        "if(part = 'latitude', 'longitude', 'latitude') AS part",
+        "degrees AS new_degrees",
+        "batch AS new_batch",
     )
     return (
-        new.alias("new")
-        .join(known.alias("known"), completes)
+        join_spread(wanting, known, ["id_ensayo", "part"])
+        .where("batch < new_batch OR part = 'longitude'")
         .selectExpr(
-            "new.id_ensayo",
-            "if(new.part = 'latitude', new.degrees, known.degrees) AS latitud",
-            "if(new.part = 'latitude', known.degrees, new.degrees) AS longitud",
+            "id_ensayo",
+            "if(part = 'latitude', degrees, new_degrees) AS latitud",
+            "if(part = 'latitude', new_degrees, degrees) AS longitud",
             "longitud > latitud AS looks_swapped",
         )
     )
@@ -161,8 +170,8 @@ def completed_pairs(new: DataFrame, known: DataFrame) -> DataFrame:
 def coordinate_pairs(attributes: DataFrame, folder: str) -> StreamJob:
     """Pair each trial's typed latitudes and longitudes, in the batch that brings the later one.
 
-    The values so far are kept in a table, not in a stream-stream join, because Spark can split a
-    hot trial in a join of tables but not in a join's state.
+    The values so far are kept in a table, not in a stream-stream join, because a hot trial can be
+    spread over tasks in a join of tables but not in a join's state.
     """
     values, pairs = _table(attributes, folder, TYPED_VALUES), _table(attributes, folder, PAIRS)
     typed = (
@@ -178,7 +187,7 @@ def coordinate_pairs(attributes: DataFrame, folder: str) -> StreamJob:
             completed = completed_pairs(arrived, values.read(wanted=arrived))
             pairs.update(completed, stream_batch=batch_id)
 
-    return StreamJob(first_arrivals(typed), pairs, write)
+    return StreamJob(ATTRIBUTES, first_arrivals(typed), pairs, write)
 
 
 def map_locations(unified: DataFrame, folder: str) -> StreamJob:
@@ -211,4 +220,4 @@ def map_locations(unified: DataFrame, folder: str) -> StreamJob:
         )
         locations.update(totals, stream_batch=batch_id)
 
-    return StreamJob(updates, locations, write)
+    return StreamJob(UNIFIED, updates, locations, write)

@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldfix.operators.extract import narrowed
 from fieldfix.schemas import ATTRIBUTES, TRIALS, UNIFIED, Table
 from fieldfix.sources.tables import TrialSource, read_table
 from fieldfix.streaming import jobs
@@ -61,7 +62,7 @@ def stream_ingest_upsert(spark: SparkSession, tables: str) -> DataFrame:
     ``id_download_batch`` is the number of the stream batch that last wrote the row. An older
     version that arrives late replaces nothing.
     """
-    source = TrialSource.from_parquet(spark, tables)
+    source = narrowed(TrialSource.from_parquet(spark, tables))
     make_job = partial(jobs.continuous_ingest, read_source=lambda: source)
     return replay(spark, tables, TRIALS, make_job)
 
@@ -99,7 +100,7 @@ def stream_quality_counters(spark: SparkSession, tables: str) -> DataFrame:
     The ``outcome`` is ``kept`` or the reason for the drop. Equal extracted rows count once, even if
     they arrive in different batches.
     """
-    source = TrialSource.from_parquet(spark, tables)
+    source = narrowed(TrialSource.from_parquet(spark, tables))
     make_job = partial(jobs.quality_counters, read_source=lambda: source)
     return replay(spark, tables, TRIALS, make_job)
 

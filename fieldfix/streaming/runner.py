@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import json
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldfix.files import require_stored_columns
+from fieldfix.files import Folder
+from fieldfix.footers import require_file_columns, require_stored_columns
 from fieldfix.schemas import Table
 from fieldfix.sinks.table import ParquetTable
+from fieldfix.workspace import setting
 
 # No row is ever too late for these jobs, so their state only grows and belongs on disk.
 _STATE_DEFAULTS = {
@@ -26,7 +30,7 @@ _STATE_DEFAULTS = {
 def read_stream(spark: SparkSession, inbox: str, table: Table, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive anywhere under ``inbox``, with the table's declared schema.
 
-    If files are there already, they must have the declared columns.
+    The files that are there already must have the declared columns; a job checks the later ones.
     """
     arrived = spark.read.schema(table.ddl).parquet(inbox, recursiveFileLookup=True)
     require_stored_columns(arrived, table)
@@ -70,12 +74,14 @@ def _skip_if_stored(table: ParquetTable, batch: DataFrame, batch_id: int) -> boo
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of ``updates`` and the ``table`` that it keeps current.
+    """A stream of ``updates``, made from files of ``source``, and the ``table`` it keeps current.
 
     ``write`` takes a batch of updates and its id, and must record that id in the table. Without
-    it, the updates are rows of the table.
+    it, the updates are rows of the table. A file that lacks a column stops the job before its batch
+    takes any effect, and the job resumes with that batch once the file is mended.
     """
 
+    source: Table
     updates: DataFrame
     table: ParquetTable
     write: Callable[[DataFrame, int], object] | None = None
@@ -91,17 +97,34 @@ class StreamJob:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = (
             self.updates.writeStream.outputMode("update")
-            .option("checkpointLocation", self.table.versions.root / "stream")
+            .option("checkpointLocation", self._progress.path)
             .foreachBatch(self._write_once)
         )
-        with _applied(spark, settings):
+        # A stream copies the session's settings as it starts.
+        with ExitStack() as changed:
+            for name, value in settings.items():
+                changed.enter_context(setting(spark, name, value))
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, partitions: int | None = None) -> None:
         """Process all that has arrived, then stop."""
-        self.start(partitions, availableNow=True).awaitTermination()
+        try:
+            self.start(partitions, availableNow=True).awaitTermination()
+        except StreamingQueryException:
+            # Spark wraps whatever a batch raises. A short file is reported as itself.
+            if started := self._progress.names("offsets"):
+                self._check_files(max(map(int, started)))
+            raise
+
+    @property
+    def _progress(self) -> Folder:
+        return Folder(self.table.spark, self.table.versions.root / "stream")
+
+    def _check_files(self, batch_id: int) -> None:
+        require_file_columns(self.table.spark, _batch_files(self._progress, batch_id), self.source)
 
     def _write_once(self, batch: DataFrame, batch_id: int) -> None:
+        self._check_files(batch_id)
         if _skip_if_stored(self.table, batch, batch_id):
             return
         if self.write:
@@ -110,17 +133,19 @@ class StreamJob:
             self.table.update(batch, stream_batch=batch_id)
 
 
-@contextmanager
-def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change the session's settings for a moment; a stream copies them as it starts."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def _batch_files(progress: Folder, batch_id: int) -> list[str]:
+    """The files of one batch, as the stream logged them; none if it reads something else."""
+
+    def entries(log: str) -> list[dict]:
+        return [json.loads(line) for line in progress.read_text(log).splitlines()[1:]]
+
+    def last_listing(batch: int) -> int:
+        offset = entries(f"offsets/{batch}")[-1] if batch >= 0 else None
+        return offset.get("logOffset", -1) if isinstance(offset, dict) else -1
+
+    files = []
+    for listing in range(last_listing(batch_id - 1) + 1, last_listing(batch_id) + 1):
+        log = f"sources/0/{listing}"
+        listed = entries(log if progress.has(log) else f"{log}.compact")
+        files += [entry["path"] for entry in listed if entry["batchId"] == listing]
+    return files

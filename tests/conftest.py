@@ -63,6 +63,8 @@ def build(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample():
     """Realistic tables with about four thousand trials."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -108,3 +108,15 @@ def physical_plan(rows):
     with redirect_stdout(StringIO()) as text:
         rows.explain()
     return text.getvalue()
+
+
+def counting_reads(rows):
+    """The same rows, and a function that tells how many times over they have been read."""
+    seen, total = rows.sparkSession.sparkContext.accumulator(0), rows.count()
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), lambda: seen.value / total

@@ -1,8 +1,9 @@
 """The command line, as an operator would use it."""
 
 import json
+import re
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -38,11 +39,12 @@ def test_adopt_ingest_mend_and_read(fieldfix, build, tmp_path):
     sinks, source = ("--sinks", tmp_path / "sinks"), ("--source", tables)
     fieldfix("adopt", "--tables", tables, *sinks)
 
-    result = json.loads(fieldfix("ingest", *source, *sinks, "--batch-id", " 7 ", "--report"))
+    result = json.loads(fieldfix("ingest", *source, *sinks, "--batch-id", " 7 "))
     assert (result["batch_id"], result["counters"]["fetched"]) == (7, 2)
     assert result["history"] == {"inserted": 1, "replaced": 0}
 
     assert json.loads(fieldfix("repair", *sinks)) == {"inserted": 1, "replaced": 0}
+    assert json.loads(fieldfix("versions", *source, *sinks, "--batch-id", 8)) == {"written": 0}
     assert "deleted" in fieldfix("purge", *source, *sinks)
     assert "update" in fieldfix("resync", *source, *sinks, "--batch-id", 8, "--by-bounds")
     fieldfix("compact", *sinks)
@@ -64,6 +66,16 @@ def test_stream_then_read(fieldfix, build, tmp_path):
     assert column(tmp_path / "rows", "updated_at") == [EDITED]
 
 
+def test_a_runs_summaries_are_shown_whole_and_in_order(fieldfix, build, tmp_path):
+    days = [EDITED + timedelta(days=n) for n in range(30)]
+    tables = build(ensayo=[trial(-day.toordinal(), day) for day in days])
+    folders = ("--sinks", tmp_path, "--summaries", tmp_path)
+    fieldfix("ingest", "--source", tables, "--batch-id", 1, *folders)
+    for table in ("day_counts", "run_log"):
+        shown = re.findall(r"\d{4}-\d\d-\d\d", fieldfix("read", table, "--folder", tmp_path))
+        assert shown == [str(day.date()) for day in days]
+
+
 def test_a_refused_run_ends_with_a_message_and_status_1(spark, build, tmp_path, capsys):
     assert main(["ingest", "--source", build(), "--sinks", str(tmp_path), "--batch-id", "x"]) == 1
     assert "BatchIdError" in capsys.readouterr().err

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldfix.errors import MissingColumnsError
 from fieldfix.operators.combinations import CELL_SETTING, combine, combine_large
-from fieldfix.operators.extract import extract_trials
+from fieldfix.operators.extract import extract_trials, fetch
 from fieldfix.plans import runs_sql
 from fieldfix.plans.source_audits import attribute_fanout_audit
 from fieldfix.plans.trials import full_load, trial_extract
@@ -69,7 +69,7 @@ def test_a_catalog_gives_the_same_extract_as_files(spark, awkward):
     for table in SOURCE_TABLES.values():
         stored = spark.read.parquet(table.path_in(awkward))
         stored.toDF(*map(str.upper, stored.columns)).createOrReplaceGlobalTempView(table.name)
-    from_catalog = extract_trials(TrialSource.from_catalog(spark, "global_temp"))
+    from_catalog = extract_trials(fetch(TrialSource.from_catalog(spark, "global_temp")))
     assert_same_rows(from_catalog, trial_extract(spark, awkward))
 
 
@@ -77,11 +77,12 @@ def test_a_catalog_may_use_camel_case_and_store_numbers_as_text(spark, awkward):
     for table in SOURCE_TABLES.values():
         stored = spark.read.parquet(table.path_in(awkward))
         numbers = {"latitud", "longitud", "id_anio"} & set(stored.columns)
-        stored = stored.withColumns({c: F.expr(f"coalesce(string({c}), '')") for c in numbers})
+        spelled = "coalesce(replace(string({}), 'Infinity', '1e999'), '')"
+        stored = stored.withColumns({c: F.expr(spelled.format(c)) for c in numbers})
         name, *columns = (n.title().replace("_", "") for n in (table.name, *stored.columns))
         spark.catalog.dropGlobalTempView(table.name)
         stored.toDF(*columns).createOrReplaceGlobalTempView(name)
-    from_catalog = extract_trials(TrialSource.from_catalog(spark, "global_temp"))
+    from_catalog = extract_trials(fetch(TrialSource.from_catalog(spark, "global_temp")))
     assert_same_rows(from_catalog, trial_extract(spark, awkward))
 
 

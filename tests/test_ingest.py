@@ -6,12 +6,17 @@ from datetime import datetime, timedelta
 import pytest
 
 from fieldfix import errors, schemas
-from fieldfix.operators.summaries import RUN_SUMMARIES
+from fieldfix.operators.summaries import (
+    RUN_SUMMARIES,
+    change_calendar,
+    country_counts,
+    level_counts,
+)
 from fieldfix.operators.upsert import UpsertCounts
-from fieldfix.plans import maintenance, runs_sql
+from fieldfix.plans import maintenance, runs_sql, timeline
 from fieldfix.plans.ingest import IngestOptions, parse_batch_id, run_ingest
 from fieldfix.plans.runs import working_sinks
-from fieldfix.plans.trials import full_load
+from fieldfix.plans.trials import full_load, trial_clean
 from fieldfix.sinks.parquet import ParquetSinks
 from fieldfix.sinks.table import ParquetTable
 from fieldfix.sources.tables import TrialSource, read_table
@@ -146,6 +151,36 @@ def test_a_run_reports_quarantines_and_summarises_its_own_batch(spark, build, tm
     assert [len(tuples(written(table))) for table, _ in RUN_SUMMARIES] == [27, 1, 5, 1, 1]
 
 
+def test_every_run_counts_its_rows_and_warns_of_absent_countries(spark, build, caplog):
+    tables = build(
+        ensayo=[trial(1), trial(2, id_localidad=UNPLACED), trial(3, id_localidad=PRAIRIE)],
+        ensayo_dato_complementario=typed_pair(3, "-200", "41"),
+    )
+    with caplog.at_level(logging.INFO, "fieldfix"):
+        counters = run(spark, tables, working_sinks(spark)).counters
+    assert counters["absent_countries"] == ["BRASIL", "URUGUAY", "PARAGUAY"]
+    assert "3 fetched" in caplog.text
+    assert "1 no_coordinates" in caplog.text
+    assert "BRASIL has no trials" in caplog.text
+
+
+@pytest.mark.parametrize("summarise", [country_counts, level_counts, change_calendar])
+def test_small_summaries_come_in_key_order(spark, nothing_is_small, sample, summarise):
+    keys = [row[0] for row in summarise(read_table(spark, sample, schemas.HISTORY)).collect()]
+    assert len(keys) > 3
+    assert keys == sorted(keys)
+
+
+def test_a_late_version_takes_its_place_and_a_second_merge_writes_nothing(spark, build, tmp_path):
+    stored = [published(1, updated_at=LATER), published(2)]
+    tables = build(ensayo=[trial(1, MARK), trial(1, LATER)], ensayo_historico=stored)
+    table = ParquetTable(spark, str(tmp_path), schemas.TRIAL_VERSIONS)
+    timeline.start_versions(table, read_table(spark, tables, schemas.HISTORY))
+    assert [timeline.merge_versions(table, trial_clean(spark, tables)) for _ in range(2)] == [2, 0]
+    periods = table.read().select("id_ensayo", "version_number", "valid_to", "id_download_batch")
+    assert tuples(periods) == [(1, 1, LATER, 9001), (1, 2, None, 1), (2, 1, None, 1)]
+
+
 def test_a_run_by_bounds_places_what_the_standard_repair_misplaces(spark, build):
     typed = {1: ("60.5", "33.25"), 2: ("93.5", "41.5"), 3: ("-10", "20"), 4: ("-200", "-33")}
     tables = build(

@@ -25,6 +25,7 @@ STATEMENTS = {
     "ingest_restart_after_stop": runs_sql.VERSIONS_AFTER_RUN,
     "ingest_consecutive_runs": runs_sql.CATCH_UP_LOG,
     "ingest_with_lookback": runs_sql.ROWS_WRITTEN_WITH_LOOKBACK,
+    "ingest_logged_run": runs_sql.RUN_LOG,
     "ingest_run_report": runs_sql.RUN_COUNTERS,
     "ingest_strict_gate": runs_sql.VERDICTS_PER_DAY,
     "ingest_quarantine": runs_sql.QUARANTINED_ROWS,
@@ -41,6 +42,7 @@ STATEMENTS = {
     "upsert_action_log": history_sql.RELOAD_ACTIONS,
     "upsert_newer_wins": history_sql.HISTORY_WHERE_NEWER_WINS,
     "history_full_resync": history_sql.RESYNC_ACTIONS,
+    "history_versions": history_sql.ALL_VERSIONS,
     "sinks_purge_retired": history_sql.RETIRED_TRIALS,
     "unified_repair_from_history": history_sql.REPAIRED_UNIFIED,
     "history_stale_rows": history_sql.STALE_ROWS,
@@ -95,7 +97,10 @@ def test_query_matches_sql(spark, request, name, tables):
         "trial_extract",
         "trial_extract_incremental",
         "trial_preprocess",
+        "ingest_first_load",
         "ingest_daily_increment",
+        "ingest_quarantine",
+        "history_versions",
         "ingest_run_report",
         "batch_lineage",
         "site_fix_worklist",

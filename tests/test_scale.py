@@ -3,25 +3,58 @@
 import random
 import re
 from collections import Counter
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
+from functools import partial
 from itertools import accumulate
+from statistics import median
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from fieldfix.operators.extract import changed_since, eligible_trials
+from fieldfix.operators.combinations import CELL_SETTING
+from fieldfix.operators.extract import (
+    changed_since,
+    eligible_trials,
+    extract_trials,
+    fetch,
+    narrowed,
+)
 from fieldfix.operators.joins import BROADCAST_SETTING, join_back, measure, prefilter
+from fieldfix.operators.radius_search import nearest_within
 from fieldfix.operators.running import with_preceding, with_rank
-from fieldfix.plans import runs_sql
-from fieldfix.plans.ingest import run_ingest
+from fieldfix.operators.staging import rejected_rows
+from fieldfix.plans import runs_sql, trials_sql
+from fieldfix.plans.history import history_lookback_yield
+from fieldfix.plans.ingest import IngestOptions, run_ingest
 from fieldfix.plans.maps import map_marker_sample
+from fieldfix.plans.proximity import nearest_locality
 from fieldfix.plans.runs import working_sinks
-from fieldfix.plans.trials import full_load, trial_clean
+from fieldfix.plans.trials import assessed_trials, full_load, stored_mark, trial_clean
+from fieldfix.schemas import TRIALS
 from fieldfix.sources.tables import SOURCE_TABLES, TrialSource
+from fieldfix.streaming import jobs
+from fieldfix.streaming.replays import replay
 from fieldfix.workspace import CHECKPOINT_SETTING, shared_folder, spooled, work_folder
-from tests.helpers import assert_same_rows, frame, physical_plan, rows_per_task, run_sql, tuples
+from tests.builders import UNPLACED, published, site, trial
+from tests.helpers import (
+    assert_same_rows,
+    counting_reads,
+    frame,
+    physical_plan,
+    rows_per_task,
+    run_sql,
+    tuples,
+)
+
+GROWING_TABLES = ("trials", "attributes", "milestones")
+
+
+@pytest.fixture
+def many_tasks(configure, nothing_is_small):
+    configure({"spark.sql.shuffle.partitions": 16})
 
 
 @pytest.fixture
@@ -29,17 +62,114 @@ def whole_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": 10_000})
 
 
-@pytest.mark.parametrize("query", [trial_clean, full_load])
-def test_the_ingest_reads_attribute_values_once_and_stays_in_the_jvm(
-    spark, whole_plans, sample, query
-):
-    plan = physical_plan(query(spark, sample))
+def test_the_ingest_filters_attributes_at_the_scan_and_stays_in_the_jvm(spark, whole_plans, sample):
+    plan = physical_plan(full_load(spark, sample))
     (scan,) = re.findall(r"FileScan .*ensayo_dato_complementario.*", plan)
     assert "EqualTo(activo,1)" in scan
     assert "In(id_dato_complementario, [1,2,73,74])" in scan
+    plan += physical_plan(trial_clean(spark, sample))
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def watched(source, *names):
+    """The source, and a function that tells how often each named table has been read."""
+    tables = {name: counting_reads(getattr(source, name)) for name in names}
+    counted = replace(source, **{name: rows for name, (rows, _) in tables.items()})
+    return counted, lambda: [reads() for _, reads in tables.values()]
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_the_extract_reads_its_tables_once_over_all_its_jobs(spark, request, awkward, is_large):
+    if is_large:
+        request.getfixturevalue("nothing_is_small")
+    source, reads = watched(TrialSource.from_parquet(spark, awkward), *GROWING_TABLES)
+    assert_same_rows(extract_trials(fetch(source)), run_sql(awkward, trials_sql.EXTRACTED_TRIALS))
+    assert reads() == [1, 1, 1]
+
+
+@pytest.mark.parametrize("history", [[], [published(9, updated_at=datetime(2020, 1, 1))]])
+def test_an_audited_run_reads_its_tables_once_over_all_its_jobs(spark, build, tmp_path, history):
+    tables = build(
+        ensayo=[trial(1), trial(2, id_localidad=UNPLACED)],
+        ensayo_dato_complementario=[(1, 2, "7", 1)],
+        fecha_ensayo=[(1, 1, 1, datetime(2025, 11, 1))],
+        lote=[site(7, -60.5, -33.25)],
+        ensayo_historico=history,
+    )
+    source, reads = watched(TrialSource.from_parquet(spark, tables), *GROWING_TABLES, "lots")
+    options = IngestOptions(strict=True, quarantine=str(tmp_path), summaries=str(tmp_path))
+    assert run_ingest(source, working_sinks(spark, tables), "1", options).staged == 1
+    assert reads() == [1, 1, 1, 1]
+
+
+@pytest.mark.parametrize("job", [jobs.continuous_ingest, jobs.quality_counters])
+def test_a_stream_reads_static_details_once_over_all_its_batches(spark, awkward, job):
+    source, reads = watched(TrialSource.from_parquet(spark, awkward), "attributes", "milestones")
+    source = narrowed(source)
+    assert replay(spark, awkward, TRIALS, partial(job, read_source=lambda: source)).count()
+    assert reads() == [1, 1]
+
+
+@pytest.mark.parametrize("hot_trial", ["0L", "id"])
+def test_a_site_in_a_third_of_all_rows_overloads_no_task(spark, many_tasks, empty, hot_trial):
+    attributes = spark.range(0, 90_000, numPartitions=16).selectExpr(
+        f"if(id % 3 = 0, {hot_trial}, id) AS id_ensayo",
+        "2 AS id_dato_complementario",
+        "string(if(id % 3 = 0, 0, id)) AS valor",
+        "1 AS activo",
+    )
+    lots = spark.range(60_000).selectExpr("id", "'x' AS nombre", "1D AS latitud", "2D AS longitud")
+    source = replace(TrialSource.from_parquet(spark, empty), attributes=attributes, lots=lots)
+    details = fetch(source).details
+    sizes = rows_per_task(details)
+    assert max(sizes) < 3 * median(sizes)
+    assert (sum(sizes), details.where("text = 'x'").count()) == (90_000, 70_000)
+
+
+def test_a_large_trials_streamed_pairs_overload_no_task(spark, many_tasks, configure):
+    configure({CELL_SETTING: 2_000})
+    values = spark.range(21_000).selectExpr(
+        "if(id < 1000, 0, id DIV 2) AS id_ensayo",
+        "if(id % 2 = 0, 'latitude', 'longitude') AS part",
+        "double(id) AS degrees",
+        "0L AS batch",
+    )
+    pairs = jobs.completed_pairs(values, values)
+    sizes = rows_per_task(pairs)
+    assert max(sizes) < 3 * median(sizes)
+    assert sum(sizes) == pairs.distinct().count() == 500 * 500 + 10_000
+
+
+def test_the_quarantine_ranks_once_and_shuffles_only_each_tasks_best_by_trial(spark, sample):
+    with spooled(spark, assessed_trials(spark, sample)) as assessed:
+        plan = physical_plan(rejected_rows(assessed))
+    assert plan.count("Window [row_number()") == 1
+    assert re.search(r"hashpartitioning\(id_ensayo.*\n.*WindowGroupLimit .*Partial", plan)
+
+
+def test_choosing_an_overlap_fetches_no_more_than_the_longest(spark, monkeypatch, sample):
+    moments = []
+
+    def noting_fetch(source, since, **options):
+        moments.append(since)
+        return fetch(source, since, **options)
+
+    monkeypatch.setattr("fieldfix.plans.history.fetch", noting_fetch)
+    history_lookback_yield(spark, sample, days=(1, 30, 7))
+    assert moments == [stored_mark(spark, sample) - timedelta(days=30)]
+
+
+def test_trials_are_not_shuffled_to_their_nearest_locality(spark, configure, sample):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert "hashpartitioning" not in physical_plan(nearest_locality(spark, sample))
+
+
+def test_an_unlimited_search_by_joins_has_a_real_key(spark, nothing_is_small):
+    points = spark.range(100).selectExpr("id", "id * 3D - 150 AS lon", "id - 50D AS lat")
+    plan = physical_plan(nearest_within(points.withColumnRenamed("id", "n"), points, ["n"]))
+    assert not re.search("Cartesian|NestedLoop", plan)
+
+
 def test_the_mark_reaches_the_scan(spark, whole_plans, sample):
     source = changed_since(TrialSource.from_parquet(spark, sample), datetime(2025, 9, 1))
     assert "Or(GreaterThan(updated_at,2025-09-01" in physical_plan(eligible_trials(source))
@@ -84,7 +214,14 @@ def test_a_prefilter_of_any_size_keeps_every_wanted_row(spark, configure, limit,
 
 def test_a_large_increment_filters_details_without_shuffling_them(spark, nothing_is_small, sample):
     source = changed_since(TrialSource.from_parquet(spark, sample), datetime(2025, 9, 1))
-    assert "hashpartitioning(id_ensayo" not in physical_plan(source.attributes)
+    details = prefilter(source.attributes, eligible_trials(source), "id_ensayo")
+    assert "hashpartitioning(id_ensayo" not in physical_plan(details)
+
+
+def test_an_increment_stores_only_the_details_of_its_own_trials(spark, sample):
+    batch = fetch(TrialSource.from_parquet(spark, sample), datetime(2025, 9, 1))
+    assert batch.details.count() > 0
+    assert batch.details.join(batch.trials, "id_ensayo", "left_anti").isEmpty()
 
 
 def test_a_hot_group_is_salted_when_the_groups_are_too_many_to_broadcast(spark, nothing_is_small):

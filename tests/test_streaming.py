@@ -1,6 +1,7 @@
 """Streaming jobs give the same table in any order of arrival, and survive a stop at any write."""
 
 import re
+from datetime import datetime
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -9,7 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from fieldfix.errors import MissingColumnsError
 from fieldfix.plans import runs_sql
-from fieldfix.schemas import ATTRIBUTES, TRIALS, UNIFIED
+from fieldfix.plans.history import sink_reconciliation
+from fieldfix.plans.ingest import run_ingest
+from fieldfix.schemas import ATTRIBUTES, HISTORY, TRIALS, UNIFIED
+from fieldfix.sinks.parquet import ParquetSinks
 from fieldfix.sinks.versions import Versions
 from fieldfix.sources.tables import TrialSource
 from fieldfix.streaming import jobs, replays, replays_sql
@@ -22,7 +26,7 @@ FIRST_LOAD = f"SELECT * EXCLUDE ({BATCH}) FROM ({runs_sql.HISTORY_AFTER_FIRST_LO
 
 # Each job with the table that it streams, its result and how many tables it writes per batch.
 JOBS = {
-    "continuous_ingest": (TRIALS, FIRST_LOAD, 1),
+    "continuous_ingest": (TRIALS, FIRST_LOAD, 3),
     "quality_counters": (TRIALS, replays_sql.OUTCOMES_PER_COUNTRY, 1),
     "latest_trials": (TRIALS, replays_sql.LATEST_TRIALS, 1),
     "change_calendar": (TRIALS, replays_sql.CHANGES_PER_DAY, 1),
@@ -107,6 +111,62 @@ def test_a_stream_of_files_without_a_required_column_is_refused(spark, tmp_path)
         read_stream(spark, str(tmp_path), TRIALS, 1)
 
 
+@pytest.mark.parametrize("earlier", [1, 2])
+def test_a_later_file_without_a_column_stops_the_job_until_it_is_mended(
+    spark, configure, tmp_path, earlier
+):
+    # With two earlier files, the short one is listed in a compacted log.
+    configure({"spark.sql.streaming.fileSource.log.compactInterval": 3})
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    job = jobs.latest_trials(read_stream(spark, str(inbox), TRIALS, 1), str(tmp_path))
+    for number in range(earlier):
+        pq.write_table(arrow_table(TRIALS.types, [trial(number)]), inbox / f"{number}.parquet")
+    job.catch_up()
+
+    late = arrow_table(TRIALS.types, [trial(9)])
+    pq.write_table(late.drop_columns("activo"), inbox / "late.parquet")
+    with pytest.raises(MissingColumnsError, match="activo .*late.parquet"):
+        job.catch_up()
+    assert job.table.read().count() == earlier
+
+    pq.write_table(late, inbox / "late.parquet")
+    job.catch_up()
+    assert tuples(job.table.read().select("id", "activo", "deliveries"))[earlier:] == [(9, 1, 1)]
+
+
+def test_the_sinks_agree_after_a_stream_a_stop_between_its_writes_and_a_daily_run(
+    spark, monkeypatch, build, tmp_path
+):
+    edits = [(1, 1), (2, 2), (1, 3), (3, 4), (4, 5)]
+    rows = [trial(number, datetime(2025, 6, day)) for number, day in edits]
+    source, inbox = TrialSource.from_parquet(spark, build(ensayo=rows)), tmp_path / "inbox"
+    inbox.mkdir()
+    sinks = ParquetSinks(spark, str(tmp_path))
+    stream = read_stream(spark, str(inbox), TRIALS, 1)
+    job = jobs.continuous_ingest(stream, sinks.folder, lambda: source)
+    pq.write_table(arrow_table(TRIALS.types, rows[:2]), inbox / "first.parquet")
+    job.catch_up()
+
+    publish = Versions.publish
+
+    def stop_at_the_history(versions, version):
+        if versions.root.path.endswith(HISTORY.name):
+            raise InterruptedError("stopped between the writes")
+        publish(versions, version)
+
+    pq.write_table(arrow_table(TRIALS.types, rows[2:4]), inbox / "second.parquet")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="between"):
+        patch.setattr(Versions, "publish", stop_at_the_history)
+        job.catch_up()
+    assert (sinks.history.read().count(), sinks.unified.read().count()) == (2, 3)
+
+    for step in (partial(run_ingest, source, sinks, "9001"), job.catch_up):
+        step()
+        assert sinks.history.read().count() == 4
+        assert tuples(sink_reconciliation(spark, sinks.folder)) == []
+
+
 def test_a_job_leaves_the_sessions_settings_alone(spark, empty):
     before = spark.conf.getAll
     replays.stream_trial_latest(spark, empty)
