@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldfix.errors import MissingColumnsError
+from fieldfix.operators.cleaning import nan_to_null
 from fieldfix.operators.combinations import CELL_SETTING, combine, combine_large
 from fieldfix.operators.extract import extract_trials, fetch
 from fieldfix.plans import runs_sql
@@ -83,7 +84,8 @@ def test_a_catalog_may_use_camel_case_and_store_numbers_as_text(spark, awkward):
         spark.catalog.dropGlobalTempView(table.name)
         stored.toDF(*columns).createOrReplaceGlobalTempView(name)
     from_catalog = extract_trials(fetch(TrialSource.from_catalog(spark, "global_temp")))
-    assert_same_rows(from_catalog, trial_extract(spark, awkward))
+    # As text, NaN is no number.
+    assert_same_rows(nan_to_null(from_catalog), nan_to_null(trial_extract(spark, awkward)))
 
 
 @pytest.mark.parametrize("distinct", [False, True])
