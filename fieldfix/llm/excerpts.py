@@ -79,7 +79,8 @@ def compare(excerpts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     is_first, is_new = changes(shared["anchor"]), changes(shared["anchor"], shared["content"])
     groups = np.cumsum(is_first) - 1
-    is_contested = np.bincount(groups[is_new])[groups] > 1
+    # An excerpt that is contested already stands for a different one that may be elsewhere.
+    is_contested = np.bincount(groups, is_new + 2 * (shared["state"] == CONTESTED))[groups] > 1
     found = np.select([~is_new, is_contested], [COPY, CONTESTED], ALONE)
     shared["state"] = np.maximum(shared["state"], found)
     return np.concatenate([alone, shared]), np.r_[np.ones(len(alone), bool), is_first]
