@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldfix.operators.joins import Measured, look_up, measure
+from fieldfix.operators.joins import Measured, measure
 from fieldfix.workspace import checkpoint, checkpoint_with_totals
 
 
@@ -40,13 +41,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _with_parents(edges: DataFrame, parents: Measured) -> DataFrame:
     """Add the ``parent`` of each edge's node, and that of its other end as ``beyond``."""
-    beyond = parents.join_side.toDF("component", "beyond")
-    if parents.is_small:
-        edges = edges.join(beyond, "component", "left")
-    else:
-        # Most edges of a giant component end at its root.
-        edges = look_up(edges, beyond, ["component"])
-    return edges.join(parents.join_side, "node")
+    # Most edges of a giant component end at its root, which makes that a hot key.
+    beyond = replace(parents, rows=parents.rows.toDF("component", "beyond"))
+    return beyond.added_to(edges, ["component"]).join(parents.join_side, "node")
 
 
 def _merge_within_tiles(links: DataFrame) -> DataFrame:

@@ -66,6 +66,12 @@ class Measured:
         """The rows, marked for broadcast if they are small and left to a shuffle if not."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def added_to(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Left join stored ``rows`` to these: by broadcast if small, else by :func:`look_up`."""
+        if self.is_small:
+            return rows.join(self.join_side, list(keys), "left")
+        return look_up(rows, self.rows, keys)
+
 
 def row_bytes(rows: DataFrame) -> Column:
     """The size in memory of a row. Nested values are rated generously by their printed length."""
