@@ -9,6 +9,9 @@ the operators describe.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from fieldfix.llm.frames import unused_name
 from fieldfix.llm.pii import redact_personal_data
 from fieldfix.llm.simhash import drop_near_duplicates
 from fieldfix.llm.toxicity import drop_toxic
+from fieldfix.session import get_session
 from fieldfix.workspace import work_folder
 
 
@@ -67,7 +71,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents.
 
     Each result is written as Parquet to the shared folder and read again, so a lost executor costs
-    part of one stage at most. A stage's files are removed once the next stage has written its own.
+    part of one stage at most. A stage's files are removed once the next stage has written its own,
+    and the last stage's when the application ends.
     """
     docs, previous = queries.read_corpus_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
@@ -77,3 +82,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = spark.read.schema(result.schema).parquet(folder / "rows"), folder
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and keep its result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder with the corpus tables")
+    parser.add_argument("--output", required=True, help="new folder for the tokens as Parquet")
+    args = parser.parse_args(argv)
+    run(get_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
