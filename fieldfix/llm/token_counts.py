@@ -59,7 +59,10 @@ class WordPieces:
                 for n in range(len(model))
                 if not (model.is_control(n) or model.is_unknown(n) or model.is_byte(n))
             )
-            return cls(*_marked_and_unmarked(pieces, _WORD_START_MARK))
+            starting, continuing = _marked_and_unmarked(pieces, _WORD_START_MARK)
+            # Such a model can start a word with any character that it knows.
+            characters = [piece for piece in continuing if len(piece) == 1]
+            return cls(tuple(dict.fromkeys([*starting, *characters])), continuing)
         content = path.read_text(encoding="utf-8")
         if path.suffix != ".json":
             return cls.of(content.split("\n"))
