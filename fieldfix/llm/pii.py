@@ -85,7 +85,7 @@ def with_personal_data(
     rank = f"find_in_set(kind, '{_KINDS}') AS rank"
     name = unused_name(docs, "spans")
     spans = (
-        mentions.join(known.join_side.withColumn("is_known", F.lit(True)), "value", "left")
+        known.added_to(mentions.drop("patterns"), ["value"])
         .where(f"kind <> '{LEARNED}' OR is_known")
         .groupBy("doc", "variant")
         .agg(F.expr(f"sort_array(collect_set(struct(start, {rank}, kind, end))) AS ranked"))
@@ -129,7 +129,7 @@ def _identifiers(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap) ->
     if edges.count:
         scored = _score_values(edges.rows, bootstrap)
         values = values.union(scored.where("confidence > 0").select("value"))
-    return measure(values.distinct())
+    return measure(values.distinct().withColumn("is_known", F.lit(True)))
 
 
 def _is_seed(bootstrap: Bootstrap) -> Column:
@@ -156,9 +156,9 @@ def _specific_edges(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap)
     specific = measure(
         supported.rows.join(_phrase_counts(texts, supported.rows), "phrase")
         .where(f"mentions >= {bootstrap.least_specificity} * occurrences")
-        .select(*_PATTERN)
+        .select(*_PATTERN, "occurrences")
     )
-    return measure(edges.join(specific.join_side, _PATTERN, "left_semi"))
+    return measure(specific.added_to(edges, _PATTERN).where("occurrences IS NOT NULL"))
 
 
 def _phrase_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -187,7 +187,7 @@ def _score_values(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     for _ in range(bootstrap.passes):
         # Counting one unknown value more makes a pattern with few values less reliable.
         trusted = measure(
-            edges.join(values.join_side, "value")
+            values.added_to(edges, ["value"])
             .groupBy(*_PATTERN)
             .agg(
                 F.expr("round(sum(confidence) / (count(*) + 1), 9) AS reliability"),
@@ -198,7 +198,7 @@ def _score_values(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         )
         if trusted.count == trusted_before:
             break
-        values = of_values(edges.join(trusted.join_side, _PATTERN, "left"))
+        values = of_values(trusted.added_to(edges, _PATTERN))
         trusted_before = trusted.count
     return values.rows
 
