@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from fieldfix.rules import PLACEHOLDER_SOWING_DATE
 CHANGE_TIME = "coalesce(updated_at, created_at)"
 # The prefix under which a source keeps a zoned time beside its wall-clock form.
 ZONED = "zoned_"
+# The name under which a source keeps the day of change by which it is partitioned.
+PARTITION_DAY = "partition_day"
 
 
 def wall_clock(moment: datetime | None) -> Column:
@@ -34,7 +36,7 @@ def changed_after(moment: datetime | None, columns: Collection[str] = ()) -> Col
     """A filter for the rows that changed strictly after ``moment``, or for all if that is None.
 
     So that a scan can take it, it is spelled without ``coalesce``, and tests the zoned originals
-    of the times if ``columns`` has them. It can be null for false.
+    of the times and the partition's day if ``columns`` has them. It can be null for false.
     """
     if moment is None:
         return F.lit(True)
@@ -45,7 +47,12 @@ def changed_after(moment: datetime | None, columns: Collection[str] = ()) -> Col
         return F.col(time), wall_clock(moment)
 
     (edit, edit_limit), (creation, creation_limit) = stored("updated_at"), stored("created_at")
-    return (edit > edit_limit) | (edit.isNull() & (creation > creation_limit))
+    is_later = (edit > edit_limit) | (edit.isNull() & (creation > creation_limit))
+    if PARTITION_DAY not in columns:
+        return is_later
+    # One day more allows for partitions that were cut in another time zone.
+    day = F.col(PARTITION_DAY)
+    return is_later & (day.isNull() | (day >= moment.date() - timedelta(days=1)))
 
 
 def whole_seconds(time: str) -> Column:

@@ -11,11 +11,14 @@ from fieldfix import schemas
 from fieldfix.files import Folder
 from fieldfix.footers import require_stored_columns
 from fieldfix.functions.text import is_bad_number, parse_id, parse_number
-from fieldfix.functions.times import ZONED, utc_wall_clock
+from fieldfix.functions.times import PARTITION_DAY, ZONED, utc_wall_clock
 from fieldfix.operators.joins import fits_broadcast, measure
 from fieldfix.schemas import Table
 from fieldfix.sinks.table import ParquetTable
 
+# Names the column, if any, by which the trial table is partitioned by the day of a row's change.
+CHANGE_DAY_SETTING = "spark.fieldfix.changeDayColumn"
+
 # How many times their size on disk Parquet files are assumed to take in memory.
 _PARQUET_EXPANSION = 20
 
@@ -23,8 +26,10 @@ _PARQUET_EXPANSION = 20
 BAD_SITE = "bad_site"
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A Parquet table with its declared schema; extra columns are left out, missing ones raise.
+def read_table(spark: SparkSession, folder: str, table: Table, *extra: str) -> DataFrame:
+    """A Parquet table with its declared schema; other columns are left out, missing ones raise.
+
+    ``extra`` is SQL for values to add from the table's partition columns.
 
     If the ingest publishes into ``folder``, a sink is read in its current version.
     """
@@ -34,7 +39,7 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
             return sink.read(version)
     rows = spark.read.schema(table.ddl).parquet(table.path_in(folder))
     require_stored_columns(rows, table)
-    return rows
+    return rows.selectExpr(*table.columns, *extra)
 
 
 def read_lookup(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -60,23 +65,35 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 def read_catalog_table(spark: SparkSession, namespace: str, table: Table) -> DataFrame:
     """A catalog table, as by :func:`conform`. Its name may be written without the underscores.
 
-    What conversion would hide is kept in further columns: zoned times as they are stored, so that
-    a filter on them can reach the scan, and :data:`BAD_SITE` where coordinates are text.
+    What conversion would hide is kept in further columns: zoned times and the partition's day as
+    stored, so that a filter can reach the scan, and :data:`BAD_SITE` where coordinates are text.
     """
     has_underscores = spark.catalog.tableExists(f"{namespace}.{table.name}")
     name = table.name if has_underscores else _compact(table.name)
     rows = _with_declared_names(spark.table(f"{namespace}.{name}"), table)
-    originals = [F.col(c).alias(ZONED + c) for c, kind in rows.dtypes if kind == "timestamp"]
-    if typed := [c for c in ("latitud", "longitud") if (c, "string") in rows.dtypes]:
+    stored = _stored_types(rows, table).items()
+    originals = [F.col(c).alias(ZONED + c) for c, kind in stored if kind == "timestamp"]
+    originals += map(F.expr, _partition_day(spark, table))
+    if typed := [c for c in ("latitud", "longitud") if (c, "string") in stored]:
         originals.append(F.array_max(F.array(*map(is_bad_number, typed))).alias(BAD_SITE))
     return rows.select(*_declared_values(rows, table), *originals)
 
 
+def _partition_day(spark: SparkSession, table: Table) -> list[str]:
+    name = table is schemas.TRIALS and spark.conf.get(CHANGE_DAY_SETTING, None)
+    return [f"CAST({name} AS date) AS {PARTITION_DAY}"] if name else []
+
+
 def _with_declared_names(rows: DataFrame, table: Table) -> DataFrame:
     declared = {_compact(column): column for column in table.columns}
     rows = rows.toDF(*(declared.get(_compact(name), name) for name in rows.columns))
     table.require(rows.columns)
-    return rows.select(*table.columns)
+    return rows
+
+
+def _stored_types(rows: DataFrame, table: Table) -> dict[str, str]:
+    types = dict(rows.dtypes)
+    return {column: types[column] for column in table.columns}
 
 
 def _declared_values(rows: DataFrame, table: Table) -> list[Column]:
@@ -91,7 +108,7 @@ def _declared_values(rows: DataFrame, table: Table) -> list[Column]:
         value = f"nullif({column}, '')" if stored == "string" != kind else column
         return F.expr(f"CAST({value} AS {kind})")
 
-    return [converted(column, stored).alias(column) for column, stored in rows.dtypes]
+    return [converted(c, stored).alias(c) for c, stored in _stored_types(rows, table).items()]
 
 
 def _memory_bytes(spark: SparkSession, folder: str, table: Table) -> int:
@@ -137,8 +154,9 @@ class TrialSource:
         """The source as Parquet tables in one folder."""
 
         def read(table: Table) -> DataFrame:
-            reader = read_lookup if table in schemas.LOOKUPS else read_table
-            return reader(spark, folder, table)
+            if table in schemas.LOOKUPS:
+                return read_lookup(spark, folder, table)
+            return read_table(spark, folder, table, *_partition_day(spark, table))
 
         tables = {field: read(table) for field, table in SOURCE_TABLES.items()}
         size = sum(_memory_bytes(spark, folder, sites) for sites in (schemas.FARMS, schemas.LOTS))

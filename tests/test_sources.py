@@ -1,5 +1,6 @@
 """Tables of many files, and catalog tables with zoned times or with numbers stored as text."""
 
+import shutil
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from fieldfix.plans import runs_sql
 from fieldfix.plans.ingest import IngestOptions, run_ingest
 from fieldfix.plans.runs import merge_actions, working_sinks
 from fieldfix.schemas import TRIALS
-from fieldfix.sources.tables import SOURCE_TABLES, TrialSource, read_table
+from fieldfix.sources.tables import CHANGE_DAY_SETTING, SOURCE_TABLES, TrialSource, read_table
 from tests.builders import PRAIRIE, published, site, trial
 from tests.helpers import arrow_table, assert_same_rows, physical_plan, run_sql, tuples
 
@@ -108,3 +109,25 @@ def test_junk_in_a_stored_coordinate_is_null_but_stops_a_strict_run(
     assert run_ingest(source, working_sinks(spark), "1", IngestOptions(report=False)).staged == 2
     with pytest.raises(BadNumberError):
         run_ingest(source, working_sinks(spark), "1", IngestOptions(strict=True))
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_an_increment_opens_no_partition_of_an_earlier_day(
+    spark, configure, build, catalog, tmp_path_factory, in_catalog
+):
+    tables = build(ensayo=[trial(day, datetime(2025, 6, day, 12)) for day in (1, 5, 6)])
+    folder = tmp_path_factory.mktemp("partitioned")
+    shutil.copytree(tables, folder, ignore=lambda *_: ["ensayo.parquet"], dirs_exist_ok=True)
+    by_day = read_table(spark, tables, TRIALS).selectExpr("*", "date(updated_at) AS day")
+    by_day.write.partitionBy("day").parquet(TRIALS.path_in(folder))
+    assert read_table(spark, str(folder), TRIALS).columns == TRIALS.columns
+
+    configure({CHANGE_DAY_SETTING: "day"})
+    source = TrialSource.from_parquet(spark, str(folder))
+    if in_catalog:
+        namespace = catalog(tables)
+        spark.read.parquet(TRIALS.path_in(folder)).createOrReplaceGlobalTempView(TRIALS.name)
+        source = TrialSource.from_catalog(spark, namespace)
+    for file in folder.glob("ensayo.parquet/day=2025-06-01/part-*"):
+        file.write_text("deliberately corrupted for the test")
+    assert tuples(fetch(source, datetime(2025, 6, 5)).trials.select("id_ensayo")) == [(5,), (6,)]
