@@ -3,7 +3,7 @@
 Merging a word pair by pair is slow, and often ends where greedy longest match would. A sequence of
 tokens is the BPE encoding exactly if every two neighbours are *compatible*: encoding just those two
 gives the same two. So all distinct words of a block are cut greedily at once, all neighbours are
-tested at once, and only the words with an incompatible pair are merged the slow way.
+tested at once, and only the words with an incompatible pair are merged exactly.
 
 Texts are read once and never shuffled.
 """
@@ -25,6 +25,8 @@ from fieldfix.llm.blocks import TextBlock, as_text, block_function, bound_batche
 from fieldfix.llm.bpe_vocabulary import BpeVocabulary
 from fieldfix.llm.bpe_words import split_words
 
+_LONG_WORD = 64
+
 
 def encode(text: Column | str, vocabulary: BpeVocabulary) -> Column:
     """A text's token ids; none for a null text. A special token's string becomes that token."""
@@ -66,10 +68,11 @@ def encode_block(block: TextBlock, vocabulary: BpeVocabulary) -> pa.Array:
     starts, counts = offsets[:-1].copy(), np.diff(offsets)
 
     failed = failing_words(tokens, offsets, vocabulary)
-    merged = [merge_exactly(w, vocabulary) for w in distinct.to_arrow().take(failed).to_pylist()]
-    counts[failed] = [*map(len, merged)]
-    starts[failed] = len(tokens) + offsets_of(counts[failed])[:-1]
-    tokens = np.concatenate([tokens, np.fromiter(chain.from_iterable(merged), np.int32)])
+    is_long = distinct.lengths[failed] > _LONG_WORD
+    for some, merge in ((failed[~is_long], merge_together), (failed[is_long], merge_one_by_one)):
+        merged, offsets = merge(TextBlock.of(distinct.to_arrow().take(some)), vocabulary)
+        starts[some], counts[some] = len(tokens) + offsets[:-1], np.diff(offsets)
+        tokens = np.concatenate([tokens, merged], dtype=np.int32)
 
     counts = counts[words.ids]
     return as_lists(offsets_of(counts)[words.offsets], tokens[ranges(starts[words.ids], counts)])
@@ -97,8 +100,37 @@ def failing_words(tokens: np.ndarray, offsets: np.ndarray, vocabulary: BpeVocabu
     return np.unique(np.searchsorted(offsets, clashes, "right") - 1)
 
 
-def merge_exactly(word: bytes, vocabulary: BpeVocabulary) -> list[int]:
-    """Start from bytes, and keep merging the leftmost pair of the lowest rank."""
+def merge_together(words: TextBlock, vocabulary: BpeVocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Start from bytes, and in each step merge every word's leftmost pair of the lowest rank."""
+    tokens, places = np.take(vocabulary.byte_ids, words.data), np.arange(len(words.data))
+    result, sizes, made = tokens.copy(), words.lengths, np.array(vocabulary.made_by_rank)
+    # The rank of each token's pair with the next one.
+    ranks = vocabulary.ranks_of(tokens, np.roll(tokens, -1))
+    ranks[words.offsets[1:] - 1] = len(made)
+    while len(sizes):
+        bounds = offsets_of(sizes)
+        best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), bounds[:-1])
+        merges = best >> 32 < len(made)
+        at, firsts, ends = best[merges] & 0xFFFFFFFF, bounds[:-1][merges], bounds[1:][merges]
+        tokens[at] = result[places[at]] = made[ranks[at]]
+        result[places[at + 1]], ranks[at] = -1, len(made)
+        for left, gap in ((at[at > firsts] - 1, 1), (at[at + 2 < ends], 2)):
+            ranks[left] = vocabulary.ranks_of(tokens[left], tokens[left + gap])
+        stays = np.repeat(merges, sizes)
+        stays[at + 1] = False
+        rest = np.flatnonzero(stays)
+        tokens, places, ranks, sizes = tokens[rest], places[rest], ranks[rest], sizes[merges] - 1
+    starts = np.flatnonzero(result >= 0)
+    return result[starts], np.searchsorted(starts, words.offsets)
+
+
+def merge_one_by_one(words: TextBlock, vocabulary: BpeVocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The same with a priority queue per word, so that a long word takes no quadratic time."""
+    merged = [_merge_word(word, vocabulary) for word in words.to_arrow().to_pylist()]
+    return np.fromiter(chain.from_iterable(merged), np.int64), offsets_of([*map(len, merged)])
+
+
+def _merge_word(word: bytes, vocabulary: BpeVocabulary) -> list[int]:
     ranks, made, size = vocabulary.rank_of_pair, vocabulary.made_by_rank, vocabulary.size
     tokens = [vocabulary.byte_ids[byte] for byte in word]
     end = len(tokens)

@@ -93,6 +93,11 @@ class BpeVocabulary:
             starts, nodes = starts[alive], nodes[alive]
         return longest
 
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the merge of each two tokens; one beyond the last where there is none."""
+        ranks = self._pairs.get_indexer(left.astype(np.int64) * self.size + right)
+        return np.where(ranks < 0, len(self._pairs), ranks)
+
     def are_compatible(
         self, left: np.ndarray, right: np.ndarray, until: np.ndarray | None = None
     ) -> np.ndarray:
@@ -102,11 +107,10 @@ class BpeVocabulary:
         merge that comes before the one just undone, it would have been taken instead.
         """
         is_compatible = np.ones(len(left), bool)
-        pairs, left = np.arange(len(left)), left.astype(np.int64)
+        pairs = np.arange(len(left))
         until = np.full(len(left), len(self._pairs)) if until is None else until
         while len(pairs):
-            across = self._pairs.get_indexer(left * self.size + right)
-            clashes = (across >= 0) & (across < until)
+            clashes = self.ranks_of(left, right) < until
             is_compatible[pairs[clashes]] = False
             left_rank, right_rank = self._rank[left], self._rank[right]
             undoes_left = left_rank > right_rank

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fieldfix.llm import bpe, queries
+from fieldfix.llm.arrays import as_lists
 from fieldfix.llm.blocks import TextBlock
 from fieldfix.llm.bpe_vocabulary import BpeVocabulary
 from tests.helpers import frame, physical_plan, records, tuples
@@ -61,14 +62,15 @@ def test_exactly_the_wrong_guesses_fail_verification(seed):
     vocabulary = BpeVocabulary({token: n for n, token in enumerate(spellings)}, merges)
 
     words = [bytes(rng.choices(b"aabc", k=rng.randint(1, 10))) for _ in range(1_000)]
-    guessed, offsets = bpe.speculate(TextBlock.of(words), vocabulary)
-    wrong = [
-        n
-        for n, word in enumerate(words)
-        if guessed[offsets[n] : offsets[n + 1]].tolist() != bpe.merge_exactly(word, vocabulary)
-    ]
+    block = TextBlock.of(words)
+    guessed, merged, together = (
+        as_lists(*reversed(cut(block, vocabulary))).to_pylist()
+        for cut in (bpe.speculate, bpe.merge_one_by_one, bpe.merge_together)
+    )
+    wrong = [n for n in range(len(words)) if guessed[n] != merged[n]]
+    assert together == merged
     assert 0 < len(wrong) < len(words)
-    assert bpe.failing_words(guessed, offsets, vocabulary).tolist() == wrong
+    assert bpe.failing_words(*bpe.speculate(block, vocabulary), vocabulary).tolist() == wrong
 
 
 def test_odd_and_long_rows_make_the_round_trip(spark, vocabulary, library):
