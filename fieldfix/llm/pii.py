@@ -109,15 +109,15 @@ def redact_personal_data(
     Overlapping spans are replaced as one, under the kind of the first. Texts without spans, null
     ones included, and all other columns stay as they are.
     """
-    spans = unused_name(docs, "found")
-    found = with_personal_data(docs, bootstrap, id_column, text_column, spans)
+    spans, redacted = unused_name(docs, "found"), unused_name(docs, "redacted")
     has_spans = F.size(spans) > 0
-    redacted = block_function(_redacted, "string")(F.when(has_spans, as_text(text_column)), spans)
-    text = F.when(has_spans, F.col(spans + "_text")).otherwise(F.col(text_column))
+    # Only the texts that have spans are sent to Python.
+    redact = block_function(_redacted, "string")(F.when(has_spans, as_text(text_column)), spans)
     return (
-        found.withColumn(spans + "_text", redacted)
-        .withColumn(text_column, text)
-        .drop(spans, spans + "_text")
+        with_personal_data(docs, bootstrap, id_column, text_column, spans)
+        .withColumn(redacted, redact)
+        .withColumn(text_column, F.when(has_spans, F.col(redacted)).otherwise(F.col(text_column)))
+        .drop(spans, redacted)
     )
 
 

@@ -34,7 +34,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = """
     id doc variant key print hash size record bucket rank position copy count label row start end
     shard slot matches spans score predicted host path rule verdict n_words n_tokens token_ids kept
-    fingerprint component_id _key0 _key1 _fields _spans _found _matches _more _before
+    fingerprint component_id _key0 _key1 _fields _spans _found _matches _more _before _redacted
 """.split() + ["odd.name with `marks`"]
 
 
