@@ -25,7 +25,7 @@ from fieldfix.llm.arrays import offsets_of, owners, ranges
 from fieldfix.llm.blocks import TextBlock, as_text, block_function
 from fieldfix.llm.frames import document_key, join_by_key
 from fieldfix.operators.components import connected_components
-from fieldfix.operators.joins import join_back, measure
+from fieldfix.operators.joins import look_up, measure
 from fieldfix.workspace import checkpoint
 
 _SEED = 42
@@ -202,16 +202,22 @@ def _with_least(prints: DataFrame, member: str, max_distance: int) -> DataFrame:
     distinct = checkpoint(
         prints.groupBy("print").agg(F.min(member).alias("first"), F.expr("count(*) AS copies"))
     )
-    links = close_pairs(distinct, max_distance).withColumn("tile", F.expr("shiftright(a, 48)"))
-    roots = measure(connected_components(links).toDF("print", "component"))
-    labelled = distinct.join(roots.join_side, "print", "left").withColumn(
-        "component", F.coalesce("component", "print")
+    # A fingerprint has a bounded number of links, so no tile is large.
+    links = close_pairs(distinct, max_distance).withColumn("tile", F.col("a"))
+    leaves = connected_components(links).toDF("print", "component")
+    linked = checkpoint(
+        leaves.union(leaves.select("component", "component").distinct()).join(distinct, "print")
     )
-    groups = labelled.groupBy("component").agg(
-        F.expr("min(first) AS least"), F.expr("count(*) AS prints")
+    names = linked.groupBy("component").agg(F.expr("min(first) AS least"))
+    # Most rows are alone in their group and need no entry here.
+    shared = (
+        look_up(linked, names, ["component"])
+        .select("print", "least")
+        .union(distinct.where("copies > 1").select("print", "first"))
+        .groupBy("print")
+        .agg(F.expr("min(least) AS least"))
     )
-    named = join_back(labelled, groups, ["component"], "prints").select("print", "least", "copies")
-    return join_back(prints, named, ["print"], "copies")
+    return look_up(prints, shared, ["print"]).withColumn("least", F.coalesce("least", member))
 
 
 def _fingerprints(block: TextBlock, width: int) -> pa.Array:
