@@ -19,15 +19,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fieldfix.llm.arrays import as_lists, as_structs, changes, mix, offsets_of, owners, ranges
-from fieldfix.llm.blocks import TextBlock, block_function, blocks_of, bound_batches, map_blocks
+from fieldfix.llm.blocks import TextBlock, block_function, blocks_of, bound_batches
 from fieldfix.llm.excerpts import ALONE, CONTESTED, COPY, EXCERPT, compare, cut_excerpts
 from fieldfix.llm.frames import document_id, document_key
 from fieldfix.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -90,7 +91,7 @@ def remove_repeated_passages(
 def _suspects(texts: DataFrame, length: int) -> DataFrame:
     """Per document, its excerpts that are ``copies`` and those that are ``contested``."""
     size = texts.agg(F.expr("sum(octet_length(text))")).first()[0] or 1
-    groups = math.ceil(size / _mean_windows(length) / _EXCERPTS_PER_GROUP)
+    groups = _whole_turns(texts, size / _mean_windows(length) / _EXCERPTS_PER_GROUP)
     bound_batches(texts.sparkSession)
 
     def listed(state: int, fields: str) -> Column:
@@ -101,7 +102,7 @@ def _suspects(texts: DataFrame, length: int) -> DataFrame:
         partial(_deal, length=length, groups=groups), "group long, pack binary"
     )
     return (
-        _by_task(dealt, "group", groups)
+        _by_task(dealt, "group")
         .applyInArrow(_compare_group, f"{_RUN}, state tinyint, anchor long")
         .repartition(*_KEY)
         .groupBy(*_KEY)
@@ -113,11 +114,11 @@ def _suspects(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _contested_repeats(
-    texts: DataFrame, suspects: DataFrame, count: int, length: int, shard_bytes: int
+    texts: DataFrame, suspects: DataFrame, number: int, length: int, shard_bytes: int
 ) -> DataFrame:
-    """The runs of repeated windows within the ``count`` contested excerpts."""
+    """The runs of repeated windows within the given ``number`` of contested excerpts."""
     per_shard = math.ceil(shard_bytes / (length + _mean_windows(length)))
-    shards = max(1, math.ceil(count / per_shard))
+    shards = _whole_turns(texts, number / per_shard)
     contested = suspects.where("size(contested) > 0").select(*_KEY, "contested")
     crowded = measure(
         contested.selectExpr("explode(contested.anchor) AS anchor")
@@ -125,10 +126,10 @@ def _contested_repeats(
         .count()
         .where(f"count > {per_shard // 4}")
     )
-    excerpts = map_blocks(
-        texts.join(contested, _KEY).select("text", *_KEY, "contested"),
-        partial(_fetch, length=length),
-        f"{_RUN}, anchor long, text binary",
+    excerpts = (
+        texts.join(contested, _KEY)
+        .select("text", *_KEY, "contested")
+        .mapInArrow(partial(_fetch, length=length), f"{_RUN}, anchor long, text binary")
     )
     sharded = excerpts.join(crowded.join_side, "anchor", "left_anti").selectExpr(
         f"pmod(xxhash64(anchor), {shards}) AS shard", *_KEY, "start", "windows", "text"
@@ -137,7 +138,7 @@ def _contested_repeats(
     def search(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, length)
 
-    repeats = _by_task(sharded, "shard", shards).applyInArrow(search, _RUN)
+    repeats = _by_task(sharded, "shard").applyInArrow(search, _RUN)
     if not crowded.count:
         return repeats
     rest = excerpts.join(crowded.join_side, "anchor", "left_semi")
@@ -163,23 +164,31 @@ def _mean_windows(length: int) -> float:
     return length / 4 + 1
 
 
-def _by_task(rows: DataFrame, key: str, groups: int):
-    """Group by a key that counts from zero, with the groups dealt evenly to tasks."""
-    tasks = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _whole_turns(rows: DataFrame, groups: float) -> int:
+    """At least so many groups, and equally many for every task."""
+    return _tasks(rows) * max(1, math.ceil(groups / _tasks(rows)))
+
+
+def _by_task(rows: DataFrame, key: str) -> GroupedData:
+    """Group by a key that counts from zero, with the groups dealt to the tasks in turn."""
     rows = rows.withColumn(key, F.col(key).cast("int"))
-    return rows.repartitionById(tasks, key).groupBy(key)
+    return rows.repartitionById(_tasks(rows), key).groupBy(key)
 
 
 def _deal(batches: Iterator[pa.RecordBatch], length: int, groups: int) -> Iterator[pa.RecordBatch]:
     """Cut a task's texts into excerpts, and pack these by the group that they go to."""
-    held, count = [], 0
+    held, size = [], 0
     for block, docs, variants in blocks_of(batches):
         for excerpts in cut_excerpts(block, docs.to_numpy(), variants.to_numpy(), length):
             held.append(excerpts)
-            if (count := count + len(excerpts)) >= _EXCERPTS_PER_GROUP:
+            if (size := size + len(excerpts)) >= _EXCERPTS_PER_GROUP:
                 yield _pack(np.concatenate(held), groups)
-                held, count = [], 0
-    if count:
+                held, size = [], 0
+    if size:
         yield _pack(np.concatenate(held), groups)
 
 
@@ -218,19 +227,21 @@ def _byte_ranges(block: TextBlock, runs: pa.Array, length: int) -> tuple[np.ndar
     return texts, block.offsets[texts] + start, windows + length - 1
 
 
-def _fetch(
-    block: TextBlock, docs: pa.Array, variants: pa.Array, contested: pa.Array, length: int
-) -> pa.RecordBatch:
-    texts, starts, sizes = _byte_ranges(block, contested, length)
-    excerpts = map(block.data.tobytes().__getitem__, map(slice, starts, starts + sizes))
-    return pa.record_batch(
-        {
+def _fetch(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The contested excerpts with their bytes. A repeated row gives them once per task."""
+    first_rows, rows = {}, count()
+    for block, docs, variants, contested in blocks_of(batches):
+        keys = zip(docs.to_pylist(), variants.to_pylist(), strict=True)
+        is_new = np.array([first_rows.setdefault(key, row := next(rows)) == row for key in keys])
+        texts, starts, sizes = _byte_ranges(block, contested, length)
+        excerpts = map(block.data.tobytes().__getitem__, map(slice, starts, starts + sizes))
+        columns = {
             "doc": docs.take(texts),
             "variant": variants.take(texts),
             **{name: contested.flatten().field(name) for name in ("start", "windows", "anchor")},
             "text": pa.array(excerpts, pa.binary()),
         }
-    )
+        yield pa.record_batch(columns).filter(is_new[texts])
 
 
 def _search_shard(shard: pa.Table, length: int) -> pa.Table:
