@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 
 # The weight of the L2 penalty, in units of one example's loss.
 _SHRINKAGE = 0.01
-_STEPS = 2_000
-_TOLERANCE = 1e-5
+_SWEEPS = 12
+_STEPS_PER_SWEEP = 200
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,11 @@ class SparseRows:
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
 
+    def only(self, is_wanted: np.ndarray) -> SparseRows:
+        """The matrix with all but the wanted columns set to zero."""
+        kept = is_wanted[self.columns]
+        return SparseRows(self.rows[kept], self.columns[kept], self.values[kept], self.shape)
+
     def magnitudes(self) -> SparseRows:
         return SparseRows(self.rows, self.columns, np.abs(self.values), self.shape)
 
@@ -62,28 +68,47 @@ def fit_paired_logistic(
     """The weights and bias that minimise the log loss and the pairs' squared change of logit.
 
     Each row of ``differences`` is one member of a pair minus the other. Weights can't be negative,
-    and ``sparsity`` is each one's L1 penalty. The method is accelerated projected gradient descent,
-    with a step per weight from a diagonal bound on the curvature.
+    and ``sparsity`` is each one's L1 penalty. Most weights stay zero, so each sweep works only on
+    those that are positive or about to be.
     """
-
-    def gradient(point: np.ndarray) -> np.ndarray:
-        weights, bias = point[:-1], point[-1]
-        errors = sigmoid(examples.times(weights) + bias) - labels
-        pull = differences.transposed_times(2 * pair_weights * differences.times(weights))
-        slopes = examples.transposed_times(errors) + pull + sparsity
-        return np.r_[slopes, errors.sum()] + _SHRINKAGE * point
-
-    ones, gaps = np.ones(examples.shape[1]), differences.magnitudes()
-    reach = (examples.times(ones) + 1) / 4
-    of_pairs = gaps.transposed_times(2 * pair_weights * gaps.times(ones))
-    steps = 1 / (np.r_[examples.transposed_times(reach) + of_pairs, reach.sum()] + _SHRINKAGE)
-    floors = np.r_[0 * ones, -np.inf]
-
-    point = ahead = np.zeros(len(steps))
-    for step in range(_STEPS):
-        moved = np.maximum(ahead - steps * gradient(ahead), floors)
-        change, point = moved - point, moved
-        if np.abs(change).max() < _TOLERANCE:
+    loss = _Loss(examples, labels, differences, pair_weights, sparsity)
+    point = np.r_[np.zeros(len(sparsity)), np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))]
+    for _ in range(_SWEEPS):
+        is_live = ((point > 0) | (loss.gradient(point) < 0))[:-1]
+        live = replace(loss, examples=examples.only(is_live), differences=differences.only(is_live))
+        before, point = point, live.descend(point)
+        if np.abs(point - before).max() < _TOLERANCE:
             break
-        ahead = point + change * step / (step + 3)
     return point[:-1], float(point[-1])
+
+
+@dataclass(frozen=True)
+class _Loss:
+    """The penalised loss, as a function of the weights followed by the bias."""
+
+    examples: SparseRows
+    labels: np.ndarray
+    differences: SparseRows
+    pair_weights: np.ndarray
+    sparsity: np.ndarray
+
+    def gradient(self, point: np.ndarray) -> np.ndarray:
+        weights, bias = point[:-1], point[-1]
+        errors = sigmoid(self.examples.times(weights) + bias) - self.labels
+        slopes = self.examples.transposed_times(errors) + self._pull(self.differences, weights)
+        return np.r_[slopes + self.sparsity, errors.sum()] + _SHRINKAGE * point
+
+    def descend(self, point: np.ndarray) -> np.ndarray:
+        """Accelerated projected gradient descent, with steps from a diagonal bound on curvature."""
+        ones = np.ones(len(self.sparsity))
+        reach = (self.examples.times(ones) + 1) / 4
+        of_pairs = self._pull(self.differences.magnitudes(), ones)
+        curvature = np.r_[self.examples.transposed_times(reach) + of_pairs, reach.sum()]
+        floors, ahead = np.r_[0 * ones, -np.inf], point
+        for step in range(_STEPS_PER_SWEEP):
+            moved = np.maximum(ahead - self.gradient(ahead) / (curvature + _SHRINKAGE), floors)
+            point, ahead = moved, moved + (moved - point) * step / (step + 3)
+        return point
+
+    def _pull(self, differences: SparseRows, weights: np.ndarray) -> np.ndarray:
+        return differences.transposed_times(2 * self.pair_weights * differences.times(weights))

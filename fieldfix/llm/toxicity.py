@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldfix.llm.arrays import SpanHasher, as_lists, changes, mix, offsets_of, owners, ranges
+from fieldfix.llm.arrays import SpanHasher, as_lists, mix, offsets_of, owners, ranges
 from fieldfix.llm.blocks import TextBlock, Words, as_text, block_function, map_blocks
 from fieldfix.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
 from fieldfix.operators.joins import measure
@@ -48,12 +48,14 @@ IDENTITY_TERMS = tuple(
 THRESHOLD = 0.7
 
 _PASSAGE_WORDS = 400
+# A feature counts each time it occurs, up to this many times.
+_REPEATS = 2
 # A word is also described by its first so many bytes.
 _STEM_BYTES = (4, 5, 6, 7, 8)
 # A feature must point to abuse this clearly, as a likelihood-ratio statistic (p < 0.001). One that
 # barely does gets the full L1 penalty, and a clearer one proportionally less.
 _LEAST_EVIDENCE = 10.83
-_FULL_PENALTY = 0.5
+_FULL_PENALTY = 1.0
 
 _LETTER = r"\p{L}\p{M}\p{N}"
 
@@ -224,7 +226,7 @@ def _word_features(vocabulary: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _held_features(
-    words: Words, features: np.ndarray | None = None
+    words: Words, features: np.ndarray | None, repeats: int = _REPEATS
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted pairs of a text and the index of a feature it holds, and the features indexed."""
     word, hashes = _word_features(words.vocabulary)
@@ -233,7 +235,7 @@ def _held_features(
     counts = np.bincount(word[index >= 0], minlength=len(words.vocabulary))
     held = index[index >= 0][ranges(offsets_of(counts)[words.ids], counts[words.ids])]
     pairs = np.sort(np.repeat(owners(words.offsets), counts[words.ids]) << 32 | held)
-    pairs = pairs[changes(pairs)]
+    pairs = np.r_[pairs[:repeats], pairs[repeats:][pairs[repeats:] != pairs[:-repeats]]]
     return pairs >> 32, pairs & 0xFFFFFFFF, features
 
 
@@ -243,7 +245,7 @@ def _feature_lists(block: TextBlock, features: np.ndarray) -> pa.Array:
 
 
 def _tally(block: TextBlock, labels: pa.Array) -> pa.RecordBatch:
-    texts, held, features = _held_features(block.plain_words())
+    texts, held, features = _held_features(block.plain_words(), None, repeats=1)
     is_toxic = labels.to_numpy()[texts] == 1
     return pa.record_batch(
         {
