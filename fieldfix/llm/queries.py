@@ -71,13 +71,13 @@ def shuffled_shards(spark: SparkSession, tables: str) -> DataFrame:
 
     The ``law`` is ``rows``: shards differ by at most one document. ``size`` is the text's bytes
     plus one, and ``text_crc32`` its checksum as read back. ``grown_shard`` is null, since adding a
-    shard moves the boundaries of all.
+    shard moves the boundaries of all. A null text has no bytes, and so the checksum zero.
     """
     path = work_folder(spark, "shards") / "documents"
     return write_shards(read_corpus_table(spark, tables, "documents"), path, SHARDS).selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 1L AS size",
-        "crc32(text) AS text_crc32",
+        "coalesce(crc32(text), 0) AS text_crc32",
         "'rows' AS law",
         "shard",
         "slot",

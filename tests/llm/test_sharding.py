@@ -95,6 +95,6 @@ def test_the_query_reports_sizes_and_checksums_of_what_was_written(spark, tmp_pa
     rows = records(queries.shuffled_shards(spark, write_corpus(tmp_path, texts)))
     assert_balanced_and_gapless(rows, 16)
     assert {row["doc_id"]: (row["size"], row["text_crc32"]) for row in rows} == {
-        n: (1, None) if text is None else (len(text.encode()) + 1, zlib.crc32(text.encode()))
+        n: (1, 0) if text is None else (len(text.encode()) + 1, zlib.crc32(text.encode()))
         for n, text in enumerate(texts)
     }
