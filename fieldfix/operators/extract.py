@@ -58,16 +58,31 @@ _SITE_KEY = ["site_id", "part"]
 
 @dataclass(frozen=True)
 class Batch:
-    """Some :func:`eligible_trials`, their ``details``, and their :func:`part_sizes`.
+    """Some :func:`eligible_trials`, their ``details``, and the ``sites`` that those name by id.
 
-    A detail has an ``id_ensayo`` and a ``part``. Its ``text`` is a site's name or a typed
-    coordinate, ``latitud`` and ``longitud`` are a site's, and ``fecha`` is a sowing date. Details
-    of other trials may be among them.
+    Details of other trials, and other sites, may be among them.
     """
 
     trials: DataFrame
     details: DataFrame
-    sizes: DataFrame
+    sites: DataFrame
+    has_few_sites: bool
+
+    def sizes(self) -> DataFrame:
+        """The :func:`part_sizes` of the batch."""
+        return _count_parts(self.trials, self.details)
+
+    def resolved_details(self) -> DataFrame:
+        """The details with farms and lots looked up: ``id_ensayo``, ``part`` and their values.
+
+        ``text`` is a site's name or a typed coordinate, ``latitud`` and ``longitud`` are a site's,
+        and ``fecha`` is a sowing date.
+        """
+        if self.has_few_sites:
+            rows = self.details.join(F.broadcast(self.sites), _SITE_KEY, "left")
+        else:
+            rows = look_up(self.details, self.sites, _SITE_KEY)
+        return rows.withColumn("text", F.coalesce("nombre", "text")).drop("nombre", "site_id")
 
 
 def active_trial_ids(trials: DataFrame) -> DataFrame:
@@ -127,35 +142,41 @@ def changed_since(source: TrialSource, moment: datetime | None) -> TrialSource:
 
 def narrowed(source: TrialSource) -> TrialSource:
     """The source with the few details that the ingest uses stored, for fetching many batches."""
-    return replace(
-        source,
-        attributes=store(source.attributes.where(_IS_LOCATING)),
-        milestones=store(source.milestones.where(_IS_SOWING)),
+    attributes, milestones = store(
+        source.attributes.where(_IS_LOCATING), source.milestones.where(_IS_SOWING)
     )
+    return replace(source, attributes=attributes, milestones=milestones)
 
 
 def fetch(source: TrialSource, since: datetime | None = None, one_pass: bool = False) -> Batch:
     """Read the trials changed after ``since``, or all of them, and their details, once.
 
-    A caller that will go over the batch only ``one_pass`` spares a full load its stored copy.
+    For a caller that will make only ``one_pass`` over the batch, as little as possible is stored.
     """
     trials = eligible_trials(changed_since(source, since))
     if since is not None:
-        return fetch_details(source, trials)
+        return fetch_details(source, trials, one_pass)
     details = _unresolved_details(source)
     if not (one_pass and source.has_few_sites):
-        trials, details = store(trials), store(details)
-    return _batch(trials, details, _sites(source), source.has_few_sites)
+        trials, details = store(trials, details)
+    return Batch(trials, details, _sites(source), source.has_few_sites)
 
 
-def fetch_details(source: TrialSource, trials: DataFrame) -> Batch:
+def fetch_details(source: TrialSource, trials: DataFrame, one_pass: bool = False) -> Batch:
     """The batch of some :func:`eligible_trials`. Most other details are dropped as they're read."""
     trials = checkpoint(trials)
-    details = checkpoint(prefilter(_unresolved_details(source), trials, "id_ensayo"))
-    if source.has_few_sites:
-        return _batch(trials, details, _sites(source), can_broadcast=True)
-    named = measure(prefilter(_sites(source), details, "site_id"))
-    return _batch(trials, details, named.rows, named.is_small)
+    details = prefilter(_unresolved_details(source), trials, "id_ensayo")
+    if not (one_pass and source.has_few_sites):
+        details = checkpoint(details)
+    return _with_named_sites(Batch(trials, details, _sites(source), source.has_few_sites))
+
+
+def _with_named_sites(batch: Batch) -> Batch:
+    """Cut many sites down to about those that a batch names, which can often be broadcast."""
+    if batch.has_few_sites:
+        return batch
+    named = measure(prefilter(batch.sites, batch.details, "site_id"))
+    return replace(batch, sites=named.rows, has_few_sites=named.is_small)
 
 
 def _unresolved_details(source: TrialSource) -> DataFrame:
@@ -177,15 +198,6 @@ def _sites(source: TrialSource) -> DataFrame:
     return farms.unionByName(lots, allowMissingColumns=True)
 
 
-def _batch(trials: DataFrame, details: DataFrame, sites: DataFrame, can_broadcast: bool) -> Batch:
-    if can_broadcast:
-        resolved = details.join(F.broadcast(sites), _SITE_KEY, "left")
-    else:
-        resolved = look_up(details, sites, _SITE_KEY)
-    resolved = resolved.withColumn("text", F.coalesce("nombre", "text")).drop("nombre", "site_id")
-    return Batch(trials, resolved, _count_parts(trials, details))
-
-
 def part_sizes(trials: DataFrame, milestones: DataFrame, attributes: DataFrame) -> DataFrame:
     """Per ``id_ensayo``, its number of rows in each part. Reads ids and codes, but no values."""
     locations = locating_attributes(attributes).drop("valor")
@@ -212,7 +224,7 @@ def extract_trials(batch: Batch) -> DataFrame:
 
 def preprocessed_trials(batch: Batch) -> DataFrame:
     """The preprocessed extract, with its repeats removed before they multiply."""
-    batch = replace(batch, trials=nan_to_null(batch.trials), details=nan_to_null(batch.details))
+    batch = replace(batch, trials=nan_to_null(batch.trials), sites=nan_to_null(batch.sites))
     rows = read_values(_combinations(batch, distinct=True))
     return rows.withColumn("bad_number", F.expr(f"bad_number OR {BAD_SITE}")).drop(BAD_SITE)
 
@@ -220,19 +232,23 @@ def preprocessed_trials(batch: Batch) -> DataFrame:
 def _combinations(batch: Batch, distinct: bool) -> DataFrame:
     """A first pass over ids and parts finds the trials that are too large for one task."""
     flags = [BAD_SITE] if BAD_SITE in batch.trials.columns else []
-    flags += [f"farm.{BAD_SITE}", f"lot.{BAD_SITE}"] if BAD_SITE in batch.details.columns else []
+    flags += [f"farm.{BAD_SITE}", f"lot.{BAD_SITE}"] if BAD_SITE in batch.sites.columns else []
     columns = [f"{DETAIL_COLUMNS.get(name, name)} AS {name}" for name in EXTRACT.columns]
     columns.append(f"({' OR '.join(['false', *flags])}) IS TRUE AS {BAD_SITE}")
 
-    def combined(combiner: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
-        return combiner(*tables, "id_ensayo", DETAIL_PARTS, distinct).selectExpr(*columns)
+    def combined(combiner: Callable[..., DataFrame], some: Batch) -> DataFrame:
+        rows = combiner(some.trials, some.resolved_details(), "id_ensayo", DETAIL_PARTS, distinct)
+        return rows.selectExpr(*columns)
 
-    tables = (batch.trials, batch.details)
-    large = measure(large_keys(batch.sizes, "id_ensayo", ALL_PARTS))
+    large = measure(large_keys(batch.sizes(), "id_ensayo", ALL_PARTS))
     if not large.count:
-        return combined(combine, *tables)
-    ordinary, spread = (
-        combined(combiner, *(rows.join(large.join_side, "id_ensayo", how) for rows in tables))
-        for combiner, how in ((combine, "left_anti"), (combine_large, "left_semi"))
-    )
-    return ordinary.union(spread)
+        return combined(combine, batch)
+
+    def share(how: str) -> Batch:
+        trials, details = (
+            rows.join(large.join_side, "id_ensayo", how) for rows in (batch.trials, batch.details)
+        )
+        return replace(batch, trials=trials, details=details)
+
+    spread = combined(combine_large, _with_named_sites(share("left_semi")))
+    return combined(combine, share("left_anti")).union(spread)

@@ -102,7 +102,7 @@ def _contenders(batch: Batch) -> DataFrame:
 
     gathered = (
         _versions(batch.trials)
-        .unionByName(_detail_values(batch.details), allowMissingColumns=True)
+        .unionByName(_detail_values(batch.resolved_details()), allowMissingColumns=True)
         .groupBy("id_ensayo")
         .agg(*map(least_of_each_kind, _PARTS))
         .where("size(trial_values) > 0")

@@ -91,7 +91,7 @@ def continuous_ingest(trials: DataFrame, folder: str, read_source: SourceReader)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         source = replace(read_source(), trials=batch)
-        fetched = extract.fetch_details(source, extract.eligible_trials(source))
+        fetched = extract.fetch_details(source, extract.eligible_trials(source), one_pass=True)
         stored = sinks.history.read(wanted=fetched.trials)
         taken = changes(staged_trials(fetched, batch_id), stored, HISTORY.key, _WINS)
         sinks.publish_stream_batch(taken, batch_id)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fieldfix.files import NewFolder
@@ -38,14 +40,25 @@ def work_folder(spark: SparkSession, label: str) -> NewFolder:
     return folder
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them as Parquet for as long as the application runs.
+def store(*tables: DataFrame) -> list[DataFrame]:
+    """Compute tables now, side by side, and keep them as Parquet while the application runs.
 
     Unlike a checkpoint this is compressed, and later passes read only the columns they need.
     """
-    path = work_folder(rows.sparkSession, "rows") / "rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = tables[0].sparkSession
+    folder = work_folder(spark, "rows")
+
+    def write(number: int, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(path := folder / str(number))
+        return spark.read.schema(rows.schema).parquet(path)
+
+    with ThreadPoolExecutor() as pool:
+        # Each thread gets its own copy of the caller's job group and other properties.
+        writes = [
+            pool.submit(inheritable_thread_target(spark)(write), number, rows)
+            for number, rows in enumerate(tables)
+        ]
+    return [written.result() for written in writes]
 
 
 @contextmanager

@@ -120,7 +120,7 @@ def test_a_site_in_a_third_of_all_rows_overloads_no_task(spark, many_tasks, empt
     )
     lots = spark.range(60_000).selectExpr("id", "'x' AS nombre", "1D AS latitud", "2D AS longitud")
     source = replace(TrialSource.from_parquet(spark, empty), attributes=attributes, lots=lots)
-    details = fetch(source).details
+    details = fetch(source).resolved_details()
     sizes = rows_per_task(details)
     assert max(sizes) < 3 * median(sizes)
     assert (sum(sizes), details.where("text = 'x'").count()) == (90_000, 70_000)
