@@ -26,12 +26,14 @@ from fieldfix.llm.blocks import TextBlock, as_text, block_function
 from fieldfix.llm.frames import document_key, join_by_key
 from fieldfix.operators.components import connected_components
 from fieldfix.operators.joins import look_up, measure
-from fieldfix.workspace import checkpoint
+from fieldfix.workspace import checkpoint, checkpoint_with_totals
 
 _SEED = 42
 _BITS = 64
 # A crowded bucket is divided by cutting the rest of its longest chain into this many pieces.
 _PIECES = 8
+# Components are first merged within sets of about this many links.
+_LINKS_PER_TILE = 8_192
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -202,9 +204,12 @@ def _with_least(prints: DataFrame, member: str, max_distance: int) -> DataFrame:
     distinct = checkpoint(
         prints.groupBy("print").agg(F.min(member).alias("first"), F.expr("count(*) AS copies"))
     )
-    # A fingerprint has a bounded number of links, so no tile is large.
-    links = close_pairs(distinct, max_distance).withColumn("tile", F.col("a"))
-    leaves = connected_components(links).toDF("print", "component")
+    links, total = checkpoint_with_totals(
+        close_pairs(distinct, max_distance), links=F.expr("count(*)")
+    )
+    # A fingerprint has a bounded number of links, so the tiles come out about equally large.
+    tile = F.expr(f"pmod(xxhash64(a), {1 + total['links'] // _LINKS_PER_TILE})")
+    leaves = connected_components(links.withColumn("tile", tile)).toDF("print", "component")
     linked = checkpoint(
         leaves.union(leaves.select("component", "component").distinct()).join(distinct, "print")
     )
