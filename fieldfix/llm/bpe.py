@@ -20,10 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfix.llm.arrays import as_lists, offsets_of, ranges
+from fieldfix.llm.arrays import as_lists, as_structs, offsets_of, ranges
 from fieldfix.llm.blocks import TextBlock, as_text, block_function, bound_batches
 from fieldfix.llm.bpe_vocabulary import BpeVocabulary
 from fieldfix.llm.bpe_words import split_words
+from fieldfix.llm.frames import with_fields
 
 _LONG_WORD = 64
 
@@ -60,6 +61,24 @@ def with_token_ids(
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
+def with_round_trip(
+    docs: DataFrame, vocabulary: BpeVocabulary, text_column: str = "text"
+) -> DataFrame:
+    """As :func:`with_token_ids`, and also the text that the ids spell, as ``decoded``.
+
+    Doing both in one step takes one Python worker per task instead of two.
+    """
+
+    def there_and_back(block: TextBlock) -> pa.Array:
+        ids = encode_block(block, vocabulary)
+        counts = pc.list_value_length(ids).cast(pa.int64())
+        decoded = _decode_lists(ids, vocabulary.spellings)
+        return as_structs(token_ids=ids, n_tokens=counts, decoded=decoded)
+
+    both = block_function(there_and_back, "token_ids array<int>, n_tokens long, decoded string")
+    return with_fields(docs, both(as_text(text_column)))
+
+
 def encode_block(block: TextBlock, vocabulary: BpeVocabulary) -> pa.Array:
     """The token ids of each text of a block."""
     words = split_words(block, vocabulary.special_ids)

@@ -10,10 +10,9 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from fieldfix.llm import bpe
+from fieldfix.llm.bpe import with_round_trip
 from fieldfix.llm.bpe_vocabulary import BpeVocabulary
 from fieldfix.llm.decontamination import with_benchmark_matches
 from fieldfix.llm.pii import with_personal_data
@@ -44,6 +43,10 @@ SHARDS = 16
 URL_RULES = ("block net/", "allow example.net/en/", "block example.com/de/", "allow org/fr/")
 BPE_FILE = "byte_bpe_50k.json"
 WORD_PIECE_FILE = "piece_bpe_32k.model"
+TOKEN_DIGESTS = (
+    "sha2(array_join(token_ids, ','), 256) AS ids_sha256",
+    "sha2(decoded, 256) AS decoded_sha256",
+)
 
 # A third of the documents is never learned from, so that the classifier can be measured on it.
 _HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
@@ -147,16 +150,8 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Per document, its number of tokens, and digests of their ids and of the decoded text."""
     vocabulary = BpeVocabulary.load(tokenizer_path(BPE_FILE, tokenizers))
-    encoded = bpe.with_token_ids(_documents(spark, tables), vocabulary)
-    return encoded.select("doc_id", "n_tokens", *token_digests(vocabulary))
-
-
-def token_digests(vocabulary: BpeVocabulary) -> tuple[Column, Column]:
-    """The SHA-256 of ``token_ids`` joined by commas, and that of the text they decode to."""
-    return (
-        F.expr("sha2(array_join(token_ids, ','), 256) AS ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    encoded = with_round_trip(_documents(spark, tables), vocabulary)
+    return encoded.selectExpr("doc_id", "n_tokens", *TOKEN_DIGESTS)
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:

@@ -108,5 +108,5 @@ def test_the_query_digests_the_sample_and_encodes_each_text_once(spark, sample,
     ]
     digests = queries.bpe_round_trip(spark, sample)
     assert tuples(digests) == sorted(expected)
-    assert physical_plan(digests).count("apply(") == 1
+    assert physical_plan(digests).count("apply(") == physical_plan(digests).count("Python") == 1
     assert "Exchange" not in physical_plan(digests)
