@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfix.llm import bpe, queries
+from fieldfix.llm import queries
+from fieldfix.llm.bpe import with_round_trip
 from fieldfix.llm.bpe_vocabulary import BpeVocabulary
 from fieldfix.llm.decontamination import drop_contaminated
 from fieldfix.llm.frames import unused_name
@@ -54,8 +55,8 @@ def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row, its ``token_ids`` (none for a null text) and digests of them and of their text."""
     vocabulary = BpeVocabulary.load(queries.tokenizer_path(queries.BPE_FILE))
-    tokens = bpe.with_token_ids(docs, vocabulary)
-    return tokens.select("doc_id", "n_tokens", *queries.token_digests(vocabulary), "token_ids")
+    tokens = with_round_trip(docs, vocabulary)
+    return tokens.selectExpr("doc_id", "n_tokens", *queries.TOKEN_DIGESTS, "token_ids")
 
 
 STAGES = [
