@@ -14,7 +14,11 @@ from fieldfix.llm.arrays import changes, offsets_of, ranges
 
 # Slots of a scan that stay empty, and those that the scan has yet to fill.
 _EMPTY, _PENDING = -1, -2
-_LEAST_REACH = 256
+_LEAST_REACH = 1024
+# Fewer slots than this are cheaper one by one than as an array.
+_LEAST_STRETCH = 96
+# About so many eight-byte words are compared in one step, however few pairs of suffixes are left.
+_WORDS_PER_STEP = 8192
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -106,38 +110,60 @@ def _scan(order: np.ndarray, text: np.ndarray, is_wanted: np.ndarray, heads: np.
     Slots before the first pending one can't change any more, so they are handled in one step.
     """
     # The last entry is what an empty slot finds.
-    bucket_before = np.full(len(text) + 1, -1, np.int32)
-    bucket_before[1:-1] = np.where(is_wanted[:-1], text[:-1], -1)
+    bucket_before = np.full(len(text) + 1, -1, np.min_scalar_type(-len(heads)))
+    bucket_before[1:-1] = text[:-1] | is_wanted[:-1].view(np.int8) - 1
+    views = order.data, bucket_before.data, heads.data
     done, reach = 0, _LEAST_REACH
     while done < len(order):
         ready = order[done : done + reach]
         if ready[first := (ready == _PENDING).argmax()] == _PENDING:
             ready = ready[:first]
+        if len(ready) < _LEAST_STRETCH:
+            ready = order[done : done + _LEAST_STRETCH]
+            _append_each(ready.data, *views)
+        else:
+            _append_all(ready, order, bucket_before, heads)
         done, reach = done + len(ready), 2 * len(ready) + _LEAST_REACH
 
-        buckets = bucket_before.take(ready)
-        sources = (buckets >= 0).nonzero()[0]
-        if not len(sources):
-            continue
-        keys = buckets.take(sources).astype(np.int64) << 32 | sources
-        keys.sort()
-        buckets, turns = keys >> 32, np.arange(len(keys))
-        firsts = turns.copy()
-        firsts[1:] *= buckets[1:] != buckets[:-1]
-        slots = heads.take(buckets) + turns - np.maximum.accumulate(firsts)
-        order[slots] = ready.take(keys & 0xFFFFFFFF) - 1
-        np.add.at(heads, buckets, 1)
+
+def _append_each(
+    suffixes: memoryview, order: memoryview, bucket_before: memoryview, heads: memoryview
+) -> None:
+    for suffix in suffixes:
+        if (bucket := bucket_before[suffix]) >= 0:
+            order[heads[bucket]] = suffix - 1
+            heads[bucket] += 1
+
+
+def _append_all(
+    suffixes: np.ndarray, order: np.ndarray, bucket_before: np.ndarray, heads: np.ndarray
+) -> None:
+    buckets = bucket_before.take(suffixes)
+    sources = (buckets >= 0).nonzero()[0]
+    keys = buckets.take(sources).astype(np.int64) << 32 | sources
+    keys.sort()
+    buckets, turns = keys >> 32, np.arange(len(keys))
+    firsts = turns.copy()
+    firsts[1:] *= buckets[1:] != buckets[:-1]
+    slots = heads.take(buckets) + turns - np.maximum.accumulate(firsts)
+    order[slots] = suffixes[keys & 0xFFFFFFFF] - 1
+    # Of several values for one bucket, the last one stays.
+    heads[buckets] = slots + 1
 
 
 def _common_prefixes(data: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """How many bytes each two suffixes share, compared eight at a time."""
-    padded = np.r_[data, np.zeros(8, np.uint8)]
-    octets = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
+    padded = np.r_[data, np.zeros(8 * _WORDS_PER_STEP + 8, np.uint8)]
+    words = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
     limits = len(data) - np.maximum(one, other)
-    shared, pairs, depth = np.zeros(len(one), np.int64), np.arange(len(one)), 0
+    shared, pairs = np.zeros(len(one), np.int64), np.flatnonzero(words[one] == words[other])
     while len(pairs):
-        difference = octets[one[pairs] + depth] ^ octets[other[pairs] + depth]
-        shared[pairs] += np.bitwise_count(~difference & difference - np.uint64(1)) // 8
-        depth += 8
-        pairs = pairs[(difference == 0) & (depth < limits[pairs])]
+        steps = 8 * np.arange(1, max(1, _WORDS_PER_STEP // len(pairs)) + 1)
+        depths = shared[pairs, None] + steps
+        differs = words[one[pairs, None] + depths] != words[other[pairs, None] + depths]
+        has_ended = differs.any(axis=1)
+        shared[pairs] += np.where(has_ended, steps[differs.argmax(axis=1)], steps[-1])
+        pairs = pairs[~has_ended & (shared[pairs] < limits[pairs])]
+    difference = words[one + shared] ^ words[other + shared]
+    shared += np.bitwise_count(~difference & difference - np.uint64(1)) // 8
     return np.minimum(shared, limits)
