@@ -1,89 +1,74 @@
-"""Cut texts into excerpts such that equal windows always lie in excerpts with the same anchor.
+"""Cut texts by their content, so that equal parts can be sent to the same place.
 
 A *window* is a string of fixed length at some start. Its *anchor* is the least hash among its
-substrings of about half that length, and so depends on nothing but the window's bytes. Neighbouring
-windows mostly share their anchor, and such a run of windows is an *excerpt*.
+substrings of some width, and so depends on nothing but the window's bytes. Neighbouring windows
+mostly share their anchor, and such a run of windows is an *excerpt*: equal windows always lie in
+excerpts with the same anchor. A *passage* is some dozens of consecutive excerpts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 
-from fieldfix.llm.arrays import SpanHasher, changes, ranges
+from fieldfix.llm.arrays import SpanHasher, changes, mix, ranges
 from fieldfix.llm.blocks import TextBlock
 
-# What is known of an excerpt: its anchor occurs nowhere else, it occurs again in this excerpt or in
-# a different one, or an equal excerpt comes earlier. Further comparisons can only raise this.
-ALONE, CONTESTED, COPY = range(3)
-
-EXCERPT = np.dtype(
-    [
-        ("anchor", "<i8"),
-        ("content", "<i8"),
-        ("variant", "<i8"),
-        ("doc", "<i8"),
-        ("state", "i1"),
-        ("start", "<i4"),
-        ("windows", "<i2"),
-    ]
-)
+# ``start`` is a position in a block, and ``recurs`` tells that the anchor occurs more than once.
+EXCERPT = np.dtype([("anchor", "<i8"), ("start", "<i4"), ("windows", "<i4"), ("recurs", "?")])
 
 # Hashing this many windows at a time stays within the processor's cache, however long a text is.
 _STRIDE = 2**17
-_MOST_WINDOWS = 64
+_MEAN_EXCERPTS_PER_PASSAGE = 32
+_MOST_EXCERPTS_PER_PASSAGE = 256
+
+
+def anchor_width(length: int) -> int:
+    """Narrower anchors would recur by chance, and wider ones would make more excerpts."""
+    return (length + 1) // 2
 
 
-def cut_excerpts(
-    block: TextBlock, docs: np.ndarray, variants: np.ndarray, length: int
-) -> Iterator[np.ndarray]:
-    """Arrays of :data:`EXCERPT` that between them hold each window of a block exactly once."""
+def cut_excerpts(block: TextBlock, length: int, width: int) -> np.ndarray:
+    """The :data:`EXCERPT` records, in order, that hold each window of a block exactly once."""
     windows = np.maximum(block.lengths - length + 1, 0)
     halves = np.column_stack([windows, block.lengths - windows]).ravel()
     # Zero where no window starts, and elsewhere a mark that differs between neighbouring texts.
     marks = np.zeros(2 * len(block), np.int8)
     marks[::2] = np.cumsum(windows > 0) % 2 + 1
     marks = np.repeat(marks, halves)
-    width = (length + 1) // 2
+    found = [np.zeros(0, EXCERPT)]
     for origin in range(0, len(block.data) - length + 1, _STRIDE):
         hasher = SpanHasher(block.data[origin : origin + _STRIDE + length - 1])
         substrings = hasher(np.s_[:-width], np.s_[width:])
         anchors = _sliding_least(substrings, length - width + 1)
-        starts, counts = _runs(anchors, marks[origin : origin + len(anchors)])
-        texts = block.text_at(origin + starts)
+        starts, counts = _runs(anchors, marks[origin : origin + len(anchors)], length)
 
         excerpts = np.zeros(len(starts), EXCERPT)
         excerpts["anchor"] = anchors[starts].view(np.int64)
-        excerpts["content"] = hasher(starts, starts + counts + length - 1).view(np.int64)
-        excerpts["doc"], excerpts["variant"] = docs[texts], variants[texts]
-        excerpts["start"], excerpts["windows"] = origin + starts - block.offsets[texts], counts
-        # An excerpt can repeat itself only if its anchor leaves a window and is still in the next.
+        excerpts["start"], excerpts["windows"] = origin + starts, counts
+        # An anchor recurs within an excerpt if it leaves one window and is still in the next.
         leaving = np.flatnonzero(substrings[: len(anchors)] == anchors)
-        recurs = np.searchsorted(leaving, starts) < np.searchsorted(leaving, starts + counts - 1)
-        excerpts["state"][recurs] = CONTESTED
-        yield excerpts
+        excerpts["recurs"] = leaving.searchsorted(starts) < leaving.searchsorted(starts + counts - 1)
+        found.append(excerpts)
+    return np.concatenate(found)
 
 
-def compare(excerpts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The excerpts in the states that they give each other, and which are first of their anchor.
+def cut_passages(block: TextBlock, length: int) -> np.ndarray:
+    """Like :func:`cut_excerpts`, but longer runs, whose anchors are likely equal if most bytes are.
 
-    An excerpt that a repeated row gave several times is returned once.
+    Anchors decide where a passage starts, so an edit moves no boundary further on.
     """
-    is_shared = pd.Index(excerpts["anchor"]).duplicated(keep=False)
-    alone, shared = excerpts[~is_shared], excerpts[is_shared]
-    fields = ("anchor", "content", "doc", "variant", "start")
-    shared = shared[np.lexsort([-shared["state"], *(shared[name] for name in reversed(fields))])]
-    shared = shared[changes(*(shared[name] for name in fields))]
+    excerpts = cut_excerpts(block, length, anchor_width(length))
+    hashes, turns = mix(excerpts["anchor"]), np.arange(len(excerpts))
+    is_first = changes(hashes) & (hashes % _MEAN_EXCERPTS_PER_PASSAGE == 0)
+    is_first |= changes(block.text_at(excerpts["start"]))
+    since_first = turns - np.maximum.accumulate(turns * is_first)
+    firsts = np.flatnonzero(since_first % _MOST_EXCERPTS_PER_PASSAGE == 0)
 
-    is_first, is_new = changes(shared["anchor"]), changes(shared["anchor"], shared["content"])
-    groups = np.cumsum(is_first) - 1
-    # An excerpt that is contested already stands for a different one that may be elsewhere.
-    is_contested = np.bincount(groups, is_new + 2 * (shared["state"] == CONTESTED))[groups] > 1
-    found = np.select([~is_new, is_contested], [COPY, CONTESTED], ALONE)
-    shared["state"] = np.maximum(shared["state"], found)
-    return np.concatenate([alone, shared]), np.r_[np.ones(len(alone), bool), is_first]
+    passages = np.zeros(len(firsts), EXCERPT)
+    passages["anchor"] = np.minimum.reduceat(hashes, firsts).view(np.int64)
+    passages["start"] = excerpts["start"][firsts]
+    passages["windows"] = np.add.reduceat(excerpts["windows"], firsts)
+    return passages
 
 
 def _sliding_least(values: np.ndarray, wanted: int) -> np.ndarray:
@@ -94,11 +79,11 @@ def _sliding_least(values: np.ndarray, wanted: int) -> np.ndarray:
     return least
 
 
-def _runs(anchors: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and size of each run of windows with one anchor, long ones cut into parts."""
+def _runs(anchors: np.ndarray, marks: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of each run of windows with one anchor, in parts of at ``most`` so many."""
     edges = np.r_[np.flatnonzero(changes(anchors, marks)), len(anchors)]
     wanted = np.flatnonzero(marks[edges[:-1]])
     starts, ends = edges[wanted], edges[wanted + 1]
-    parts = -((starts - ends) // _MOST_WINDOWS)
-    starts = np.repeat(starts, parts) + _MOST_WINDOWS * ranges(np.zeros_like(parts), parts)
-    return starts, np.minimum(np.repeat(ends, parts) - starts, _MOST_WINDOWS)
+    parts = -((starts - ends) // most)
+    starts = np.repeat(starts, parts) + most * ranges(np.zeros_like(parts), parts)
+    return starts, np.minimum(np.repeat(ends, parts) - starts, most)

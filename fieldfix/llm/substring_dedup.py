@@ -1,47 +1,48 @@
 """Remove every long passage that the corpus has earlier, exactly, with suffix arrays over shards.
 
 No machine can hold a suffix array of the whole corpus, and shards cut by position would miss the
-repeats between them. So shards are cut by content: texts are divided into excerpts, and equal
-windows are always in excerpts with the same anchor (see :mod:`fieldfix.llm.excerpts`).
+repeats between them. So shards are filled by content (see :mod:`fieldfix.llm.excerpts`). A shard's
+suffix array puts equal windows side by side, and all but the earliest go. The windows that survive
+are cut finer and searched again, until each has met all its equals:
 
-1. Only the excerpts' hashes and places are shuffled by anchor. One whose anchor occurs just once
-   repeats nothing, and of equal excerpts only the first goes on, the others being repeats outright.
-2. The bytes of the remaining, contested excerpts are shuffled by anchor into shards of bounded
-   size. Each shard's suffix array puts equal windows side by side, and all but the earliest go.
-3. The repeated windows meet their documents, which are cut.
+1. Long passages go to the shard of similar ones. That finds most repeats, and sorts a byte once.
+2. Surviving excerpts go to the shard of their anchor, where all equal windows meet.
+3. A key with more bytes than a shard should take is spread over several. Its survivors then go
+   window by window, as often as it takes; each time thousands of copies become one.
 
-Each task sends one excerpt per anchor to that anchor's group, so copies make no group large. An
-anchor with more different excerpts than a shard should take is settled window by window in SQL.
+Text that can't repeat is left out beforehand (see :mod:`fieldfix.llm.repeat_screen`). Hashes only
+decide where bytes go: whatever is removed, a suffix array has found its earlier equal.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldfix.llm.arrays import as_lists, as_structs, changes, mix, offsets_of, owners, ranges
-from fieldfix.llm.blocks import TextBlock, block_function, blocks_of, bound_batches
-from fieldfix.llm.excerpts import ALONE, CONTESTED, COPY, EXCERPT, compare, cut_excerpts
+from fieldfix.llm.arrays import as_lists, as_structs, changes, offsets_of, owners, ranges
+from fieldfix.llm.blocks import TextBlock, block_function, blocks_of
+from fieldfix.llm.excerpts import anchor_width, cut_excerpts, cut_passages
 from fieldfix.llm.frames import document_id, document_key
+from fieldfix.llm.repeat_screen import by_task, suspect_runs, whole_turns
 from fieldfix.llm.suffix_array import permuted_common_prefixes, suffix_array
-from fieldfix.operators.joins import measure
-from fieldfix.workspace import checkpoint_with_totals, releasing_shuffles
+from fieldfix.operators.joins import measure, prefilter
+from fieldfix.workspace import releasing_shuffles, store
 
 _KEY = ["doc", "variant"]
-_RUN = "doc long, variant long, start int, windows int"
-
-# How many excerpts a task compares at a time, before and after they are shuffled.
-_EXCERPTS_PER_GROUP = 500_000
-# The places of one window are compared in this many groups before the first of each are.
-_WINDOW_SALTS = 4096
+# A run of windows is either ``removed``, or has its ``text`` and the ``pieces`` yet to be searched.
+_RUNS = (
+    "doc long, variant long, start int, windows int, removed boolean, text binary,"
+    " pieces array<struct<skip: int, size: int, key: long>>"
+)
 
 
 def remove_repeated_passages(
@@ -56,7 +57,7 @@ def remove_repeated_passages(
     A byte is removed if it lies in a string of ``length`` bytes that also starts earlier: in a
     document with a smaller id, or further up in the same one. Strings are judged on the input, may
     overlap, and never cross documents. ``spans`` are the maximal removed runs. They can split a
-    character, so ``kept`` is binary. Whole excerpts are taken as equal if two 64-bit hashes are.
+    character, so ``kept`` is binary. A suffix array covers about ``shard_bytes``.
 
     Null texts are empty, and texts shorter than ``length`` stay whole. Rows with the same id and
     text are one document, so each gets the same result. Different texts under one id are ordered by
@@ -67,220 +68,174 @@ def remove_repeated_passages(
     text = F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary").alias("text")
     texts = docs.select(text, *document_key(id_column, text_column))
     with releasing_shuffles(docs.sparkSession):
-        suspects, total = checkpoint_with_totals(
-            _suspects(texts, length), contested=F.expr("sum(size(contested))")
+        repeats = measure(
+            reduce(DataFrame.union, _searches(texts, length, shard_bytes))
+            .where("removed")
+            .groupBy(*_KEY)
+            .agg(F.expr("collect_set(struct(start, windows)) AS runs"))
         )
-    # Both joins with the texts read the same columns, so Spark shuffles the texts only once.
-    repeats = _contested_repeats(texts, suspects, total["contested"] or 0, length, shard_bytes)
-    runs = (
-        suspects.select(*_KEY, F.col("copies").alias("runs"))
-        .union(repeats.selectExpr(*_KEY, "array(struct(start, windows))"))
-        .groupBy(*_KEY)
-        .agg(F.expr("flatten(collect_list(runs)) AS runs"))
-    )
     cut = block_function(
         partial(_cut, length=length), "spans array<struct<start: int, end: int>>, kept binary"
     )
     return (
-        texts.join(runs, _KEY, "left")
+        texts.join(repeats.join_side, _KEY, "left")
         .withColumns({"n_bytes": F.octet_length("text").cast("long"), "cut": cut("text", "runs")})
         .select(document_id().alias(id_column), "n_bytes", "cut.*")
     )
 
 
-def _suspects(texts: DataFrame, length: int) -> DataFrame:
-    """Per document, its excerpts that are ``copies`` and those that are ``contested``."""
-    size = texts.agg(F.expr("sum(octet_length(text))")).first()[0] or 1
-    groups = _whole_turns(texts, size / _mean_windows(length) / _EXCERPTS_PER_GROUP)
-    bound_batches(texts.sparkSession)
-
-    def listed(state: int, fields: str) -> Column:
-        return F.expr(f"collect_list(if(state = {state}, struct({fields}), NULL))")
-
-    # Where an excerpt goes depends on its neighbours, so a retried task must see the same order.
-    dealt = texts.sortWithinPartitions(*_KEY).mapInArrow(
-        partial(_deal, length=length, groups=groups), "group long, pack binary"
+def _searches(texts: DataFrame, length: int, shard_bytes: int) -> Iterator[DataFrame]:
+    """Stored tables of :data:`_RUNS`: the suspect passages, and what each search makes of them."""
+    (suspects,) = store(suspect_runs(texts, length))
+    (runs,) = store(
+        prefilter(texts, suspects, "doc")
+        .join(suspects.hint("merge"), _KEY)
+        .select("text", *_KEY, "runs")
+        .mapInArrow(partial(_passages, length=length), _RUNS)
     )
-    return (
-        _by_task(dealt, "group")
-        .applyInArrow(_compare_group, f"{_RUN}, state tinyint, anchor long")
-        .repartition(*_KEY)
-        .groupBy(*_KEY)
-        .agg(
-            listed(COPY, "start, windows").alias("copies"),
-            listed(CONTESTED, "start, windows, anchor").alias("contested"),
+    for step in count():
+        yield runs
+        pieces = runs.selectExpr(*_KEY, "start", "text", "inline(pieces)").selectExpr(
+            *_KEY, "start + skip AS start", "key", "size", "substr(text, skip + 1, size) AS text"
         )
-    )
+        if not (size := pieces.agg(F.sum("size")).first()[0]):
+            return
+        (runs,) = store(_search(pieces, size, length, shard_bytes, are_passages=step == 0))
 
 
-def _contested_repeats(
-    texts: DataFrame, suspects: DataFrame, number: int, length: int, shard_bytes: int
+def _search(
+    pieces: DataFrame, size: int, length: int, shard_bytes: int, are_passages: bool
 ) -> DataFrame:
-    """The runs of repeated windows within the given ``number`` of contested excerpts."""
-    per_shard = math.ceil(shard_bytes / (length + _mean_windows(length)))
-    shards = _whole_turns(texts, number / per_shard)
-    contested = suspects.where("size(contested) > 0").select(*_KEY, "contested")
-    crowded = measure(
-        contested.selectExpr("explode(contested.anchor) AS anchor")
-        .groupBy("anchor")
-        .count()
-        .where(f"count > {per_shard // 4}")
-    )
-    excerpts = (
-        texts.join(contested, _KEY)
-        .select("text", *_KEY, "contested")
-        .mapInArrow(partial(_fetch, length=length), f"{_RUN}, anchor long, text binary")
-    )
-    sharded = excerpts.join(crowded.join_side, "anchor", "left_anti").selectExpr(
-        f"pmod(xxhash64(anchor), {shards}) AS shard", *_KEY, "start", "windows", "text"
+    """Deal ``size`` bytes of pieces to shards by their ``key``, and search each shard."""
+    most = max(shard_bytes // 4, 4 * length)
+    salts = pieces.groupBy("key").agg(F.expr(f"ceil(sum(size) / {most}) AS salts"))
+    salt = "pmod(xxhash64(doc, variant, start), coalesce(salts, 1))"
+    sharded = (
+        measure(salts.where("salts > 1"))
+        .added_to(pieces, ["key"])
+        .selectExpr(
+            *pieces.drop("size").columns,
+            f"pmod(xxhash64(key, {salt}), {whole_turns(pieces, size / shard_bytes)}) AS shard",
+            # An open piece may have equal windows in other shards.
+            f"{are_passages} OR salts IS NOT NULL AS is_open",
+        )
     )
 
     def search(shard: pa.Table) -> pa.Table:
-        return _search_shard(shard, length)
-
-    repeats = _by_task(sharded, "shard").applyInArrow(search, _RUN)
-    if not crowded.count:
-        return repeats
-    rest = excerpts.join(crowded.join_side, "anchor", "left_semi")
-    return repeats.union(_later_windows(rest, length))
-
-
-def _later_windows(excerpts: DataFrame, length: int) -> DataFrame:
-    """The windows that have an equal one before them, found in two steps so that none is hot."""
-    equals = Window.partitionBy("window", "salt")
-    is_later = F.struct(*_KEY, "start") > F.min(F.struct(*_KEY, "start")).over(equals)
-    return (
-        excerpts.selectExpr("*", "explode(sequence(0, windows - 1)) AS step")
-        .selectExpr(*_KEY, "start + step AS start", f"substr(text, step + 1, {length}) AS window")
-        .withColumn("salt", F.expr(f"pmod(hash(doc, variant, start), {_WINDOW_SALTS})"))
-        .withColumn("salt", F.when(is_later, F.col("salt")).otherwise(-1))
-        .withColumn("is_later", is_later)
-        .where("salt >= 0 OR is_later")
-        .selectExpr(*_KEY, "start", "1 AS windows")
-    )
-
-
-def _mean_windows(length: int) -> float:
-    return length / 4 + 1
-
-
-def _tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _whole_turns(rows: DataFrame, groups: float) -> int:
-    """At least so many groups, and equally many for every task."""
-    return _tasks(rows) * max(1, math.ceil(groups / _tasks(rows)))
-
-
-def _by_task(rows: DataFrame, key: str) -> GroupedData:
-    """Group by a key that counts from zero, with the groups dealt to the tasks in turn."""
-    rows = rows.withColumn(key, F.col(key).cast("int"))
-    return rows.repartitionById(_tasks(rows), key).groupBy(key)
+        return _search_shard(shard, length, anchor_width(length) if are_passages else length)
 
+    return by_task(sharded, "shard").applyInArrow(search, _RUNS)
 
-def _deal(batches: Iterator[pa.RecordBatch], length: int, groups: int) -> Iterator[pa.RecordBatch]:
-    """Cut a task's texts into excerpts, and pack these by the group that they go to."""
-    held, size = [], 0
-    for block, docs, variants in blocks_of(batches):
-        for excerpts in cut_excerpts(block, docs.to_numpy(), variants.to_numpy(), length):
-            held.append(excerpts)
-            if (size := size + len(excerpts)) >= _EXCERPTS_PER_GROUP:
-                yield _pack(np.concatenate(held), groups)
-                held, size = [], 0
-    if size:
-        yield _pack(np.concatenate(held), groups)
 
+@dataclass(frozen=True)
+class _Stretches:
+    """A block whose text ``n`` begins at byte ``start[n]`` of a document."""
 
-def _pack(excerpts: np.ndarray, groups: int) -> pa.RecordBatch:
-    # The first excerpt of an anchor speaks for the others. Those only need to meet their equals,
-    # and a copy needs to meet nothing.
-    excerpts, is_first = compare(excerpts)
-    routes = np.where(is_first, excerpts["anchor"], excerpts["content"])
-    copies = excerpts[is_copy := excerpts["state"] == COPY]
-    routes[is_copy] = mix(copies["doc"]).view(np.int64) ^ copies["variant"] ^ copies["start"]
-    routes = (mix(routes) % np.uint64(groups)).astype(np.int64)
-    used, sizes = np.unique(routes, return_counts=True)
-    ordered = excerpts[np.argsort(routes, kind="stable")].view(np.uint8)
-    packs = TextBlock(ordered, offsets_of(sizes) * EXCERPT.itemsize)
-    return pa.record_batch({"group": used, "pack": packs.to_arrow().cast(pa.binary())})
+    block: TextBlock
+    doc: np.ndarray
+    variant: np.ndarray
+    start: np.ndarray
 
+    def parts(self, starts: np.ndarray, ends: np.ndarray) -> _Stretches:
+        """The stretches between some positions of the block."""
+        of = self.block.text_at(starts)
+        texts = map(self.block.data.tobytes().__getitem__, map(slice, starts, ends))
+        start = self.start[of] + starts - self.block.offsets[of]
+        return _Stretches(TextBlock.of([*texts]), self.doc[of], self.variant[of], start)
 
-def _compare_group(group: pa.Table) -> pa.Table:
-    packs = [TextBlock.of(chunk).data for chunk in group["pack"].chunks]
-    excerpts, _ = compare(np.concatenate(packs).view(EXCERPT))
-    excerpts = excerpts[excerpts["state"] != ALONE]
-    return pa.table(
-        {
-            **{field: excerpts[field] for field in (*_KEY, "start")},
-            "windows": excerpts["windows"].astype(np.int32),
-            "state": excerpts["state"],
-            "anchor": np.where(excerpts["state"] == CONTESTED, excerpts["anchor"], 0),
-        }
-    )
-
-
-def _byte_ranges(block: TextBlock, runs: pa.Array, length: int) -> tuple[np.ndarray, ...]:
-    """For each run of windows in a list per text: its text, and its start and size in the block."""
-    texts = owners(offsets_of(pc.fill_null(pc.list_value_length(runs), 0).to_numpy()))
-    start, windows = (runs.flatten().field(name).to_numpy() for name in ("start", "windows"))
-    return texts, block.offsets[texts] + start, windows + length - 1
+    def covering(self, is_window: np.ndarray, length: int) -> _Stretches:
+        """The bytes of each run of chosen windows."""
+        starts, ends = self.block.runs(is_window)
+        return self.parts(starts, ends + length - 1)
 
-
-def _fetch(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The contested excerpts with their bytes. A repeated row gives them once per task."""
-    first_rows, rows = {}, count()
-    for block, docs, variants, contested in blocks_of(batches):
-        keys = zip(docs.to_pylist(), variants.to_pylist(), strict=True)
-        is_new = np.array([first_rows.setdefault(key, row := next(rows)) == row for key in keys])
-        texts, starts, sizes = _byte_ranges(block, contested, length)
-        excerpts = map(block.data.tobytes().__getitem__, map(slice, starts, starts + sizes))
+    def as_runs(self, length: int, pieces: np.ndarray | None = None) -> pa.Table:
+        """Rows of :data:`_RUNS` to be searched by the given excerpts; without any, removed ones."""
         columns = {
-            "doc": docs.take(texts),
-            "variant": variants.take(texts),
-            **{name: contested.flatten().field(name) for name in ("start", "windows", "anchor")},
-            "text": pa.array(excerpts, pa.binary()),
+            "doc": self.doc,
+            "variant": self.variant,
+            "start": self.start.astype(np.int32),
+            "windows": (self.block.lengths - length + 1).astype(np.int32),
+            "removed": np.full(len(self.block), pieces is None),
         }
-        yield pa.record_batch(columns).filter(is_new[texts])
-
-
-def _search_shard(shard: pa.Table, length: int) -> pa.Table:
-    """The runs of a shard's windows that equal a window at an earlier place."""
+        if pieces is None:
+            return pa.table(columns)
+        starts, offsets = pieces["start"], self.block.offsets
+        listed = as_structs(
+            skip=(starts - offsets[self.block.text_at(starts)]).astype(np.int32),
+            size=pieces["windows"] + (length - 1),
+            key=pieces["anchor"].copy(),
+        )
+        text = self.block.to_arrow().cast(pa.binary())
+        listed = as_lists(starts.searchsorted(offsets), listed)
+        return pa.table({**columns, "text": text, "pieces": listed})
+
+
+def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The suspect windows of texts that come in the order of their keys, a passage per row."""
+    previous = None
+    for block, docs, variants, runs in blocks_of(batches):
+        docs, variants = docs.to_numpy(), variants.to_numpy()
+        # A repeated row gives its passages once per task.
+        is_new = changes(docs, variants)
+        is_new[0], previous = (docs[0], variants[0]) != previous, (docs[-1], variants[-1])
+        is_suspect = _covered(block, runs, 1) & np.repeat(is_new, block.lengths)
+        suspects = _Stretches(block, docs, variants, 0 * docs).covering(is_suspect, length)
+        pieces = cut_passages(suspects.block, length)
+        passages = suspects.parts(pieces["start"], pieces["start"] + pieces["windows"] + length - 1)
+        pieces["start"] = passages.block.offsets[:-1]
+        yield from passages.as_runs(length, pieces).to_batches()
+
+
+def _search_shard(shard: pa.Table, length: int, next_width: int) -> pa.Table:
+    """A shard's repeated windows, and its open pieces' other windows under their next anchors."""
+    has_company = pd.Index(shard["key"].to_numpy()).duplicated(keep=False)
+    shard = shard.filter(pc.or_(shard["is_open"], has_company))
     shard = shard.sort_by([(name, "ascending") for name in _KEY])
     block = TextBlock.of(shard["text"].combine_chunks())
-    doc, variant, start, windows = (shard[n].to_numpy() for n in (*_KEY, "start", "windows"))
+    pieces = _Stretches(block, *(shard[name].to_numpy() for name in (*_KEY, "start")))
+    is_earliest, is_repeat = _earliest_and_later(pieces, length)
+    is_open = np.repeat(shard["is_open"].to_numpy(), block.lengths)
+    survivors = pieces.covering(is_earliest & is_open, length)
+    found = (
+        survivors.as_runs(length, cut_excerpts(survivors.block, length, next_width)),
+        pieces.covering(is_repeat, length).as_runs(length),
+    )
+    return pa.concat_tables(found, promote_options="default")
+
+
+def _earliest_and_later(pieces: _Stretches, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """By position, whether a window is the one that stands for its equals, or comes after that."""
+    block = pieces.block
     suffixes = suffix_array(block.data)
     classes = np.cumsum(permuted_common_prefixes(block.data, suffixes)[suffixes] < length)
 
-    # A suffix whose window would run into the next excerpt has no place, and takes no part.
-    places = np.zeros(len(block.data), np.int64)
-    first_places = np.cumsum(changes(doc, variant)) << 32 | start
+    # A suffix whose window would run into the next piece has no place, and takes no part.
+    places, windows = np.zeros(len(block.data), np.int64), block.lengths - length + 1
+    first_places = np.cumsum(changes(pieces.doc, pieces.variant)) << 32 | pieces.start
     places[ranges(block.offsets[:-1], windows)] = ranges(first_places, windows)
-    ranks = np.flatnonzero(places[suffixes])
-    suffixes, is_first = suffixes[ranks], changes(classes[ranks])
-    places = places[suffixes]
-    earliest = np.minimum.reduceat(places, np.flatnonzero(is_first))[np.cumsum(is_first) - 1]
-
-    is_repeat = np.zeros(len(block.data), bool)
-    is_repeat[suffixes[places > earliest]] = True
-    starts, ends = block.runs(is_repeat)
-    of = block.text_at(starts)
-    return pa.table(
-        {
-            "doc": doc[of],
-            "variant": variant[of],
-            "start": (start[of] + starts - block.offsets[of]).astype(np.int32),
-            "windows": (ends - starts).astype(np.int32),
-        }
-    )
+    ranks = np.flatnonzero(places := places[suffixes])
+    suffixes, places, is_first = suffixes[ranks], places[ranks], changes(classes[ranks])
+    classes = np.cumsum(is_first) - 1
+    is_later = places > np.minimum.reduceat(places, np.flatnonzero(is_first))[classes]
 
+    is_earliest, is_repeat = np.zeros((2, len(block.data)), bool)
+    is_earliest[suffixes[~is_later][changes(classes[~is_later])]] = True
+    is_repeat[suffixes[is_later]] = True
+    return is_earliest, is_repeat
 
-def _cut(block: TextBlock, runs: pa.Array, length: int) -> pa.Array:
-    _, starts, sizes = _byte_ranges(block, runs, length)
-    depth = np.zeros(len(block.data) + 1, np.int32)
+
+def _covered(block: TextBlock, runs: pa.Array, length: int) -> np.ndarray:
+    """Whether each byte lies in a window of ``length`` from its text's list of runs."""
+    texts = owners(offsets_of(pc.fill_null(pc.list_value_length(runs), 0).to_numpy()))
+    start, windows = (runs.flatten().field(name).to_numpy() for name in ("start", "windows"))
+    starts, depth = block.offsets[texts] + start, np.zeros(len(block.data) + 1, np.int32)
     np.add.at(depth, starts, np.int32(1))
-    np.subtract.at(depth, starts + sizes, np.int32(1))
-    is_removed = np.cumsum(depth, out=depth)[:-1] > 0
+    np.subtract.at(depth, starts + windows + length - 1, np.int32(1))
+    return np.cumsum(depth, out=depth)[:-1] > 0
+
+
+def _cut(block: TextBlock, runs: pa.Array, length: int) -> pa.Array:
+    is_removed = _covered(block, runs, length)
     starts, ends = block.runs(is_removed)
     origins, offsets = block.offsets[block.text_at(starts)], np.searchsorted(starts, block.offsets)
     spans = as_structs(start=np.int32(starts - origins), end=np.int32(ends - origins))
