@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from fieldfix.workspace import checkpoint_with_totals
+from fieldfix.workspace import checkpoint, checkpoint_with_totals
 
 BROADCAST_SETTING = "spark.fieldfix.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -72,6 +72,12 @@ class Measured:
             return rows.join(self.join_side, list(keys), "left")
         return look_up(rows, self.rows, keys)
 
+    def matched_with(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Inner join ``rows`` to these, which are few per key, however many ``rows`` share one."""
+        if self.is_small:
+            return rows.join(self.join_side, list(keys))
+        return _salted_join(checkpoint(rows), self.rows, list(keys), "inner")
+
 
 def row_bytes(rows: DataFrame) -> Column:
     """The size in memory of a row. Nested values are rated generously by their printed length."""
@@ -95,25 +101,35 @@ def measure(rows: DataFrame) -> Measured:
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join stored ``rows`` to a large ``table`` with unique ``keys``, however often one comes.
 
-    Heavy keys are salted; fewer than ``_SLICES`` keys can be heavy, so their list is always safe to
-    broadcast. Rows with a null key aren't shuffled at all.
+    Heavy keys are salted, and rows with a null key aren't shuffled at all.
     """
     keys = list(keys)
     has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    keyed, slice_rows = rows.where(has_key), max(_LEAST_SLICE, math.ceil(rows.count() / _SLICES))
-    slices = keyed.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {slice_rows}) AS _slices"))
-    heavy = F.broadcast(slices.where("_slices > 1"))
+    matched = _salted_join(rows.where(has_key), table, keys, "left")
+    return matched.unionByName(rows.where(f"NOT ({has_key})"), allowMissingColumns=True)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Cut each heavy key of stored ``rows`` into slices, and give each slice its part of ``table``.
+
+    Fewer than ``_SLICES`` keys can be heavy, so their list is always safe to broadcast.
+    """
+    slice_rows = max(_LEAST_SLICE, math.ceil(rows.count() / _SLICES))
+    slices = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {slice_rows}) AS _slices"))
+    heavy = measure(slices.where("_slices > 1"))
+    if not heavy.count:
+        return rows.join(table, keys, how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(heavy, keys, "left").withColumn("_salt", F.expr(salt)).drop("_slices")
+        side = side.join(F.broadcast(heavy.rows), keys, "left")
+        return side.withColumn("_salt", F.expr(salt)).drop("_slices")
 
     # A stored row's position tells even exact copies apart, and is the same in a retried task.
-    numbered = keyed.withColumn("_salt", F.monotonically_increasing_id())
+    numbered = rows.withColumn("_salt", F.monotonically_increasing_id())
     matched = salted(numbered, "pmod(xxhash64(_salt), coalesce(_slices, 1))").join(
-        salted(table, "explode(sequence(0L, coalesce(_slices, 1) - 1))"), [*keys, "_salt"], "left"
+        salted(table, "explode(sequence(0L, coalesce(_slices, 1) - 1))"), [*keys, "_salt"], how
     )
-    keyless = rows.where(f"NOT ({has_key})")
-    return matched.drop("_salt").unionByName(keyless, allowMissingColumns=True)
+    return matched.drop("_salt")
 
 
 def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:

@@ -6,12 +6,14 @@ Targets are merged per point and put on a grid, and a query meets the points of
 touches. That alone would compare all pairs wherever points pile up, so a crowded cell is split
 into boxes, as often as it takes. A query skips the boxes out of its reach, counts those wholly
 within it at once, and enters only those that cross its circle or may hold its nearest target.
+Where the queries pile up instead, their cell is salted.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -27,7 +29,7 @@ from fieldfix.functions.sphere import (
     great_circle_km,
     vector_length,
 )
-from fieldfix.operators.joins import join_back, measure
+from fieldfix.operators.joins import Measured, join_back, measure
 from fieldfix.workspace import checkpoint
 
 POINTS_PER_CELL = 128
@@ -89,15 +91,15 @@ def nearest_within(
     searches = _on_grid(queries.withColumns(cartesian("lon", "lat")), by, reach, reach + SLACK_KM)
     searches = searches.selectExpr(*dict.fromkeys(["_cell", *keys, "lon", "lat", *AXES]))
 
-    found = []
-    while (crowded := measure(_crowded_cells(points, points_per_cell))).count:
-        sparse = points.join(crowded.join_side, "_cell", "left_anti")
+    found, level = [], measure(points)
+    while (crowded := measure(_crowded_cells(level.rows, points_per_cell))).count:
+        sparse = replace(level, rows=level.rows.join(crowded.join_side, "_cell", "left_anti"))
         found.append(_points_in_reach(searches, sparse, keys, radius_km))
-        points = checkpoint(_split(points, crowded.join_side))
-        boxes = checkpoint(_boxes_in_reach(searches, points, keys, reach))
+        level = measure(_split(level.rows, crowded.join_side))
+        boxes = checkpoint(_boxes_in_reach(searches, level.rows, keys, reach))
         found.append(boxes.where("NOT _enter").selectExpr(*keys, "_weight", "NULL AS _match"))
         searches = boxes.where("_enter").selectExpr(*searches.columns)
-    found.append(_points_in_reach(searches, points, keys, radius_km))
+    found.append(_points_in_reach(searches, level, keys, radius_km))
 
     return (
         reduce(DataFrame.union, found)
@@ -161,8 +163,8 @@ def _boxes_in_reach(
     crosses_circle = f"{to_farthest_corner} >= {reach - SLACK_KM}D"
     may_hold_nearest = f"{to_nearest_side} <= {to_some_target} + {SLACK_KM}"
     return (
-        searches.withColumnRenamed("_cell", "_parent")
-        .join(measure(boxes).join_side, "_parent")
+        measure(boxes)
+        .matched_with(searches.withColumnRenamed("_cell", "_parent"), ["_parent"])
         .where(f"{to_nearest_side} <= {reach + SLACK_KM}D")
         .selectExpr(
             *searches.columns, "_weight", f"{crosses_circle} OR {may_hold_nearest} AS _enter"
@@ -171,7 +173,7 @@ def _boxes_in_reach(
 
 
 def _points_in_reach(
-    searches: DataFrame, points: DataFrame, keys: Sequence[str], radius_km: float
+    searches: DataFrame, points: Measured, keys: Sequence[str], radius_km: float
 ) -> DataFrame:
     """The points in reach of each search, within the cells that it is in."""
     reach, chord = chord_km(radius_km), vector_length("{axis} - _{axis}")
@@ -180,7 +182,7 @@ def _points_in_reach(
         F.expr(f"{chord} <= {reach - SLACK_KM}D") | (distance <= radius_km)
     )
     return (
-        searches.join(points, "_cell")
+        points.matched_with(searches, ["_cell"])
         .where(in_reach)
         .withColumn("distance_km", distance)
         .selectExpr(*keys, "_weight", "struct(distance_km, _id AS nearest_id) AS _match")
