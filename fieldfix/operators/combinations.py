@@ -15,16 +15,18 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfix.operators.joins import join_back, measure
+from fieldfix.operators.joins import join_back, measure, row_bytes
 from fieldfix.workspace import checkpoint
 
 CELL_SETTING = "spark.fieldfix.combinationsPerCell"
 DEFAULT_COMBINATIONS_PER_CELL = 50_000
 
 _ANCHOR = "anchor"
+# Towards the size of a cell, a detail counts once more for every so many bytes that it holds.
+_BYTES_PER_DETAIL = 1024
 
 
 def count_parts(rows: DataFrame, key: str, parts: Iterable[str]) -> DataFrame:
@@ -34,10 +36,11 @@ def count_parts(rows: DataFrame, key: str, parts: Iterable[str]) -> DataFrame:
     )
 
 
-def large_keys(sizes: DataFrame, key: str, parts: Iterable[str]) -> DataFrame:
-    """The keys of :func:`count_parts` that are too large for :func:`combine`."""
-    limit = _cell_limit(sizes.sparkSession)
-    return sizes.where(f"{_log_combinations(parts)} > {math.log(limit)}").select(key)
+def large_keys(anchors: DataFrame, details: DataFrame, key: str, parts: Sequence[str]) -> DataFrame:
+    """The keys with too many combinations, or too many bytes of details, for :func:`combine`."""
+    axes, limit = [_ANCHOR, *parts], _cell_limit(anchors.sparkSession)
+    sizes = _weigh_axes(anchors, details, key, axes)
+    return sizes.where(f"{_log_combinations(axes)} > {math.log(limit)}").select(key)
 
 
 def combine(
@@ -65,8 +68,7 @@ def combine_large(
 
     axes = [_ANCHOR, *parts]
     left, right = numbered(anchors.withColumn("part", F.lit(_ANCHOR))), numbered(details)
-    sizes = count_parts(left.select(key, "part").union(right.select(key, "part")), key, axes)
-    grids = _grids(sizes, [key], axes)
+    grids = _grids(_weigh_axes(left, right, key, axes), [key], axes)
 
     # A cell is a few rows until it is multiplied out, so Spark must not merge partitions by size.
     tasks = int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -133,6 +135,17 @@ def _gather(details: DataFrame, keys: list[str], parts: Sequence[str], distinct:
     )
 
 
+def _weigh_axes(anchors: DataFrame, details: DataFrame, key: str, axes: Iterable[str]) -> DataFrame:
+    """Like :func:`count_parts`, but a long detail counts as several rows."""
+
+    def total(axis: str) -> Column:
+        return F.expr(f"sum(if(part = '{axis}', _weight, 0)) AS {axis}_rows")
+
+    weighed = details.select(key, "part", 1 + F.floor(row_bytes(details) / _BYTES_PER_DETAIL))
+    rows = anchors.selectExpr(key, f"'{_ANCHOR}' AS part", "1L AS _weight").union(weighed)
+    return rows.groupBy(key).agg(*map(total, axes))
+
+
 def _cell_limit(spark: SparkSession) -> int:
     return max(2, int(spark.conf.get(CELL_SETTING, str(DEFAULT_COMBINATIONS_PER_CELL))))
 

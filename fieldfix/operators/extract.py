@@ -230,7 +230,7 @@ def preprocessed_trials(batch: Batch) -> DataFrame:
 
 
 def _combinations(batch: Batch, distinct: bool) -> DataFrame:
-    """A first pass over ids and parts finds the trials that are too large for one task."""
+    """A first pass over the stored details finds the trials that are too large for one task."""
     flags = [BAD_SITE] if BAD_SITE in batch.trials.columns else []
     flags += [f"farm.{BAD_SITE}", f"lot.{BAD_SITE}"] if BAD_SITE in batch.sites.columns else []
     columns = [f"{DETAIL_COLUMNS.get(name, name)} AS {name}" for name in EXTRACT.columns]
@@ -240,7 +240,7 @@ def _combinations(batch: Batch, distinct: bool) -> DataFrame:
         rows = combiner(some.trials, some.resolved_details(), "id_ensayo", DETAIL_PARTS, distinct)
         return rows.selectExpr(*columns)
 
-    large = measure(large_keys(batch.sizes(), "id_ensayo", ALL_PARTS))
+    large = measure(large_keys(batch.trials, batch.details, "id_ensayo", DETAIL_PARTS))
     if not large.count:
         return combined(combine, batch)
 

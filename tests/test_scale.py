@@ -126,6 +126,30 @@ def test_a_site_in_a_third_of_all_rows_overloads_no_task(spark, many_tasks, empt
     assert (sum(sizes), details.where("text = 'x'").count()) == (90_000, 70_000)
 
 
+def test_a_key_in_a_third_of_all_rows_meets_its_few_matches_in_many_tasks(spark, many_tasks):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    table = spark.range(40_000).selectExpr("id DIV 2 AS key", "id AS value")
+    matched = measure(table).matched_with(rows, ["key"])
+    sizes = rows_per_task(matched)
+    assert max(sizes) < 3 * median(sizes)
+    assert tuples(matched) == tuples(rows.join(table, "key"))
+
+
+def test_a_trial_with_few_but_long_details_is_spread_too(spark, many_tasks, configure, build):
+    configure({CELL_SETTING: 500})
+
+    def tasks_used(length):
+        typed = [str(n).zfill(length) for n in range(200)]
+        attributes = [(1, 73, text, 1) for text in typed]
+        tables = build(ensayo=[trial(1)], ensayo_dato_complementario=attributes)
+        rows = extract_trials(fetch(TrialSource.from_parquet(spark, tables)))
+        assert tuples(rows.select("ensayo_latitud")) == [*zip(typed)]
+        return len(rows_per_task(rows))
+
+    assert tasks_used(10) == 1
+    assert tasks_used(25_000) > 4
+
+
 def test_a_large_trials_streamed_pairs_overload_no_task(spark, many_tasks, configure):
     configure({CELL_SETTING: 2_000})
     values = spark.range(21_000).selectExpr(
