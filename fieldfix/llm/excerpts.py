@@ -28,26 +28,30 @@ def anchor_width(length: int) -> int:
 
 
 def cut_excerpts(block: TextBlock, length: int, width: int) -> np.ndarray:
-    """The :data:`EXCERPT` records, in order, that hold each window of a block exactly once."""
+    """The :data:`EXCERPT` records, in order, that hold each window of a block exactly once.
+
+    With anchors as wide as the windows, each window is an excerpt of its own.
+    """
     windows = np.maximum(block.lengths - length + 1, 0)
     halves = np.column_stack([windows, block.lengths - windows]).ravel()
     # Zero where no window starts, and elsewhere a mark that differs between neighbouring texts.
     marks = np.zeros(2 * len(block), np.int8)
     marks[::2] = np.cumsum(windows > 0) % 2 + 1
     marks = np.repeat(marks, halves)
-    found = [np.zeros(0, EXCERPT)]
+    found, per_window = [np.zeros(0, EXCERPT)], length - width + 1
     for origin in range(0, len(block.data) - length + 1, _STRIDE):
         hasher = SpanHasher(block.data[origin : origin + _STRIDE + length - 1])
         substrings = hasher(np.s_[:-width], np.s_[width:])
-        anchors = _sliding_least(substrings, length - width + 1)
-        starts, counts = _runs(anchors, marks[origin : origin + len(anchors)], length)
+        anchors = _sliding_least(substrings, per_window)
+        starts, counts = _runs(anchors, marks[origin : origin + len(anchors)], per_window)
 
         excerpts = np.zeros(len(starts), EXCERPT)
         excerpts["anchor"] = anchors[starts].view(np.int64)
         excerpts["start"], excerpts["windows"] = origin + starts, counts
         # An anchor recurs within an excerpt if it leaves one window and is still in the next.
         leaving = np.flatnonzero(substrings[: len(anchors)] == anchors)
-        excerpts["recurs"] = leaving.searchsorted(starts) < leaving.searchsorted(starts + counts - 1)
+        lasts = starts + counts - 1
+        excerpts["recurs"] = leaving.searchsorted(starts) < leaving.searchsorted(lasts)
         found.append(excerpts)
     return np.concatenate(found)
 
@@ -80,7 +84,7 @@ def _sliding_least(values: np.ndarray, wanted: int) -> np.ndarray:
 
 
 def _runs(anchors: np.ndarray, marks: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The start and size of each run of windows with one anchor, in parts of at ``most`` so many."""
+    """The start and size of each run of windows with one anchor, long ones cut into parts."""
     edges = np.r_[np.flatnonzero(changes(anchors, marks)), len(anchors)]
     wanted = np.flatnonzero(marks[edges[:-1]])
     starts, ends = edges[wanted], edges[wanted + 1]

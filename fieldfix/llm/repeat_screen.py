@@ -60,6 +60,17 @@ def by_task(rows: DataFrame, key: str) -> GroupedData:
     return rows.repartitionById(_tasks(rows), key).groupBy(key)
 
 
+def without_repeated_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document, of rows that come in the order of ``doc`` and ``variant``."""
+    previous = None
+    for batch in filter(len, batches):
+        docs, variants = batch["doc"].to_numpy(), batch["variant"].to_numpy()
+        is_new = changes(docs, variants)
+        is_new[0], previous = (docs[0], variants[0]) != previous, (docs[-1], variants[-1])
+        if is_new.any():
+            yield batch.filter(is_new)
+
+
 def _tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -67,7 +78,7 @@ def _tasks(rows: DataFrame) -> int:
 def _deal(batches: Iterator[pa.RecordBatch], length: int, groups: int) -> Iterator[pa.RecordBatch]:
     """Cut a task's texts into excerpts, and pack these by the group that they go to."""
     held, size = [], 0
-    for block, docs, variants in blocks_of(batches):
+    for block, docs, variants in blocks_of(without_repeated_rows(batches)):
         excerpts = cut_excerpts(block, length, anchor_width(length))
         texts, placed = block.text_at(excerpts["start"]), np.zeros(len(excerpts), _PLACED)
         placed[list(EXCERPT.names)] = excerpts

@@ -32,7 +32,7 @@ from fieldfix.llm.arrays import as_lists, as_structs, changes, offsets_of, owner
 from fieldfix.llm.blocks import TextBlock, block_function, blocks_of
 from fieldfix.llm.excerpts import anchor_width, cut_excerpts, cut_passages
 from fieldfix.llm.frames import document_id, document_key
-from fieldfix.llm.repeat_screen import by_task, suspect_runs, whole_turns
+from fieldfix.llm.repeat_screen import by_task, suspect_runs, whole_turns, without_repeated_rows
 from fieldfix.llm.suffix_array import permuted_common_prefixes, suffix_array
 from fieldfix.operators.joins import measure, prefilter
 from fieldfix.workspace import releasing_shuffles, store
@@ -100,6 +100,9 @@ def _searches(texts: DataFrame, length: int, shard_bytes: int) -> Iterator[DataF
         )
         if not (size := pieces.agg(F.sum("size")).first()[0]):
             return
+        if step > 1:
+            # Single windows are hashed anew each time, so that different ones can't stay crowded.
+            pieces = pieces.withColumn("key", F.xxhash64(F.lit(step), "key", "text"))
         (runs,) = store(_search(pieces, size, length, shard_bytes, are_passages=step == 0))
 
 
@@ -172,14 +175,9 @@ class _Stretches:
 
 def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The suspect windows of texts that come in the order of their keys, a passage per row."""
-    previous = None
-    for block, docs, variants, runs in blocks_of(batches):
-        docs, variants = docs.to_numpy(), variants.to_numpy()
-        # A repeated row gives its passages once per task.
-        is_new = changes(docs, variants)
-        is_new[0], previous = (docs[0], variants[0]) != previous, (docs[-1], variants[-1])
-        is_suspect = _covered(block, runs, 1) & np.repeat(is_new, block.lengths)
-        suspects = _Stretches(block, docs, variants, 0 * docs).covering(is_suspect, length)
+    for block, docs, variants, runs in blocks_of(without_repeated_rows(batches)):
+        texts = _Stretches(block, docs.to_numpy(), variants.to_numpy(), np.zeros(len(block), int))
+        suspects = texts.covering(_covered(block, runs, 1), length)
         pieces = cut_passages(suspects.block, length)
         passages = suspects.parts(pieces["start"], pieces["start"] + pieces["windows"] + length - 1)
         pieces["start"] = passages.block.offsets[:-1]

@@ -58,7 +58,7 @@ def test_a_third_of_copies_overloads_no_task(spark, nothing_is_small, configure,
     assert max(sizes) < 2 * median(sizes)
 
 
-def test_removing_passages_shuffles_the_texts_once(spark, nothing_is_small, sample):
+def test_passages_are_cut_out_in_one_scan_of_the_texts(spark, nothing_is_small, sample):
     result = queries.repeated_passages(spark, sample)
     result.collect()
     executed = physical_plan(result).split("== Initial Plan ==")[0]

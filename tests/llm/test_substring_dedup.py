@@ -9,6 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fieldfix.llm import queries
+from fieldfix.llm.arrays import SpanHasher
+from fieldfix.llm.blocks import TextBlock
+from fieldfix.llm.excerpts import cut_passages
+from fieldfix.llm.repeat_screen import suspect_runs
 from fieldfix.llm.substring_dedup import remove_repeated_passages
 from fieldfix.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.helpers import frame, records, tuples
@@ -68,6 +72,51 @@ def test_deep_recursion_and_long_runs():
         assert_sorted_with_prefixes(data)
 
 
+def test_shards_large_enough_to_be_induced_in_stretches():
+    rng = random.Random(2)
+    noise, text = rng.randbytes(60_000), prose(3, 12_000).encode()
+    data = b"".join([text, noise, text, b"z" * 5_000, noise[:30_000], text[::-1]])
+    array = np.frombuffer(data, np.uint8)
+    order = suffix_array(array)
+    shared = permuted_common_prefixes(array, order)
+    assert sorted(order) == list(range(len(data)))
+    # Neighbours are in order if their first bytes are, or else the suffixes that follow those.
+    ranks = np.r_[np.argsort(order), -1]
+    assert (np.diff(array[order].astype(int) * 2 * len(data) + ranks[order + 1]) > 0).all()
+    for rank in rng.sample(range(1, len(data)), 300):
+        before, start = order[rank - 1 : rank + 1]
+        assert shared[start] == len(os.path.commonprefix([data[before:], data[start:]]))
+
+
+def test_an_edit_changes_the_key_of_few_passages():
+    text = prose(1, 8_000)
+    edited = f"{text[:500]} inserted {text[500:]}"
+    keys, others = (set(cut_passages(TextBlock.of([t]), 100)["anchor"]) for t in (text, edited))
+    assert len(keys) > 30
+    assert len(keys ^ others) <= 4
+
+
+def test_the_screen_rules_out_text_that_occurs_once(spark):
+    shared = prose(0, 40)
+    given = [(1, prose(1, 300)), (1, prose(1, 300)), (2, shared + prose(2, 300)), (3, shared)]
+    texts = frame(spark, DOCUMENTS, given).coalesce(1)
+    texts = texts.selectExpr("binary(text) AS text", "doc_id AS doc", "0L AS variant")
+    suspects = {row["doc"]: row["runs"] for row in records(suspect_runs(texts, 100))}
+    assert set(suspects) == {2, 3}
+    assert max(run["start"] + run["windows"] for run in suspects[2]) < len(shared.encode())
+
+
+def test_colliding_hashes_change_no_result(spark, monkeypatch):
+    class WeakHasher(SpanHasher):
+        def __call__(self, starts, ends):
+            return super().__call__(starts, ends) % 3
+
+    monkeypatch.setattr("fieldfix.llm.excerpts.SpanHasher", WeakHasher)
+    texts = [f"{prose(n, 30)} {prose(n % 7, 25)}" for n in range(60)]
+    results = deduplicated(documents(spark, texts), 100, shard_bytes=50_000)
+    assert results == remembering_every_window(texts, 100)
+
+
 @pytest.mark.parametrize(
     ("length", "shard_bytes"), [(100, 2**21), (100, 3_000), (12, 2_000), (1, 99)]
 )
