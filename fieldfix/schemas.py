@@ -10,11 +10,15 @@ from fieldfix.errors import MissingColumnsError
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its Spark SQL types in column order and its unique key, if any."""
+    """A table's name, its Spark SQL types in column order and its unique key, if any.
+
+    ``clock`` names a time column whose greatest value is asked for often.
+    """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
+    clock: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -107,7 +111,9 @@ _LOCATED = {
 }
 
 CLEANED = Table("cleaned", {**_LOCATED, "feat_date": "timestamp_ntz"})
-HISTORY = Table("ensayo_historico", {**_LOCATED, "geometry_hex": "string"}, ("id_ensayo",))
+HISTORY = Table(
+    "ensayo_historico", {**_LOCATED, "geometry_hex": "string"}, ("id_ensayo",), clock="updated_at"
+)
 STAGING = Table("ensayo_staging", HISTORY.types, HISTORY.key)
 _PERIOD = {"valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz", "version_number": "bigint"}
 TRIAL_VERSIONS = Table(

@@ -11,7 +11,7 @@ from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfix.files import Folder
@@ -40,7 +40,11 @@ class ParquetTable:
         paths = origin.paths(origin.current()) or [self.table.path_in(folder)]
         require_stored_columns(self._scan(paths[0]), self.table)
         folders = tuple(Folder(self.spark, path).qualified() for path in paths)
-        self.versions.publish(Version(folders=folders))
+        version = Version(folders=folders)
+        if self.table.clock:
+            newest = self.read(version).agg(self._newest()).first()[0]
+            version = replace(version, ceiling=newest, is_reached=bool(newest))
+        self.versions.publish(version)
 
     def read(self, version: Version | None = None, wanted: DataFrame | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes don't affect them.
@@ -77,10 +81,13 @@ class ParquetTable:
     def latest(self, time: str) -> datetime | None:
         """The greatest value of a time column.
 
-        The rows of the latest write are all current, so only later times can beat theirs. Older
-        folders have hardly any, and so are scanned in that column but not shuffled.
+        The rows of the latest write are all current, so only later times can beat theirs. For the
+        table's clock the version mostly tells that there are none, and nothing is read. Otherwise
+        older folders are scanned in that column, but hardly any of their rows are shuffled.
         """
         version = self.versions.current()
+        if time == self.table.clock and version.is_reached:
+            return datetime.fromisoformat(version.ceiling)
         last_write = self.read(replace(version, folders=version.folders[-1:]))
         floor = last_write.selectExpr(f"max({time})").first()[0]
         if len(version.folders) < 2:
@@ -137,15 +144,23 @@ class ParquetTable:
         if stream_batch is not None:
             version = replace(version, stream_batch=stream_batch)
         draft, written = self.versions.draft(), Observation()
-        rows.observe(written, F.expr("count(*) AS rows")).write.mode("append").parquet(draft.path)
-        count = written.get["rows"]
+        rows = rows.observe(written, F.expr("count(*) AS rows"), self._newest())
+        rows.write.mode("append").parquet(draft.path)
+        count, newest = written.get["rows"], written.get["newest"]
         if not count and not publish_empty:
             draft.discard()
             return 0
+        if (ceiling := version.ceiling if version.folders else "") is not None:
+            ceiling = max(ceiling, newest)
+            version = replace(version, ceiling=ceiling, is_reached=newest == ceiling != "")
         if len(version.folders) > MAX_UPDATE_FOLDERS:
             version = self._folded(version)
         self.versions.publish(replace(version, folders=(*version.folders, draft.name)))
         return count
 
+    def _newest(self) -> Column:
+        """The greatest time on the table's clock, as text that sorts like it."""
+        return F.expr(f"coalesce(string(max({self.table.clock or 'NULL'})), '') AS newest")
+
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.table.ddl).parquet(*paths)

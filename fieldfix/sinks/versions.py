@@ -22,11 +22,17 @@ def _pointer(number: int) -> str:
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up one version, oldest first, and the last stream batch they hold."""
+    """The folders that make up one version, oldest first, and the last stream batch they hold.
+
+    ``ceiling`` is the latest time in any of the folders, as text: empty if they have none, and None
+    if that is unknown. It ``is_reached`` if a row that hasn't been replaced is known to have it.
+    """
 
     number: int = 0
     folders: tuple[str, ...] = ()
     stream_batch: int = -1
+    ceiling: str | None = None
+    is_reached: bool = False
 
 
 class Versions:
@@ -40,7 +46,7 @@ class Versions:
         if not number:
             return Version()
         stored = json.loads(self.root.read_text(_pointer(number)))
-        return Version(number, tuple(stored["folders"]), stored["stream_batch"])
+        return Version(**stored | {"folders": tuple(stored["folders"])})
 
     def paths(self, version: Version) -> list[str]:
         return [self.root / folder for folder in version.folders]

@@ -109,8 +109,9 @@ def test_wanted_keys_are_read_in_their_newest_version(spark, table):
     assert tuples(table.read(wanted=wanted)) == [(1, 12, "new"), STORED[1], (11, None, "added")]
 
 
-def test_the_latest_time_is_that_of_a_current_row(spark, tmp_path):
-    edits = Table("edits", {"id": "bigint", "at": "timestamp_ntz"}, ("id",))
+@pytest.mark.parametrize("clock", [None, "at"])
+def test_the_latest_time_is_that_of_a_current_row(spark, tmp_path, clock):
+    edits = Table("edits", {"id": "bigint", "at": "timestamp_ntz"}, ("id",), clock)
     table = ParquetTable(spark, str(tmp_path), edits)
     assert table.latest("at") is None
 
@@ -123,6 +124,22 @@ def test_the_latest_time_is_that_of_a_current_row(spark, tmp_path):
     assert latest_day_after(3, None) == 20
     assert latest_day_after(1, 5) == 10
     assert latest_day_after(3, 30) == 30
+    assert latest_day_after(3, None) == 10
+    table.replace(frame(spark, edits.ddl, []))
+    assert table.latest("at") is None
+
+
+def test_a_clock_that_moves_on_is_known_without_reading_rows(spark, tmp_path, monkeypatch):
+    edits = Table("edits", {"id": "bigint", "at": "timestamp_ntz"}, ("id",), clock="at")
+    origin, table = (ParquetTable(spark, str(tmp_path / name), edits) for name in "ab")
+    # The session's zone skips this hour.
+    first, second = datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2, 30, 0, 120)
+    origin.update(frame(spark, edits.ddl, [(1, first), (2, datetime(987, 1, 1))]))
+    table.start_from(str(tmp_path / "a"))
+    monkeypatch.delattr(ParquetTable, "read")
+    assert table.latest("at") == first
+    table.update(frame(spark, edits.ddl, [(2, second), (3, None)]))
+    assert table.latest("at") == second
 
 
 def test_a_reader_keeps_its_version_and_nothing_is_deleted(spark, tmp_path, table):
