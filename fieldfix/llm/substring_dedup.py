@@ -35,7 +35,7 @@ from fieldfix.llm.frames import document_id, document_key
 from fieldfix.llm.repeat_screen import by_task, suspect_runs, whole_turns, without_repeated_rows
 from fieldfix.llm.suffix_array import permuted_common_prefixes, suffix_array
 from fieldfix.operators.joins import measure, prefilter
-from fieldfix.workspace import releasing_shuffles, store
+from fieldfix.workspace import checkpoint, releasing_shuffles, store
 
 _KEY = ["doc", "variant"]
 # A run of windows is either ``removed``, or has its ``text`` and the ``pieces`` yet to be searched.
@@ -68,7 +68,7 @@ def remove_repeated_passages(
     text = F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary").alias("text")
     texts = docs.select(text, *document_key(id_column, text_column))
     with releasing_shuffles(docs.sparkSession):
-        repeats = measure(
+        repeats = checkpoint(
             reduce(DataFrame.union, _searches(texts, length, shard_bytes))
             .where("removed")
             .groupBy(*_KEY)
@@ -78,7 +78,7 @@ def remove_repeated_passages(
         partial(_cut, length=length), "spans array<struct<start: int, end: int>>, kept binary"
     )
     return (
-        texts.join(repeats.join_side, _KEY, "left")
+        texts.join(repeats, _KEY, "left")
         .withColumns({"n_bytes": F.octet_length("text").cast("long"), "cut": cut("text", "runs")})
         .select(document_id().alias(id_column), "n_bytes", "cut.*")
     )
