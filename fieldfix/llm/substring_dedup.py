@@ -50,7 +50,7 @@ def remove_repeated_passages(
     length: int = 100,
     id_column: str = "doc_id",
     text_column: str = "text",
-    shard_bytes: int = 2 * 2**20,
+    shard_bytes: int = 2**20,
 ) -> DataFrame:
     """Per row: its id, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
@@ -110,7 +110,7 @@ def _search(
     pieces: DataFrame, size: int, length: int, shard_bytes: int, are_passages: bool
 ) -> DataFrame:
     """Deal ``size`` bytes of pieces to shards by their ``key``, and search each shard."""
-    most = max(shard_bytes // 4, 4 * length)
+    most = max(shard_bytes // 2, 4 * length)
     salts = pieces.groupBy("key").agg(F.expr(f"ceil(sum(size) / {most}) AS salts"))
     salt = "pmod(xxhash64(doc, variant, start), coalesce(salts, 1))"
     sharded = (
