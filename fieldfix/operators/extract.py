Fetch the backlog once in ingest_consecutive_runs

Symptom: Every run of a catch-up scanned all ten source tables and joined the lookups again, however few trials it took.
Evidence: On 0.10 GB of tables, five runs read 37,708,340 rows in 188 stages; 18,823,250 of those rows were five scans of the attribute table.
Fix: Fetch the trials changed since the first mark once, with their details and sites, and let each run take its changes from that copy; each still reads its own mark, stages and upserts both sinks.
Effect: at 1 GB of input CPU 619 -> 430 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.23 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 1433 -> 1085 s, shuffle 2.33 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 21.01 -> 6.89 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 532 -> 448 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 1.22 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -148,11 +148,17 @@ def narrowed(source: TrialSource) -> TrialSource:
     return replace(source, attributes=attributes, milestones=milestones)
 
 
-def fetch(source: TrialSource, since: datetime | None = None, one_pass: bool = False) -> Batch:
+def fetch(
+    source: TrialSource | Batch, since: datetime | None = None, one_pass: bool = False
+) -> Batch:
     """Read the trials changed after ``since``, or all of them, and their details, once.
 
+    ``source`` is the source tables, or a :func:`fetch_backlog` that reaches back to ``since``.
     For a caller that will make only ``one_pass`` over the batch, as little as possible is stored.
     """
+    if isinstance(source, Batch):
+        changed = replace(source, trials=source.trials.where(changed_after(since)))
+        return changed if since is None else _with_own_details(changed, one_pass)
     trials = eligible_trials(changed_since(source, since))
     if since is not None:
         return fetch_details(source, trials, one_pass)
@@ -162,13 +168,27 @@ def fetch(source: TrialSource, since: datetime | None = None, one_pass: bool = F
     return Batch(trials, details, _sites(source), source.has_few_sites)
 
 
+def fetch_backlog(source: TrialSource, since: datetime | None) -> Batch:
+    """Fetch and store what changed after ``since``, for several runs to :func:`fetch` from."""
+    # Even few sites are worth cutting down, as every run reads them. Many are cut down again by
+    # each run, so that none broadcasts those of the whole backlog.
+    backlog = fetch(replace(source, has_few_sites=False), since)
+    return replace(backlog, has_few_sites=source.has_few_sites)
+
+
 def fetch_details(source: TrialSource, trials: DataFrame, one_pass: bool = False) -> Batch:
     """The batch of some :func:`eligible_trials`. Most other details are dropped as they're read."""
     trials = checkpoint(trials)
-    details = prefilter(_unresolved_details(source), trials, "id_ensayo")
-    if not (one_pass and source.has_few_sites):
+    batch = Batch(trials, _unresolved_details(source), _sites(source), source.has_few_sites)
+    return _with_own_details(batch, one_pass)
+
+
+def _with_own_details(batch: Batch, one_pass: bool) -> Batch:
+    """Cut a batch's details and sites down to about those of its trials, which are stored."""
+    details = prefilter(batch.details, batch.trials, "id_ensayo")
+    if not (one_pass and batch.has_few_sites):
         details = checkpoint(details)
-    return _with_named_sites(Batch(trials, details, _sites(source), source.has_few_sites))
+    return _with_named_sites(replace(batch, details=details))
 
 
 def _with_named_sites(batch: Batch) -> Batch:

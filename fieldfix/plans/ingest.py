@@ -115,12 +115,15 @@ def high_water_mark(history: DataFrame) -> datetime | None:
 
 
 def run_ingest(
-    source: TrialSource, sinks: Sinks, batch_id: str, options: IngestOptions | None = None
+    source: TrialSource | Batch, sinks: Sinks, batch_id: str, options: IngestOptions | None = None
 ) -> RunResult:
     """Run the job once. After a stop at any point it can simply be run again.
 
     The history holds the mark, so it is written last: until it has the batch, a new attempt
     fetches the same rows, and the guard makes upserting them twice harmless.
+
+    Runs in a row can share an :func:`extract.fetch_backlog` as their ``source``. It must reach back
+    to each run's mark, less any lookback.
     """
     options = options or IngestOptions()
     batch = parse_batch_id(batch_id)
@@ -151,7 +154,11 @@ def ingest_database_publish(
 
 
 def _stage(
-    source: TrialSource, since: datetime | None, sinks: Sinks, batch: int, options: IngestOptions
+    source: TrialSource | Batch,
+    since: datetime | None,
+    sinks: Sinks,
+    batch: int,
+    options: IngestOptions,
 ) -> tuple[int, dict[str, object]]:
     """Fetch the changes and fill the staging table; return its rows and the batch's counters."""
     if not (options.report or options.strict or options.quarantine or options.summaries):

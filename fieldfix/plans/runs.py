@@ -20,10 +20,10 @@ from fieldfix.functions.sphere import great_circle_km
 from fieldfix.functions.times import CHANGE_TIME, change_time, changed_after, wall_clock
 from fieldfix.operators.cleaning import assess
 from fieldfix.operators.counters import REPORTED_COUNTERS, batch_counters, run_counters
-from fieldfix.operators.extract import fetch, preprocessed_trials
+from fieldfix.operators.extract import fetch, fetch_backlog, preprocessed_trials
 from fieldfix.operators.staging import rejected_rows
 from fieldfix.operators.upsert import Guard, UpsertCounts
-from fieldfix.plans.ingest import IngestOptions, RunResult, run_ingest
+from fieldfix.plans.ingest import IngestOptions, RunResult, run_ingest, to_mark
 from fieldfix.plans.trials import BATCH_ID, assessed_trials, stored_mark, trial_clean
 from fieldfix.rules import FEED
 from fieldfix.schemas import QUARANTINE, RUN_LOG, TRIALS
@@ -173,6 +173,8 @@ def ingest_consecutive_runs(
     the history ``inserted``, ``replaced`` and ``ignored``, and its size afterwards.
     """
     source, sinks = TrialSource.from_parquet(spark, tables), working_sinks(spark, tables)
+    # A stored edit time only gives way to one after the mark, so no later mark is before the first.
+    source = fetch_backlog(source, to_mark(sinks.latest_edit()))
     log = []
     for batch_id, limit in enumerate(limits, start=first_batch_id):
         visible = source.trials.where(change_time() < wall_clock(limit)) if limit else source.trials
